@@ -18,9 +18,13 @@ def euclidean_distance(truth: Column, estimate: Column) -> Column:
     return F.sqrt(F.sum(F.pow(truth - estimate, 2)))
 
 
+def relative_error(truth: Column, estimate: Column) -> Column:
+    return F.abs(F.try_divide(truth - estimate, truth))
+
+
 def mean_relative_error(truth: Column, estimate: Column) -> Column:
     """The mean of |truth - estimate| / |truth|; null if any of those is undefined."""
-    error = F.abs(F.try_divide(truth - estimate, truth))
+    error = relative_error(truth, estimate)
     return F.when(F.bool_and(error.isNotNull()), F.avg(error))
 
 
@@ -29,7 +33,7 @@ def cosine_similarity(left: Column, right: Column) -> Column:
 
 
 def cosine_distance(left: Column, right: Column) -> Column:
-    return snap_to_zero(1 - cosine_similarity(left, right), 1e-15)
+    return 1 - cosine_similarity(left, right)
 
 
 def clamp(value: Column, low: float, high: float) -> Column:
@@ -43,10 +47,9 @@ def varies(value: Column) -> Column:
 
 
 def pearson(left: Column, right: Column) -> Column:
-    """Pearson's correlation; null if a value is null or either side is constant."""
-    defined = F.bool_and(left.isNotNull() & right.isNotNull()) & varies(left) & varies(right)
+    """Pearson's correlation of two columns that are null in the same rows; null if either is constant."""
     ratio = F.try_divide(F.covar_pop(left, right), F.stddev_pop(left) * F.stddev_pop(right))
-    return F.when(defined, clamp(ratio, -1.0, 1.0))
+    return F.when(varies(left) & varies(right), clamp(ratio, -1.0, 1.0))
 
 
 def entropy(count: Column) -> Column:

@@ -11,13 +11,18 @@ from understudy.schema import ROW_ID
 
 
 def align(
-    real: DataFrame, fake: DataFrame, drop: Sequence[str] = (), carry: Sequence[str] = (ROW_ID,)
+    real: DataFrame,
+    fake: DataFrame,
+    drop: Sequence[str] = (),
+    carry: Sequence[str] = (ROW_ID,),
+    keep_non_finite: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Both tables with the same data columns, under the real names and in the real types.
 
     If the real table has all the fake table's columns, it is cut down to those. Otherwise columns
     are matched by position. Columns in ``drop`` leave both tables first; those in ``carry`` are not
-    data and stay as they are.
+    data and stay as they are. NaN and infinities in the fake table become null, unless
+    ``keep_non_finite`` leaves them in columns that already have the real type.
     """
     real, fake = real.drop(*drop), fake.drop(*drop)
     real_names = [name for name in real.columns if name not in carry]
@@ -27,13 +32,13 @@ def align(
     elif len(real_names) != len(fake_names):
         raise ValueError(f"cannot match {len(fake_names)} fake columns to {len(real_names)} real ones")
 
-    converted = (
-        _converted(col(old), fake.schema[old].dataType, real.schema[new].dataType).alias(new)
-        for old, new in zip(fake_names, real_names)
-    )
+    def converted(old: str, new: str) -> Column:
+        source, target = fake.schema[old].dataType, real.schema[new].dataType
+        return (col(old) if keep_non_finite and source == target else _converted(col(old), source, target)).alias(new)
+
     return (
         real.select(*(name for name in carry if name in real.columns), *map(col, real_names)),
-        fake.select(*(name for name in carry if name in fake.columns), *converted),
+        fake.select(*(name for name in carry if name in fake.columns), *map(converted, fake_names, real_names)),
     )
 
 

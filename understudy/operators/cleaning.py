@@ -18,7 +18,7 @@ def match_headers(cells: DataFrame, model: DataModel) -> DataFrame:
     unknown = [name for name in headers if name != ROW_ID and name not in model.names]
     if unknown:
         raise ValueError(f"data model {model.name!r} has no field {', '.join(map(repr, unknown))}")
-    absent = {name: F.lit(None).cast("string") for name in model.names if name not in headers}
+    absent = {name: F.lit(None).cast("string") for name in [ROW_ID, *model.names] if name not in headers}
     return cells.toDF(*headers).withColumns(absent)
 
 
@@ -48,7 +48,8 @@ def accepted_rows(cells: DataFrame, model: DataModel, date_formats: Sequence[str
 
 def rejected_rows(cells: DataFrame, model: DataModel) -> DataFrame:
     """The other rows as they were delivered, with the required fields that they leave empty."""
-    return cells.withColumn("empty_fields", _empty_required_fields(model)).where(F.col("empty_fields") != "")
+    flagged = cells.select(ROW_ID, *map(col, model.names), _empty_required_fields(model).alias("empty_fields"))
+    return flagged.where(F.col("empty_fields") != "")
 
 
 def check_cells(cells: DataFrame, model: DataModel, date_formats: Sequence[str] = ()) -> DataFrame:

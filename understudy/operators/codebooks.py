@@ -44,6 +44,10 @@ class Codebook:
     def is_inline(self) -> bool:
         return self.table is None
 
+    def all_labels(self) -> list[str]:
+        """The labels in order of their codes, for a caller that has checked ``size``."""
+        return list(self.labels) if self.is_inline else [label for _, label in sorted(self.table.collect())]
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         if self.is_inline:
             return local_frame(spark, enumerate(self.labels), "code bigint, label string")

@@ -3,7 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from understudy.operators.joins import lookup
+from understudy.session import materialise
+
 DOCUMENT_KEY = ["index_name", "doc_key"]
+REPLACED = "replaced"
 
 
 def latest_versions(writes: DataFrame) -> DataFrame:
@@ -42,8 +46,29 @@ def entity_totals(writes: DataFrame) -> DataFrame:
     return add_up(contributions(latest_versions(writes), F.col("entity_count")))
 
 
-def with_percentages(totals: DataFrame) -> DataFrame:
-    """Add each type's whole percentage of its index, and the key of the index in the stored report."""
+def replacements(writes: DataFrame, counted: DataFrame | None) -> DataFrame:
+    """The documents whose latest version among ``writes`` is newer than any that was ``counted`` before.
+
+    The column ``replaced`` holds the entities of the version that each displaces.
+    """
+    arrived = latest_versions(writes)
+    if counted is None:
+        return arrived.withColumn(REPLACED, F.lit(None).cast(writes.schema["entity_count"].dataType))
+    arrived = materialise(arrived)
+    earlier = latest_versions(lookup(counted, arrived.select(*DOCUMENT_KEY), DOCUMENT_KEY, "left_semi"))
+    earlier = earlier.withColumnsRenamed({"doc_version": "_version", "entity_count": REPLACED})
+    is_newer = F.col("_version").isNull() | (F.col("doc_version") > F.col("_version"))
+    return arrived.join(earlier, DOCUMENT_KEY, "left").where(is_newer).drop("_version")
+
+
+def differences(changes: DataFrame) -> DataFrame:
+    """What `replacements` add to the totals and take away from them."""
+    return contributions(changes, F.col("entity_count")).union(contributions(changes, F.col(REPLACED), sign=-1))
+
+
+def report_entries(totals: DataFrame) -> DataFrame:
+    """The totals with each type's whole percentage of its index, and the key of that index in the report."""
     share = F.try_divide(100.0 * F.col("total"), F.sum("total").over(Window.partitionBy("index_name")))
     percent = F.coalesce(F.rint(share), F.lit(0)).cast("bigint")
-    return totals.withColumns({"report_key": F.upper("index_name"), "percent": percent})
+    listed = totals.where(F.col("entity_type").isNotNull())
+    return listed.withColumns({"report_key": F.upper("index_name"), "percent": percent})

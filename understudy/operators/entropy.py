@@ -3,12 +3,14 @@
 from collections.abc import Sequence
 from itertools import combinations, product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegralType
 
 from understudy.functions import measures
 from understudy.functions.columns import col, constant
+from understudy.operators import codebooks
+from understudy.session import spread
 
 ColumnSet = Sequence[str]
 
@@ -23,14 +25,15 @@ def combinations_of(
 ) -> DataFrame:
     """One row (by..., set_id, value0, value1, ..., n) per input row and column set.
 
-    This does what GROUPING SETS does, but its rows are only as wide as the largest set and its
-    generated code does not grow with the number of sets. Slots that a set does not fill are null.
+    This does what GROUPING SETS does for columns of one type, but its rows are only as wide as the
+    largest set and its generated code does not grow with the number of sets. Slots that a set does
+    not fill are null.
     """
     names = list(dict.fromkeys(name for column_set in column_sets for name in column_set))
     positions = constant([[names.index(name) for name in members] for members in column_sets], "array<array<int>>")
     rows = df.select(
         *by,
-        F.array(*_comparable_values(df, names)).alias("_values"),
+        F.array(*map(col, names)).alias("_values"),
         (F.col(weight) if weight else F.lit(1)).cast("bigint").alias("n"),
     )
     slots = [
@@ -39,16 +42,18 @@ def combinations_of(
     return rows.select("*", F.posexplode(positions).alias("set_id", "_positions")).select(*by, "set_id", *slots, "n")
 
 
-def _comparable_values(df: DataFrame, names: Sequence[str]) -> list[Column]:
-    """The columns in one common type, in which exactly the same values are equal as before."""
-    types = [df.schema[name].dataType for name in names]
-    if all(isinstance(data_type, IntegralType) for data_type in types):
-        return [col(name) for name in names]
-    # Adding zero turns -0.0 into 0.0, which would otherwise be spelled differently.
-    return [
-        (col(name) + 0.0 if isinstance(data_type, DoubleType | FloatType) else col(name)).cast("string")
-        for name, data_type in zip(names, types)
-    ]
+def as_whole_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Columns of any types as whole numbers that are equal exactly where the values are.
+
+    A double keeps its identity because xxhash64 maps 64 bits to 64 bits one to one. Text and all
+    else is replaced by its code, so that it is not shuffled once for every set that it is in.
+    """
+    types = {name: df.schema[name].dataType for name in columns}
+    doubles = [name for name in columns if isinstance(types[name], DoubleType | FloatType)]
+    others = [name for name in columns if name not in doubles and not isinstance(types[name], IntegralType)]
+    coded = codebooks.encode(df, codebooks.build_codebooks(df.select(*map(col, others))))
+    bits = {name: F.when(col(name).isNotNull(), F.xxhash64(col(name).cast("double") + 0.0)) for name in doubles}
+    return coded.withColumns(bits)
 
 
 def count_combinations(rows: DataFrame) -> DataFrame:
@@ -68,11 +73,10 @@ def entropies(
     )
 
 
-def pairwise_dependence(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Rows (by..., column_a, column_b, nmi, theils_u) for every ordered pair of ``columns``.
+def pairwise_information(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Rows (by..., column_a, column_b, nmi): the normalised mutual information of every ordered pair.
 
-    Every distinct value is a category. ``nmi`` is the normalised mutual information and
-    ``theils_u`` the share of column a's entropy that column b explains.
+    Every distinct value is a category.
     """
     column_sets = [*combinations(columns, 1), *combinations(columns, 2)]
     set_id = {frozenset(members): index for index, members in enumerate(column_sets)}
@@ -80,14 +84,11 @@ def pairwise_dependence(df: DataFrame, columns: Sequence[str], by: Sequence[str]
         {"column_a": a, "column_b": b, "sets": [set_id[frozenset(members)] for members in ([a], [b], [a, b])]}
         for a, b in product(columns, repeat=2)
     ]
-    by_set = F.map_from_entries(F.collect_list(F.struct("set_id", "entropy")))
-    table = entropies(df, column_sets, by).groupBy(*by).agg(by_set.alias("by_set"))
-    table = table.select("*", F.inline(constant(pairs, "array<struct<column_a:string,column_b:string,sets:array<int>>>")))
-    parts = [F.col("by_set")[F.col("sets")[index]] for index in range(3)]
-    return table.select(
-        *by,
-        "column_a",
-        "column_b",
-        measures.normalised_mutual_information(*parts).alias("nmi"),
-        measures.theils_u(*parts).alias("theils_u"),
+    parts = (F.col("by_set")[F.col("sets")[index]] for index in range(3))
+    return (
+        entropies(as_whole_numbers(spread(df.select(*by, *map(col, columns))), columns), column_sets, by)
+        .groupBy(*by)
+        .agg(F.map_from_entries(F.collect_list(F.struct("set_id", "entropy"))).alias("by_set"))
+        .select("*", F.inline(constant(pairs, "array<struct<column_a:string,column_b:string,sets:array<int>>>")))
+        .select(*by, "column_a", "column_b", measures.normalised_mutual_information(*parts).alias("nmi"))
     )

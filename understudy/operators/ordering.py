@@ -8,23 +8,24 @@ slices are materialised before anything is derived from them.
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from understudy.functions.columns import constant
+from understudy.operators.joins import lookup
 from understudy.session import materialise
 
-SKETCH_ACCURACY = 10_000
-BRACKET_MARGIN = 10 / SKETCH_ACCURACY
-MIN_VALUES_TO_BRACKET = SKETCH_ACCURACY
+# A group that is known to have no more rows than this may be sorted by a single task.
+WINDOW_ROWS = 500_000
+
+SKETCH_ACCURACY = 2_000
+BRACKET_MARGIN = 4 / SKETCH_ACCURACY
 
 
 def number_rows(df: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
     """Number the rows from 0, without gaps, by columns that tell all rows apart. Also gives the count."""
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    ranged = materialise(
-        ranged.withColumns({"_slice": F.spark_partition_id(), name: F.monotonically_increasing_id()})
-    )
+    ranged = materialise(ranged.withColumns({"_slice": F.spark_partition_id(), name: F.monotonically_increasing_id()}))
     slices = sorted(ranged.groupBy("_slice").agg(F.min(name), F.count("*")).collect())
     starts = list(accumulate((size for _, _, size in slices), initial=0))
     shift_of = {index: start - first for (index, first, _), start in zip(slices, starts)}
@@ -33,52 +34,58 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str) -> tuple[DataFra
     return ranged.withColumn(name, position).drop("_slice"), starts[-1]
 
 
-def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[str], weight: str) -> DataFrame:
-    """Add ``before``, the weight of a group's earlier rows, and ``total``, that of all its rows.
+def running_totals(
+    df: DataFrame, by: Sequence[str], order: Sequence[str], weight: str, most_rows: int | None = None
+) -> DataFrame:
+    """Add each row's ``step`` in its group, from 1, the weight ``before`` it and the group's ``total``.
 
-    ``order`` must tell the rows of a group apart, as it does after counting by value.
+    ``order`` must tell the rows of a group apart, as it does after counting by value. Groups are
+    cut into slices unless ``most_rows``, a bound on the size of any group, shows that they are small.
     """
 
-    def weight_before(size: str, window) -> Column:
-        return F.sum(size).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(size)
+    def sum_before(name: str, window: WindowSpec) -> Column:
+        return F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(name)
+
+    def positions(window: WindowSpec) -> dict[str, Column]:
+        window = window.orderBy(*order)
+        return {"step": F.row_number().over(window).cast("bigint"), "before": sum_before(weight, window)}
 
-    ranged = materialise(df.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
     group = Window.partitionBy(*by)
-    slices = (
-        ranged.groupBy("_slice", *by)
-        .agg(F.sum(weight).alias("_size"))
-        .withColumns({"_offset": weight_before("_size", group.orderBy("_slice")), "total": F.sum("_size").over(group)})
+    if most_rows is not None and most_rows <= WINDOW_ROWS:
+        return df.withColumns({**positions(group), "total": F.sum(weight).over(group)})
+
+    ranged = materialise(df.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
+    slices = ranged.groupBy("_slice", *by).agg(F.count("*").alias("_rows"), F.sum(weight).alias("_weight"))
+    offsets = slices.select(
+        "_slice",
+        *by,
+        *(sum_before(name, group.orderBy("_slice")).alias(name) for name in ("_rows", "_weight")),
+        F.sum("_weight").over(group).alias("total"),
     )
     return (
-        ranged.withColumn("before", weight_before(weight, Window.partitionBy("_slice", *by).orderBy(*order)))
-        .join(slices, ["_slice", *by])
-        .withColumn("before", F.col("before") + F.col("_offset"))
-        .drop("_slice", "_size", "_offset")
+        lookup(ranged.withColumns(positions(Window.partitionBy("_slice", *by))), offsets, ["_slice", *by], "inner")
+        .withColumns({"step": F.col("step") + F.col("_rows"), "before": F.col("before") + F.col("_weight")})
+        .drop("_slice", "_rows", "_weight")
     )
 
 
-def percentiles_of_counts(counts: DataFrame, by: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
-    """Exact percentiles per group from rows (by..., value, n), interpolated between neighbours."""
+def percentile(fraction: float) -> Column:
+    """An aggregate over the `running_totals` of rows (value, n): the exact, interpolated percentile."""
 
     def value_at(rank: Column) -> Column:
-        holds_rank = (F.col("before") <= rank) & (rank < F.col("before") + F.col("n"))
-        return F.max(F.when(holds_rank, F.col("value").cast("double")))
+        return F.max(F.when(F.col("before") <= rank, F.col("value").cast("double")))
 
-    def percentile(fraction: float) -> Column:
-        position = (F.col("total") - 1) * fraction
-        lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
-        return lower + (upper - lower) * F.max(position - F.floor(position))
-
-    ranked = running_totals(counts, by, ["value"], "n")
-    return ranked.groupBy(*by).agg(*(percentile(fraction).alias(name) for name, fraction in fractions.items()))
+    position = (F.col("total") - 1) * fraction
+    lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
+    return lower + (upper - lower) * F.max(position - F.floor(position))
 
 
 def percentiles(cells: DataFrame, by: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
-    """Exact percentiles of ``value`` in each of a few groups, such as the columns of a table.
+    """Exact percentiles of the double ``value`` in each of a few groups, such as the columns of a table.
 
     A sketch with a guaranteed rank error first brackets each percentile. Values outside every
     bracket then move onto a bracket's edge. That keeps their order relative to the values inside,
-    and leaves a fraction of a percent of the distinct values to be shuffled.
+    and leaves about half a percent of the values per percentile to be shuffled.
     """
     cells = cells.where(F.col("value").isNotNull())
     shares = [
@@ -86,18 +93,27 @@ def percentiles(cells: DataFrame, by: Sequence[str], fractions: Mapping[str, flo
         for fraction in sorted(fractions.values())
         for side in (-1, 1)
     ]
-    sketch = F.percentile_approx("value", shares, SKETCH_ACCURACY)
-    brackets = cells.groupBy(*by).agg(sketch.alias("edges"), F.count("*").alias("n"))
-    group = F.concat_ws("\t", *by)
-    large = dict(brackets.where(F.col("n") >= MIN_VALUES_TO_BRACKET).select(group, "edges").collect())
-
-    value, edges = F.col("value").cast("double"), F.col("_edges")
+    sketched = cells.groupBy(*by).agg(F.percentile_approx("value", shares, SKETCH_ACCURACY), F.count("*")).collect()
+    brackets, most_values = {}, 0
+    for *group, edges, n_values in sketched:
+        # In a small group the margin is less than one value, so such a group is left whole.
+        if n_values >= SKETCH_ACCURACY:
+            _nested(brackets, group[:-1])[group[-1]] = edges
+            n_values = int(len(shares) * (2 + n_values * (BRACKET_MARGIN + 1 / SKETCH_ACCURACY)))
+        most_values = max(most_values, n_values)
+
+    value, edges = F.col("value"), constant(brackets, "map<string," * len(by) + "array<double>" + ">" * len(by))
+    for name in by:
+        edges = edges[F.col(name)]
     narrowed = F.least(F.greatest(value, edges[0]), edges[1])
     for lower in range(2, len(shares), 2):
         narrowed = F.when(value >= edges[lower], F.least(value, edges[lower + 1])).otherwise(narrowed)
-    counts = (
-        cells.withColumn("_edges", constant(large, "map<string,array<double>>")[group])
-        .groupBy(*by, narrowed.alias("value"))
-        .agg(F.count("*").alias("n"))
-    )
-    return percentiles_of_counts(counts, by, fractions)
+    counts = cells.groupBy(*by, narrowed.alias("value")).agg(F.count("*").alias("n"))
+    ranked = running_totals(counts, by, ["value"], "n", most_values)
+    return ranked.groupBy(*by).agg(*(percentile(fraction).alias(name) for name, fraction in fractions.items()))
+
+
+def _nested(mapping: dict, keys: Sequence[str]) -> dict:
+    for key in keys:
+        mapping = mapping.setdefault(key, {})
+    return mapping

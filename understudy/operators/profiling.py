@@ -10,14 +10,19 @@ from understudy.functions import measures
 from understudy.functions.columns import col, constant, finite
 from understudy.functions.values import modelled_value
 from understudy.operators import ordering
-from understudy.operators.reshape import melt, summarise_columns
+from understudy.operators.reshape import melt, merge_rows, summarise_columns
 from understudy.schema import ColumnSpec, DataType
-from understudy.session import in_parallel, local_frame, materialise
+from understudy.session import in_parallel, local_frame
 
 PERCENTILES = {"p10": 0.1, "p25": 0.25, "p50": 0.5, "p75": 0.75}
-NUMBER_STATISTICS = ["mode_number", "mean", "median", "max_value", "min_value", "total", "std", "variance", *PERCENTILES]
 BIN_RULES = ("fd", "sturges", "auto")
 
+STATISTICS_SCHEMA = """
+    column_name string, field_type string, n_values bigint, mode_text string, mode_number double,
+    mean double, median double, max_value double, min_value double, total double, std double, variance double,
+    p10 double, p25 double, p50 double, p75 double
+"""
+
 
 def _variance(value: Column) -> Column:
     return F.when(measures.varies(value), F.var_samp(value)).when(F.count(value) > 1, 0.0)
@@ -47,27 +52,21 @@ def moments(df: DataFrame, specs: Sequence[ColumnSpec]) -> DataFrame:
 
 def column_statistics(df: DataFrame, specs: Sequence[ColumnSpec]) -> DataFrame:
     """One row per column: count and mode, and for numbers and timestamps moments and exact percentiles."""
-    texts = [spec for spec in specs if spec.data_type is DataType.STRING]
-    numbers = [spec for spec in specs if spec.data_type is not DataType.STRING]
-    layout = ", ".join(["column_name string, n_values bigint, mode_text string", *(f"{name} double" for name in NUMBER_STATISTICS)])
-    statistics = local_frame(df.sparkSession, [], layout)
     mode = F.min(F.struct(-F.col("n"), "value"))["value"]
-
-    if texts:
-        counts = _value_counts(df, texts).groupBy("column_name")
-        statistics = statistics.unionByName(
-            counts.agg(F.sum("n").alias("n_values"), mode.alias("mode_text")), allowMissingColumns=True
-        )
-    if numbers:
-        counts = materialise(_value_counts(df, numbers))
-        modes = counts.groupBy("column_name").agg(mode.cast("double").alias("mode_number"))
-        quantiles = ordering.percentiles_of_counts(counts, ["column_name"], PERCENTILES)
-        figures = moments(df, numbers).drop("n_missing").join(modes, "column_name").join(quantiles, "column_name")
-        statistics = statistics.unionByName(figures.withColumn("median", F.col("p50")), allowMissingColumns=True)
-
-    fields = [(spec.name, spec.data_type.value) for spec in specs]
-    listed = local_frame(df.sparkSession, fields, "column_name string, field_type string")
-    return listed.join(statistics, "column_name", "left").fillna({"n_values": 0})
+    listed = [(spec.name, spec.data_type.value, 0) for spec in specs]
+    parts = [local_frame(df.sparkSession, listed, "column_name string, field_type string, n_values bigint")]
+
+    if texts := [spec for spec in specs if spec.data_type is DataType.STRING]:
+        counts = _value_counts(df, texts)
+        parts.append(counts.groupBy("column_name").agg(F.sum("n").alias("n_values"), mode.alias("mode_text")))
+    if numbers := [spec for spec in specs if spec.data_type is not DataType.STRING]:
+        ranked = ordering.running_totals(_value_counts(df, numbers), ["column_name"], ["value"], "n", df.count())
+        quantiles = (ordering.percentile(share).alias(name) for name, share in {"median": 0.5, **PERCENTILES}.items())
+        parts.append(ranked.groupBy("column_name").agg(mode.cast("double").alias("mode_number"), *quantiles))
+        parts.append(moments(df, numbers))
+
+    layout = local_frame(df.sparkSession, [], STATISTICS_SCHEMA)
+    return merge_rows([layout, *parts], ["column_name"]).select(*layout.columns)
 
 
 def _value_counts(df: DataFrame, specs: Sequence[ColumnSpec]) -> DataFrame:

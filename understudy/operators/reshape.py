@@ -6,11 +6,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from understudy.functions.columns import col
+
 
 def melt(df: DataFrame, values: Mapping[str, Column], keep: Sequence[str] = ()) -> DataFrame:
     """One row (keep..., column_name, value) per input row and named expression."""
-    cells = [part for name, value in values.items() for part in (F.lit(name), value)]
-    return df.select(*keep, F.stack(F.lit(len(values)), *cells).alias("column_name", "value"))
+    wide = df.select(*keep, *(value.alias(name) for name, value in values.items()))
+    return wide.unpivot(list(keep), [col(name) for name in values], "column_name", "value")
 
 
 def summarise_columns(df: DataFrame, summaries: Mapping[str, Sequence[Column]], by: Sequence[str] = ()) -> DataFrame:
@@ -19,5 +21,11 @@ def summarise_columns(df: DataFrame, summaries: Mapping[str, Sequence[Column]],
     return df.groupBy(*by).agg(F.array(*rows).alias("_summaries")).select(*by, F.inline("_summaries"))
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=fill_missing), frames)
+
+
+def merge_rows(frames: Iterable[DataFrame], by: Sequence[str] = ()) -> DataFrame:
+    """One row per key from frames that each know some of its figures: a full outer join in one shuffle."""
+    stacked = union_all(frames, fill_missing=True)
+    return stacked.groupBy(*by).agg(*(F.max(name).alias(name) for name in stacked.columns if name not in by))

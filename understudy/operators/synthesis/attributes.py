@@ -17,6 +17,7 @@ from understudy.session import in_parallel, local_frame
 
 DEFAULT_BINS = 20
 FINEST_AUTOMATIC_BINS = 1_000
+MAX_LISTED_CATEGORIES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -195,3 +196,29 @@ def bins_table(spark: SparkSession, domains: Domains) -> DataFrame:
         for each in stored
     )
     return union_all([inline, *tables])
+
+
+def domains_table(spark: SparkSession, domains: Domains, range_type: str = "double") -> DataFrame:
+    """One row per column with its type, role, range, missing rate and, if it has any, its categories.
+
+    A row has to hold all its categories, so more than a million are refused; `bins_table` lists any number.
+    """
+    if any(each.is_categorical and each.n_bins > MAX_LISTED_CATEGORIES for each in domains):
+        raise ValueError(f"a row cannot list more than {MAX_LISTED_CATEGORIES:,} categories")
+    rows = (
+        (
+            each.name,
+            each.data_type.value,
+            each.is_categorical,
+            each.minimum,
+            each.maximum,
+            each.missing_rate,
+            each.categories.all_labels() if each.is_categorical else None,
+        )
+        for each in domains
+    )
+    schema = f"""
+        column_name string, data_type string, is_categorical boolean, min_value {range_type}, max_value {range_type},
+        missing_rate double, categories array<string>
+    """
+    return local_frame(spark, rows, schema)

@@ -1,12 +1,13 @@
 """The description of a table: everything that generation needs, and none of the table's rows."""
 
+import logging
 import math
 import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from understudy.functions.columns import constant
@@ -24,6 +25,9 @@ from understudy.schema import ColumnSpec
 from understudy.session import materialise
 
 DENSE_CELLS = 1_000_000
+UNPROTECTED = ("row count", "ranges", "categories", "missing rates")
+
+logger = logging.getLogger(__name__)
 
 
 class Mode(StrEnum):
@@ -42,6 +46,7 @@ class Settings:
     ``epsilon`` is the privacy budget; 0 turns the noise off and None takes the mode's default.
     Correlated mode spends it twice, on the marginals and on the network with its tables, unless
     ``split_budget`` is set. ``degree`` is the number of parents per column, or None to choose it.
+    Large noise-free tables leave out their empty cells, unless ``dense`` asks for them.
     Whoever knows ``seed`` can subtract the noise again, so leave it None, for a fresh secret one,
     in anything that is released.
     """
@@ -51,6 +56,7 @@ class Settings:
     bins: int | str = DEFAULT_BINS
     declared: DeclaredDomains = DeclaredDomains()
     split_budget: bool = False
+    dense: bool = False
     seed: int | None = None
 
     def epsilon_for(self, mode: Mode) -> float:
@@ -93,24 +99,37 @@ def describe_over(df: DataFrame, domains: Domains, mode: Mode, settings: Setting
     """Learn a description over domains that are already known."""
     mode = Mode(mode)
     if mode is Mode.RANDOM:
-        n_bins = constant({each.name: each.n_bins for each in domains}, "map<string,int>")[F.col("column_name")]
-        uniform = bins_table(df.sparkSession, domains).select("column_name", "bin", (1 / n_bins).alias("probability"))
-        return Description(domains, uniform)
+        return uniform_description(df.sparkSession, domains)
 
     seed = secrets.randbits(128) if settings.seed is None else settings.seed
     epsilon = settings.epsilon_for(mode)
     encoded = encode_bins(df, domains)
     if mode is Mode.INDEPENDENT:
-        return Description(domains, _marginals(encoded, domains, epsilon, seed), epsilon_spent=epsilon or None)
+        marginals = _marginals(encoded, domains, epsilon, seed)
+        return Description(domains, marginals, epsilon_spent=report_spending(epsilon))
 
     epsilon = epsilon / 2 if settings.split_budget else epsilon
     linked = domains.for_network()
     encoded = materialise(encoded)
     unlinked = [name for name in domains.names if name not in linked.names]
     network = learn_network(encoded.drop(*unlinked), settings.degree or supported_degree(linked), epsilon / 2, seed)
-    dense = conditional_cells(linked, network) <= DENSE_CELLS
+    dense = settings.dense or conditional_cells(linked, network) <= DENSE_CELLS
     conditionals = distributions.conditional_tables(encoded, linked, network, epsilon / 2, seed, dense)
-    return Description(domains, _marginals(encoded, domains, epsilon, seed), network, conditionals, 2 * epsilon or None)
+    marginals = _marginals(encoded, domains, epsilon, seed)
+    return Description(domains, marginals, network, conditionals, report_spending(2 * epsilon))
+
+
+def uniform_description(spark: SparkSession, domains: Domains) -> Description:
+    """A description that knows nothing but the domains: all bins of a column are equally likely."""
+    n_bins = constant({each.name: each.n_bins for each in domains}, "map<string,int>")[F.col("column_name")]
+    return Description(domains, bins_table(spark, domains).select("column_name", "bin", (1 / n_bins).alias("probability")))
+
+
+def report_spending(epsilon: float) -> float | None:
+    """Log what a release costs and what its noise leaves uncovered. Returns the cost, or None without noise."""
+    if epsilon:
+        logger.info("spent a privacy budget of %g; not protected: %s", epsilon, ", ".join(UNPROTECTED))
+    return epsilon or None
 
 
 def _marginals(encoded: DataFrame, domains: Domains, epsilon: float, seed: int) -> DataFrame:

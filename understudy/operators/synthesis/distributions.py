@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from understudy.functions import draws
-from understudy.functions.columns import constant, whole_quotient
+from understudy.functions.columns import col, constant, whole_quotient
 from understudy.operators.entropy import ColumnSet, combinations_of, count_combinations, value_slots
 from understudy.operators.joins import lookup
-from understudy.operators.reshape import union_all
-from understudy.operators.synthesis.attributes import Domains
+from understudy.operators.reshape import melt, merge_rows, union_all
+from understudy.operators.synthesis.attributes import Domains, bins_table
 from understudy.operators.synthesis.network import Network
 from understudy.session import materialise
 
@@ -77,14 +77,11 @@ def noise_scale(n_tables: int, n_rows: int, epsilon: float) -> float:
 
 
 def marginals(encoded: DataFrame, domains: Domains) -> DataFrame:
-    """Rows (column_name, bin, n, probability) over the values of each column that are not missing."""
-    columns = [{"name": attribute.name, "n_bins": attribute.n_bins} for attribute in domains]
-    column = constant(columns, "array<struct<name:string,n_bins:int>>")[F.col("set_id")]
-    counts = (
-        full_domain_counts(encoded, domains, [[name] for name in domains.names])
-        .where(F.col("value0") < column["n_bins"])
-        .select(column["name"].alias("column_name"), F.col("value0").alias("bin"), "n")
-    )
+    """Rows (column_name, bin, label, left_edge, n, probability) over the values that are not missing."""
+    present = {each.name: F.when(col(each.name) < each.n_bins, col(each.name)) for each in domains}
+    counts = melt(encoded, present).groupBy("column_name", F.col("value").alias("bin")).agg(F.count("value").alias("n"))
+    every_bin = bins_table(encoded.sparkSession, domains).withColumn("n", F.lit(0).cast("bigint"))
+    counts = merge_rows([every_bin, counts.where(F.col("n") > 0)], ["column_name", "bin"])
     return with_probability(counts, ["column_name"], F.col("n"), _most_bins(domains))
 
 

@@ -57,8 +57,9 @@ class Network:
         """Every column with its parents, in drawing order, starting with the root."""
         return [(self.root, ()), *((edge.child, edge.parents) for edge in self.edges)]
 
-    def links(self, one: str, other: str) -> bool:
-        return any({edge.child, parent} == {one, other} for edge in self.edges for parent in edge.parents)
+    def links(self) -> list[list[str]]:
+        """The pairs of a child and one of its parents, each in order of their names."""
+        return [sorted([edge.child, parent]) for edge in self.edges for parent in edge.parents]
 
 
 @dataclass(frozen=True)
