@@ -1 +1 @@
-"""End-to-end batch jobs, which read from a warehouse, store their results there and log the run."""
+"""Batch jobs: each reads its inputs, runs operators, stores the results in a warehouse and logs the run."""

@@ -1,5 +1,7 @@
 """CSV in the RFC 4180 dialect: a header, commas, and doubled quotes inside quoted cells."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,22 +15,29 @@ DIALECT = {
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
+@dataclass(frozen=True)
+class CsvFormat:
+    """How a delivery departs from the usual. An ``encoding`` of None is detected, at the cost of a pass.
+
+    Spark cannot split a file whose cells may hold line breaks, so such a file is one task. Set
+    ``multiline`` to False for very large files that are known to have one line per record.
+    """
+
+    separator: str = ","
+    encoding: str | None = "UTF-8"
+    multiline: bool = True
+
+
 def read_csv(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     schema: StructType | None = None,
-    *,
-    separator: str = ",",
-    encoding: str = "UTF-8",
+    csv: CsvFormat = CsvFormat(),
     infer_types: bool = False,
-    multiline: bool = True,
 ) -> DataFrame:
-    """Read a file or a folder of files; without a schema or ``infer_types``, every cell is text.
-
-    Spark cannot split a file whose cells may hold line breaks, so such a file is one task. Pass
-    ``multiline=False`` for very large files that are known to have one line per record.
-    """
-    options = {"sep": separator, "encoding": encoding, "inferSchema": infer_types, "multiLine": multiline}
+    """Read a file or a folder of files; without a schema or ``infer_types``, every cell is text."""
+    encoding = csv.encoding or detect_encoding(spark, path)
+    options = {"sep": csv.separator, "encoding": encoding, "inferSchema": infer_types, "multiLine": csv.multiline}
     return spark.read.options(**DIALECT, **options, enforceSchema=False).csv(path, schema)
 
 
@@ -43,7 +52,7 @@ def watch_csv(spark: SparkSession, folder: str, columns: list[str], files_per_ba
     return reader.csv(folder, schema)
 
 
-def detect_encoding(spark: SparkSession, path: str) -> str:
+def detect_encoding(spark: SparkSession, path: str | list[str]) -> str:
     """UTF-8 if every line under ``path`` is valid in it, else Latin-1, in which any bytes are."""
     invalid_lines = spark.read.text(path).where(~F.is_valid_utf8("value"))
     return "UTF-8" if invalid_lines.isEmpty() else "ISO-8859-1"

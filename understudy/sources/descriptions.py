@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from understudy.operators.codebooks import Codebook
 from understudy.operators.synthesis.attributes import Attribute, DeclaredDomains, Domains, bins_table
-from understudy.operators.synthesis.description import Description
+from understudy.operators.synthesis.description import UNPROTECTED, Description
 from understudy.operators.synthesis.network import Edge, Network
 from understudy.schema import DataType
 from understudy.session import in_parallel, local_frame
@@ -23,7 +23,6 @@ from understudy.sources.files import Files
 FILE_NAME = "description.json"
 DOCUMENT_CELLS = 200_000
 DOCUMENT_LABEL_BYTES = 32 << 20
-UNPROTECTED = ["row count", "ranges", "categories", "missing rates"]
 
 TABLE_SCHEMAS = {
     "bins": "column_name string, bin int, label string",
@@ -32,8 +31,8 @@ TABLE_SCHEMAS = {
 }
 
 
-def save_description(description: Description, folder: str) -> str:
-    """Write a description into a new folder and return the path of its document."""
+def save_description(description: Description, folder: str) -> None:
+    """Write a description into a new folder."""
     spark, domains = description.marginals.sparkSession, description.domains
     document = _outline(description)
     label_bytes = sum(each.categories.table_bytes or 0 for each in domains if each.is_categorical)
@@ -45,7 +44,6 @@ def save_description(description: Description, folder: str) -> str:
         for name in document["tables"]:
             tables[name].write.json(f"{folder}/{name}")
     Files(spark).write_json(f"{folder}/{FILE_NAME}", document)
-    return f"{folder}/{FILE_NAME}"
 
 
 def _outline(description: Description) -> dict[str, Any]:
@@ -87,7 +85,7 @@ def _embed_marginals(document: dict[str, Any], description: Description) -> None
     for each in description.domains:
         entries[each.name]["distribution_probabilities"] = [0.0] * each.n_bins
         if each.is_categorical:
-            labels = each.categories.labels or [label for _, label in sorted(each.categories.to_frame(description.marginals.sparkSession).collect())]
+            labels = each.categories.all_labels()
             entries[each.name]["distribution_bins"] = list(map(_label_type(each.data_type), labels))
     for name, index, probability in description.marginals.collect():
         entries[name]["distribution_probabilities"][index] = probability

@@ -11,7 +11,7 @@ SCHEMA = """
     stage string, table_name string, source_table string, subtype string, run_name string,
     size_bytes bigint, n_columns int, n_rows bigint,
     started_at timestamp_ntz, finished_at timestamp_ntz, elapsed_seconds double,
-    cores int, version string, notes string,
+    cores int, version string, notes string, dropped_columns array<string>,
     epsilon double, degree int, epsilon_spent double,
     str_cat int, str_not_cat int, int_cat int, int_not_cat int, datetimes int
 """

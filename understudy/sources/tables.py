@@ -1,10 +1,16 @@
-"""Parquet tables that lie side by side in a folder, each as ``<name>.parquet``."""
+"""Tables that lie outside a warehouse, as Parquet or CSV."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from understudy.operators.sampling import with_row_ids
+from understudy.sources.csv_files import CsvFormat, read_csv
+
+CSV_SUFFIXES = (".csv", ".csv.gz", ".tsv", ".txt")
+
 
 def table_path(folder: str, name: str) -> str:
+    """Where a table lies in a folder that holds each as ``<name>.parquet``."""
     return f"{folder}/{name}.parquet"
 
 
@@ -12,6 +18,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def read_rows(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:
+    """A table with row ids. It is read as CSV, with inferred types, if its name or a ``separator`` says so."""
+    if separator or path.lower().endswith(CSV_SUFFIXES):
+        return with_row_ids(read_csv(spark, path, csv=CsvFormat(separator or ","), infer_types=True))
+    return with_row_ids(spark.read.parquet(path))
+
+
 def watch_parquet(
     spark: SparkSession, path: str, schema: StructType | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -24,4 +37,4 @@ def watch_parquet(
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     # A stream accepts a single file only through a pattern; this one matches a folder as well.
-    return watch_parquet(spark, f"{folder}/{{{name}.parquet}}")
+    return watch_parquet(spark, f"{folder}/{{{name}.parquet}}", read_table(spark, folder, name).schema)

@@ -15,7 +15,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from understudy.sources.csv_files import write_csv
+from understudy.sources.csv_files import read_csv, write_csv
 from understudy.sources.data_model import Config
 from understudy.sources.files import Files
 from understudy.sources.run_log import RunLog
@@ -28,6 +28,9 @@ SYSTEM_PREFIXES = ("pg_", "sql_")
 
 VALID_NAME = re.compile(r"[^\W_][\w.-]*")
 
+# Rows to store. Give a function if making the DataFrame is itself work that a restart should skip.
+Rows = DataFrame | Callable[[], DataFrame]
+
 
 def recipe_of(*ingredients: Any) -> str:
     """A digest of everything that decides an output: input fingerprints and parameters."""
@@ -36,17 +39,16 @@ def recipe_of(*ingredients: Any) -> str:
 
 @dataclass(frozen=True)
 class Version:
-    """One finished state of an output."""
+    """One finished state of an output: the folders that make it up, each with the recipe that made it."""
 
     number: int
-    paths: list[str]
-    recipe: str | None = None
+    parts: dict[str, str | None]
     details: dict[str, Any] = field(default_factory=dict)
 
     @property
     def folder(self) -> str:
         """The folder that this version added."""
-        return self.paths[-1]
+        return next(reversed(self.parts))
 
 
 class Output:
@@ -68,66 +70,77 @@ class Output:
             raise LookupError(f"there is no {self.name!r} in {self.area!r}")
         return version
 
-    def is_made_by(self, recipe: str | None) -> bool:
+    def require_absent(self) -> None:
+        if self.latest():
+            raise FileExistsError(f"{self.name!r} already exists in {self.area!r}; allow overwriting to replace it")
+
+    def is_made_by(self, recipe: str) -> bool:
         version = self.latest()
-        return recipe is not None and version is not None and version.recipe == recipe
+        return version is not None and list(version.parts.values()) == [recipe]
 
     def publish(
         self, write: Callable[[str], dict[str, Any] | None], recipe: str | None = None, append: bool = False
     ) -> Version:
         """Let ``write`` fill a new folder, then make that folder the output, or add it to the output.
 
-        Nothing is done if the current version has the same ``recipe``; that is how a restarted job
-        skips its finished steps. What ``write`` returns is kept as the version's details.
+        Nothing is done if the same ``recipe`` has already had that effect; that is how a restarted
+        job skips its finished steps. What ``write`` returns is kept as the version's details.
         """
-        if self.is_made_by(recipe):
-            return self.current()
+        previous = self.latest() or Version(0, {})
+        recipes = list(previous.parts.values())
+        if recipe is not None and (recipe in recipes if append else recipes == [recipe]):
+            return previous
         folder = f"{self.folder}/data-{uuid.uuid4().hex[:12]}"
-        return self._announce(folder, write(folder) or {}, recipe, append)
+        details = write(folder) or {}
+        return self._announce(Version(previous.number + 1, (previous.parts if append else {}) | {folder: recipe}, details))
 
-    def _announce(self, folder: str, details: dict[str, Any], recipe: str | None, append: bool) -> Version:
-        previous = self.latest() or Version(0, [])
-        version = Version(previous.number + 1, [*previous.paths, folder] if append else [folder], recipe, details)
+    def _announce(self, version: Version) -> Version:
         self.files.write_json(f"{self.folder}/versions/{version.number:09d}.json", asdict(version))
         return version
 
-    def write(self, rows: DataFrame | Callable[[], DataFrame], recipe: str | None = None, append: bool = False) -> Version:
-        """Store rows as Parquet. Give a function if making the DataFrame is itself work worth skipping."""
+    def write(self, rows: Rows, recipe: str | None = None, append: bool = False, form: str = "parquet") -> Version:
+        """Store rows as ``parquet``, ``json`` lines or ``csv``."""
 
-        def write_parquet(folder: str) -> dict[str, Any]:
+        def write_files(folder: str) -> dict[str, Any]:
             df = rows if isinstance(rows, DataFrame) else rows()
             if append and self.latest() and self.read().dtypes != df.dtypes:
                 raise ValueError(f"{self.name!r} has other columns than the rows to append")
-            df.write.parquet(folder)
-            return {"schema": df.schema.jsonValue()}
-
-        return self.publish(write_parquet, recipe, append)
+            if form == "csv":
+                write_csv(df, folder)
+            else:
+                df.write.save(folder, form)
+            return {"form": form, "schema": df.schema.jsonValue()}
 
-    def write_csv(self, df: DataFrame, recipe: str | None = None) -> Version:
-        return self.publish(lambda folder: write_csv(df, folder), recipe)
+        return self.publish(write_files, recipe, append)
 
     def write_document(self, file_name: str, text: str, recipe: str | None = None) -> Version:
         return self.publish(lambda folder: self.files.write_text(f"{folder}/{file_name}", text), recipe)
 
-    def attach(self, path: str, schema: StructType | None = None) -> Version:
+    def attach(self, path: str) -> Version:
         """Make Parquet files that lie elsewhere the content of this table, without copying them."""
         path = self.files.absolute(path)
-        schema = schema or self.spark.read.parquet(path).schema
-        return self._announce(path, {"schema": schema.jsonValue()}, recipe=None, append=False)
+        details = {"form": "parquet", "schema": self.spark.read.parquet(path).schema.jsonValue()}
+        return self._announce(Version((self.latest() or Version(0, {})).number + 1, {path: None}, details))
 
     def read(self, newest_part_only: bool = False) -> DataFrame:
         version = self.current()
-        paths = [version.folder] if newest_part_only else version.paths
-        return self.spark.read.schema(StructType.fromJson(version.details["schema"])).parquet(*paths)
+        paths = [version.folder] if newest_part_only else list(version.parts)
+        schema = StructType.fromJson(version.details["schema"])
+        if version.details["form"] == "csv":
+            return read_csv(self.spark, paths, schema)
+        return self.spark.read.load(paths, version.details["form"], schema)
 
     def read_document(self, file_name: str) -> str:
         return self.files.read_text(f"{self.current().folder}/{file_name}")
 
     def size_bytes(self) -> int:
-        return sum(self.files.size_bytes(path) for path in self.current().paths)
+        return sum(map(self.files.size_bytes, self.current().parts))
 
     def fingerprint(self) -> str:
-        return self.files.fingerprint(self.current().paths)
+        """Text that changes whenever the content does. Only attached files can change under the same path."""
+        parts = list(self.current().parts)
+        attached = [path for path in parts if not path.startswith(self.folder)]
+        return recipe_of(parts, self.files.fingerprint(attached) if attached else None)
 
 
 class Warehouse:
@@ -162,7 +175,7 @@ class Warehouse:
         return self._output("reports", name)
 
     def stream_folder(self, name: str) -> str:
-        """Where a streaming job keeps its progress and the files that it appends."""
+        """Where a streaming job keeps its progress."""
         return self._output("streams", name).folder
 
     def _output(self, area: str, name: str) -> Output:

@@ -1 +1 @@
-"""Structured Streaming forms of the jobs, for data that keeps arriving."""
+"""Streaming jobs. Each can be stopped and started again without losing or doubling a row."""
