@@ -1,8 +1,10 @@
 """Helpers that tests share: comparing with SQL, and judging counts that come from random draws."""
 
+import io
 import math
 from collections import Counter
 from collections.abc import Hashable, Iterable, Mapping
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -17,6 +19,12 @@ def sql_tables(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def plan_of(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
 def rows_of(df: DataFrame) -> list[tuple]:
     return in_order(df.collect())
 

@@ -21,6 +21,7 @@ DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z
 YEAR = r"((?!0000)[0-9]{4})"
 ISO_DATE = rf"\A{YEAR}-[0-9][0-9]-[0-9][0-9](?:[ T][0-9][0-9]:[0-9][0-9]:[0-9][0-9])?\z"
 SLASHED_DATE = rf"\A([0-9][0-9]?)/([0-9][0-9]?)/{YEAR}\z"
+STARTS_WITH_MONTH = r"\A(?:0?[1-9]|1[0-2])/"
 WORDED_DATE = rf"\A[0-9][0-9]? [A-Za-z]+ {YEAR}\z"
 EPOCH_DIGITS = r"\A[0-9]{9,10}\z"
 DIGITS = r"\A[0-9]+\z"
@@ -70,7 +71,7 @@ def parse_date(text: Column) -> Column:
     month = F.array_position(constant(MONTHS, "array<string>"), F.lower(month_name)).cast("string")
     return (
         F.when(text.rlike(ISO_DATE), timestamp(text))
-        .when(text.rlike(SLASHED_DATE), F.coalesce(month_first, day_first))
+        .when(text.rlike(SLASHED_DATE), F.when(text.rlike(STARTS_WITH_MONTH), month_first).otherwise(day_first))
         .when(text.rlike(WORDED_DATE), timestamp(F.concat_ws("-", year, month, day)))
     )
 
@@ -91,4 +92,5 @@ def parse_ssn(text: Column) -> Column:
 
 def format_ssn(number: Column) -> Column:
     """An identity number in the standard spelling AAA-GG-SSSS."""
-    return F.regexp_replace(F.lpad(number.cast("string"), 9, "0"), "(...)(..)(....)", "$1-$2-$3")
+    digits, dash = F.lpad(number.cast("string"), 9, "0"), F.lit("-")
+    return F.overlay(F.overlay(digits, dash, 6, 0), dash, 4, 0)

@@ -14,7 +14,9 @@ from understudy.schema import ROW_ID, require_columns
 DONOR_ID = "donor_id"
 
 
-def augment(rows: DataFrame, donors: DataFrame, fields: Sequence[str], seed: int = 0, stream: str = "donor") -> DataFrame:
+def augment(
+    rows: DataFrame, donors: DataFrame, fields: Sequence[str], seed: int = 0, stream: str = "donor"
+) -> DataFrame:
     """Replace ``fields`` of every row by those of one donor, drawn uniformly and with replacement.
 
     Donors are numbered without gaps, each row draws a number, and an equi-join brings the two

@@ -79,8 +79,8 @@ def _distinct_values(df: DataFrame) -> DataFrame:
         return F.when(F.col("column_name").isin(names), F.col("label").try_cast(data_type))
 
     cells = melt(df, {name: col(name).cast("string") for name in df.columns}).withColumnRenamed("value", "label")
-    distinct = cells.where(F.col("label").isNotNull()).distinct()
-    return distinct.withColumns({"whole": number(IntegralType, "bigint"), "fractional": number(FractionalType, "double")})
+    numbers = {"whole": number(IntegralType, "bigint"), "fractional": number(FractionalType, "double")}
+    return cells.where(F.col("label").isNotNull()).distinct().withColumns(numbers)
 
 
 def _stored_codebooks(df: DataFrame) -> dict[str, Codebook]:

@@ -10,7 +10,7 @@ from pyspark.sql.types import DoubleType, FloatType, IntegralType
 from understudy.functions import measures
 from understudy.functions.columns import col, constant
 from understudy.operators import codebooks
-from understudy.session import spread
+from understudy.session import single_task_if_small, spread
 
 ColumnSet = Sequence[str]
 
@@ -51,7 +51,7 @@ def as_whole_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     types = {name: df.schema[name].dataType for name in columns}
     doubles = [name for name in columns if isinstance(types[name], DoubleType | FloatType)]
     others = [name for name in columns if name not in doubles and not isinstance(types[name], IntegralType)]
-    coded = codebooks.encode(df, codebooks.build_codebooks(df.select(*map(col, others))))
+    coded = codebooks.encode(spread(df), codebooks.build_codebooks(df.select(*map(col, others))))
     bits = {name: F.when(col(name).isNotNull(), F.xxhash64(col(name).cast("double") + 0.0)) for name in doubles}
     return coded.withColumns(bits)
 
@@ -64,13 +64,9 @@ def count_combinations(rows: DataFrame) -> DataFrame:
 def entropies(
     df: DataFrame, column_sets: Sequence[ColumnSet], by: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:
-    """Rows (by..., set_id, entropy, n_combinations, n_rows). Null is a value of its own."""
+    """Rows (by..., set_id, entropy). Null is a value of its own."""
     counts = count_combinations(combinations_of(df, column_sets, by, weight))
-    return counts.groupBy(*by, "set_id").agg(
-        measures.entropy(F.col("n")).alias("entropy"),
-        F.count("*").alias("n_combinations"),
-        F.sum("n").alias("n_rows"),
-    )
+    return counts.groupBy(*by, "set_id").agg(measures.entropy(F.col("n")).alias("entropy"))
 
 
 def pairwise_information(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -79,6 +75,14 @@ def pairwise_information(df: DataFrame, columns: Sequence[str], by: Sequence[str
     Every distinct value is a category.
     """
     column_sets = [*combinations(columns, 1), *combinations(columns, 2)]
+    numbers = as_whole_numbers(df.select(*by, *map(col, columns)), columns)
+    return information_from_entropies(entropies(numbers, column_sets, by), column_sets, columns, by)
+
+
+def information_from_entropies(
+    measured: DataFrame, column_sets: Sequence[ColumnSet], columns: Sequence[str], by: Sequence[str]
+) -> DataFrame:
+    """The rows of `pairwise_information` from the `entropies` of sets that include all singles and pairs."""
     set_id = {frozenset(members): index for index, members in enumerate(column_sets)}
     pairs = [
         {"column_a": a, "column_b": b, "sets": [set_id[frozenset(members)] for members in ([a], [b], [a, b])]}
@@ -86,7 +90,7 @@ def pairwise_information(df: DataFrame, columns: Sequence[str], by: Sequence[str
     ]
     parts = (F.col("by_set")[F.col("sets")[index]] for index in range(3))
     return (
-        entropies(as_whole_numbers(spread(df.select(*by, *map(col, columns))), columns), column_sets, by)
+        single_task_if_small(measured, len(column_sets))
         .groupBy(*by)
         .agg(F.map_from_entries(F.collect_list(F.struct("set_id", "entropy"))).alias("by_set"))
         .select("*", F.inline(constant(pairs, "array<struct<column_a:string,column_b:string,sets:array<int>>>")))

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import combinations, combinations_with_replacement, product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from understudy.functions import measures
@@ -12,32 +12,29 @@ from understudy.functions.values import modelled_value
 from understudy.operators import entropy
 from understudy.operators.evaluation.comparison import KIND, Comparison, beside_real
 from understudy.operators.joins import lookup
+from understudy.operators.reshape import merge_rows
 from understudy.schema import ColumnSpec
-from understudy.session import materialise
+from understudy.session import local_frame, materialise, single_task_if_small
 
 PAIR = ["column_a", "column_b"]
 
 
 def pearson_matrix(df: DataFrame, specs: Sequence[ColumnSpec]) -> DataFrame:
     """Rows (column_a, column_b, n_pairs, correlation); each pair uses the rows in which both have a value."""
-
-    def summary(a: Column, b: Column) -> Column:
-        a, b = F.when(b.isNotNull(), a), F.when(a.isNotNull(), b)
-        return F.struct(F.count(a).alias("n_pairs"), measures.pearson(a, b).alias("correlation"))
-
-    names = [spec.name for spec in specs]
-    pairs = list(combinations_with_replacement(names, 2))
-    cells = [
-        {"column_a": a, "column_b": b, "pair": index}
-        for index, pair in enumerate(pairs)
-        for a, b in dict.fromkeys([pair, pair[::-1]])
-    ]
-    return (
-        df.select(*(modelled_value(spec).cast("double").alias(spec.name) for spec in specs))
-        .agg(F.array(*(summary(col(a), col(b)) for a, b in pairs)).alias("summaries"))
-        .select("*", F.inline(constant(cells, "array<struct<column_a:string,column_b:string,pair:int>>")))
-        .select(*PAIR, *(F.col("summaries")[F.col("pair")][name].alias(name) for name in ("n_pairs", "correlation")))
+    pairs = list(combinations_with_replacement([spec.name for spec in specs], 2))
+    numbers = df.select(*(modelled_value(spec).cast("double").alias(spec.name) for spec in specs))
+    a, b = map(F.col, entropy.value_slots(pairs))
+    measured = (
+        entropy.combinations_of(numbers, pairs)
+        .dropna()
+        .groupBy("set_id")
+        .agg(F.count("*").alias("n_pairs"), measures.pearson(a, b).alias("correlation"))
     )
+    unmeasured = local_frame(df.sparkSession, ((index, 0) for index in range(len(pairs))), "set_id int, n_pairs bigint")
+    orders = [[dict(zip(PAIR, order)) for order in dict.fromkeys([pair, pair[::-1]])] for pair in pairs]
+    names = constant(orders, "array<array<struct<column_a:string,column_b:string>>>")[F.col("set_id")]
+    merged = merge_rows([measured, unmeasured], ["set_id"], most_rows=2 * len(pairs))
+    return merged.select(F.inline(names), "n_pairs", "correlation")
 
 
 def cramers_v_of_counts(counts: DataFrame, by: Sequence[str], a: str, b: str) -> DataFrame:
@@ -115,6 +112,7 @@ def associations(comparison: Comparison) -> DataFrame:
         label_moments(comparison, comparison.filled, column_sets)
         .groupBy(KIND, "set_id")
         .agg(figures.alias("figures"))
+        .transform(single_task_if_small, len(comparison.profiles) * len(comparison.columns) ** 2)
         .groupBy(KIND)
         .agg(F.map_from_entries(F.collect_list(F.struct("set_id", "figures"))).alias("figures"))
     )

@@ -92,8 +92,8 @@ def projection(encoding: Encoding, n_components: int = 2) -> DataFrame:
     def coordinate(index: int) -> Column:
         axes = {kind: each.axis(index) for kind, each in found.items()}
         weights = constant({kind: axis.tolist() for kind, axis in axes.items()}, "map<string,array<double>>")
-        shifts = constant({kind: axis @ found[kind].indicator_means for kind, axis in axes.items()}, "map<string,double>")
-        weights, total = weights[F.col(KIND)], -shifts[F.col(KIND)]
+        shifts = {kind: -axis @ found[kind].indicator_means for kind, axis in axes.items()}
+        weights, total = weights[F.col(KIND)], constant(shifts, "map<string,double>")[F.col(KIND)]
         for place, name in enumerate(comparison.numeric):
             total += weights[place] * (col(name) - comparison.mean(name))
         for name, offset in offsets.items():

@@ -27,7 +27,8 @@ def nearest_rows(encoding: Encoding, kind: str, among: str, slack: float = 0.0)
         nothing = {NEIGHBOUR_ID: F.lit(None).cast("bigint"), "distance": F.lit(None).cast("double")}
         return of_kind(points, kind).select(ROW_ID).withColumns(nothing)
     space = Space(comparison.numeric, list(encoding.codebooks))
-    found = nearest_neighbours(of_kind(points, kind), of_kind(points, among), space, slack=slack)
+    queries, targets = of_kind(points, kind), of_kind(points, among)
+    found = nearest_neighbours(queries, targets, space, slack=slack, n_targets=comparison.n_rows(among))
     return found.withColumn("distance", snap_to_zero(F.col("distance"), SMALLEST_DISTANCE))
 
 

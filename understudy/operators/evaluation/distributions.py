@@ -10,7 +10,7 @@ from understudy.operators import ordering
 from understudy.operators.evaluation.agreement import with_correlation
 from understudy.operators.evaluation.comparison import FAKE, KIND, REAL, Comparison, Summary, beside_real
 from understudy.operators.reshape import melt, union_all
-from understudy.session import local_frame
+from understudy.session import local_frame, single_task_if_small
 
 HISTOGRAM_BINS = 15
 
@@ -125,4 +125,5 @@ def basic_statistics(comparison: Comparison) -> DataFrame:
         cells = melt(comparison.filled, {name: col(name) for name in comparison.numeric}, [KIND])
         medians = ordering.percentiles(cells, [KIND, "column_name"], {"value": 0.5})
         statistics = statistics.unionByName(medians.withColumn("statistic", F.lit("median")))
+    statistics = single_task_if_small(statistics, 4 * len(comparison.profiles) * len(comparison.numeric))
     return with_correlation(beside_real(statistics, ["column_name", "statistic"]), "spearman", [KIND])

@@ -1,0 +1,132 @@
+"""Logistic regression and small perceptrons that train in two passes over a table.
+
+MLlib trains both by L-BFGS, which reads the whole table for every step, often hundreds of times.
+Here each task takes many small Adam steps over its own rows, and after a pass Spark averages the
+tasks' weights (Zinkevich et al., "Parallelized Stochastic Gradient Descent", 2010).
+"""
+
+import math
+import sys
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from itertools import batched, pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Executors then need no copy of this library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+ROWS_PER_STEP = 200
+BATCHES_PER_SHUFFLE = 10
+
+
+@dataclass(frozen=True)
+class Design:
+    """A kind of model. Each pass starts at one of the ``rates``, which falls to 0 over at least ``min_steps``."""
+
+    hidden_layers: tuple[int, ...]
+    rates: tuple[float, ...]
+    min_steps: int
+
+
+# Logistic weights can lie far from their start where a feature is skewed, and convexity allows long steps.
+LOGISTIC = Design((), (1.0, 0.3), 1_500)
+PERCEPTRON = Design((50, 50), (0.02, 0.005), 500)
+
+
+@dataclass(frozen=True)
+class SoftmaxModel:
+    """Layers of the given ``sizes``, with rectifiers between them. ``weights`` holds them all, biases last in each."""
+
+    sizes: Sequence[int]
+    weights: np.ndarray
+
+    def layers(self) -> list[np.ndarray]:
+        shapes = [(inputs + 1, outputs) for inputs, outputs in pairwise(self.sizes)]
+        ends = np.cumsum([rows * columns for rows, columns in shapes])
+        return [part.reshape(shape) for part, shape in zip(np.split(self.weights, ends), shapes)]
+
+    def predict(self, features: Column) -> Column:
+        @F.arrow_udf("double")
+        def likeliest(batch: pa.Array) -> pa.Array:
+            return pa.array(_activations(self.layers(), _matrix(batch))[-1].argmax(1).astype(float))
+
+        return likeliest(features)
+
+
+def fit(rows: DataFrame, design: Design, n_rows: int, n_features: int, n_classes: int, seed: int = 0) -> SoftmaxModel:
+    """Minimise the total cross-entropy plus |w|²/2 over rows (features, label).
+
+    Rows must be dealt to their partitions at random, so that every task learns from the same distribution.
+    """
+    sizes, random = [n_features, *design.hidden_layers, n_classes], np.random.default_rng(seed)
+    layers = (random.uniform(-1, 1, (a + 1) * b) * np.sqrt(6 / (a + b)) for a, b in pairwise(sizes))
+    model = SoftmaxModel(sizes, np.concatenate(list(layers), dtype=np.float32))
+    task_rows = n_rows / rows.rdd.getNumPartitions()
+    for rate in design.rates:
+        descent = _Descent(model, rate, max(design.min_steps, task_rows / ROWS_PER_STEP), task_rows, 1 / n_rows, seed)
+        learned = rows.mapInArrow(descent.run, "place bigint, weight float, n bigint")
+        averaged = learned.groupBy("place").agg((F.sum(F.col("weight") * F.col("n")) / F.sum("n")).alias("weight"))
+        model = SoftmaxModel(sizes, averaged.toArrow().sort_by("place")["weight"].to_numpy().astype(np.float32))
+    return model
+
+
+def _matrix(features: pa.ListArray) -> np.ndarray:
+    return features.flatten().to_numpy().astype(np.float32).reshape(len(features), -1)
+
+
+def _activations(layers: list[np.ndarray], inputs: np.ndarray) -> list[np.ndarray]:
+    values = [inputs]
+    for layer in layers:
+        scores = values[-1] @ layer[:-1] + layer[-1]
+        values.append(scores if layer is layers[-1] else np.maximum(scores, 0))
+    return values
+
+
+def gradient(layers: list[np.ndarray], inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The slope of the mean cross-entropy with respect to all weights."""
+    *values, scores = _activations(layers, inputs)
+    error = np.exp(scores - scores.max(1, keepdims=True))
+    error /= error.sum(1, keepdims=True)
+    error[np.arange(len(labels)), labels] -= 1
+    slopes = []
+    for layer, value in zip(layers[::-1], values[::-1]):
+        slopes += [error.sum(0), (value.T @ error).ravel()]
+        if value is not inputs:
+            error = error @ layer[:-1].T * (value > 0)
+    return np.concatenate(slopes[::-1]) / len(labels)
+
+
+@dataclass(frozen=True)
+class _Descent:
+    """One task's share of a pass: about ``n_steps`` Adam steps, spread evenly over about ``task_rows`` rows."""
+
+    start: SoftmaxModel
+    rate: float
+    n_steps: float
+    task_rows: float
+    penalty: float
+    seed: int
+
+    def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, random = self.start.weights.copy(), np.random.default_rng(self.seed)
+        layers = SoftmaxModel(self.start.sizes, weights).layers()
+        momentum, spread, step, seen = np.zeros_like(weights), np.zeros_like(weights), 0, 0
+        for chunk in batched(batches, BATCHES_PER_SHUFFLE):
+            inputs = np.concatenate([_matrix(batch["features"]) for batch in chunk])
+            labels = np.concatenate([batch["label"] for batch in chunk]).astype(int)
+            seen += len(labels)
+            n_steps = math.ceil(self.n_steps * len(labels) / self.task_rows)
+            for chosen in np.resize(random.permutation(len(labels)), (n_steps, ROWS_PER_STEP)):
+                step += 1
+                slope = gradient(layers, inputs[chosen], labels[chosen]) + self.penalty * weights
+                momentum += 0.1 * (slope - momentum)
+                spread += 0.001 * (slope * slope - spread)
+                rate = self.rate * max(1 - step / self.n_steps, 0.001) / (1 - 0.9**step)
+                weights -= rate * momentum / (np.sqrt(spread / (1 - 0.999**step)) + 1e-8)
+        if seen:
+            yield pa.record_batch({"place": np.arange(len(weights)), "weight": weights, "n": [seen] * len(weights)})

@@ -17,6 +17,7 @@ from understudy.operators.evaluation.associations import cramers_v_of_counts
 from understudy.operators.evaluation.comparison import KIND, REAL, Comparison
 from understudy.operators.evaluation.distributions import sorted_runs
 from understudy.operators.reshape import union_all
+from understudy.session import single_task_if_small
 
 POSITIONS_PER_BLOCK = 250_000
 MAX_BLOCKS = 100_000
@@ -35,6 +36,7 @@ def column_correlations(comparison: Comparison, label_measure: str = "theils_u")
         score = _theils_u if label_measure == "theils_u" else _cramers_v
         scores[label_measure] = score(sorted_pairs(comparison, comparison.categorical))
     rows = union_all(df.select(*COLUMN, F.lit(name).alias("measure"), "correlation") for name, df in scores.items())
+    rows = single_task_if_small(rows, len(comparison.profiles) * len(comparison.columns))
     return rows.withColumn("mean_correlation", F.avg("correlation").over(Window.partitionBy(KIND)))
 
 

@@ -14,36 +14,54 @@ from understudy.schema import ColumnSpec, DataType, data_columns
 from understudy.session import local_frame
 
 CATEGORY_THRESHOLD = 20
+NARROWEST_FIRST = (DataType.INTEGER, DataType.FLOAT, DataType.DATETIME, DataType.SSN)
 
 # 2**14 registers give a standard error of 0.8%, so 5% is six standard errors.
 SKETCH_LOG_REGISTERS = 14
 SKETCH_ERROR = 0.05
 
 
+def _judged(values: DataFrame) -> DataFrame:
+    """Add to rows with a text ``value`` its ``number`` and, named by each type, whether it fits that type."""
+    # Whatever fits one of the types starts with a sign, a point or a digit, which spares most text the patterns.
+    text, number = F.when(F.col("value") < ":", F.col("value")), F.col("number")
+    fits = {
+        DataType.INTEGER: number.isNotNull() & (number == F.rint(number)),
+        DataType.FLOAT: number.isNotNull(),
+        DataType.DATETIME: number.isNull() & parsing.parse_date(text).isNotNull(),
+        DataType.SSN: parsing.parse_ssn(text).isNotNull(),
+    }
+    verdicts = {data_type.value: F.col("value").isNull() | verdict for data_type, verdict in fits.items()}
+    return values.withColumn("number", parsing.parse_number(text)).withColumns(verdicts)
+
+
+def _narrowest_type(n_values: Column, declared: Mapping[str, DataType] | None) -> Column:
+    inferred = F.when(n_values == 0, DataType.STRING.value)
+    for data_type in NARROWEST_FIRST:
+        inferred = inferred.when(F.bool_and(data_type.value), data_type.value)
+    declared = {name: DataType(data_type) for name, data_type in (declared or {}).items()}
+    return _unless_declared(inferred.otherwise(DataType.STRING.value), declared, "string").alias("data_type")
+
+
+def _unless_declared(inferred: Column, declared: Mapping | None, data_type: str) -> Column:
+    return F.coalesce(constant(dict(declared or {}), f"map<string,{data_type}>")[F.col("column_name")], inferred)
+
+
+def _weighted_cells(cells: DataFrame) -> DataFrame:
+    """Rows (column_name, value, n). A weightless row keeps each column in the result even if the table is empty."""
+    names = data_columns(cells)
+    weightless = local_frame(cells.sparkSession, ((name, None, 0) for name in names), "name string, text string, n int")
+    return melt(cells, {name: col(name) for name in names}).withColumn("n", F.lit(1)).union(weightless)
+
+
 def infer_types(cells: DataFrame, declared: Mapping[str, DataType] | None = None) -> DataFrame:
     """Rows (column_name, data_type, n_values) for cleaned text cells.
 
     A column gets the narrowest type that every one of its values fits, unless it is ``declared``.
     """
-    text, number = F.col("value"), F.col("number")
-    values = melt(cells, {name: col(name) for name in data_columns(cells)})
-    values = values.withColumn("number", parsing.parse_number(text))
-
-    def all_fit(parsed: Column) -> Column:
-        return F.count(parsed) == F.count(text)
-
-    inferred = (
-        F.when(F.count(text) == 0, DataType.STRING.value)
-        .when(all_fit(F.when(number == F.rint(number), number)), DataType.INTEGER.value)
-        .when(all_fit(number), DataType.FLOAT.value)
-        .when(all_fit(F.when(number.isNull(), parsing.parse_date(text))), DataType.DATETIME.value)
-        .when(all_fit(parsing.parse_ssn(text)), DataType.SSN.value)
-        .otherwise(DataType.STRING.value)
-    )
-    declared = {name: DataType(data_type) for name, data_type in (declared or {}).items()}
-    return values.groupBy("column_name").agg(
-        _unless_declared(inferred, declared, "string").alias("data_type"), F.count(text).alias("n_values")
-    )
+    n_values = F.count("value")
+    columns = _judged(_weighted_cells(cells)).groupBy("column_name")
+    return columns.agg(_narrowest_type(n_values, declared), n_values.alias("n_values"))
 
 
 def infer_roles(
@@ -53,49 +71,55 @@ def infer_roles(
     categorical: Mapping[str, bool] | None = None,
     keys: Mapping[str, bool] | None = None,
 ) -> DataFrame:
-    """One row per column of cleaned text cells, with its type, missing rate and roles.
+    """One row per column of cleaned text cells, with its type, missing rate and roles, from one pass.
 
     A column with at most ``threshold`` values is categorical. One in which no value repeats, and
     at most one is missing, is a candidate key. ``types``, ``categorical`` and ``keys`` overrule
     what is inferred.
     """
-    type_of = dict(infer_types(cells, types).select("column_name", "data_type").collect())
-    values = melt(cells, {name: _identity(col(name), DataType(type_of.get(name, "String"))) for name in data_columns(cells)})
-    counts = values.groupBy("column_name", "value").agg(F.count("*").alias("n"))
-    # An empty entry for every column keeps it in the result even if the table has no rows.
-    counts = counts.union(local_frame(cells.sparkSession, ((name, None, 0) for name in data_columns(cells)), counts.schema.toDDL()))
-
-    missing = F.sum(F.when(F.col("value").isNull(), F.col("n")))
-    roles = counts.groupBy("column_name").agg(
-        _unless_declared(F.lit(DataType.STRING.value), type_of, "string").alias("data_type"),
-        F.count("value").alias("n_distinct"),
+    text, number = F.col("value"), F.col("number")
+    spellings = _judged(_weighted_cells(cells).groupBy("column_name", "value").agg(F.sum("n").alias("n")))
+    # 40 and 40.0 are one value if their column turns out to be numeric, so values are counted both ways.
+    whole = F.when(F.col(DataType.INTEGER.value), parsed_value(text, DataType.INTEGER))
+    meaning = F.coalesce(whole.cast("string"), number.cast("string"), text)
+    meanings = spellings.groupBy("column_name", meaning.alias("meaning")).agg(
+        F.count(text).alias("n_spellings"),
+        F.max("n").alias("n_commonest"),
+        F.sum("n").alias("n"),
+        *(F.bool_and(data_type.value).alias(data_type.value) for data_type in NARROWEST_FIRST),
+    )
+    missing = F.sum(F.when(F.col("meaning").isNull(), F.col("n")))
+    columns = meanings.groupBy("column_name").agg(
+        _narrowest_type(F.count("meaning"), types),
         F.coalesce(F.try_divide(missing, F.sum("n")), F.lit(0.0)).alias("missing_rate"),
-        _unless_declared(F.count("value") <= threshold, categorical, "boolean").alias("is_categorical"),
-        _unless_declared(F.max("n") <= 1, keys, "boolean").alias("is_candidate_key"),
+        F.array(F.count("meaning"), F.max("n")).alias("by_number"),
+        F.array(F.sum("n_spellings"), F.max("n_commonest")).alias("by_text"),
     )
-    is_free_text = (F.col("data_type") == DataType.STRING.value) & ~F.col("is_categorical")
-    in_network = ~F.col("is_candidate_key") & ~is_free_text & (F.col("n_distinct") > 0)
-    return roles.withColumns({"is_free_text": is_free_text, "in_network": in_network})
-
 
-def _unless_declared(inferred: Column, declared: Mapping | None, data_type: str) -> Column:
-    return F.coalesce(constant(dict(declared or {}), f"map<string,{data_type}>")[F.col("column_name")], inferred)
-
-
-def _identity(text: Column, data_type: DataType) -> Column:
-    """Text that is equal for equal values: numbers are respelled, so that 40 and 40.0 are one value."""
-    if data_type not in (DataType.INTEGER, DataType.FLOAT):
-        return text
-    return F.coalesce(parsed_value(text, data_type).cast("string"), text) if data_type is DataType.INTEGER else (
-        F.coalesce((parsing.parse_number(text) + 0.0).cast("string"), text)
+    is_numeric = F.col("data_type").isin(DataType.INTEGER.value, DataType.FLOAT.value)
+    n_distinct, most_repeats = (F.when(is_numeric, F.col("by_number")).otherwise(F.col("by_text"))[i] for i in (0, 1))
+    is_categorical = _unless_declared(n_distinct <= threshold, categorical, "boolean")
+    is_key = _unless_declared(most_repeats <= 1, keys, "boolean")
+    is_free_text = (F.col("data_type") == DataType.STRING.value) & ~is_categorical
+    return columns.select(
+        "column_name",
+        "data_type",
+        n_distinct.alias("n_distinct"),
+        "missing_rate",
+        is_categorical.alias("is_categorical"),
+        is_key.alias("is_candidate_key"),
+        is_free_text.alias("is_free_text"),
+        (~is_key & ~is_free_text & (n_distinct > 0)).alias("in_network"),
     )
 
 
 def column_specs(roles: DataFrame, names: Sequence[str]) -> list[ColumnSpec]:
     """The result of `infer_roles` in the order of ``names``, without the wholly missing columns."""
-    by_name = {row.column_name: row for row in roles.where(F.col("n_distinct") > 0).collect()}
-    rows = [by_name[name] for name in names if name in by_name]
-    return [ColumnSpec(row.column_name, DataType(row.data_type), row.is_categorical, row.is_candidate_key) for row in rows]
+    specs = {
+        row.column_name: ColumnSpec(row.column_name, DataType(row.data_type), row.is_categorical, row.is_candidate_key)
+        for row in roles.where(F.col("n_distinct") > 0).collect()
+    }
+    return [specs[name] for name in names if name in specs]
 
 
 def apply_types(cells: DataFrame, specs: Sequence[ColumnSpec]) -> DataFrame:
@@ -119,7 +143,7 @@ def estimate_roles(df: DataFrame, threshold: int = CATEGORY_THRESHOLD) -> DataFr
         return [F.count(value), F.count("*") - F.count(value), F.hll_sketch_estimate(sketch)]
 
     estimates = summarise_columns(df, {name: sketched(value) for name, value in values.items()}).collect()
-    doubtful = {name: values[name].cast("string") for name, _, _, estimate in estimates if estimate <= 2 * threshold + 2}
+    doubtful = {name: values[name].cast("string") for name, *_, estimate in estimates if estimate <= 2 * threshold + 2}
     exact = dict(melt(df, doubtful).dropna().distinct().groupBy("column_name").count().collect()) if doubtful else {}
     rows = [
         (
@@ -131,5 +155,7 @@ def estimate_roles(df: DataFrame, threshold: int = CATEGORY_THRESHOLD) -> DataFr
         )
         for name, present, missing, estimate in estimates
     ]
-    schema = "column_name string, n_missing bigint, distinct_estimate bigint, is_categorical boolean, may_be_key boolean"
+    schema = """
+        column_name string, n_missing bigint, distinct_estimate bigint, is_categorical boolean, may_be_key boolean
+    """
     return local_frame(df.sparkSession, rows, schema)

@@ -4,14 +4,17 @@ A point is a row of numbers followed by label positions. Two different positions
 as their indicators would be: each that is not -1 adds 1 to the squared distance.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 
 # A box notes the positions that it holds in one 64-bit word; bit 0 is kept for -1.
 LABEL_BITS = 63
 POINTS_PER_LEAF = 192
+QUERIES_PER_STEP = 50_000
 
 
 class Matches(NamedTuple):
@@ -48,7 +51,7 @@ class BoxTree:
     labels: np.ndarray | None = None
 
     @classmethod
-    def splitting(cls, points: np.ndarray, n_numbers: int, leaf_size: int) -> "BoxTree":
+    def around(cls, points: np.ndarray, n_numbers: int, leaf_size: int) -> "BoxTree":
         """Halve the points again and again: by labels while they differ, then by the widest number."""
         groups, nodes = [points], []
         while len(nodes) < len(groups):
@@ -63,20 +66,24 @@ class BoxTree:
             threshold = min(np.median(values), values[values < values.max()].max())
             nodes.append((len(groups), axis, threshold))
             groups += [group[values <= threshold], group[values > threshold]]
-        return cls(n_numbers, *map(np.array, zip(*nodes)))
+        tree, numbers = cls(n_numbers, *map(np.array, zip(*nodes))), points[:, :n_numbers]
+        return tree.enclosing(tree.leaf_of(points), numbers, numbers, label_bits(points[:, n_numbers:]))
 
     def leaf_of(self, points: np.ndarray) -> np.ndarray:
         return self._descend(len(points), lambda rows, nodes: points[rows, self.axis[nodes]] > self.threshold[nodes])
 
-    def enclose(self, leaves: np.ndarray, low: np.ndarray, high: np.ndarray, labels: np.ndarray) -> None:
-        """Give every node the smallest box that holds the given boxes of its leaves."""
-        self.low, self.high = (np.full((len(self.left), self.n_numbers), bound) for bound in (np.inf, -np.inf))
-        self.labels = np.zeros((len(self.left), labels.shape[1]), np.int64)
-        sides = ((self.low, np.minimum, low), (self.high, np.maximum, high), (self.labels, np.bitwise_or, labels))
-        for side, widen, given in sides:
+    def enclosing(self, leaves: np.ndarray, low: np.ndarray, high: np.ndarray, labels: np.ndarray) -> "BoxTree":
+        """The tree in which every node has the smallest box that holds the given boxes of its leaves."""
+
+        def widened(given: np.ndarray, widen: np.ufunc, empty: float) -> np.ndarray:
+            side = np.full((len(self.left), given.shape[1]), empty)
             widen.at(side, leaves, given)
             for node in np.flatnonzero(self.left)[::-1]:
                 side[node] = widen(side[self.left[node]], side[self.left[node] + 1])
+            return side
+
+        low, high = widened(low, np.minimum, np.inf), widened(high, np.maximum, -np.inf)
+        return replace(self, low=low, high=high, labels=widened(labels, np.bitwise_or, 0))
 
     def nearby_leaf(self, points: np.ndarray) -> np.ndarray:
         """For each point, the leaf that it reaches by always stepping into the nearer box."""
@@ -120,10 +127,8 @@ class Cell:
 
     def __init__(self, targets: np.ndarray, n_numbers: int):
         self.targets, self.n_numbers = targets, n_numbers
-        self.tree = BoxTree.splitting(targets, n_numbers, POINTS_PER_LEAF)
-        leaves = self.tree.leaf_of(targets)
-        self.tree.enclose(leaves, targets[:, :n_numbers], targets[:, :n_numbers], label_bits(targets[:, n_numbers:]))
-        self.members = _grouped(np.arange(len(targets)), leaves)
+        self.tree = BoxTree.around(targets, n_numbers, POINTS_PER_LEAF)
+        self.members = _grouped(np.arange(len(targets)), self.tree.leaf_of(targets))
 
     def nearest(self, queries: np.ndarray, limits: np.ndarray, k: int, shrink: float) -> Matches:
         """Each query's ``k`` nearest targets within its limit, ordered by query and distance."""
@@ -131,7 +136,8 @@ class Cell:
         found = _best([self._scan(queries, *each, k) for each in _grouped(np.arange(len(home)), home).items()], k)
         rows, leaves = self.tree.leaves_within(queries, np.minimum(limits, kth_distance(found, len(home), k) * shrink))
         away = leaves != home[rows]
-        found = _best([found, *(self._scan(queries, *each, k) for each in _grouped(rows[away], leaves[away]).items())], k)
+        others = (self._scan(queries, *each, k) for each in _grouped(rows[away], leaves[away]).items())
+        found = _best([found, *others], k)
         return Matches(*(part[found.squared <= limits[found.query]] for part in found))
 
     def _scan(self, queries: np.ndarray, leaf: int, rows: np.ndarray, k: int) -> Matches:
@@ -151,6 +157,50 @@ class Cell:
         return Matches(*map(np.concatenate, zip(*winners)))
 
 
+@dataclass(frozen=True)
+class CellSearch:
+    """What a task does with the visitors and the targets of a cell: one row per visitor and match.
+
+    Rows have the visitors' ``kept`` columns and the targets' ``brought`` ones, of which the first
+    breaks ties. Given the ``tree`` of all cells, they also say which cells could hold a better match.
+    """
+
+    axes: list[str]
+    n_numbers: int
+    kept: list[str]
+    brought: list[str]
+    k: int
+    shrink: float
+    tree: Broadcast | None = None
+
+    @property
+    def added_columns(self) -> str:
+        return "squared double" if self.tree is None else "squared double, limit double, reach array<int>"
+
+    def run(self, visitors: pa.Table, hosts: pa.Table) -> pa.Table:
+        if not len(visitors) or not len(hosts):
+            return pa.table({})
+        hosts = hosts.sort_by(self.brought[0])
+        cell = Cell(np.column_stack(hosts.select(self.axes).columns), self.n_numbers)
+        starts = range(0, len(visitors), QUERIES_PER_STEP)
+        return pa.concat_tables(self._step(visitors.slice(start, QUERIES_PER_STEP), hosts, cell) for start in starts)
+
+    def _step(self, visitors: pa.Table, hosts: pa.Table, cell: Cell) -> pa.Table:
+        points = np.column_stack(visitors.select(self.axes).columns)
+        found = cell.nearest(points, visitors["limit"].to_numpy(), self.k, self.shrink)
+        columns = {name: visitors[name].take(found.query) for name in self.kept}
+        columns |= {name: hosts[name].take(found.target) for name in self.brought} | {"squared": found.squared}
+        if self.tree is not None:
+            limits = kth_distance(found, len(points), self.k) * self.shrink
+            rows, reached = BoxTree(**self.tree.value).leaves_within(points, limits)
+            # A visitor's first match carries its list of cells; any further ones get an empty list.
+            ends = np.cumsum(np.bincount(rows, minlength=len(points))[found.query] * (ranks(found) == 0))
+            reached = pa.array(reached[np.argsort(rows, kind="stable")], pa.int32())
+            columns["limit"] = limits[found.query]
+            columns["reach"] = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), reached)
+        return pa.table(columns)
+
+
 def ranks(found: Matches) -> np.ndarray:
     """The place, from 0, of each of some ordered matches among those of its query."""
     return np.arange(len(found.query)) - np.searchsorted(found.query, found.query)

@@ -12,33 +12,35 @@ are visited. A cell with too many visitors is copied into *lanes*, over which th
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import accumulate
+from operator import mul
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from understudy.functions import draws
 from understudy.functions.columns import col, constant
 from understudy.operators.neighbours import boxes
+from understudy.operators.neighbours.boxes import BoxTree, CellSearch
 from understudy.schema import ROW_ID
-from understudy.session import materialise
+from understudy.session import in_parallel, materialise
 
 # Executors then need no copy of this library.
 cloudpickle.register_pickle_by_value(boxes)
 
-MIN_CELL_TARGETS = 8_000
+MIN_CELL_TARGETS = 16_000
 MAX_CELL_TARGETS = 250_000
 SAMPLES_PER_CELL = 32
 MAX_SAMPLE = 1_000_000
 SHARD_TARGETS = 1_000_000
 MIN_LANE_QUERIES = 20_000
 MAX_LANE_QUERIES = 1_000_000
-QUERIES_PER_STEP = 50_000
+CELLS_PER_PARTITION = 4
 
-TASK = ["cell", "shard", "lane"]
 NEIGHBOUR_ID = "neighbour_id"
 
 
@@ -62,7 +64,13 @@ class Space:
 
 
 def nearest_neighbours(
-    queries: DataFrame, targets: DataFrame, space: Space, k: int = 1, carry: Sequence[str] = (), slack: float = 0.0
+    queries: DataFrame,
+    targets: DataFrame,
+    space: Space,
+    k: int = 1,
+    carry: Sequence[str] = (),
+    slack: float = 0.0,
+    n_targets: int | None = None,
 ) -> DataFrame:
     """Rows (id, neighbour_id, distance, carry...): the ``k`` nearest targets of every query.
 
@@ -70,128 +78,122 @@ def nearest_neighbours(
     With a ``slack`` such as 0.05 the search stops early, and no distance exceeds the true one by
     more than that share.
     """
+    spark, brought = queries.sparkSession, [NEIGHBOUR_ID, *carry]
     queries, targets = space.points(queries), space.points(targets, carry).withColumnRenamed(ROW_ID, NEIGHBOUR_ID)
-    search = _Search(targets, space, k, carry, shrink=(1 + slack) ** -2)
-    at_home = materialise(search.visit(search.home_visits(queries), with_reach=True))
-    elsewhere = search.visit(search.further_visits(at_home), with_reach=False)
-    nearest_first = Window.partitionBy(ROW_ID).orderBy("squared", NEIGHBOUR_ID)
-    return (
-        at_home.select(*elsewhere.columns)
-        .union(elsewhere)
-        .withColumn("_rank", F.row_number().over(nearest_first))
-        .where(F.col("_rank") <= k)
-        .select(ROW_ID, NEIGHBOUR_ID, F.sqrt("squared").alias("distance"), *carry)
+    tree = _cut_space(targets, space, targets.count() if n_targets is None else n_targets)
+    outline = spark.sparkContext.broadcast(vars(tree))
+
+    def settle_targets() -> _Cells:
+        cell = _choose_cell(BoxTree.leaf_of, outline, space)
+        return _enclose(materialise(_first_copies(targets, space, k).withColumn("cell", cell)), tree, space)
+
+    def send_queries_home() -> _Visits:
+        cell = _choose_cell(BoxTree.nearby_leaf, outline, space)
+        return _Visits.of(materialise(queries.withColumns({"cell": cell, "shard": F.lit(0), "limit": F.lit(math.inf)})))
+
+    cells, first = in_parallel(spark, settle_targets, send_queries_home)
+    task = CellSearch(space.axes, len(space.numbers), [ROW_ID], brought, k, shrink=(1 + slack) ** -2)
+    at_home = materialise(_meet(first, cells, replace(task, kept=[ROW_ID, *space.axes, "cell"], tree=cells.tree)))
+    further = _Visits.of(
+        at_home.select(ROW_ID, *space.axes, "limit", F.col("cell").alias("home"), F.explode("reach").alias("cell"))
+        .withColumn("shard", F.explode(_numbers_below(_per_cell(cells.shards))))
+        .where((F.col("cell") != F.col("home")) | (F.col("shard") > 0))
     )
 
+    found = at_home.select(ROW_ID, *brought, "squared")
+    if further.busiest_shard:
+        rank = F.row_number().over(Window.partitionBy(ROW_ID).orderBy("squared", NEIGHBOUR_ID))
+        found = found.union(_meet(further, cells, task)).withColumn("_rank", rank).where(F.col("_rank") <= k)
+    return found.select(ROW_ID, NEIGHBOUR_ID, F.sqrt("squared").alias("distance"), *carry)
 
-class _Search:
-    """The targets, placed in cells, and the two kinds of visit that queries pay them."""
-
-    def __init__(self, targets: DataFrame, space: Space, k: int, carry: Sequence[str], shrink: float):
-        self.axes, self.n_numbers, self.k, self.shrink = space.axes, len(space.numbers), k, shrink
-        self.brought = [NEIGHBOUR_ID, *carry]
-        self.context = targets.sparkSession.sparkContext
-
-        tree = self._cut_space(targets)
-        copy_number = F.row_number().over(Window.partitionBy(*self.axes).orderBy(NEIGHBOUR_ID))
-        needed = targets.withColumn("_copy", copy_number).where(F.col("_copy") <= k).drop("_copy")
-        cell = self._leaf(self.context.broadcast(vars(tree)), boxes.BoxTree.leaf_of)
-        self.targets = materialise(needed.withColumn("cell", cell))
-        self.shards = np.ceil(self._enclose_cells(tree) / SHARD_TARGETS).astype(int)
-        self.tree = self.context.broadcast(vars(tree))
-
-    def _cut_space(self, targets: DataFrame) -> boxes.BoxTree:
-        """A tree whose leaves are the cells. The sample behind it steers the shuffle, not the result."""
-        n_targets = max(targets.count(), 1)
-        per_cell = np.clip(n_targets / (2 * self.context.defaultParallelism), MIN_CELL_TARGETS, MAX_CELL_TARGETS)
-        share = min(SAMPLES_PER_CELL / float(per_cell), MAX_SAMPLE / n_targets)
-        sample = targets.select(*self.axes).where(draws.uniform(0, "cells", *map(F.col, self.axes)) < share).distinct()
-        return boxes.BoxTree.splitting(np.column_stack(sample.toArrow().columns), self.n_numbers, SAMPLES_PER_CELL)
-
-    def _enclose_cells(self, tree: boxes.BoxTree) -> np.ndarray:
-        """Fit the tree's boxes to all targets, and count the targets of each of its nodes."""
-
-        def bit(position: Column) -> Column:
-            place = F.when(position < 0, 0).otherwise(1 + position.cast("bigint") % boxes.LABEL_BITS)
-            return F.call_function("shiftleft", F.lit(1).cast("bigint"), place.cast("int"))
-
-        numbers, labels = self.axes[: self.n_numbers], self.axes[self.n_numbers :]
-        sides = (map(F.min, numbers), map(F.max, numbers), (F.bit_or(bit(F.col(axis))) for axis in labels))
-        found = self.targets.groupBy("cell").agg(F.count("*"), *(F.array(*side) for side in sides)).collect()
-        cells, counts = (np.array([row[index] for row in found], np.int64) for index in (0, 1))
-        low, high = (np.reshape([row[index] for row in found], (len(found), len(numbers))) for index in (2, 3))
-        tree.enclose(cells, low, high, np.array([row[4] for row in found], np.int64).reshape(len(found), len(labels)))
-        return np.bincount(cells, counts, minlength=len(tree.left))
-
-    def _leaf(self, tree: Broadcast, choose: Callable) -> Column:
-        @F.arrow_udf("int")
-        def find(*axes: pa.Array) -> pa.Array:
-            return pa.array(choose(boxes.BoxTree(**tree.value), np.column_stack(axes)), pa.int32())
-
-        return find(*self.axes)
-
-    def home_visits(self, queries: DataFrame) -> DataFrame:
-        cell = self._leaf(self.tree, boxes.BoxTree.nearby_leaf)
-        return materialise(queries.withColumns({"cell": cell, "shard": F.lit(0), "limit": F.lit(math.inf)}))
-
-    def further_visits(self, at_home: DataFrame) -> DataFrame:
-        """Every shard of every cell within reach, except the one that was already searched."""
-        return (
-            at_home.select(ROW_ID, *self.axes, "limit", F.col("cell").alias("home"), F.explode("reach").alias("cell"))
-            .withColumn("shard", F.explode(_numbers_below(_per_cell(self.shards))))
-            .where((F.col("cell") != F.col("home")) | (F.col("shard") > 0))
-            .drop("home")
-        )
-
-    def visit(self, visits: DataFrame, with_reach: bool) -> DataFrame:
-        """Bring visitors and targets together by cell, and find each visitor's nearest targets there."""
-        load = np.zeros(len(self.shards))
-        for cell, _, visitors in visits.groupBy("cell", "shard").count().collect():
-            load[cell] = max(load[cell], visitors)
-        per_lane = np.clip(load.sum() / self.context.defaultParallelism, MIN_LANE_QUERIES, MAX_LANE_QUERIES)
-        lanes = _per_cell(np.ceil(load / per_lane).astype(int))
-
-        visitors = visits.withColumn("lane", F.pmod(F.hash(ROW_ID), lanes))
-        hosts = self.targets.withColumn("shard", F.pmod(F.hash(NEIGHBOUR_ID), _per_cell(self.shards)))
-        hosts = hosts.withColumn("lane", F.explode(_numbers_below(lanes)))
-        kept = [ROW_ID, *self.axes, "cell"] if with_reach else [ROW_ID]
-        added = "squared double, limit double, reach array<int>" if with_reach else "squared double"
-        schema = ", ".join([visitors.select(*kept).schema.toDDL(), hosts.select(*self.brought).schema.toDDL(), added])
-        search = self._search_task(kept, self.tree if with_reach else None)
-        return visitors.groupBy(*TASK).cogroup(hosts.groupBy(*TASK)).applyInArrow(search, schema.replace(" NOT NULL", ""))
-
-    def _search_task(self, kept: list[str], cells: Broadcast | None):
-        axes, n_numbers, brought, k, shrink = self.axes, self.n_numbers, self.brought, self.k, self.shrink
-
-        def step(visitors: pa.Table, hosts: pa.Table, cell: boxes.Cell) -> pa.Table:
-            points = np.column_stack(visitors.select(axes).columns)
-            found = cell.nearest(points, visitors["limit"].to_numpy(), k, shrink)
-            columns = {name: visitors[name].take(found.query) for name in kept}
-            columns |= {name: hosts[name].take(found.target) for name in brought}
-            columns["squared"] = found.squared
-            if cells is not None:
-                limits = boxes.kth_distance(found, len(points), k) * shrink
-                rows, reached = boxes.BoxTree(**cells.value).leaves_within(points, limits)
-                # A query's first match carries its list of cells; any further ones get an empty list.
-                sizes = np.bincount(rows, minlength=len(points))[found.query] * (boxes.ranks(found) == 0)
-                reached = pa.array(reached[np.argsort(rows, kind="stable")], pa.int32())
-                columns["limit"] = limits[found.query]
-                columns["reach"] = pa.ListArray.from_arrays(pa.array(np.append(0, sizes.cumsum()), pa.int32()), reached)
-            return pa.table(columns)
-
-        def search(visitors: pa.Table, hosts: pa.Table) -> pa.Table:
-            if not len(visitors) or not len(hosts):
-                return pa.table({})
-            hosts = hosts.sort_by(brought[0])
-            cell = boxes.Cell(np.column_stack(hosts.select(axes).columns), n_numbers)
-            starts = range(0, len(visitors), QUERIES_PER_STEP)
-            return pa.concat_tables(step(visitors.slice(start, QUERIES_PER_STEP), hosts, cell) for start in starts)
-
-        return search
-
-
-def _per_cell(values: np.ndarray) -> Column:
-    return constant(values.tolist(), "array<int>")[F.col("cell")]
+
+@dataclass(frozen=True)
+class _Cells:
+    """The targets with their ``cell``, the tree of the cells' boxes, and the number of shards of each cell."""
+
+    targets: DataFrame
+    tree: Broadcast
+    shards: list[int]
+
+
+@dataclass(frozen=True)
+class _Visits:
+    """Rows (id, axes..., cell, shard, limit), and for each visited cell the most visitors of any of its shards."""
+
+    rows: DataFrame
+    busiest_shard: dict[int, int]
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "_Visits":
+        counts = sorted(rows.groupBy("cell", "shard").count().collect(), key=lambda row: row["count"])
+        return cls(rows, {cell: visitors for cell, _, visitors in counts})
+
+
+def _cut_space(targets: DataFrame, space: Space, n_targets: int) -> BoxTree:
+    """A tree whose leaves are the cells. The bounded sample behind it steers the shuffle, not the result."""
+    cores = targets.sparkSession.sparkContext.defaultParallelism
+    per_cell = min(max(n_targets / (4 * cores), MIN_CELL_TARGETS), MAX_CELL_TARGETS)
+    share = min(SAMPLES_PER_CELL / per_cell, MAX_SAMPLE / max(n_targets, 1))
+    sample = targets.select(*space.axes).where(draws.uniform(0, "cells", *map(F.col, space.axes)) < share).distinct()
+    return BoxTree.around(np.column_stack(sample.toArrow().columns), len(space.numbers), SAMPLES_PER_CELL)
+
+
+def _first_copies(targets: DataFrame, space: Space, k: int) -> DataFrame:
+    """Of equal targets, the ``k`` with the smallest ids. Both forms thin out copies before they shuffle."""
+    if k == 1 and targets.columns == [NEIGHBOUR_ID, *space.axes]:
+        return targets.groupBy(*space.axes).agg(F.min(NEIGHBOUR_ID).alias(NEIGHBOUR_ID))
+    copy_number = F.row_number().over(Window.partitionBy(*space.axes).orderBy(NEIGHBOUR_ID))
+    return targets.withColumn("_copy", copy_number).where(F.col("_copy") <= k).drop("_copy")
+
+
+def _choose_cell(choose: Callable[[BoxTree, np.ndarray], np.ndarray], tree: Broadcast, space: Space) -> Column:
+    @F.arrow_udf("int")
+    def cell(*axes: pa.Array) -> pa.Array:
+        return pa.array(choose(BoxTree(**tree.value), np.column_stack(axes)), pa.int32())
+
+    return cell(*space.axes)
+
+
+def _enclose(targets: DataFrame, tree: BoxTree, space: Space) -> _Cells:
+    """Fit the tree's boxes to all targets, not only to the sampled ones."""
+
+    def bit(axis: str) -> Column:
+        return F.expr(f"shiftleft(1L, if({axis} < 0, 0, 1 + int({axis} % {boxes.LABEL_BITS})))")
+
+    numbers, labels = space.axes[: len(space.numbers)], space.axes[len(space.numbers) :]
+    sides = (map(F.min, numbers), map(F.max, numbers), (F.bit_or(bit(axis)) for axis in labels))
+    found = targets.groupBy("cell").agg(F.count("*"), *(F.array(*side) for side in sides)).collect()
+    cells, counts = (np.array([row[index] for row in found], np.int64) for index in (0, 1))
+    low, high = (np.reshape([row[index] for row in found], (len(found), len(numbers))) for index in (2, 3))
+    bits = np.array([row[4] for row in found], np.int64).reshape(len(found), len(labels))
+    shards = np.ceil(np.bincount(cells, counts, minlength=len(tree.left)) / SHARD_TARGETS).astype(int)
+    enclosing = targets.sparkSession.sparkContext.broadcast(vars(tree.enclosing(cells, low, high, bits)))
+    return _Cells(targets, enclosing, shards.tolist())
+
+
+def _meet(visits: _Visits, cells: _Cells, task: CellSearch) -> DataFrame:
+    """Bring visitors and targets together by cell, and find each visitor's nearest targets there."""
+    cores = visits.rows.sparkSession.sparkContext.defaultParallelism
+    per_lane = min(max(sum(visits.busiest_shard.values()) / (2 * cores), MIN_LANE_QUERIES), MAX_LANE_QUERIES)
+    lanes = [math.ceil(visits.busiest_shard.get(cell, 0) / per_lane) for cell in range(len(cells.shards))]
+    *first_tasks, n_tasks = accumulate(map(mul, lanes, cells.shards), initial=0)
+    n_partitions = max(min(n_tasks, cores), n_tasks // CELLS_PER_PARTITION, 1)
+    number = _per_cell(first_tasks) + F.col("shard") * _per_cell(lanes) + F.col("lane")
+
+    def by_task(rows: DataFrame, lane: Column) -> GroupedData:
+        numbered = rows.withColumn("lane", lane).withColumn("task", number)
+        return numbered.repartitionById(n_partitions, "task").groupBy("task")
+
+    visitors = by_task(visits.rows, F.pmod(F.hash(ROW_ID), _per_cell(lanes)))
+    sharded = cells.targets.withColumn("shard", F.pmod(F.hash(NEIGHBOUR_ID), _per_cell(cells.shards)))
+    hosts = by_task(sharded, F.explode(_numbers_below(_per_cell(lanes))))
+    types = dict(visits.rows.dtypes + cells.targets.dtypes)
+    schema = ", ".join([*(f"`{name}` {types[name]}" for name in [*task.kept, *task.brought]), task.added_columns])
+    return visitors.cogroup(hosts).applyInArrow(lambda left, right: task.run(left, right), schema)
+
+
+def _per_cell(values: list[int]) -> Column:
+    return constant(values, "array<int>")[F.col("cell")]
 
 
 def _numbers_below(count: Column) -> Column:

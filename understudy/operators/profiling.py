@@ -125,7 +125,8 @@ def automatic_histograms(df: DataFrame, columns: Sequence[str], rule: str = "fd"
         for name, n, low, high in extremes
         if n
     }
-    grid = constant(grids, "map<string,struct<values:bigint,low:double,span:double,n_bins:bigint>>")[F.col("column_name")]
+    layout = "map<string,struct<values:bigint,low:double,span:double,n_bins:bigint>>"
+    grid = constant(grids, layout)[F.col("column_name")]
     position = F.coalesce(F.try_divide(grid["n_bins"] * (F.col("value") - grid["low"]), grid["span"]), F.lit(0.0))
     counts = (
         melt(df, values)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from understudy.functions.columns import col
+from understudy.session import single_task_if_small
 
 
 def melt(df: DataFrame, values: Mapping[str, Column], keep: Sequence[str] = ()) -> DataFrame:
@@ -25,7 +26,8 @@ def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFr
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=fill_missing), frames)
 
 
-def merge_rows(frames: Iterable[DataFrame], by: Sequence[str] = ()) -> DataFrame:
+def merge_rows(frames: Iterable[DataFrame], by: Sequence[str] = (), most_rows: int | None = None) -> DataFrame:
     """One row per key from frames that each know some of its figures: a full outer join in one shuffle."""
     stacked = union_all(frames, fill_missing=True)
+    stacked = stacked if most_rows is None else single_task_if_small(stacked, most_rows)
     return stacked.groupBy(*by).agg(*(F.max(name).alias(name) for name in stacked.columns if name not in by))

@@ -1,5 +1,6 @@
 """The domain of each column, cut into bins, and the encoding of a table as bin indices."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
@@ -17,6 +18,7 @@ from understudy.session import in_parallel, local_frame
 
 DEFAULT_BINS = 20
 FINEST_AUTOMATIC_BINS = 1_000
+COARSEST_PRIVATE_BINS = 5
 MAX_LISTED_CATEGORIES = 1_000_000
 
 
@@ -62,7 +64,8 @@ class Attribute(ColumnSpec):
     def binned(self, n_bins: int) -> "Attribute":
         """The attribute with ``n_bins`` bins of equal width, or a single one if it is constant."""
         span = self.maximum - self.minimum
-        return replace(self, edges=tuple(self.minimum + index * span / n_bins for index in range(n_bins if span else 1)))
+        edges = (self.minimum + index * span / n_bins for index in range(n_bins if span else 1))
+        return replace(self, edges=tuple(edges))
 
 
 @dataclass(frozen=True)
@@ -82,6 +85,10 @@ class Domains:
     def names(self) -> list[str]:
         return list(self.attributes)
 
+    @property
+    def sizes(self) -> dict[str, int]:
+        return {attribute.name: attribute.domain_size for attribute in self}
+
     def only(self, names: Sequence[str]) -> "Domains":
         return Domains({name: self[name] for name in names}, self.n_rows)
 
@@ -100,8 +107,13 @@ def learn_domains(
     specs: Sequence[ColumnSpec],
     bins: int | str = DEFAULT_BINS,
     declared: DeclaredDomains = DeclaredDomains(),
+    epsilon: float = 0,
 ) -> Domains:
-    """Find each column's range, missing rate and bins. ``bins`` is a number or a rule such as ``fd``."""
+    """Find each column's range, missing rate and bins.
+
+    ``bins`` is a number or a rule such as ``fd``. A rule yields no more bins than the privacy budget
+    ``epsilon``, if there is one, can tell apart.
+    """
     magnitudes = {spec.name: _magnitude(spec) for spec in specs}
     for name in declared.ranges.keys() & magnitudes.keys():
         magnitudes[name] = F.when(magnitudes[name].between(*declared.ranges[name]), magnitudes[name])
@@ -125,12 +137,14 @@ def learn_domains(
             categories=categories.get(spec.name),
         )
 
-    ranged = [name for name, attribute in attributes.items() if name not in categories and attribute.minimum is not None]
-    spreads = interquartile_ranges(df, {name: magnitudes[name] for name in ranged}) if ranged and isinstance(bins, str) else {}
-    for name in ranged:
-        n_bins = bins if isinstance(bins, int) else _automatic_bins(attributes[name], bins, n_values[name], spreads.get(name, 0))
-        attributes[name] = attributes[name].binned(n_bins)
-    return Domains(attributes, n_rows)
+    ranged = [name for name in attributes if name not in categories and attributes[name].minimum is not None]
+    n_bins = dict.fromkeys(ranged, bins)
+    if ranged and isinstance(bins, str):
+        spreads = interquartile_ranges(df, {name: magnitudes[name] for name in ranged})
+        finest = _affordable_bins(n_rows, len(specs), epsilon)
+        for name in ranged:
+            n_bins[name] = _automatic_bins(attributes[name], bins, n_values[name], spreads.get(name, 0), finest)
+    return Domains(attributes | {name: attributes[name].binned(n_bins[name]) for name in ranged}, n_rows)
 
 
 def _learn_categories(df: DataFrame, specs: Sequence[ColumnSpec], declared: DeclaredDomains) -> dict[str, Codebook]:
@@ -143,10 +157,18 @@ def _learn_categories(df: DataFrame, specs: Sequence[ColumnSpec], declared: Decl
     return codebooks.build_codebooks(values)
 
 
-def _automatic_bins(attribute: Attribute, rule: str, n_values: int, interquartile_range: float) -> int:
-    """The rule's number of bins, but for whole numbers none narrower than one."""
+def _affordable_bins(n_rows: int, n_columns: int, epsilon: float) -> int:
+    """So few bins that the cells of a table over two such columns hold, on average, as much signal as noise."""
+    if not epsilon:
+        return FINEST_AUTOMATIC_BINS
+    cells = int(n_rows * epsilon / (2 * n_columns))
+    return min(max(math.isqrt(cells), COARSEST_PRIVATE_BINS), FINEST_AUTOMATIC_BINS)
+
+
+def _automatic_bins(attribute: Attribute, rule: str, n_values: int, interquartile_range: float, finest: int) -> int:
+    """The rule's number of bins up to ``finest``, and for whole numbers none narrower than one."""
     span = attribute.maximum - attribute.minimum
-    finest = FINEST_AUTOMATIC_BINS if attribute.data_type is DataType.FLOAT else min(FINEST_AUTOMATIC_BINS, int(span))
+    finest = finest if attribute.data_type is DataType.FLOAT else min(finest, int(span))
     return max(1, min(bins_by_rule(rule, max(n_values, 1), span, interquartile_range), finest))
 
 

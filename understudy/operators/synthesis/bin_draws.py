@@ -1,13 +1,11 @@
-"""Drawing a bin for every row from a table of (parent_bins, bin, probability).
+"""Drawing a bin for every row from a table of (child, parent_bins, child_bin, probability).
 
-A small table becomes an alias table inside the plan, so a draw is two array lookups and no join.
-A large one stays on the cluster and is joined. Either way a row whose parents' bins are not in the
-table gets null.
+A column's table becomes an alias table inside the plan if it is small, so that a draw is two array
+lookups and no join. A large one stays on the cluster and is joined.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -16,22 +14,13 @@ from pyspark.sql import functions as F
 from understudy.functions.columns import col, constant
 from understudy.operators.joins import lookup
 from understudy.operators.ordering import running_totals
-from understudy.operators.synthesis.attributes import Attribute
+from understudy.operators.synthesis.attributes import Domains
 
-INLINE_CELLS = 50_000
+INLINE_CELLS = 20_000
 MAX_SLOTS = 2**20
 WEIGHT_UNITS = 2.0**50
 
 
-def draw_bins(
-    rows: DataFrame, table: DataFrame, child: Attribute, parents: Sequence[Attribute], chance: Column
-) -> tuple[DataFrame, Column]:
-    """The rows, joined to the table if that is needed, and the bin that ``chance`` in [0, 1) selects."""
-    if math.prod(attribute.n_bins + 1 for attribute in [child, *parents]) <= INLINE_CELLS:
-        return rows, _draw_inline(table, child, parents, chance)
-    return _draw_joined(rows, table, child, parents, chance)
-
-
 def alias_table(probabilities: np.ndarray) -> tuple[list[float], list[int]]:
     """Vose's alias method: slot ``i`` keeps its own bin with chance ``keep[i]`` and else gives ``alias[i]``."""
     size = len(probabilities)
@@ -47,45 +36,56 @@ def alias_table(probabilities: np.ndarray) -> tuple[list[float], list[int]]:
     return keep, alias
 
 
-def _draw_inline(table: DataFrame, child: Attribute, parents: Sequence[Attribute], chance: Column) -> Column:
-    width = child.n_bins + 1
-    lists = defaultdict(lambda: np.zeros(width))
-    for parent_bins, index, probability in table.collect():
-        if probability > 0:
-            lists[tuple(parent_bins)][index] = probability
-
-    shape = [*(parent.n_bins + 1 for parent in parents), width]
-    keep, alias = np.zeros(shape), np.full(shape, None)
-    for parent_bins, probabilities in lists.items():
-        keep[parent_bins], alias[parent_bins] = alias_table(probabilities)
-
-    slot = (chance * width).cast("int")
-    cell = sum((col(parent.name) * math.prod(shape[index + 1 :]) for index, parent in enumerate(parents)), slot)
-    keeps_slot = chance * width - slot < constant(keep.ravel().tolist(), "array<double>")[cell]
-    return F.when(keeps_slot, slot).otherwise(constant(alias.ravel().tolist(), "array<int>")[cell])
-
-
-def _draw_joined(
-    rows: DataFrame, table: DataFrame, child: Attribute, parents: Sequence[Attribute], chance: Column
-) -> tuple[DataFrame, Column]:
-    """Every bin owns a stretch of [0, 1) and is listed under each equal slot that the stretch touches.
-
-    A row then meets about two bins through an equi-join on its slot. Whole-number weights make one
-    stretch end exactly where the next begins, so no row is lost or doubled.
-    """
-    slots = min(child.n_bins + 1, MAX_SLOTS)
-    drawn = f"_drawn{len(rows.columns)}"
-    weights = table.select("parent_bins", "bin", (F.col("probability") * WEIGHT_UNITS).cast("bigint").alias("weight"))
-    start, end = F.col("before") / F.col("total"), (F.col("before") + F.col("weight")) / F.col("total")
-    stretches = running_totals(weights.where(F.col("weight") > 0), ["parent_bins"], ["bin"], "weight").select(
-        F.col("parent_bins").alias("_parents"),
-        F.explode(F.sequence(F.floor(start * slots), F.floor(end * slots))).alias("_slot"),
-        start.alias("_start"),
-        end.alias("_end"),
-        F.col("bin").alias(drawn),
-    )
-    parent_bins = F.array(*(col(parent.name) for parent in parents)).cast("array<int>")
-    keyed = rows.withColumns({"_parents": parent_bins, "_slot": F.floor(chance * slots)})
-    inside = (F.col("_start") <= chance) & (chance < F.col("_end"))
-    joined = lookup(keyed, stretches, ["_parents", "_slot"], where=inside)
-    return joined.drop("_parents", "_slot", "_start", "_end"), F.col(drawn)
+class BinDrawer:
+    """Draws for the columns in ``parents_of``. A row whose parents' bins have no list in the table gets null."""
+
+    def __init__(self, table: DataFrame, parents_of: Mapping[str, Sequence[str]], domains: Domains):
+        self.table, self.parents_of = table, parents_of
+        self.shapes = {
+            child: [domains[name].n_bins + 1 for name in [*parents, child]] for child, parents in parents_of.items()
+        }
+        self.lists = {child: {} for child, shape in self.shapes.items() if math.prod(shape) <= INLINE_CELLS}
+        small = table.where(F.col("child").isin(list(self.lists)) & (F.col("probability") > 0))
+        for child, parent_bins, child_bin, probability in small.collect():
+            self.lists[child].setdefault(tuple(parent_bins), np.zeros(self.shapes[child][-1]))[child_bin] = probability
+
+    def draw(self, rows: DataFrame, child: str, chance: Column) -> tuple[DataFrame, Column]:
+        """The rows, joined to the table if that is needed, and the bin that ``chance`` in [0, 1) selects."""
+        return (rows, self._inline(child, chance)) if child in self.lists else self._joined(rows, child, chance)
+
+    def _inline(self, child: str, chance: Column) -> Column:
+        shape = self.shapes[child]
+        keep, alias = np.zeros(shape), np.full(shape, None)
+        for parent_bins, probabilities in self.lists[child].items():
+            keep[parent_bins], alias[parent_bins] = alias_table(probabilities)
+
+        scaled = chance * shape[-1]
+        slot = scaled.cast("int")
+        offsets = (col(parent) * math.prod(shape[index + 1 :]) for index, parent in enumerate(self.parents_of[child]))
+        cell = sum(offsets, slot)
+        keeps_slot = scaled - slot < constant(keep.ravel().tolist(), "array<double>")[cell]
+        return F.when(keeps_slot, slot).otherwise(constant(alias.ravel().tolist(), "array<int>")[cell])
+
+    def _joined(self, rows: DataFrame, child: str, chance: Column) -> tuple[DataFrame, Column]:
+        """Every bin owns a stretch of [0, 1) and is listed under each equal slot that the stretch touches.
+
+        A row then meets about two bins through an equi-join on its slot. Whole-number weights make
+        one stretch end exactly where the next begins, so no row is lost or doubled.
+        """
+        n_bins = self.shapes[child][-1]
+        slots, drawn = min(n_bins, MAX_SLOTS), f"_drawn{len(rows.columns)}"
+        weights = self.table.withColumn("weight", (F.col("probability") * WEIGHT_UNITS).cast("bigint"))
+        weights = weights.where((F.col("child") == child) & (F.col("weight") > 0))
+        start, end = F.col("before") / F.col("total"), (F.col("before") + F.col("weight")) / F.col("total")
+        stretches = running_totals(weights, ["parent_bins"], ["child_bin"], "weight", n_bins).select(
+            F.col("parent_bins").alias("_parents"),
+            F.explode(F.sequence(F.floor(start * slots), F.floor(end * slots))).alias("_slot"),
+            start.alias("_start"),
+            end.alias("_end"),
+            F.col("child_bin").alias(drawn),
+        )
+        parent_bins = F.array(*map(col, self.parents_of[child])).cast("array<int>")
+        keyed = rows.withColumns({"_parents": parent_bins, "_slot": F.floor(chance * slots)})
+        inside = (F.col("_start") <= chance) & (chance < F.col("_end"))
+        joined = lookup(keyed, stretches, ["_parents", "_slot"], where=inside)
+        return joined.drop("_parents", "_slot", "_start", "_end"), F.col(drawn)

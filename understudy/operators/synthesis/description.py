@@ -12,17 +12,10 @@ from pyspark.sql import functions as F
 
 from understudy.functions.columns import constant
 from understudy.operators.synthesis import distributions
-from understudy.operators.synthesis.attributes import (
-    DEFAULT_BINS,
-    DeclaredDomains,
-    Domains,
-    bins_table,
-    encode_bins,
-    learn_domains,
-)
-from understudy.operators.synthesis.network import Network, automatic_degree, learn_network
+from understudy.operators.synthesis.attributes import DEFAULT_BINS, DeclaredDomains, Domains, bins_table, learn_domains
+from understudy.operators.synthesis.network import Network, automatic_degree, dependence_of, grow_network
+from understudy.operators.synthesis.tally import Tally
 from understudy.schema import ColumnSpec
-from understudy.session import materialise
 
 DENSE_CELLS = 1_000_000
 UNPROTECTED = ("row count", "ranges", "categories", "missing rates")
@@ -45,7 +38,10 @@ class Settings:
 
     ``epsilon`` is the privacy budget; 0 turns the noise off and None takes the mode's default.
     Correlated mode spends it twice, on the marginals and on the network with its tables, unless
-    ``split_budget`` is set. ``degree`` is the number of parents per column, or None to choose it.
+    ``split_budget`` is set. ``noise_on_counts`` leaves the tables nearly exact, and so nearly
+    unprotected; the budget that is reported as spent says so.
+
+    ``degree`` is the number of parents per column, or None to choose it.
     Large noise-free tables leave out their empty cells, unless ``dense`` asks for them.
     Whoever knows ``seed`` can subtract the noise again, so leave it None, for a fresh secret one,
     in anything that is released.
@@ -56,12 +52,18 @@ class Settings:
     bins: int | str = DEFAULT_BINS
     declared: DeclaredDomains = DeclaredDomains()
     split_budget: bool = False
+    noise_on_counts: bool = False
     dense: bool = False
     seed: int | None = None
 
     def epsilon_for(self, mode: Mode) -> float:
         return DEFAULT_EPSILON[mode] if self.epsilon is None or mode is Mode.RANDOM else self.epsilon
 
+    def degree_for(self, mode: Mode, domains: Domains) -> int:
+        if mode is not Mode.CORRELATED:
+            return 0
+        return self.degree or supported_degree(domains.for_network())
+
 
 @dataclass(frozen=True)
 class Description:
@@ -92,37 +94,40 @@ def conditional_cells(domains: Domains, network: Network) -> int:
 
 def describe(df: DataFrame, specs: Sequence[ColumnSpec], mode: Mode, settings: Settings = Settings()) -> Description:
     """Learn the description of the columns ``specs`` of ``df``."""
-    return describe_over(df, learn_domains(df, specs, settings.bins, settings.declared), mode, settings)
-
-
-def describe_over(df: DataFrame, domains: Domains, mode: Mode, settings: Settings = Settings()) -> Description:
-    """Learn a description over domains that are already known."""
     mode = Mode(mode)
+    domains = learn_domains(df, specs, settings.bins, settings.declared, settings.epsilon_for(mode))
     if mode is Mode.RANDOM:
         return uniform_description(df.sparkSession, domains)
+    tally = distributions.tally_table(df, domains, settings.degree_for(mode, domains))
+    return describe_tally(tally.materialised() if mode is Mode.CORRELATED else tally, domains, mode, settings)
+
+
+def describe_tally(tally: Tally, domains: Domains, mode: Mode, settings: Settings = Settings()) -> Description:
+    """The description of a table that has been counted by `tally_table`, up to the degree of ``settings``."""
+    if mode is Mode.RANDOM:
+        return uniform_description(tally.counts.sparkSession, domains)
 
     seed = secrets.randbits(128) if settings.seed is None else settings.seed
     epsilon = settings.epsilon_for(mode)
-    encoded = encode_bins(df, domains)
     if mode is Mode.INDEPENDENT:
-        marginals = _marginals(encoded, domains, epsilon, seed)
-        return Description(domains, marginals, epsilon_spent=report_spending(epsilon))
+        return Description(domains, _marginals(tally, domains, epsilon, seed), epsilon_spent=report_spending(epsilon))
 
     epsilon = epsilon / 2 if settings.split_budget else epsilon
     linked = domains.for_network()
-    encoded = materialise(encoded)
-    unlinked = [name for name in domains.names if name not in linked.names]
-    network = learn_network(encoded.drop(*unlinked), settings.degree or supported_degree(linked), epsilon / 2, seed)
+    network = grow_network(dependence_of(tally, linked.names), settings.degree_for(mode, domains), epsilon / 2, seed)
+    # The same noise added to counts rather than to shares is weaker by the number of rows, and costs that much more.
+    tables_epsilon = epsilon / 2 * (domains.n_rows if settings.noise_on_counts else 1)
     dense = settings.dense or conditional_cells(linked, network) <= DENSE_CELLS
-    conditionals = distributions.conditional_tables(encoded, linked, network, epsilon / 2, seed, dense)
-    marginals = _marginals(encoded, domains, epsilon, seed)
-    return Description(domains, marginals, network, conditionals, report_spending(2 * epsilon))
+    conditionals = distributions.conditional_tables(tally, linked, network, tables_epsilon, seed, dense)
+    spent = report_spending(math.fsum([epsilon, epsilon / 2, tables_epsilon]))
+    return Description(domains, _marginals(tally, domains, epsilon, seed), network, conditionals, spent)
 
 
 def uniform_description(spark: SparkSession, domains: Domains) -> Description:
     """A description that knows nothing but the domains: all bins of a column are equally likely."""
     n_bins = constant({each.name: each.n_bins for each in domains}, "map<string,int>")[F.col("column_name")]
-    return Description(domains, bins_table(spark, domains).select("column_name", "bin", (1 / n_bins).alias("probability")))
+    marginals = bins_table(spark, domains).select("column_name", "bin", (1 / n_bins).alias("probability"))
+    return Description(domains, marginals)
 
 
 def report_spending(epsilon: float) -> float | None:
@@ -132,8 +137,8 @@ def report_spending(epsilon: float) -> float | None:
     return epsilon or None
 
 
-def _marginals(encoded: DataFrame, domains: Domains, epsilon: float, seed: int) -> DataFrame:
-    exact = distributions.marginals(encoded, domains)
+def _marginals(tally: Tally, domains: Domains, epsilon: float, seed: int) -> DataFrame:
+    exact = distributions.marginals(tally, domains)
     released = distributions.private_marginals(exact, domains, epsilon, seed) if epsilon else exact
     return released.select("column_name", "bin", "probability")
 

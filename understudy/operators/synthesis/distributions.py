@@ -4,69 +4,56 @@ Noise follows Zhang et al., "PrivBayes: Private Data Release via Bayesian Networ
 added to every cell of a domain, occupied or not, because the set of occupied cells is itself private.
 """
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from understudy.functions import draws
-from understudy.functions.columns import col, constant, whole_quotient
-from understudy.operators.entropy import ColumnSet, combinations_of, count_combinations, value_slots
+from understudy.functions.columns import constant
+from understudy.operators.entropy import ColumnSet, value_slots
 from understudy.operators.joins import lookup
-from understudy.operators.reshape import melt, merge_rows, union_all
-from understudy.operators.synthesis.attributes import Domains, bins_table
+from understudy.operators.ordering import WINDOW_ROWS
+from understudy.operators.reshape import merge_rows
+from understudy.operators.synthesis.attributes import Domains, bins_table, encode_bins
 from understudy.operators.synthesis.network import Network
+from understudy.operators.synthesis.tally import Tally, sets_up_to
 from understudy.session import materialise
 
-CELLS_PER_TASK = 100_000
-WINDOW_BINS = 1_000_000
 
-
-def full_domain_counts(encoded: DataFrame, domains: Domains, column_sets: Sequence[ColumnSet]) -> DataFrame:
-    """Rows (set_id, value0, value1, ..., n) for every cell of every column set, the empty ones too."""
-    slots = value_slots(column_sets)
-    empty_cells = (
-        _cells(encoded.sparkSession, set_id, [domains[name].domain_size for name in names], slots)
-        for set_id, names in enumerate(column_sets)
-    )
-    return count_combinations(union_all([combinations_of(encoded, column_sets), *empty_cells]))
+def tally_sets(df: DataFrame, domains: Domains, column_sets: Sequence[ColumnSet]) -> Tally:
+    """Count the rows of a table by the bins of the given sets of columns."""
+    sizes = {each.name: each.n_bins + 1 for each in domains}
+    return Tally.of(encode_bins(df, domains), sizes, column_sets, domains.n_rows)
 
 
-def _cells(spark: SparkSession, set_id: int, sizes: Sequence[int], slots: Sequence[str]) -> DataFrame:
-    """The product of domains, enumerated by reading a range of numbers as mixed-radix digits."""
-    n_cells = math.prod(sizes)
-    digits = [
-        F.pmod(whole_quotient(F.col("id"), F.lit(math.prod(sizes[index + 1 :]))), F.lit(size))
-        for index, size in enumerate(sizes)
-    ]
-    digits += [F.lit(None)] * (len(slots) - len(sizes))
-    return spark.range(n_cells, numPartitions=n_cells // CELLS_PER_TASK + 1).select(
-        F.lit(set_id).alias("set_id"),
-        *(digit.cast("int").alias(slot) for digit, slot in zip(digits, slots)),
-        F.lit(0).alias("n"),
-    )
+def tally_table(df: DataFrame, domains: Domains, degree: int = 0) -> Tally:
+    """Count what the marginals need, and any network with up to ``degree`` parents per column."""
+    column_sets = [*sets_up_to(domains.names, 1), *sets_up_to(domains.for_network().names, degree + 1)]
+    return tally_sets(df, domains, list(dict.fromkeys(column_sets)))
 
 
 def with_probability(df: DataFrame, by: Sequence[str], weight: Column, most_bins: int) -> DataFrame:
     """Add ``probability``: the weight, raised to 0 if negative, as a share of its group's.
 
-    A group without any weight becomes uniform. Groups of up to a million bins are summed in a
-    window; larger ones are aggregated and joined back, so that none has to fit into one task.
+    A group without any weight becomes uniform, and one with infinite weights uniform over those.
+    Small groups are summed in a window; larger ones are aggregated and joined back, so that none
+    has to fit into one task.
     """
     weighted = df.withColumn("_weight", F.greatest(weight.cast("double"), F.lit(0.0)))
-    sums = {"_total": F.sum("_weight"), "_bins": F.count("*")}
-    if most_bins <= WINDOW_BINS:
+    is_infinite = F.col("_weight") == float("inf")
+    sums = {"_total": F.sum("_weight"), "_bins": F.count("*"), "_infinite": F.count_if(is_infinite)}
+    if most_bins <= WINDOW_ROWS:
         weighted = weighted.withColumns({name: total.over(Window.partitionBy(*by)) for name, total in sums.items()})
     else:
         weighted = materialise(weighted)
         weighted = lookup(weighted, weighted.groupBy(*by).agg(*(total.alias(name) for name, total in sums.items())), by)
-    probability = F.coalesce(F.try_divide("_weight", "_total"), 1 / F.col("_bins"))
-    return weighted.withColumn("probability", probability).drop("_weight", *sums)
+    shares = (F.try_divide(is_infinite.cast("int"), "_infinite"), F.try_divide("_weight", "_total"), 1 / F.col("_bins"))
+    return weighted.withColumn("probability", F.coalesce(*shares)).drop("_weight", *sums)
 
 
 def _most_bins(domains: Domains) -> int:
-    return max(attribute.domain_size for attribute in domains)
+    return max(domains.sizes.values())
 
 
 def noise_scale(n_tables: int, n_rows: int, epsilon: float) -> float:
@@ -76,13 +63,19 @@ def noise_scale(n_tables: int, n_rows: int, epsilon: float) -> float:
     return 2 * n_tables / (max(n_rows, 1) * epsilon) if epsilon else 0.0
 
 
-def marginals(encoded: DataFrame, domains: Domains) -> DataFrame:
+def bin_counts(tally: Tally, domains: Domains) -> DataFrame:
+    """Rows (column_name, bin, n) of the occupied bins, the missing index among them."""
+    names = constant(domains.names, "array<string>")
+    counts = tally.tables(sets_up_to(domains.names, 1))
+    return counts.select(names[F.col("table_id")].alias("column_name"), F.col("value0").alias("bin"), "n")
+
+
+def marginals(tally: Tally, domains: Domains) -> DataFrame:
     """Rows (column_name, bin, label, left_edge, n, probability) over the values that are not missing."""
-    present = {each.name: F.when(col(each.name) < each.n_bins, col(each.name)) for each in domains}
-    counts = melt(encoded, present).groupBy("column_name", F.col("value").alias("bin")).agg(F.count("value").alias("n"))
-    every_bin = bins_table(encoded.sparkSession, domains).withColumn("n", F.lit(0).cast("bigint"))
-    counts = merge_rows([every_bin, counts.where(F.col("n") > 0)], ["column_name", "bin"])
-    return with_probability(counts, ["column_name"], F.col("n"), _most_bins(domains))
+    parts = [bins_table(tally.counts.sparkSession, domains), bin_counts(tally, domains)]
+    counts = merge_rows(parts, ["column_name", "bin"], most_rows=2 * sum(domains.sizes.values()))
+    present = counts.dropna("all", subset=["label", "left_edge"]).fillna(0, "n")
+    return with_probability(present, ["column_name"], F.col("n"), _most_bins(domains))
 
 
 def _add_marginal_noise(exact: DataFrame, by: Sequence[str], domains: Domains, seed: int) -> DataFrame:
@@ -120,59 +113,62 @@ def cost_of_budgets(exact: DataFrame, domains: Domains, budgets: Sequence[float]
     )
 
 
-def _name_slots(cells: DataFrame, columns: ColumnSet, *measures: str) -> DataFrame:
+def _name_slots(cells: DataFrame, columns: ColumnSet, *measures: str | Column) -> DataFrame:
     slots = (F.col(slot).alias(f"{name}_bin") for slot, name in zip(value_slots([columns]), columns))
     return cells.select(*slots, *measures)
 
 
-def joint_counts(encoded: DataFrame, domains: Domains, columns: ColumnSet) -> DataFrame:
+def joint_counts(tally: Tally, domains: Domains, columns: ColumnSet) -> DataFrame:
     """Rows (<column>_bin..., n) for every combination of the columns' bins."""
-    return _name_slots(full_domain_counts(encoded, domains, [columns]), columns, "n")
+    return _name_slots(tally.tables([columns], domains.sizes), columns, "n")
 
 
 def _noisy_share(slots: Sequence[str], n_rows: int, scale: float, seed: int) -> Column:
-    noise = scale * draws.laplace(seed, "joint", *map(F.col, ["set_id", *slots]))
+    noise = scale * draws.laplace(seed, "joint", *map(F.col, ["table_id", *slots]))
     return F.greatest(F.col("n") / max(n_rows, 1) + noise, F.lit(0.0))
 
 
-def private_joint(encoded: DataFrame, domains: Domains, columns: ColumnSet, scale: float, seed: int) -> DataFrame:
+def private_joint(tally: Tally, domains: Domains, columns: ColumnSet, scale: float, seed: int) -> DataFrame:
     """Rows (<column>_bin..., noise_scale, noisy_share): each cell's share plus noise, at least 0."""
-    share = _noisy_share(value_slots([columns]), domains.n_rows, scale, seed)
-    cells = full_domain_counts(encoded, domains, [columns]).withColumns({"noise_scale": F.lit(scale), "noisy_share": share})
-    return _name_slots(cells, columns, "noise_scale", "noisy_share")
+    share = _noisy_share(value_slots([columns]), domains.n_rows, scale, seed).alias("noisy_share")
+    return _name_slots(tally.tables([columns], domains.sizes), columns, F.lit(scale).alias("noise_scale"), share)
+
+
+def joint_tables(network: Network) -> list[list[str]]:
+    """The sets of columns from which a network's conditional tables are read.
+
+    The first columns, up to the first that has a full set of parents, share one joint table, so
+    that they cost a single share of the budget. Every later child has its own.
+    """
+    families = network.families()
+    head = [child for child, _ in families[: network.degree + 1]]
+    return [head, *([*parents, child] for child, parents in families[len(head) :])]
 
 
 def conditional_tables(
-    encoded: DataFrame, domains: Domains, network: Network, epsilon: float = 0, seed: int = 0, dense: bool = True
+    tally: Tally, domains: Domains, network: Network, epsilon: float = 0, seed: int = 0, dense: bool = True
 ) -> DataFrame:
     """Rows (child, parent_bins, child_bin, probability) for the root and every child of a network.
 
-    The first columns, up to the first that has a full set of parents, are all read off one joint
-    table, so that they cost a single share of the budget. Without noise, ``dense=False`` leaves out
-    the cells that no row occupies.
+    Without noise, ``dense=False`` leaves out the cells that no row occupies.
     """
-    families = [[*parents, child] for child, parents in network.families()]
-    head, tail = families[: network.degree + 1], families[network.degree + 1 :]
-    joints = [[family[-1] for family in head], *tail]
+    joints, parents_of = joint_tables(network), dict(network.families())
     served = [
-        [{"child": family[-1], "slots": [joint.index(name) for name in family]} for family in group]
-        for joint, group in zip(joints, [head, *([family] for family in tail)])
+        [
+            {"child": child, "slot": joint.index(child), "parent_slots": list(map(joint.index, parents_of[child]))}
+            for child in (joint[-1:] if table_id else joint)
+        ]
+        for table_id, joint in enumerate(joints)
     ]
+    served = constant(served, "array<array<struct<child:string,slot:int,parent_slots:array<int>>>>")
 
-    slots = value_slots(joints)
-    scale = noise_scale(len(joints), domains.n_rows, epsilon)
-    if dense or scale:
-        cells = full_domain_counts(encoded, domains, joints)
-    else:
-        cells = count_combinations(combinations_of(encoded, joints))
+    slots, scale = value_slots(joints), noise_scale(len(joints), domains.n_rows, epsilon)
     weight = _noisy_share(slots, domains.n_rows, scale, seed) if scale else F.col("n")
-    cells = cells.select("set_id", F.array(*slots).alias("cell"), weight.alias("weight"))
-    cells = cells.select("*", F.inline(constant(served, "array<array<struct<child:string,slots:array<int>>>>")[F.col("set_id")]))
-
-    bins = F.transform("slots", lambda slot: F.col("cell")[slot])
+    parent_bins = F.transform("parent_slots", lambda slot: F.col("bins")[slot])
     weights = (
-        cells.withColumn("bins", bins)
-        .groupBy("child", F.slice("bins", 1, F.size("bins") - 1).alias("parent_bins"), F.element_at("bins", -1).alias("child_bin"))
+        tally.tables(joints, domains.sizes if dense or scale else None)
+        .select(F.array(*slots).alias("bins"), weight.alias("weight"), F.inline(served[F.col("table_id")]))
+        .groupBy("child", parent_bins.alias("parent_bins"), F.col("bins")[F.col("slot")].alias("child_bin"))
         .agg(F.sum("weight").alias("weight"))
     )
     return with_probability(weights, ["child", "parent_bins"], F.col("weight"), _most_bins(domains)).drop("weight")

@@ -13,7 +13,7 @@ from understudy.functions.measures import clamp
 from understudy.functions.values import stored_value
 from understudy.operators import codebooks
 from understudy.operators.synthesis.attributes import Attribute
-from understudy.operators.synthesis.bin_draws import draw_bins
+from understudy.operators.synthesis.bin_draws import BinDrawer
 from understudy.operators.synthesis.description import Description, Mode
 from understudy.operators.synthesis.keys import candidate_key, common_length
 from understudy.schema import ROW_ID, DataType
@@ -47,19 +47,18 @@ def generate(
     alone = [each for each in domains if not each.is_key and each.name not in parents_of]
 
     rows = numbered_rows(description.marginals.sparkSession, n_rows, ROW)
-    for name, parents in parents_of.items():
-        rows = _draw_by_parents(rows, description, domains[name], [domains[parent] for parent in parents], seed)
     if mode is Mode.RANDOM:
         rows = rows.withColumns({each.name: _any_bin(each, seed) for each in alone})
     else:
-        rows = _draw_by_marginals(rows, description, alone, seed)
+        rows = _draw_bins(rows, description, parents_of, alone, seed)
 
     drawn = [*(domains[name] for name in parents_of), *alone]
     rows = codebooks.decode(rows, {each.name: each.categories for each in drawn if each.is_categorical})
     values = {each.name: stored_value(_value(each, mode, seed), each.data_type) for each in drawn}
     values |= {each.name: candidate_key(each, F.col(ROW), n_rows, seed) for each in keys}
     if with_missing:
-        values |= {each.name: F.when(_chance("missing", each, seed) >= each.missing_rate, values[each.name]) for each in alone}
+        for each in alone:
+            values[each.name] = F.when(_chance("missing", each, seed) >= each.missing_rate, values[each.name])
 
     numbering = [] if ROW_ID in map(str.lower, values) else [F.col(ROW).alias(ROW_ID)]
     return rows.select(*numbering, *(values[name].alias(name) for name in domains.names))
@@ -69,30 +68,27 @@ def _chance(purpose: str, attribute: Attribute, seed: int) -> Column:
     return draws.uniform(seed, f"{purpose}/{attribute.name}", F.col(ROW))
 
 
-def _draw_marginal(rows: DataFrame, description: Description, attribute: Attribute, seed: int) -> tuple[DataFrame, Column]:
-    table = description.marginals.where(F.col("column_name") == attribute.name)
-    table = table.select(F.array().cast("array<int>").alias("parent_bins"), "bin", "probability")
-    return draw_bins(rows, table, attribute, [], _chance("bin", attribute, seed))
-
-
-def _draw_by_marginals(rows: DataFrame, description: Description, attributes: list[Attribute], seed: int) -> DataFrame:
+def _draw_bins(
+    rows: DataFrame, description: Description, parents_of: dict[str, tuple[str, ...]], alone: list[Attribute], seed: int
+) -> DataFrame:
+    """Children draw by the list for their parents' bins or, where the description has none, by their marginal."""
+    domains = description.domains
+    marginals = description.marginals.selectExpr(
+        "column_name AS child", "CAST(array() AS array<int>) AS parent_bins", "bin AS child_bin", "probability"
+    )
+    by_marginal = BinDrawer(marginals, dict.fromkeys(domains.names, ()), domains)
+    by_parents = BinDrawer(description.conditionals, parents_of, domains) if parents_of else None
+    for name in parents_of:
+        chance = _chance("bin", domains[name], seed)
+        rows, conditional = by_parents.draw(rows, name, chance)
+        rows, marginal = by_marginal.draw(rows, name, chance)
+        rows = rows.withColumn(name, F.coalesce(conditional, marginal, F.lit(domains[name].n_bins)))
     bins = {}
-    for attribute in attributes:
-        rows, bins[attribute.name] = _draw_marginal(rows, description, attribute, seed)
+    for attribute in alone:
+        rows, bins[attribute.name] = by_marginal.draw(rows, attribute.name, _chance("bin", attribute, seed))
     return rows.withColumns(bins)
 
 
-def _draw_by_parents(
-    rows: DataFrame, description: Description, child: Attribute, parents: list[Attribute], seed: int
-) -> DataFrame:
-    """Draw by the list for the parents' bins or, where the description has none, by the marginal."""
-    table = description.conditionals.where(F.col("child") == child.name)
-    table = table.select("parent_bins", F.col("child_bin").alias("bin"), "probability")
-    rows, conditional = draw_bins(rows, table, child, parents, _chance("bin", child, seed))
-    rows, marginal = _draw_marginal(rows, description, child, seed)
-    return rows.withColumn(child.name, F.coalesce(conditional, marginal, F.lit(child.n_bins)))
-
-
 def _any_bin(attribute: Attribute, seed: int) -> Column:
     return (_chance("bin", attribute, seed) * attribute.n_bins).cast("int")
 
@@ -120,7 +116,8 @@ def _anywhere_in_range(attribute: Attribute, seed: int) -> Column:
 
 def _within_bin(attribute: Attribute, seed: int) -> Column:
     """A uniform number in the drawn bin. The missing index has no right edge, and so gives null."""
-    edges = constant([*map(float, attribute.edges), float(attribute.maximum)], "array<double>")
+    lefts = attribute.edges if attribute.minimum < attribute.maximum else [attribute.minimum] * attribute.n_bins
+    edges = constant([*map(float, lefts), float(attribute.maximum)], "array<double>")
     left, right = F.get(edges, col(attribute.name)), F.get(edges, col(attribute.name) + 1)
     number = left + _chance("value", attribute, seed) * (right - left)
     if attribute.data_type is DataType.FLOAT:

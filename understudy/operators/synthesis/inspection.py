@@ -1,39 +1,40 @@
-"""A first look at synthetic rows beside their source, both cut into the bins of the source."""
+"""A first look at synthetic rows beside their source, from tallies of both over the bins of the source."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from understudy.functions.columns import col
-from understudy.operators import entropy
+from understudy.operators.entropy import information_from_entropies
 from understudy.operators.evaluation.comparison import KIND, REAL, beside_real
-from understudy.operators.reshape import melt, merge_rows, union_all
-from understudy.operators.synthesis.attributes import Domains, bins_table, encode_bins
-
-
-def binned_side_by_side(source: DataFrame, synthetic: Mapping[str, DataFrame], domains: Domains) -> DataFrame:
-    """Rows (kind, columns...) of bin indices. The source has the kind ``real``; keys are left out."""
-    domains = domains.only([each.name for each in domains if not each.is_key])
-    tables = {REAL: source, **synthetic}
-    return union_all(encode_bins(df, domains).select(F.lit(kind).alias(KIND), "*") for kind, df in tables.items())
-
-
-def histograms(binned: DataFrame, domains: Domains) -> DataFrame:
-    """Rows (column_name, bin, label, left_edge, real_n, synthetic_n); a bin with neither label nor edge is missing."""
-    names = binned.columns[1:]
-    is_real = F.col(KIND) == REAL
-    counts = (
-        melt(binned, {name: col(name) for name in names}, [KIND])
-        .groupBy("column_name", F.col("value").alias("bin"))
-        .agg(F.count_if(is_real).alias("real_n"), F.count_if(~is_real).alias("synthetic_n"))
-    )
-    bins = bins_table(binned.sparkSession, domains.only(names))
-    return merge_rows([bins, counts], ["column_name", "bin"]).fillna(0, ["real_n", "synthetic_n"])
-
-
-def mutual_information(binned: DataFrame) -> DataFrame:
-    """Rows (kind, column_a, column_b, real_nmi, synthetic_nmi) for every ordered pair of columns."""
-    scores = entropy.pairwise_information(binned, binned.columns[1:], [KIND])
+from understudy.operators.reshape import merge_rows, union_all
+from understudy.operators.synthesis.attributes import Domains, bins_table
+from understudy.operators.synthesis.distributions import bin_counts
+from understudy.operators.synthesis.tally import Tally
+
+
+def histograms(source: Tally, synthetic: Tally, domains: Domains) -> DataFrame:
+    """Rows (column_name, bin, label, left_edge, real_n, synthetic_n) for all columns but the keys.
+
+    The bin that has neither a label nor an edge counts the missing values.
+    """
+    shown = [each.name for each in domains if not each.is_key]
+    parts = [
+        bins_table(source.counts.sparkSession, domains),
+        bin_counts(source, domains).withColumnRenamed("n", "real_n"),
+        bin_counts(synthetic, domains).withColumnRenamed("n", "synthetic_n"),
+    ]
+    merged = merge_rows(parts, ["column_name", "bin"], most_rows=len(parts) * sum(domains.sizes.values()))
+    return merged.where(F.col("column_name").isin(shown)).fillna(0, ["real_n", "synthetic_n"])
+
+
+def mutual_information(source: Tally, synthetic: Mapping[str, Tally], domains: Domains) -> DataFrame:
+    """Rows (kind, column_a, column_b, real_nmi, synthetic_nmi) for every two columns that a network may model.
+
+    All tallies must come from `tally_table`, which numbers pairs alike whatever the degree.
+    """
+    tallies = {REAL: source, **synthetic}
+    entropies = union_all(tally.entropies().withColumn(KIND, F.lit(kind)) for kind, tally in tallies.items())
+    scores = information_from_entropies(entropies, source.column_sets, domains.for_network().names, [KIND])
     paired = beside_real(scores, ["column_a", "column_b"], "nmi")
     return paired.withColumnsRenamed({"real_value": "real_nmi", "fake_value": "synthetic_nmi"})

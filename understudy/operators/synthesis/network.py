@@ -8,17 +8,16 @@ be. So Spark measures the entropies of all sets up front, and the search only co
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import batched, combinations
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from understudy.functions import draws
 from understudy.functions.columns import NEGLIGIBLE, col
-from understudy.operators.entropy import entropies
-from understudy.session import materialise, spread
-
-SETS_PER_PASS = 1_000
+from understudy.operators import codebooks
+from understudy.operators.synthesis.tally import Tally, sets_up_to
+from understudy.session import in_parallel
 
 # An automatic degree is at most 3, and aims at a ratio of 4 between signal and noise at this budget.
 DEFAULT_DEGREE = 3
@@ -103,23 +102,25 @@ class Dependence:
         return (2 * math.log((n + 1) / 2) + (n - 1) * math.log1p(2 / (n - 1))) / n
 
 
-def measure_dependence(df: DataFrame, degree: int) -> Dependence:
-    """Measure what is needed to score up to ``degree`` parents; every value of ``df`` is a category."""
-    if len(df.columns) < 2:
+def dependence_of(tally: Tally, columns: Sequence[str] | None = None) -> Dependence:
+    """What a tally says about all its columns, or the named ones. It must hold their sets of ``degree + 1``."""
+    columns = list(tally.sizes if columns is None else columns)
+    if len(columns) < 2:
         raise ValueError("a Bayesian network needs at least two usable columns")
-    if degree < 1:
-        raise ValueError("the degree of a network is at least 1")
-    # Equal rows are merged first, so that each is expanded into its column sets only once.
-    patterns = spread(materialise(df.groupBy(*map(col, df.columns)).agg(F.count("*").alias("_rows"))))
-    column_sets = [members for size in range(1, degree + 2) for members in combinations(df.columns, size)]
-    entropy = dict.fromkeys(map(frozenset, column_sets), 0.0)
-    n_rows, binary = 0, set()
-    for batch in batched(column_sets, SETS_PER_PASS):
-        for set_id, value, n_combinations, n_rows in entropies(patterns, batch, weight="_rows").collect():
-            entropy[frozenset(batch[set_id])] = value
-            if n_combinations <= 2:
-                binary.update(batch[set_id])
-    return Dependence(df.columns, n_rows, entropy, frozenset(binary))
+    entropy, binary = dict.fromkeys(map(frozenset, tally.column_sets), 0.0), set()
+    for set_id, value, n_occupied in tally.entropies().collect():
+        entropy[frozenset(tally.column_sets[set_id])] = value
+        if n_occupied <= 2:
+            binary.update(tally.column_sets[set_id])
+    return Dependence(columns, tally.n_rows, entropy, frozenset(binary))
+
+
+def dependence_of_labels(df: DataFrame, degree: int) -> Dependence:
+    """Measure a table in which every value, and null, is a category, for up to ``degree`` parents."""
+    found, n_rows = in_parallel(df.sparkSession, lambda: codebooks.build_codebooks(df), df.count)
+    bins = codebooks.encode(df, found).withColumns({name: F.coalesce(col(name) + 1, F.lit(0)) for name in found})
+    sizes = {name: codebook.size + 1 for name, codebook in found.items()}
+    return dependence_of(Tally.of(bins, sizes, sets_up_to(df.columns, degree + 1), n_rows))
 
 
 def automatic_degree(n_rows: int, n_columns: int, epsilon: float = USEFULNESS_EPSILON) -> int:
@@ -153,6 +154,8 @@ def grow_network(
     Without a budget the root is the first column and the best candidate wins, ties going to the
     first by name. With one, the root and every edge are drawn.
     """
+    if degree < 1:
+        raise ValueError("the degree of a network is at least 1")
     choose = draws.generator(seed, "network")
     placed = [root or (choose.choice(dependence.columns) if epsilon else dependence.columns[0])]
     edges = []
@@ -166,8 +169,3 @@ def grow_network(
         edges.append(replace(edge, n_candidates=len(candidates)))
         placed.append(edge.child)
     return Network(tuple(edges))
-
-
-def learn_network(encoded: DataFrame, degree: int = 1, epsilon: float = 0, seed: int = 0) -> Network:
-    """A network over all columns of ``encoded``."""
-    return grow_network(measure_dependence(encoded, degree), degree, epsilon, seed)

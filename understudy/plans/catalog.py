@@ -27,7 +27,8 @@ def inventory(warehouse: Warehouse) -> DataFrame:
         rows = table.read()
         columns = data_columns(rows)
         listed.append((table.area, table.name, columns, len(columns), None, table.size_bytes()))
-        counts.append(rows.agg(F.lit(table.area), F.lit(table.name), F.count("*")).toDF("stage", "table_name", "n_rows"))
+        count = rows.agg(F.lit(table.area), F.lit(table.name), F.count("*"))
+        counts.append(count.toDF("stage", "table_name", "n_rows"))
     return merge_rows([local_frame(warehouse.spark, listed, INVENTORY_SCHEMA), *counts], ["stage", "table_name"])
 
 

@@ -32,7 +32,8 @@ def read_pair(
 ) -> Comparison:
     """Read a real and a synthetic table, each from Parquet or CSV, and give both the real columns and types."""
     readers = (partial(read_rows, spark, *each) for each in ((real_path, real_separator), (fake_path, fake_separator)))
-    return Comparison.of(*align(*in_parallel(spark, *readers), drop, keep_non_finite=True), categorical, category_threshold)
+    real, fake = align(*in_parallel(spark, *readers), drop, keep_non_finite=True)
+    return Comparison.of(real, fake, categorical, category_threshold)
 
 
 def write_reports(warehouse: Warehouse, name: str, tables: dict[str, Rows]) -> dict[str, DataFrame]:

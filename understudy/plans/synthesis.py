@@ -10,13 +10,15 @@ from understudy.functions.columns import constant
 from understudy.operators import inference
 from understudy.operators.evaluation.comparison import KIND
 from understudy.operators.synthesis import inspection
-from understudy.operators.synthesis.attributes import learn_domains
-from understudy.operators.synthesis.description import Description, Mode, Settings, describe, describe_over
+from understudy.operators.synthesis.attributes import Domains, learn_domains
+from understudy.operators.synthesis.description import Description, Mode, Settings, describe, describe_tally
+from understudy.operators.synthesis.distributions import tally_table
 from understudy.operators.synthesis.generation import generate
+from understudy.operators.synthesis.tally import Tally
 from understudy.plans.ingestion import read_untyped
 from understudy.plans.runs import Remarks, Run
 from understudy.schema import ROW_ID, DataType, data_columns
-from understudy.session import in_parallel, materialise, spread
+from understudy.session import in_parallel, materialise, once, spread
 from understudy.sources import descriptions
 from understudy.sources.csv_files import CsvFormat
 from understudy.sources.warehouse import Output, Warehouse, recipe_of
@@ -34,35 +36,55 @@ def store_description(
 
 
 class _Synthesis:
-    """The steps by which a stored table is synthesised. Each skips itself if its output is already there."""
+    """The steps by which a stored table is synthesised.
 
-    def __init__(self, warehouse: Warehouse, stage: str, table: str, suffix: str, settings: Settings, seed: int):
-        self.warehouse, self.table, self.suffix, self.settings, self.seed = warehouse, table, suffix, settings, seed
-        source = warehouse.table(stage, table)
-        self.rows, self.model = source.read(), warehouse.config.model_of(table)
-        learn = partial(learn_domains, self.rows, self.model.modelled, settings.bins, settings.declared)
-        self.fingerprint, self.domains = in_parallel(warehouse.spark, source.fingerprint, learn)
+    Each step skips itself if its output is already there. The source is measured only if some step
+    needs it, and then once for all modes.
+    """
+
+    def __init__(self, warehouse: Warehouse, source: Output, modes: list[Mode], suffix: str, settings: Settings):
+        self.warehouse, self.table, self.suffix, self.settings = warehouse, source.name, suffix, settings
+        self.model, self.fingerprint = warehouse.config.model_of(source.name), source.fingerprint()
+
+        def measure() -> tuple[Tally, Domains]:
+            rows, epsilon = source.read(), max(map(settings.epsilon_for, modes))
+            domains = learn_domains(rows, self.model.modelled, settings.bins, settings.declared, epsilon)
+            degree = max(1, *(settings.degree_for(mode, domains) for mode in modes))
+            return tally_table(rows, domains, degree).materialised(), domains
 
-    def make(self, mode: Mode) -> tuple[Description, Output]:
+        self.measured = once(measure)
+
+    def make(self, mode: Mode, seed: int) -> tuple[Description, Output]:
         name = f"{self.table}_{mode}_{self.suffix}"
-        learn = partial(describe_over, self.rows, self.domains, mode, self.settings)
         recipe = recipe_of(self.fingerprint, self.model, mode, self.settings)
-        description = store_description(self.warehouse, name, learn, recipe)
+        description = store_description(
+            self.warehouse, name, lambda: describe_tally(*self.measured(), mode, self.settings), recipe
+        )
         target = self.warehouse.table("synth", name)
-        recipe = recipe_of(self.warehouse.description(name).fingerprint(), self.seed)
-        target.write(lambda: self.model.project(generate(description, mode, seed=self.seed)), recipe)
+        recipe = recipe_of(self.warehouse.description(name).fingerprint(), seed)
+        target.write(lambda: self.model.project(generate(description, mode, seed=seed)), recipe)
         return description, target
 
+    def tally(self, target: Output) -> Tally:
+        return tally_table(target.read(), self.measured()[1], degree=1).materialised()
+
     def export_and_inspect(self, target: Output) -> None:
-        synthetic, recipe = target.read(), target.fingerprint()
-        binned = inspection.binned_side_by_side(self.rows, {"synthetic": synthetic}, self.domains)
-        histograms = self.warehouse.report(f"{target.name}/histograms")
-        information = self.warehouse.report(f"{target.name}/mutual_information")
+        recipe, synthetic = target.fingerprint(), once(partial(self.tally, target))
+
+        def histograms() -> DataFrame:
+            source, domains = self.measured()
+            return inspection.histograms(source, synthetic(), domains)
+
+        def mutual_information() -> DataFrame:
+            source, domains = self.measured()
+            return inspection.mutual_information(source, {"synthetic": synthetic()}, domains).drop(KIND)
+
+        export = self.warehouse.export(f"csv/synth/{target.name}")
         in_parallel(
             self.warehouse.spark,
-            lambda: self.warehouse.export(f"csv/synth/{target.name}").write(synthetic.drop(ROW_ID), recipe, form="csv"),
-            lambda: histograms.write(lambda: inspection.histograms(binned, self.domains), recipe),
-            lambda: information.write(lambda: inspection.mutual_information(binned).drop(KIND), recipe),
+            partial(export.write, target.read().drop(ROW_ID), recipe, form="csv"),
+            partial(self.warehouse.report(f"{target.name}/histograms").write, histograms, recipe),
+            partial(self.warehouse.report(f"{target.name}/mutual_information").write, mutual_information, recipe),
         )
 
 
@@ -82,10 +104,11 @@ def synthesise_table(
     and result, and a log entry. Started again with the same input, the job does only what is missing.
     """
     modes = list(Mode) if mode == ALL_MODES else [Mode(mode)]
-    run, synthesis = Run(warehouse, remarks), _Synthesis(warehouse, stage, table, suffix, settings, seed)
+    run = Run(warehouse, remarks)
+    synthesis = _Synthesis(warehouse, warehouse.table(stage, table), modes, suffix, settings)
 
     def synthesise(mode: Mode) -> Output:
-        description, target = synthesis.make(mode)
+        description, target = synthesis.make(mode, seed)
         synthesis.export_and_inspect(target)
         facts = {"epsilon_spent": description.epsilon_spent, **synthesis.model.code_counts()}
         if mode is Mode.CORRELATED:
@@ -104,10 +127,15 @@ def compare_modes(
     Rows are (mode, column_a, column_b, is_edge, real_nmi, synthetic_nmi), one per mode and pair;
     ``is_edge`` marks the pairs that the Bayesian network links.
     """
-    synthesis = _Synthesis(warehouse, stage, table, suffix, settings, seed)
-    made = dict(zip(Mode, in_parallel(warehouse.spark, *(partial(synthesis.make, mode) for mode in Mode))))
-    tables = {mode.value: target.read() for mode, (_, target) in made.items()}
-    scores = inspection.mutual_information(inspection.binned_side_by_side(synthesis.rows, tables, synthesis.domains))
+    synthesis = _Synthesis(warehouse, warehouse.table(stage, table), list(Mode), suffix, settings)
+
+    def make_and_tally(mode: Mode) -> tuple[Description, Tally]:
+        description, target = synthesis.make(mode, seed)
+        return description, synthesis.tally(target)
+
+    made = dict(zip(Mode, in_parallel(warehouse.spark, *(partial(make_and_tally, mode) for mode in Mode))))
+    source, domains = synthesis.measured()
+    scores = inspection.mutual_information(source, {mode.value: tally for mode, (_, tally) in made.items()}, domains)
     links = constant(made[Mode.CORRELATED][0].network.links(), "array<array<string>>")
     return scores.where(F.col("column_a") < F.col("column_b")).select(
         F.col(KIND).alias("mode"),

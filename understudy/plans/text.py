@@ -30,11 +30,15 @@ def read_field_map(warehouse: Warehouse, run_name: str) -> list[str]:
     return [by_line[str(line)] for line in range(len(by_line))]
 
 
+def corpus_export(warehouse: Warehouse, run_name: str) -> Output:
+    return warehouse.export(f"corpora/{run_name}")
+
+
 def build_corpus(
     warehouse: Warehouse, stage: str, table: str, fields: Sequence[str], run_name: str, remarks: Remarks = Remarks()
 ) -> DataFrame:
     """Write the export ``corpora/<run name>``, on which a text model can be tuned, and return its records."""
-    run, export = Run(warehouse, remarks), warehouse.export(f"corpora/{run_name}")
+    run, export = Run(warehouse, remarks), corpus_export(warehouse, run_name)
     corpus = text_records.render_corpus(warehouse.table(stage, table).read(), fields)
     # The writer ends every row with a line feed, which takes the place of the record's last one.
     rows = corpus.select(F.left("transcript", F.length("transcript") - 1))

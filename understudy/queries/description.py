@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +12,12 @@ from understudy.functions.columns import constant
 from understudy.operators.synthesis import attributes, distributions, network
 from understudy.operators.synthesis.attributes import Domains, learn_domains
 from understudy.operators.synthesis.description import Description, Mode, Settings, describe, report_spending
+from understudy.operators.synthesis.distributions import tally_sets, tally_table
 from understudy.operators.synthesis.network import Edge, Network
+from understudy.operators.synthesis.tally import Tally, sets_up_to
 from understudy.plans.synthesis import store_description
 from understudy.queries.inputs import CASE_TEXTS, SEED, census_cells, incident_columns, scratch_warehouse
+from understudy.schema import ROW_ID
 from understudy.session import local_frame, materialise
 from understudy.sources.data_model import Config
 from understudy.sources.descriptions import read_declared_domains
@@ -32,13 +36,18 @@ PRECISION_NETWORK = Network(
 )
 
 
-def _binned_incidents(
-    spark: SparkSession, folder: str, columns: Sequence[str] = (), keep: Sequence[str] = ()
-) -> tuple[DataFrame, Domains]:
-    """The incident reports as bin indices, of all modelled columns or of the named ones."""
+def _tallied_incidents(spark: SparkSession, folder: str, degree: int = 0) -> tuple[Tally, Domains]:
+    return _tallied_sets(spark, folder, sets_up_to([spec.name for spec in incident_columns()], degree + 1))
+
+
+def _tallied_sets(spark: SparkSession, folder: str, column_sets: Sequence[Sequence[str]]) -> tuple[Tally, Domains]:
     incidents = read_table(spark, folder, "incidents")
-    domains = learn_domains(incidents, [spec for spec in incident_columns() if spec.name in columns or not columns])
-    return attributes.encode_bins(incidents, domains, keep), domains
+    domains = learn_domains(incidents, [spec for spec in incident_columns() if spec.name in chain(*column_sets)])
+    return tally_sets(incidents, domains, column_sets), domains
+
+
+def _census_dependence(spark: SparkSession, folder: str, degree: int) -> network.Dependence:
+    return network.dependence_of_labels(census_cells(spark, folder).select(*CENSUS_CATEGORIES), degree)
 
 
 def _edge_rows(spark: SparkSession, edges: Iterable[Edge], schema: str, **shared: int) -> DataFrame:
@@ -60,8 +69,8 @@ def describe_domains(spark: SparkSession, folder: str) -> DataFrame:
 
 def describe_distributions(spark: SparkSession, folder: str) -> DataFrame:
     """Each incident column's category frequencies or 20-bin histogram, without noise."""
-    binned, domains = _binned_incidents(spark, folder)
-    marginals = materialise(distributions.marginals(binned, domains))
+    tally, domains = _tallied_incidents(spark, folder)
+    marginals = materialise(distributions.marginals(tally, domains))
     description = Description(domains, marginals.select("column_name", "bin", "probability"))
     store_description(scratch_warehouse(spark, folder), "incidents", lambda: description)
     return marginals
@@ -73,7 +82,7 @@ def describe_declared_domains(spark: SparkSession, folder: str) -> DataFrame:
     declared = read_declared_domains(spark, Config().domains_file("incidents").as_uri())
     specs = [spec for spec in incident_columns() if spec.name in declared.categories or spec.name in declared.ranges]
     domains = learn_domains(incidents, specs, declared=declared)
-    return distributions.marginals(attributes.encode_bins(incidents, domains), domains)
+    return distributions.marginals(tally_table(incidents, domains), domains)
 
 
 def describe_text_lengths(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,67 +91,70 @@ def describe_text_lengths(spark: SparkSession, folder: str) -> DataFrame:
     domains = learn_domains(cases, CASE_TEXTS)
     extremes = constant({each.name: [each.minimum, each.maximum] for each in domains}, "map<string,array<bigint>>")
     lengths = (extremes[F.col("column_name")][end].alias(name) for end, name in enumerate(["min_length", "max_length"]))
-    marginals = distributions.marginals(attributes.encode_bins(cases, domains), domains)
+    marginals = distributions.marginals(tally_table(cases, domains), domains)
     return marginals.select("column_name", "bin", *lengths, "left_edge", "n", "probability")
 
 
 def private_marginals(spark: SparkSession, folder: str) -> DataFrame:
     """Each incident column's distribution with the Laplace noise that makes it differentially private."""
-    binned, domains = _binned_incidents(spark, folder)
+    tally, domains = _tallied_incidents(spark, folder)
     report_spending(EPSILON)
-    return distributions.private_marginals(distributions.marginals(binned, domains), domains, EPSILON, SEED)
+    return distributions.private_marginals(distributions.marginals(tally, domains), domains, EPSILON, SEED)
 
 
 def privacy_budget_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """How far each of several privacy budgets moves each column's distribution, to help choose one."""
-    binned, domains = _binned_incidents(spark, folder)
-    return distributions.cost_of_budgets(distributions.marginals(binned, domains), domains, BUDGETS, SEED)
+    tally, domains = _tallied_incidents(spark, folder)
+    return distributions.cost_of_budgets(distributions.marginals(tally, domains), domains, BUDGETS, SEED)
 
 
 def encode_bins(spark: SparkSession, folder: str) -> DataFrame:
     """Every modelled cell of the incident reports as the index of its bin, the form in which a network is learned."""
-    return _binned_incidents(spark, folder, keep=["id"])[0]
+    incidents = read_table(spark, folder, "incidents")
+    return attributes.encode_bins(incidents, learn_domains(incidents, incident_columns()), keep=[ROW_ID])
 
 
 def joint_counts_full_domain(spark: SparkSession, folder: str) -> DataFrame:
     """Incidents counted for every combination of country, period and fatalities, also those that never occur."""
-    return distributions.joint_counts(*_binned_incidents(spark, folder, JOINT_COLUMNS), JOINT_COLUMNS)
+    return distributions.joint_counts(*_tallied_sets(spark, folder, [JOINT_COLUMNS]), JOINT_COLUMNS)
 
 
 def private_joint_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """That joint table with noise on every cell, as one table of a two-parent network over all columns."""
-    binned, domains = _binned_incidents(spark, folder, JOINT_COLUMNS)
+    tally, domains = _tallied_sets(spark, folder, [JOINT_COLUMNS])
     n_tables = len(incident_columns()) - (len(JOINT_COLUMNS) - 1)
     scale = distributions.noise_scale(n_tables, domains.n_rows, EPSILON / 2)
     report_spending(EPSILON / 2 / n_tables)
-    return distributions.private_joint(binned, domains, JOINT_COLUMNS, scale, SEED)
+    return distributions.private_joint(tally, domains, JOINT_COLUMNS, scale, SEED)
 
 
 def mutual_information_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much every set of one or two parents tells about every incident column."""
-    dependence = network.measure_dependence(_binned_incidents(spark, folder)[0], degree=2)
+    dependence = network.dependence_of(_tallied_incidents(spark, folder, degree=2)[0])
     schema = "child string, parents string, n_parents int, mutual_information double"
     return _edge_rows(spark, dependence.all_edges(degree=2), schema)
 
 
 def bayes_network(spark: SparkSession, folder: str) -> DataFrame:
     """The greedy Bayesian network of the incident reports, with one parent per column and no noise."""
-    learned = network.learn_network(_binned_incidents(spark, folder)[0])
+    learned = network.grow_network(network.dependence_of(_tallied_incidents(spark, folder, degree=1)[0]), degree=1)
     rows = _edge_rows(spark, learned.edges, "step int, child string, parents string, mutual_information double")
     return rows.withColumnRenamed("parents", "parent")
 
 
 def bayes_network_auto_degree(spark: SparkSession, folder: str) -> DataFrame:
     """The greedy network of the incident reports with as many parents per column as the table's size suggests."""
-    binned, domains = _binned_incidents(spark, folder)
+    incidents = read_table(spark, folder, "incidents")
+    domains = learn_domains(incidents, incident_columns())
     degree = network.automatic_degree(domains.n_rows, len(domains.names))
+    dependence = network.dependence_of(tally_sets(incidents, domains, sets_up_to(domains.names, degree + 1)))
     schema = "step int, degree int, child string, parents string, mutual_information double"
-    return _edge_rows(spark, network.learn_network(binned, degree).edges, schema, degree=degree)
+    return _edge_rows(spark, network.grow_network(dependence, degree).edges, schema, degree=degree)
 
 
 def parent_choice_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """The chance of each next edge of a private census network in which sex and education are placed."""
-    dependence = network.measure_dependence(census_cells(spark, folder).select(*CENSUS_CATEGORIES), degree=1)
+    dependence = _census_dependence(spark, folder, degree=1)
     candidates = dependence.candidates(["sex", "education"], degree=1)
     schema = """
         child string, parents string, mutual_information double, sensitivity double, exponent double, probability double
@@ -153,7 +165,7 @@ def parent_choice_probabilities(spark: SparkSession, folder: str) -> DataFrame:
 
 def private_bayes_network(spark: SparkSession, folder: str) -> DataFrame:
     """A two-parent network of six census columns whose edges are drawn by the exponential mechanism."""
-    learned = network.learn_network(census_cells(spark, folder).select(*CENSUS_CATEGORIES), 2, EPSILON / 2, SEED)
+    learned = network.grow_network(_census_dependence(spark, folder, degree=2), 2, EPSILON / 2, SEED)
     report_spending(EPSILON / 2)
     schema = "step int, child string, parents string, n_candidates int, probability double"
     return _edge_rows(spark, learned.edges, schema)
@@ -179,8 +191,7 @@ def conditional_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def private_conditional_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The conditional probabilities of a given two-parent network, under differential privacy."""
-    columns = [child for child, _ in PRECISION_NETWORK.families()]
-    binned, domains = _binned_incidents(spark, folder, columns)
-    tables = distributions.conditional_tables(binned, domains, PRECISION_NETWORK, EPSILON / 2, SEED)
+    tally, domains = _tallied_sets(spark, folder, distributions.joint_tables(PRECISION_NETWORK))
+    tables = distributions.conditional_tables(tally, domains, PRECISION_NETWORK, EPSILON / 2, SEED)
     report_spending(EPSILON / 2)
     return tables.withColumn("parent_bins", F.array_join(F.col("parent_bins").cast("array<string>"), ","))

@@ -1,10 +1,12 @@
 """The Spark session, its shared scratch folder, and ways to reuse intermediate results."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from typing import Any
 from urllib.parse import urlparse
 
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SINGLE_TASK_ROWS = 200_000
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -76,6 +79,22 @@ def spread(df: DataFrame) -> DataFrame:
     return df if 2 * df.rdd.getNumPartitions() > cores else df.repartition(cores)
 
 
+def single_task_if_small(df: DataFrame, most_rows: int) -> DataFrame:
+    """Spare a summary that is known to be small the shuffles of its further groupings and windows."""
+    return df.coalesce(1) if most_rows <= SINGLE_TASK_ROWS else df
+
+
+def once[T](compute: Callable[[], T]) -> Callable[[], T]:
+    """``compute`` as a function that runs it when first needed, and only once however many threads ask."""
+    lock, remembered = threading.Lock(), cache(compute)
+
+    def result() -> T:
+        with lock:
+            return remembered()
+
+    return result
+
+
 def in_parallel(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(max_workers=16) as pool:

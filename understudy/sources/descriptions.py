@@ -7,6 +7,8 @@ only what is known per column, and Spark writes the tables as JSON lines into fo
 import json
 import posixpath
 from collections import defaultdict
+from datetime import UTC, datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,9 +39,13 @@ def save_description(description: Description, folder: str) -> None:
     document = _outline(description)
     label_bytes = sum(each.categories.table_bytes or 0 for each in domains if each.is_categorical)
     if description.n_cells <= DOCUMENT_CELLS and label_bytes <= DOCUMENT_LABEL_BYTES:
-        in_parallel(spark, lambda: _embed_marginals(document, description), lambda: _embed_conditionals(document, description))
+        in_parallel(spark, *(partial(embed, document, description) for embed in (_embed_marginals, _embed_children)))
     else:
-        tables = {"bins": bins_table(spark, domains), "marginals": description.marginals, "conditionals": description.conditionals}
+        tables = {
+            "bins": bins_table(spark, domains),
+            "marginals": description.marginals,
+            "conditionals": description.conditionals,
+        }
         document["tables"] = [name for name, table in tables.items() if table is not None]
         for name in document["tables"]:
             tables[name].write.json(f"{folder}/{name}")
@@ -86,12 +92,12 @@ def _embed_marginals(document: dict[str, Any], description: Description) -> None
         entries[each.name]["distribution_probabilities"] = [0.0] * each.n_bins
         if each.is_categorical:
             labels = each.categories.all_labels()
-            entries[each.name]["distribution_bins"] = list(map(_label_type(each.data_type), labels))
+            entries[each.name]["distribution_bins"] = [_typed_label(label, each.data_type) for label in labels]
     for name, index, probability in description.marginals.collect():
         entries[name]["distribution_probabilities"][index] = probability
 
 
-def _embed_conditionals(document: dict[str, Any], description: Description) -> None:
+def _embed_children(document: dict[str, Any], description: Description) -> None:
     if description.network is None:
         return
     lists = defaultdict(dict)
@@ -102,8 +108,12 @@ def _embed_conditionals(document: dict[str, Any], description: Description) -> N
     document["conditional_probabilities"] = {**lists, root: lists[root].get("[]", [])}
 
 
-def _label_type(data_type: DataType) -> type:
-    return {DataType.STRING: str, DataType.FLOAT: float}.get(data_type, int)
+def _typed_label(label: str | float, data_type: DataType) -> str | float:
+    """A category in its column's type. A timestamp is its epoch seconds, but may be given in ISO form."""
+    if data_type is DataType.DATETIME and isinstance(label, str) and not label.lstrip("-").isdigit():
+        moment = datetime.fromisoformat(label)
+        label = moment.replace(tzinfo=moment.tzinfo or UTC).timestamp()
+    return {DataType.STRING: str, DataType.FLOAT: float}.get(data_type, int)(label)
 
 
 def load_description(spark: SparkSession, path: str) -> Description:
@@ -115,7 +125,8 @@ def load_description(spark: SparkSession, path: str) -> Description:
         for name in document.get("tables", [])
     }
     tables = tables or _embedded_tables(spark, document)
-    attributes = {name: _attribute(spark, entries[name], tables.get("bins")) for name in document["meta"]["all_attributes"]}
+    names = document["meta"]["all_attributes"]
+    attributes = {name: _attribute(spark, entries[name], tables.get("bins")) for name in names}
     edges = tuple(Edge(child, tuple(parents)) for child, parents in document.get("bayesian_network", []))
     return Description(
         Domains(attributes, document["meta"]["num_tuples"]),
@@ -150,7 +161,7 @@ def _attribute(spark: SparkSession, entry: dict[str, Any], bins: DataFrame | Non
     if not entry["is_categorical"]:
         categories = None
     elif bins is None:
-        categories = Codebook.of(spark, [str(_label_type(data_type)(label)) for label in entry["distribution_bins"]])
+        categories = Codebook.of(spark, [str(_typed_label(label, data_type)) for label in entry["distribution_bins"]])
     else:
         table = bins.where(F.col("column_name") == name).select(F.col("bin").cast("bigint").alias("code"), "label")
         categories = Codebook(entry["num_bins"], table=table)

@@ -72,4 +72,4 @@ class Files:
     def fingerprint(self, paths: Sequence[str]) -> str:
         """A digest of the names, sizes and times of all files under ``paths``; no content is read."""
         listing = self._spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
-        return str(listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+        return str(listing.coalesce(1).agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])

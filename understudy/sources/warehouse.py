@@ -91,8 +91,8 @@ class Output:
         if recipe is not None and (recipe in recipes if append else recipes == [recipe]):
             return previous
         folder = f"{self.folder}/data-{uuid.uuid4().hex[:12]}"
-        details = write(folder) or {}
-        return self._announce(Version(previous.number + 1, (previous.parts if append else {}) | {folder: recipe}, details))
+        parts = (previous.parts if append else {}) | {folder: recipe}
+        return self._announce(Version(previous.number + 1, parts, write(folder) or {}))
 
     def _announce(self, version: Version) -> Version:
         self.files.write_json(f"{self.folder}/versions/{version.number:09d}.json", asdict(version))
