@@ -1,15 +1,21 @@
-"""Helpers that tests share: comparing with SQL, and judging counts that come from random draws."""
+"""Helpers that tests share: comparing with SQL, judging random draws, and stopping a job halfway."""
 
 import io
 import math
 from collections import Counter
-from collections.abc import Hashable, Iterable, Mapping
-from contextlib import redirect_stdout
+from collections.abc import Hashable, Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest.mock import patch
+from urllib.parse import urlparse
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
+from understudy.sources.files import Files
+from understudy.sources.warehouse import Output
+
 
 def sql_tables(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view on each Parquet table of ``folder``. It never spills to disk."""
@@ -83,3 +89,21 @@ def assert_unrelated(left: Iterable[Hashable], right: Iterable[Hashable]) -> Non
 
 def entropy_of(*columns: Iterable[Hashable]) -> float:
     return -sum(share * math.log(share) for share in uniform_over(zip(*columns)).values())
+
+
+def files_of(output: Output) -> list[Path]:
+    return sorted(Path(urlparse(output.current().folder).path).glob("part-*"))
+
+
+@contextmanager
+def stopping_before(name: str, version: int = 1) -> Iterator[None]:
+    """Stop the job in the block when it has written a version of the named output but not yet announced it."""
+    write_text = Files.write_text
+
+    def write_or_stop(files: Files, path: str, text: str) -> None:
+        if path.endswith(f"/{name}/versions/{version:09d}.json"):
+            raise InterruptedError("stopped by the test")
+        write_text(files, path, text)
+
+    with patch.object(Files, "write_text", write_or_stop), pytest.raises(Exception, match="stopped by the test"):
+        yield

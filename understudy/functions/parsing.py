@@ -78,11 +78,17 @@ def parse_date(text: Column) -> Column:
 
 def parse_timestamp(text: Column, extra_formats: Sequence[str] = ()) -> Column:
     """A date as in `parse_date`, else one in any of the Spark ``extra_formats``, else epoch seconds."""
-    extra = [F.try_to_timestamp(text, F.lit(pattern)).cast("timestamp_ntz") for pattern in extra_formats]
+    extra = [_parse_by_pattern(text, pattern) for pattern in extra_formats]
     epoch = from_epoch_seconds(F.when(text.rlike(EPOCH_DIGITS), text.try_cast("bigint")))
     return F.coalesce(parse_date(text), *extra, epoch)
 
 
+def _parse_by_pattern(text: Column, pattern: str) -> Column:
+    # Spark parses patterns in the session's time zone, which may skip an hour, unless the text names another.
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+    return from_epoch_seconds(F.unix_seconds(instant))
+
+
 def parse_ssn(text: Column) -> Column:
     """An identity number, written with or without dashes, as an integer."""
     digits = F.replace(F.ltrim(text), F.lit("-"))

@@ -71,6 +71,11 @@ def build_codebooks(df: DataFrame) -> dict[str, Codebook]:
     return {name: stored.get(name) or Codebook(len(labels[name]), tuple(labels[name])) for name in df.columns}
 
 
+def _label(df: DataFrame, name: str) -> Column:
+    # Adding zero turns -0.0 into 0.0, which is the same value but would be spelled differently.
+    return (col(name) + 0 if isinstance(df.schema[name].dataType, FractionalType) else col(name)).cast("string")
+
+
 def _distinct_values(df: DataFrame) -> DataFrame:
     """Rows (column_name, whole, fractional, label); the two numbers serve to order numeric labels."""
 
@@ -78,7 +83,7 @@ def _distinct_values(df: DataFrame) -> DataFrame:
         names = [field.name for field in df.schema if isinstance(field.dataType, kind)]
         return F.when(F.col("column_name").isin(names), F.col("label").try_cast(data_type))
 
-    cells = melt(df, {name: col(name).cast("string") for name in df.columns}).withColumnRenamed("value", "label")
+    cells = melt(df, {name: _label(df, name) for name in df.columns}).withColumnRenamed("value", "label")
     numbers = {"whole": number(IntegralType, "bigint"), "fractional": number(FractionalType, "double")}
     return cells.where(F.col("label").isNotNull()).distinct().withColumns(numbers)
 
@@ -99,7 +104,7 @@ def encode(df: DataFrame, codebooks: Mapping[str, Codebook]) -> DataFrame:
     """Replace each named column by its code; a value that its codebook lacks gives null."""
     inline = {}
     for name, codebook in codebooks.items():
-        label = col(name).cast("string")
+        label = _label(df, name)
         if codebook.is_inline:
             position = F.array_position(constant(codebook.labels, "array<string>"), label)
             inline[name] = F.nullif(position, F.lit(0)) - 1

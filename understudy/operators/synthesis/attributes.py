@@ -59,7 +59,7 @@ class Attribute(ColumnSpec):
 
     @property
     def in_network(self) -> bool:
-        return self.n_bins > 0 and not self.is_key and not self.is_free_text
+        return not self.is_key and not self.is_free_text
 
     def binned(self, n_bins: int) -> "Attribute":
         """The attribute with ``n_bins`` bins of equal width, or a single one if it is constant."""

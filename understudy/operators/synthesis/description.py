@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from understudy.functions.columns import constant
 from understudy.operators.synthesis import distributions
 from understudy.operators.synthesis.attributes import DEFAULT_BINS, DeclaredDomains, Domains, bins_table, learn_domains
-from understudy.operators.synthesis.network import Network, automatic_degree, dependence_of, grow_network
+from understudy.operators.synthesis.network import Network, automatic_degree, dependence_of, grow_network, require_two
 from understudy.operators.synthesis.tally import Tally
 from understudy.schema import ColumnSpec
 
@@ -114,6 +114,7 @@ def describe_tally(tally: Tally, domains: Domains, mode: Mode, settings: Setting
 
     epsilon = epsilon / 2 if settings.split_budget else epsilon
     linked = domains.for_network()
+    require_two([each.name for each in linked if each.n_bins])
     network = grow_network(dependence_of(tally, linked.names), settings.degree_for(mode, domains), epsilon / 2, seed)
     # The same noise added to counts rather than to shares is weaker by the number of rows, and costs that much more.
     tables_epsilon = epsilon / 2 * (domains.n_rows if settings.noise_on_counts else 1)

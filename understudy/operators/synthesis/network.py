@@ -102,11 +102,15 @@ class Dependence:
         return (2 * math.log((n + 1) / 2) + (n - 1) * math.log1p(2 / (n - 1))) / n
 
 
+def require_two(columns: Sequence[str]) -> None:
+    if len(columns) < 2:
+        raise ValueError("a Bayesian network needs at least two usable columns")
+
+
 def dependence_of(tally: Tally, columns: Sequence[str] | None = None) -> Dependence:
     """What a tally says about all its columns, or the named ones. It must hold their sets of ``degree + 1``."""
     columns = list(tally.sizes if columns is None else columns)
-    if len(columns) < 2:
-        raise ValueError("a Bayesian network needs at least two usable columns")
+    require_two(columns)
     entropy, binary = dict.fromkeys(map(frozenset, tally.column_sets), 0.0), set()
     for set_id, value, n_occupied in tally.entropies().collect():
         entropy[frozenset(tally.column_sets[set_id])] = value
