@@ -18,7 +18,11 @@ from understudy.sources.warehouse import Warehouse
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     # No result may depend on the session's time zone, so the tests run in an odd one.
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/St_Johns"}
+    settings = {
+        "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+    }
     spark = session.build_session("local[*]", settings)
     spark.sparkContext.setLogLevel("OFF")
     return spark

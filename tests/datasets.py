@@ -40,8 +40,9 @@ AWKWARD_ROWS = {
     "incident_feed": [
         {},
         {"event_year": "　 "},
-        {"event_year": "x", "data_id": "1e19", "fatalities": "$-2,0.5", "event_date": "2/30/2020", "in_country": "tRuE"},
-        {"event_year": "x", "data_id": "٣", "fatalities": "1d", "event_date": "29 FEBRUARY 2020", "notes": 'a\r\n"b"\\'},
+        {"event_year": "x", "data_id": "1e19", "fatalities": "$-2,0.5", "event_date": "2/30/2020"},
+        {"event_year": "x", "data_id": "٣", "fatalities": "1d", "event_date": "29 FEBRUARY 2020"},
+        {"event_year": "x", "in_country": "tRuE", "notes": 'a\r\n"b"\\'},
         {"event_year": "x", "data_id": "NaN", "fatalities": ".5", "updated_at": "2024-03-10 02:30:00"},
         {"event_year": "x", "event_date": "13/1/2020", "updated_at": "123456789", "time_precision": "$"},
     ],

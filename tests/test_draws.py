@@ -34,8 +34,8 @@ def test_laplace_noise_has_exponential_tails_on_both_sides(spark):
 
 
 def test_letters_are_uniform_at_every_place_and_have_the_length_asked(spark):
-    key = F.col("id")
-    fixed, varied = columns_of(spark, 5_000, *(draws.letters(length, 0, "text", key) for length in (F.lit(12), key % 31)))
+    texts = (draws.letters(length, 0, "text", F.col("id")) for length in (F.lit(12), F.col("id") % 31))
+    fixed, varied = columns_of(spark, 5_000, *texts)
     assert list(map(len, varied)) == [number % 31 for number in range(5_000)]
     for place in zip(*fixed):
         assert_follows(place, uniform_over(string.ascii_lowercase))

@@ -38,7 +38,8 @@ def test_components_agree_with_a_dense_decomposition(spark, awkward_tables):
         found = projected[projected.kind == kind][["pc1", "pc2"]].to_numpy()
         assert found == pytest.approx((vectors - vectors.mean(0)) @ axes.T, abs=1e-5)
         assert compared[f"{kind}_variance"].tolist() == pytest.approx(strengths[:5] ** 2 / (len(rows) - 1))
-    assert compared.similarity[0] == pytest.approx(1 - (compared.fake_variance / compared.real_variance - 1).abs().mean())
+    errors = (compared.fake_variance / compared.real_variance - 1).abs()
+    assert compared.similarity[0] == pytest.approx(1 - errors.mean())
 
 
 def test_components_beyond_the_rank_have_no_variance(spark):
@@ -48,7 +49,7 @@ def test_components_beyond_the_rank_have_no_variance(spark):
 
 
 def test_layout_names_every_indicator(frame):
-    real = frame("id int, two string, one string, many string", (1, "y", "k", "b"), (2, "x", "k", None), (3, "x", "k", "a"))
+    real = frame("id int, two string, one string, many string", *zip([1, 2, 3], "yxx", "kkk", ["b", None, "a"]))
     layout = Encoding.fit(Comparison.of(real, real)).layout()
     assert rows_of(layout) == [(0, "many", "[NAN]"), (1, "many", "a"), (2, "many", "b"), (3, "two", "y")]
 
@@ -72,7 +73,8 @@ def test_sorted_labels_can_be_scored_by_cramers_v(spark):
     real = spark.range(40).selectExpr("id", "string(id < 20) AS side")
     fake = spark.range(20).selectExpr("id", "string(id < 5) AS side")
     found = column_correlations(Comparison.of(real, fake), "cramers_v").first()
-    assert (found.measure, found.correlation) == ("cramers_v", pytest.approx(math.sqrt((1 / 3 - 1 / 39) / (1 - 1 / 39))))
+    assert found.measure == "cramers_v"
+    assert found.correlation == pytest.approx(math.sqrt((1 / 3 - 1 / 39) / (1 - 1 / 39)))
 
 
 def test_mutual_information_of_chosen_columns_without_keys(shop):
@@ -108,7 +110,8 @@ def test_a_report_refuses_what_it_cannot_score(shop, arguments):
 def test_a_csv_table_is_a_perfect_copy_of_itself(spark, shop, warehouse, tmp_path):
     path = str(tmp_path / "shop.csv")
     write_csv(shop.drop("id"), path)
-    report = evaluation.evaluate_pair(warehouse, "shop", evaluation.read_pair(spark, path, path), "value", "regr").first()
+    pair = evaluation.read_pair(spark, path, path)
+    report = evaluation.evaluate_pair(warehouse, "shop", pair, "value", "regr").first()
     assert [report[name] for name in scores.LIKENESS] == pytest.approx([1, 1, 1])
     assert (report.association_rmse, report.nearest_mean, report.copies, report.duplicates_real) == (0, 0, 300, 0)
     assert "real_rmse" in warehouse.report("shop/estimator_scores").read().columns
@@ -143,7 +146,8 @@ def test_every_target_is_predicted_better_than_by_guessing(spark, tables):
         guess = "trans_operation" if row.target == "trans_type" else "NULL"
         counts = f"SELECT {guess} AS hint, {row.target}, count(*) AS n FROM {row.tested_on}_transactions GROUP BY ALL"
         best = f"SELECT sum(most) / sum(n) FROM (SELECT max(n) AS most, sum(n) AS n FROM ({counts}) GROUP BY hint)"
-        assert row[f"{row.tested_on}_score"] >= sql_tables(tables).sql(best).fetchall()[0][0] - 2 / math.sqrt(row.n_test)
+        [(guessed,)] = sql_tables(tables).sql(best).fetchall()
+        assert row[f"{row.tested_on}_score"] >= guessed - 2 / math.sqrt(row.n_test)
         assert row.similarity_score == pytest.approx((3 * row.shared_score + row.estimator_score) / 4)
 
 

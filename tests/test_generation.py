@@ -61,7 +61,8 @@ def test_independent_mode_keeps_marginals_and_nothing_else(sales, at_any_size):
 
 @pytest.mark.parametrize("degree", [1, 2])
 def test_correlated_mode_keeps_every_child_with_its_parents(sales, warehouse, degree):
-    described = store_description(warehouse, "sales", lambda: describe(sales, SPECS, Mode.CORRELATED, Settings(degree=degree)))
+    learned = describe(sales, SPECS, Mode.CORRELATED, Settings(degree=degree))
+    described = store_description(warehouse, "sales", lambda: learned)
     made = generate(described, Mode.CORRELATED, 20_000)
     assert "Exchange" not in plan_of(made)
     source, drawn = (encode_bins(rows, described.domains).toPandas() for rows in (sales, made))
@@ -129,8 +130,9 @@ def test_free_text_follows_the_real_lengths(spark, degenerate_tables):
     bins = sql_tables(degenerate_tables).sql(description_sql.TEXT_LENGTHS).df().query("column_name == 'lastname'")
     chances = Counter()
     for row in bins.itertuples():
+        width = (row.max_length - row.min_length) / 20
         for step in range(100):
-            chances[int(row.left_edge + (step + 0.5) * (row.max_length - row.min_length) / 2_000)] += row.probability / 100
+            chances[int(row.left_edge + width * (step + 0.5) / 100)] += row.probability / 100
     assert_follows(made.lastname.str.len(), chances)
 
 
@@ -154,13 +156,11 @@ def test_a_file_from_elsewhere_draws_by_its_lists_or_else_by_the_marginal(saved,
     ward, urgency = (document["attribute_description"][name] for name in ("ward", "urgency"))
     lists = document["conditional_probabilities"]
     del lists["urgency"]["[0]"]
-    chances = {
-        (name, level): chance * conditional
-        for index, (name, chance) in enumerate(zip([*ward["distribution_bins"], None], lists["ward"]))
-        for level, conditional in zip(
-            [*urgency["distribution_bins"], None], lists["urgency"].get(f"[{index}]", urgency["distribution_probabilities"])
-        )
-    }
+    chances = {}
+    for index, (name, chance) in enumerate(zip([*ward["distribution_bins"], None], lists["ward"])):
+        conditionals = lists["urgency"].get(f"[{index}]", urgency["distribution_probabilities"])
+        for level, conditional in zip([*urgency["distribution_bins"], None], conditionals):
+            chances[name, level] = chance * conditional
     made = generate_from(document, 20_000).collect()
     assert sorted(row.visit_no for row in made) == list(range(20_000))
     assert_follows(((row.ward, row.urgency) for row in made), chances)

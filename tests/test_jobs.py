@@ -16,7 +16,9 @@ from understudy.queries import synthesis as synthesis_queries
 from understudy.sources.csv_files import write_csv
 from understudy.sources.tables import read_table, table_path
 
-WRITES = "index_name string, doc_key string, doc_version int, entity_count array<struct<entity_type:string,mentions:int>>"
+WRITES = """
+    index_name string, doc_key string, doc_version int, entity_count array<struct<entity_type:string,mentions:int>>
+"""
 
 
 @pytest.fixture
@@ -36,7 +38,8 @@ def test_loading_a_delivery(warehouse, tmp_path):
     assert warehouse.quarantine("incidents").read().select("id", "empty_fields").collect() == [("8", "event_year")]
     assert warehouse.report("incidents/cells").read().where("n_unreadable > 0").first().field_name == "fatalities"
     (entry,) = warehouse.log.read().collect()
-    assert (entry.subtype, entry.n_rows, entry.n_columns, entry.version, entry.notes) == ("original", 2, 13, "v3", "trial")
+    assert (entry.subtype, entry.n_rows, entry.n_columns) == ("original", 2, 13)
+    assert (entry.version, entry.notes) == ("v3", "trial")
     assert entry.started_at <= entry.finished_at and entry.size_bytes > 0
 
     delivery.write_text("event_year\n2021\n")
@@ -93,7 +96,8 @@ def test_augmenting_needs_donors_that_have_the_fields(warehouse, cases):
 
 def test_any_csv_reader_sees_the_exported_cells(warehouse, frame):
     texts = [None, "", "a\rb", "a\r\nb", " x ", "\\", '""', '\\"', "#", "﻿\x00", ","]
-    warehouse.table("raw", "notes").write(frame("id int, note string, n int, secret int", *((1, t, 2, 3) for t in texts)))
+    notes = frame("id int, note string, n int, secret int", *((1, each, 2, 3) for each in texts))
+    warehouse.table("raw", "notes").write(notes)
     for options, header, rest in (({"leave_out": ["secret"]}, ["note", "n"], ["2"]), ({"only": "note"}, ["note"], [])):
         export, records = catalog.export_csv(warehouse, "raw", "notes", **options), []
         for path in files_of(export):
@@ -105,10 +109,11 @@ def test_any_csv_reader_sees_the_exported_cells(warehouse, frame):
 
 def test_statistics_are_appended_under_one_header(warehouse, tables):
     warehouse.table("raw", "incidents").attach(table_path(tables, "incidents"))
-    means = [dict(catalog.profile_table(warehouse, "raw", "incidents").select("column_name", "mean").collect()) for _ in "12"]
+    for _ in range(2):
+        statistics = catalog.profile_table(warehouse, "raw", "incidents")
     document = catalog.statistics_report(warehouse, "raw", "incidents").read_document(catalog.STATISTICS_FILE)
     stored = list(csv.DictReader(document.splitlines()))
-    assert len(stored) == 22 and stored[0]["mean"] == f"{means[0]['data_id']:.2f}"
+    assert len(stored) == 22 and stored[0]["mean"] == f"{statistics.first().mean:.2f}"
 
 
 def test_a_corpus_parses_back_to_its_records_and_loads_only_once(warehouse, frame):
@@ -161,7 +166,8 @@ def test_a_stopped_synthesis_finishes_without_drawing_new_noise(warehouse, table
         histograms = warehouse.report(f"{table.name}/histograms").read().toPandas()
         assert histograms.real_n.sum() == histograms.synthetic_n.sum() == 11 * source.count()
         assert warehouse.report(f"{table.name}/mutual_information").read().count() == 121
-    assert rows_of(warehouse.log.read().select("subtype", "n_rows", "epsilon", "degree", "epsilon_spent", "str_cat")) == [
+    log = warehouse.log.read().select("subtype", "n_rows", "epsilon", "degree", "epsilon_spent", "str_cat")
+    assert rows_of(log) == [
         ("synth_correlated", source.count(), 0.0, 1, None, 4),
         ("synth_independent", source.count(), None, None, 0.1, 4),
         ("synth_random", source.count(), None, None, None, 4),

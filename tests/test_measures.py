@@ -24,7 +24,8 @@ def pairs(frame):
     ],
 )
 def test_error_measures(pairs, measure, real, fake, expected):
-    assert pairs(real, fake).agg(measure(F.col("real_value"), F.col("fake_value"))).first()[0] == pytest.approx(expected)
+    (found,) = pairs(real, fake).agg(measure(F.col("real_value"), F.col("fake_value"))).first()
+    assert found == pytest.approx(expected)
 
 
 def test_relative_similarity_of_two_columns_of_accuracies(pairs):

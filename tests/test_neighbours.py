@@ -2,7 +2,8 @@
 
 import numpy as np
 import pytest
-from hypothesis import given, settings, strategies
+from hypothesis import given, settings
+from hypothesis.strategies import integers
 
 from understudy.operators.neighbours import boxes
 from understudy.operators.neighbours.search import Space, nearest_neighbours
@@ -38,7 +39,7 @@ def search(frame):
 
 
 @settings(max_examples=25, deadline=None, database=None)
-@given(strategies.integers(0, 99), strategies.integers(1, 1_500), strategies.integers(0, 100), strategies.integers(1, 4))
+@given(integers(0, 99), integers(1, 1_500), integers(0, 100), integers(1, 4))
 def test_search_within_a_cell_is_exact(seed, n_targets, n_labels, k):
     queries, targets = random_points(seed, 40, n_labels), random_points(seed + 1, n_targets, n_labels)
     found = boxes.Cell(targets, 3).nearest(queries, np.full(40, np.inf), k, shrink=1.0)

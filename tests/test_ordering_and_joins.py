@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.datasets import EMOJI, LIGATURE
 from tests.support import assert_follows, assert_same_rows, plan_of, rows_of, uniform_over
 from understudy.operators import codebooks, ordering, sampling
 from understudy.operators.joins import lookup
@@ -58,7 +59,7 @@ def test_lookup_deals_a_hot_key_over_many_tasks(spark, as_if_huge):
 
 
 def test_label_codes_order_numbers_by_value_and_text_by_code_point(frame, at_any_size):
-    values = [("\U0001f600", 10, 0.5), ("ﬁ", 9, -0.0), (None, None, 0.0), ("", -20, -3.0), ("B", 9, 1e20), ("a", 2, 0.5)]
+    values = [(EMOJI, 10, 0.5), (LIGATURE, 9, -0.0), (None, None, 0.0), ("", -20, -3.0), ("B", 9, 1e20), ("a", 2, 0.5)]
     rows = frame("id int, `a.text` string, value bigint, label double", *((n, *row) for n, row in enumerate(values)))
     coded, _ = codebooks.label_encode(rows, rows.columns[1:])
     assert [row[1:] for row in rows_of(coded)] == [(4, 4, 2), (3, 3, 1), (0, 0, 1), (0, 1, 0), (1, 3, 3), (2, 2, 2)]

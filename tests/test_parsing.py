@@ -49,8 +49,8 @@ def test_impossible_dates_and_bare_names_are_unreadable(assert_reads):
 
 
 def test_further_date_formats_ignore_the_time_zone(assert_reads):
-    expected = {"04.03.2019 10:00": datetime(2019, 3, 4, 10), "10.03.2024 02:30": datetime(2024, 3, 10, 2, 30), "x": None}
-    assert_reads(lambda cell: parsing.parse_timestamp(cell, ["dd.MM.yyyy HH:mm"]), expected)
+    expected = {"04.03.2019 10:00": datetime(2019, 3, 4, 10), "10.03.2024 02:30": datetime(2024, 3, 10, 2, 30)}
+    assert_reads(lambda cell: parsing.parse_timestamp(cell, ["dd.MM.yyyy HH:mm"]), expected | {"x": None})
 
 
 def test_epoch_seconds_go_both_ways(frame):
@@ -61,7 +61,7 @@ def test_epoch_seconds_go_both_ways(frame):
 
 
 def test_missing_markers_count_after_leading_spaces_only(assert_reads):
-    expected = {"  N/A": None, "<NULL>": None, " ": None, "?": None, "na": "na", "NA ": "NA ", "\tNA": "\tNA", " a": "a"}
+    expected = dict.fromkeys(["  N/A", "<NULL>", " ", "?"]) | {"na": "na", "NA ": "NA ", "\tNA": "\tNA", " a": "a"}
     assert_reads(lambda cell: parsing.clean_cell(cell, ["?"]), expected)
 
 

@@ -37,11 +37,13 @@ def test_marginals_get_laplace_noise_of_the_stated_scale(spark, tables, caplog):
     exact = sql_tables(tables).sql(description_sql.DISTRIBUTIONS).df()
     both = noisy.merge(exact, on=["column_name", "bin"], suffixes=("", "_exact"))
     (n_rows,) = sql_tables(tables).sql("SELECT count(*) FROM incidents").fetchall()[0]
-    assert len(both) == len(exact) == len(noisy) and both.noise_scale.tolist() == pytest.approx([220 / n_rows] * len(both))
+    assert len(both) == len(exact) == len(noisy)
+    assert both.noise_scale.tolist() == pytest.approx([220 / n_rows] * len(both))
     noise = (both.noisy_share - both.probability_exact) / both.noise_scale
     assert abs(noise.abs().mean() - 1) < 4 / math.sqrt(len(both)) and abs(noise.mean()) < 6 / math.sqrt(len(both))
     kept = both.noisy_share.clip(lower=0)
-    shares = (kept / kept.groupby(both.column_name).transform("sum")).fillna(1 / both.groupby("column_name").n.transform("size"))
+    columns = kept.groupby(both.column_name)
+    shares = (kept / columns.transform("sum")).fillna(1 / columns.transform("size"))
     assert both.probability.tolist() == pytest.approx(shares.tolist())
 
 
@@ -116,7 +118,8 @@ def test_a_description_knows_what_it_spent(rows, mode, settings, spent):
 
 def test_noise_repeats_only_with_a_given_seed(rows):
     def released(table, seed):
-        return np.array([row[2] for row in rows_of(describe(table, SPECS, Mode.INDEPENDENT, Settings(seed=seed)).marginals)])
+        described = describe(table, SPECS, Mode.INDEPENDENT, Settings(seed=seed))
+        return np.array([probability for *_, probability in rows_of(described.marginals)])
 
     assert released(rows, 5) == pytest.approx(released(rows.repartition(17), 5), abs=1e-15)
     assert (released(rows, None) != released(rows, None)).all()

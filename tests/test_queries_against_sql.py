@@ -23,6 +23,7 @@ from understudy.queries import (
 
 STATEMENTS = {
     preparation.validate_feed: preparation_sql.FEED_CHECK,
+    preparation.rejected_feed_rows: preparation_sql.REJECTED_LINES,
     preparation.normalise_ssn: preparation_sql.NORMALISED_IDENTITY_NUMBERS,
     preparation.export_table_csv: preparation_sql.EXPORTED_CASES,
     preparation.align_trial_tables: inputs_sql.ALIGNED_TRIALS,
@@ -57,6 +58,7 @@ STATEMENTS = {
     comparison.log_mean_std: comparison_sql.LOG_MOMENTS,
     comparison.basic_statistics: comparison_sql.PAIRED_STATISTICS,
     comparison.column_correlations: comparison_sql.SORTED_COLUMN_SCORES,
+    comparison.sorted_label_agreement: comparison_sql.SORTED_LABEL_CRAMERS_V,
     comparison.duplicate_rows: comparison_sql.REPEATED_ROWS,
     comparison.copied_rows: comparison_sql.COPIES,
     comparison.compare_mutual_information: comparison_sql.PAIRED_MUTUAL_INFORMATION,
@@ -67,6 +69,7 @@ STATEMENTS = {
     comparison.evaluate_name_tables: comparison_sql.NAME_TABLE_SCORES,
     comparison.rank_trial_runs: comparison_sql.RUN_RANKING,
     scoring.numeric_encoding: scoring_sql.ENCODED_ROWS,
+    scoring.indicator_layout: scoring_sql.INDICATOR_POSITIONS,
     scoring.standardise_columns: scoring_sql.STANDARDISED_ROWS,
     scoring.nearest_fake_distance: scoring_sql.DISTANCES_TO_FAKE,
     scoring.privacy_audit: scoring_sql.DISCLOSURE_FIGURES,

@@ -27,44 +27,44 @@ def arriving(spark, awkward_tables, tmp_path):
     return stream
 
 
-def run_with_a_stop(start, output_name):
-    with stopping_before(output_name, version=2):
-        start().awaitTermination()
-    start().awaitTermination()
+def run_with_a_stop(unfinished, start, *arguments):
+    with stopping_before(unfinished, version=2):
+        start(*arguments).awaitTermination()
+    start(*arguments).awaitTermination()
 
 
 def test_deliveries(spark, warehouse, awkward_tables, tmp_path):
     feed, model = read_table(spark, awkward_tables, "incident_feed"), warehouse.config.model("incidents")
     write_csv(feed.repartition(3), str(tmp_path / "feed"))
-    run_with_a_stop(lambda: intake.ingest_deliveries(warehouse, "incidents", str(tmp_path / "feed"), 1), "raw/incidents")
+    run_with_a_stop("raw/incidents", intake.ingest_deliveries, warehouse, "incidents", str(tmp_path / "feed"), 1)
     assert rows_of(warehouse.table("raw", "incidents").read()) == rows_of(cleaning.accepted_rows(feed, model))
     assert warehouse.quarantine("incidents").read().count() == cleaning.rejected_rows(feed, model).count() > 0
 
 
 def test_anonymising_gives_the_names_of_a_batch_run(spark, warehouse, awkward_tables, arriving):
     cases, replacements = arriving("case_records"), Replacements(read_table(spark, awkward_tables, "name_pool"), 4)
-    run_with_a_stop(lambda: intake.anonymise_arrivals(warehouse, cases, "case_records", ["name"], replacements), "case_records")
+    run_with_a_stop("case_records", intake.anonymise_arrivals, warehouse, cases, "case_records", ["name"], replacements)
     expected = anonymise(read_table(spark, awkward_tables, "case_records"), ["name"], ["name"], replacements)
     assert rows_of(warehouse.table("input", "case_records").read()) == rows_of(expected)
 
 
 def test_copy_guard(spark, warehouse, awkward_tables, arriving):
     synthetic, real = arriving("fake_transactions"), read_table(spark, awkward_tables, "real_transactions")
-    run_with_a_stop(lambda: intake.guard_against_copies(warehouse, synthetic, real, "made"), "quarantine/made")
+    run_with_a_stop("quarantine/made", intake.guard_against_copies, warehouse, synthetic, real, "made")
     assert_matches_sql(warehouse.table("synth", "made").read(), sql_tables(awkward_tables), streams_sql.RELEASED_ROWS)
     assert_matches_sql(warehouse.quarantine("made").read(), sql_tables(awkward_tables), comparison_sql.COPIES)
 
 
 def test_statistics(warehouse, awkward_tables, arriving):
     rows, report = arriving("incidents"), warehouse.report("incidents/running_statistics")
-    run_with_a_stop(lambda: totals.track_statistics(warehouse, rows, "incidents", incident_numbers()), report.name)
+    run_with_a_stop(report.name, totals.track_statistics, warehouse, rows, "incidents", incident_numbers())
     assert_matches_sql(report.read(), sql_tables(awkward_tables), streams_sql.COLUMN_MOMENTS)
 
 
 def test_samples(warehouse, awkward_tables, arriving):
     samples, sql = arriving("text_samples"), sql_tables(awkward_tables)
     text.save_field_map(warehouse, "run", RECORD_FIELDS)
-    run_with_a_stop(lambda: totals.track_samples(warehouse, samples, "run", "made"), "pregen/made")
+    run_with_a_stop("pregen/made", totals.track_samples, warehouse, samples, "run", "made")
     assert_matches_sql(warehouse.report("made/yields").read(), sql, streams_sql.MODEL_YIELDS)
     assert_matches_sql(warehouse.table("pregen", "made").read().drop("id"), sql, text_sql.SOUND_RECORDS)
 
@@ -72,6 +72,6 @@ def test_samples(warehouse, awkward_tables, arriving):
 @pytest.mark.parametrize("unfinished", ["entity_ledger", text.ENTITY_REPORT])
 def test_entities(warehouse, awkward_tables, arriving, unfinished):
     writes = arriving("entity_documents")
-    run_with_a_stop(lambda: totals.track_entities(warehouse, writes), unfinished)
+    run_with_a_stop(unfinished, totals.track_entities, warehouse, writes)
     report = warehouse.report(text.ENTITY_REPORT).read().drop("report_key")
     assert_matches_sql(report, sql_tables(awkward_tables), text_sql.ENTITY_TOTALS)

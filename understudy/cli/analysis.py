@@ -11,7 +11,7 @@ from understudy.operators.evaluation import disclosure, scores
 from understudy.operators.evaluation.agreement import CORRELATIONS
 from understudy.operators.evaluation.comparison import Comparison
 from understudy.operators.evaluation.encoding import Encoding
-from understudy.operators.evaluation.estimators import TargetType
+from understudy.operators.evaluation.estimators import TargetType, equal_samples
 from understudy.plans import catalog, evaluation, text
 from understudy.schema import ROW_ID, DataType
 from understudy.sources.tables import read_rows, watch_parquet
@@ -82,12 +82,15 @@ def watch_entities(warehouse: Warehouse, args: Namespace) -> StreamingQuery:
     option("--target", "the column to predict; by default, each categorical one in turn"),
     option("--target-type", choices=[each.value for each in TargetType], default=TargetType.CLASS),
     MEASURE,
+    option("--sample", "first cut both tables to this size; 0 for that of the smaller", type=int),
     switch("--include-pca", "count the principal components in the similarity score"),
     SEED,
 )
 def evaluate(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Score how closely a synthetic table resembles the real one."""
     pair = _pair(warehouse, args)
+    if args.sample is not None:
+        pair = pair.where(equal_samples(pair, args.sample or None, args.seed))
     if args.target is None:
         return _stored(warehouse, args, "targets", scores.evaluate_targets(pair, args.measure, args.seed))
     how = args.target, args.target_type, args.measure, args.include_pca, args.seed

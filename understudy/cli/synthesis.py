@@ -2,17 +2,18 @@
 
 from argparse import Namespace
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from understudy.cli import options
 from understudy.cli.options import CSV, EVERY, MISSING, REMARKS, SEED, STORED_TABLE, Option, names, option, switch
 from understudy.operators.inference import CATEGORY_THRESHOLD
-from understudy.operators.synthesis.attributes import DeclaredDomains
+from understudy.operators.synthesis.attributes import DeclaredDomains, domains_table
 from understudy.operators.synthesis.description import Mode, Settings
 from understudy.plans import synthesis, text
 from understudy.plans.release import release_delivery
 from understudy.schema import DataType
-from understudy.sources.descriptions import read_declared_domains
+from understudy.sources.descriptions import load_description, read_declared_domains
 from understudy.sources.tables import read_rows, watch_parquet
 from understudy.sources.warehouse import Output, Warehouse
 from understudy.streaming import intake, totals
@@ -98,6 +99,15 @@ def synthesise_csv(warehouse: Warehouse, args: Namespace) -> Output:
     )
 
 
+@commands.add(option("path", "a description file"))
+def show_description(warehouse: Warehouse, args: Namespace) -> list[DataFrame | str]:
+    """Print the domains of a saved description and its Bayesian network, if it has one."""
+    description = load_description(warehouse.spark, args.path)
+    families = description.network.families() if description.network else []
+    lines = (f"{child} <- {', '.join(parents) or '(root)'}" for child, parents in families)
+    return [domains_table(warehouse.spark, description.domains), *lines]
+
+
 @commands.add(option("name"), option("path", "a description file"), ROWS, option("--mode", choices=MODES), SEED)
 def generate(warehouse: Warehouse, args: Namespace) -> Output:
     """Export any number of synthetic rows from a saved description."""

@@ -53,9 +53,14 @@ def pearson(left: Column, right: Column) -> Column:
 
 
 def entropy(count: Column) -> Column:
-    """The entropy, in natural logarithms, of a group of positive counts."""
-    total = F.sum(count)
-    return F.when(F.count(count) > 1, F.log(total) - F.sum(count * F.log(count)) / total).otherwise(0.0)
+    """The entropy, in natural logarithms, of a group of positive counts.
+
+    The leading bits of the terms add up without error and are summed apart from the rest, so that
+    equal counts give equal entropies in whatever order they arrive.
+    """
+    term, total = count * F.log(count), F.sum(count)
+    leading = F.rint(term * 2.0**16) / 2.0**16
+    return F.when(F.count(count) > 1, F.log(total) - (F.sum(leading) + F.sum(term - leading)) / total).otherwise(0.0)
 
 
 def normalised_mutual_information(entropy_a: Column, entropy_b: Column, joint: Column) -> Column:

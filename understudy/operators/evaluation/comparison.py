@@ -91,6 +91,9 @@ class Comparison:
         """Add the aligned rows of several synthesiser runs, each run as the kind ``trial:<name>``."""
         return self.including(runs, F.concat(F.lit(RUN_PREFIX), col(run_column)))
 
+    def where(self, condition: Column) -> "Comparison":
+        return replace(self, rows=self.rows.where(condition))
+
     def only(self, columns: Sequence[str]) -> "Comparison":
         return Comparison(self.rows, list(columns), [name for name in columns if name in self.categorical])
 

@@ -55,7 +55,8 @@ def lookup(
 
     lanes = 4 * rows.sparkSession.sparkContext.defaultParallelism
     is_hot = key_hash.isin(hot_hashes)
-    lane = F.pmod(F.hash(*map(col, rows.columns)), F.lit(lanes))
+    # Rows may be equal in every column, so they are dealt by where they are read, not by what they hold.
+    lane = F.spark_partition_id() % lanes
     every_lane = F.when(is_hot, constant(list(range(lanes)), "array<int>")).otherwise(F.array(F.lit(0)))
     dealt = rows.withColumn("_lane", F.when(is_hot, lane).otherwise(0))
     repeated = table.withColumn("_lane", F.explode(every_lane)).hint("merge")

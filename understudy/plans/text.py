@@ -58,15 +58,16 @@ def load_samples(
     run, target = Run(warehouse, remarks), warehouse.table("pregen", table)
     # Deliveries of one sample are copies, so its records are equal in every column.
     records = text_records.parse_records(samples, read_field_map(warehouse, run_name)).distinct()
-    target.write(unseen_records(records, target), append=True)
-    run.log(target, target.read(newest_part_only=True), subtype="pregen", run_name=run_name)
+    added = target.write(unseen_records(records, target, list(target.parts())), append=True)
+    run.log(target, target.read([added.folder]), subtype="pregen", run_name=run_name)
     return target
 
 
-def unseen_records(records: DataFrame, table: Output) -> DataFrame:
-    if not table.latest():
+def unseen_records(records: DataFrame, table: Output, parts: Sequence[str]) -> DataFrame:
+    """The records that the given parts of a table do not hold."""
+    if not parts:
         return records
-    return records.join(table.read(), text_records.RECORD_KEY, "left_anti").select(*records.columns)
+    return records.join(table.read(parts), text_records.RECORD_KEY, "left_anti").select(*records.columns)
 
 
 def export_records(warehouse: Warehouse, stage: str, table: str, field: str) -> Output:

@@ -46,6 +46,12 @@ def column_correlations(spark: SparkSession, folder: str) -> DataFrame:
     return sorted_columns.column_correlations(ledgers(spark, folder)).drop(KIND)
 
 
+def sorted_label_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """The same for the categorical columns by bias-corrected Cramér's V, which unlike Theil's U is symmetric."""
+    pair = ledgers(spark, folder)
+    return sorted_columns.column_correlations(pair.only(pair.categorical), "cramers_v").drop(KIND)
+
+
 def duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that occur more than once within the real ledger, or within the synthetic one."""
     return matches.duplicate_rows(ledgers(spark, folder))

@@ -177,6 +177,23 @@ WITH {LEDGERS}, {_STATISTICS} SELECT * EXCLUDE kind FROM paired_figures JOIN fig
 
 SORTED_COLUMN_SCORES = f"WITH {LEDGERS}, {_COLUMNS} SELECT * EXCLUDE kind FROM column_scores"
 
+SORTED_LABEL_CRAMERS_V = f"""
+WITH {LEDGERS},
+cells AS (
+    SELECT column_name, r, f, count(*) AS seen, sum(seen) OVER (PARTITION BY column_name, r) AS row_total,
+        sum(seen) OVER (PARTITION BY column_name, f) AS column_total
+    FROM ({_SORTED_PAIRS.format(cells="labels", value="label")}) GROUP BY column_name, r, f
+),
+tests AS (
+    SELECT column_name, sum(seen / row_total * seen / column_total) - 1 AS phi, sum(seen) - 1 AS m,
+        count(DISTINCT r) - 1 AS a, count(DISTINCT f) - 1 AS b
+    FROM cells GROUP BY column_name
+)
+SELECT column_name, 'cramers_v' AS measure,
+    sqrt(greatest(0, phi - a * b / m) / nullif(least(a - a * a / m, b - b * b / m), 0)) AS correlation,
+    avg(correlation) OVER () AS mean_correlation
+FROM tests"""
+
 REPEATED_ROWS = f"""
 WITH {LEDGERS}
 SELECT *, count(*) OVER (PARTITION BY kind, {LEDGER_COLUMNS}) AS group_size FROM stacked QUALIFY group_size > 1"""

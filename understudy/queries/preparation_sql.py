@@ -14,6 +14,11 @@ SELECT field_name, field_name = 'event_year' AS required,
     n_unreadable = 0 AND NOT (required AND n_empty > 0) AS passes
 FROM feed_cells GROUP BY field_name"""
 
+REJECTED_LINES = f"""
+WITH {FEED_CELLS}
+SELECT * EXCLUDE line, 'event_year' AS empty_fields FROM feed
+WHERE line IN (SELECT line FROM trimmed WHERE field_name = 'event_year' AND text = '')"""
+
 NORMALISED_IDENTITY_NUMBERS = rf"""
 SELECT id,
     {SSN.format("ssn")} AS ssn_number,

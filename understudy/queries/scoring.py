@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from understudy.operators.evaluation import baselines, components, disclosure, encoding, estimators, scores
-from understudy.operators.evaluation.comparison import FAKE, KIND, REAL
+from understudy.operators.evaluation.comparison import FAKE, KIND, REAL, Comparison
 from understudy.operators.evaluation.encoding import Encoding
 from understudy.operators.neighbours.search import NEIGHBOUR_ID
 from understudy.plans import evaluation
@@ -33,6 +33,12 @@ def numeric_encoding(spark: SparkSession, folder: str) -> DataFrame:
     return encoding.numeric_rows(fitted)
 
 
+def indicator_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """The column and label that each position of the ledgers' indicators stands for."""
+    real = Comparison.of_real(read_table(spark, folder, "real_transactions"))
+    return Encoding.fit(real.only(real.categorical)).layout()
+
+
 def standardise_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The numeric columns of both ledgers, scaled to mean 0 and standard deviation 1."""
     pair = ledgers(spark, folder)
@@ -81,6 +87,12 @@ def evaluate_synthetic_table(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.evaluate_pair(scratch_warehouse(spark, folder), "ledgers", pair, "trans_type", seed=SEED)
 
 
+def evaluate_numeric_target(spark: SparkSession, folder: str) -> DataFrame:
+    """The full report with the balance as target: regressors in place of classifiers, and rank correlations."""
+    warehouse, pair = scratch_warehouse(spark, folder), ledgers(spark, folder)
+    return evaluation.evaluate_pair(warehouse, "ledgers", pair, "balance_after_trans", "regr", "spearman", seed=SEED)
+
+
 def evaluate_each_target(spark: SparkSession, folder: str) -> DataFrame:
     """The synthetic ledger's similarity score with each categorical column in turn as the target."""
     return scores.evaluate_targets(ledgers(spark, folder), seed=SEED)

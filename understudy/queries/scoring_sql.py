@@ -43,6 +43,10 @@ WITH {LEDGERS}, {_INDICATORS}
 FROM (SELECT * EXCLUDE mean FROM numbers) PIVOT (max(x) FOR column_name IN ({_NUMBERS}))
 JOIN indicated USING (kind, id)"""
 
+INDICATOR_POSITIONS = f"""
+WITH {LEDGERS}, {_INDICATORS}
+SELECT row_number() OVER (ORDER BY column_name, label) - 1 AS position, * FROM layout"""
+
 STANDARDISED_ROWS = f"WITH {LEDGERS}, {_SCALED} FROM scaled"
 
 DISTANCES_TO_FAKE = f"WITH {LEDGERS}, {_NEAREST} SELECT id, distance FROM nearest WHERE kind = 'real'"

@@ -51,6 +51,13 @@ def synthesise_all_modes(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.log.read().select("table_name", "source_table", "subtype", *measured, *field_counts)
 
 
+def synthetic_histograms(spark: SparkSession, folder: str) -> DataFrame:
+    """Every incident column's histogram beside that of the rows which correlated synthesis makes from it."""
+    warehouse = scratch_warehouse(spark, folder, incidents="input")
+    (made,) = synthesise_table(warehouse, "input", "incidents", Mode.CORRELATED, "v1", SETTINGS, SEED).values()
+    return warehouse.report(f"{made.name}/histograms").read()
+
+
 def synthesise_and_score(spark: SparkSession, folder: str) -> DataFrame:
     """How much of the dependence between every two incident columns each of the three modes keeps."""
     warehouse = scratch_warehouse(spark, folder, incidents="input")

@@ -8,7 +8,7 @@ and nothing ever has to be deleted or moved. Each output may have one writer at
 import hashlib
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -70,13 +70,16 @@ class Output:
             raise LookupError(f"there is no {self.name!r} in {self.area!r}")
         return version
 
+    def parts(self) -> dict[str, str | None]:
+        version = self.latest()
+        return version.parts if version else {}
+
     def require_absent(self) -> None:
         if self.latest():
             raise FileExistsError(f"{self.name!r} already exists in {self.area!r}; allow overwriting to replace it")
 
     def is_made_by(self, recipe: str) -> bool:
-        version = self.latest()
-        return version is not None and list(version.parts.values()) == [recipe]
+        return list(self.parts().values()) == [recipe]
 
     def publish(
         self, write: Callable[[str], dict[str, Any] | None], recipe: str | None = None, append: bool = False
@@ -122,9 +125,10 @@ class Output:
         details = {"form": "parquet", "schema": self.spark.read.parquet(path).schema.jsonValue()}
         return self._announce(Version((self.latest() or Version(0, {})).number + 1, {path: None}, details))
 
-    def read(self, newest_part_only: bool = False) -> DataFrame:
+    def read(self, parts: Sequence[str] = ()) -> DataFrame:
+        """The current rows, or only those in some of the folders that make them up."""
         version = self.current()
-        paths = [version.folder] if newest_part_only else list(version.parts)
+        paths = list(parts or version.parts)
         schema = StructType.fromJson(version.details["schema"])
         if version.details["form"] == "csv":
             return read_csv(self.spark, paths, schema)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from understudy.operators import entities, profiling, text_records
-from understudy.plans.text import read_field_map, upsert_entity_report
+from understudy.plans.text import read_field_map, unseen_records, upsert_entity_report
 from understudy.schema import ColumnSpec
 from understudy.session import in_parallel, materialise
 from understudy.sources.warehouse import Output, Warehouse
@@ -35,9 +35,12 @@ def track_samples(
     @batches.computed_once
     def store(batch: DataFrame, recipe: str) -> None:
         totals = text_records.total_yields(_with_stored(text_records.sample_yields(batch, fields), yields))
+        # The stream's state knows the samples that it has stored itself, but not those that a batch job loaded.
+        loaded = [part for part, made_by in records.parts().items() if made_by is None]
+        unseen = unseen_records(text_records.parse_records(batch, fields), records, loaded)
         in_parallel(
             warehouse.spark,
-            lambda: records.write(text_records.parse_records(batch, fields), recipe, append=True),
+            lambda: records.write(unseen, recipe, append=True),
             lambda: yields.write(totals, recipe),
         )
 
