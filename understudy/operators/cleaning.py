@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from understudy.functions import parsing
 from understudy.functions.columns import col
-from understudy.operators.reshape import summarise_columns
+from understudy.operators.reshape import summarise_columns, with_columns_in_steps
 from understudy.schema import ROW_ID, DataType, data_columns
 from understudy.sources.data_model import DataModel, Field
 
+PARSERS_PER_METHOD = 4
+
 
 def match_headers(cells: DataFrame, model: DataModel) -> DataFrame:
     """Lower-case the headers and refuse those the model lacks. A field without a column reads as empty."""
@@ -39,11 +41,11 @@ def _empty_required_fields(model: DataModel) -> Column:
 
 def accepted_rows(cells: DataFrame, model: DataModel, date_formats: Sequence[str] = ()) -> DataFrame:
     """The rows that fill every required field, trimmed and typed. Unreadable cells become null."""
-    return (
-        cells.where(_empty_required_fields(model) == "")
-        .withColumns({name: parsing.trim(col(name)) for name in model.names})
-        .withColumns({field.name: _typed(col(field.name), field, date_formats) for field in model.fields})
-    )
+    trimmed = {name: parsing.trim(col(name)) for name in model.names}
+    parsed = [field for field in model.fields if field.spark_type != "string"]
+    typed = {field.name: _typed(col(field.name), field, date_formats) for field in parsed}
+    accepted = cells.where(_empty_required_fields(model) == "").withColumns(trimmed)
+    return with_columns_in_steps(accepted, typed, PARSERS_PER_METHOD)
 
 
 def rejected_rows(cells: DataFrame, model: DataModel) -> DataFrame:

@@ -107,7 +107,7 @@ def encode(df: DataFrame, codebooks: Mapping[str, Codebook]) -> DataFrame:
         label = _label(df, name)
         if codebook.is_inline:
             position = F.array_position(constant(codebook.labels, "array<string>"), label)
-            inline[name] = F.nullif(position, F.lit(0)) - 1
+            inline[name] = constant([None, *range(codebook.size)], "array<bigint>")[position.cast("int")]
         else:
             df = _translate(df, name, label, codebook, "label", "code")
     return df.withColumns(inline)

@@ -9,7 +9,8 @@ from pyspark.sql.types import StringType
 from understudy.functions import parsing
 from understudy.functions.columns import col, constant, non_empty
 from understudy.functions.values import parsed_value
-from understudy.operators.reshape import melt, summarise_columns
+from understudy.operators.cleaning import PARSERS_PER_METHOD
+from understudy.operators.reshape import melt, summarise_columns, with_columns_in_steps
 from understudy.schema import ColumnSpec, DataType, data_columns
 from understudy.session import local_frame
 
@@ -124,7 +125,9 @@ def column_specs(roles: DataFrame, names: Sequence[str]) -> list[ColumnSpec]:
 
 def apply_types(cells: DataFrame, specs: Sequence[ColumnSpec]) -> DataFrame:
     """The given columns of cleaned text cells in their stored types."""
-    return cells.select(*(parsed_value(col(spec.name), spec.data_type).alias(spec.name) for spec in specs))
+    parsed = [spec for spec in specs if spec.data_type is not DataType.STRING]
+    typed = {spec.name: parsed_value(col(spec.name), spec.data_type) for spec in parsed}
+    return with_columns_in_steps(cells.select(*(col(spec.name) for spec in specs)), typed, PARSERS_PER_METHOD)
 
 
 def estimate_roles(df: DataFrame, threshold: int = CATEGORY_THRESHOLD) -> DataFrame:

@@ -1,7 +1,8 @@
-"""Turning columns into rows, so that one pass serves all columns of a table."""
+"""Working on all columns of a table at once, so that one pass serves them all."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,22 @@ def summarise_columns(df: DataFrame, summaries: Mapping[str, Sequence[Column]],
     return df.groupBy(*by).agg(F.array(*rows).alias("_summaries")).select(*by, F.inline("_summaries"))
 
 
+def in_new_method(df: DataFrame) -> DataFrame:
+    """End a span of generated code, without moving any row.
+
+    Spark fuses adjacent projections into one Java method. Beyond 8,000 bytes the JVM no longer
+    compiles a method, and it runs several times slower.
+    """
+    return df.coalesce(2**31 - 1)
+
+
+def with_columns_in_steps(df: DataFrame, columns: Mapping[str, Column], per_method: int) -> DataFrame:
+    """Like ``withColumns``, for many long expressions none of which reads a column that another replaces."""
+    for step in batched(columns.items(), per_method):
+        df = in_new_method(df).withColumns(dict(step))
+    return df
+
+
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=fill_missing), frames)
 

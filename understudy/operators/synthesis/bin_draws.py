@@ -49,6 +49,14 @@ class BinDrawer:
         for child, parent_bins, child_bin, probability in small.collect():
             self.lists[child].setdefault(tuple(parent_bins), np.zeros(self.shapes[child][-1]))[child_bin] = probability
 
+    def fall_back_on(self, marginals: "BinDrawer", child: str) -> bool:
+        """Fill the gaps in a small table with the child's marginal. False if they must be filled row by row."""
+        if child not in self.lists or () not in marginals.lists[child]:
+            return False
+        for parent_bins in np.ndindex(*self.shapes[child][:-1]):
+            self.lists[child].setdefault(parent_bins, marginals.lists[child][()])
+        return True
+
     def draw(self, rows: DataFrame, child: str, chance: Column) -> tuple[DataFrame, Column]:
         """The rows, joined to the table if that is needed, and the bin that ``chance`` in [0, 1) selects."""
         return (rows, self._inline(child, chance)) if child in self.lists else self._joined(rows, child, chance)

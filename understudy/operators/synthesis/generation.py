@@ -12,6 +12,7 @@ from understudy.functions.columns import col, constant
 from understudy.functions.measures import clamp
 from understudy.functions.values import stored_value
 from understudy.operators import codebooks
+from understudy.operators.reshape import in_new_method, with_columns_in_steps
 from understudy.operators.synthesis.attributes import Attribute
 from understudy.operators.synthesis.bin_draws import BinDrawer
 from understudy.operators.synthesis.description import Description, Mode
@@ -20,6 +21,8 @@ from understudy.schema import ROW_ID, DataType
 
 MIN_ROWS_PER_TASK = 2_000
 MAX_ROWS_PER_TASK = 5_000_000
+DRAWS_PER_METHOD = 12
+VALUES_PER_METHOD = 8
 ROW = "_row"
 
 
@@ -61,7 +64,7 @@ def generate(
             values[each.name] = F.when(_chance("missing", each, seed) >= each.missing_rate, values[each.name])
 
     numbering = [] if ROW_ID in map(str.lower, values) else [F.col(ROW).alias(ROW_ID)]
-    return rows.select(*numbering, *(values[name].alias(name) for name in domains.names))
+    return with_columns_in_steps(rows, values, VALUES_PER_METHOD).select(*numbering, *map(col, domains.names))
 
 
 def _chance(purpose: str, attribute: Attribute, seed: int) -> Column:
@@ -78,15 +81,16 @@ def _draw_bins(
     )
     by_marginal = BinDrawer(marginals, dict.fromkeys(domains.names, ()), domains)
     by_parents = BinDrawer(description.conditionals, parents_of, domains) if parents_of else None
-    for name in parents_of:
+    complete = {name: by_parents.fall_back_on(by_marginal, name) for name in parents_of}
+    for count, name in enumerate([*parents_of, *(each.name for each in alone)], 1):
         chance = _chance("bin", domains[name], seed)
-        rows, conditional = by_parents.draw(rows, name, chance)
-        rows, marginal = by_marginal.draw(rows, name, chance)
-        rows = rows.withColumn(name, F.coalesce(conditional, marginal, F.lit(domains[name].n_bins)))
-    bins = {}
-    for attribute in alone:
-        rows, bins[attribute.name] = by_marginal.draw(rows, attribute.name, _chance("bin", attribute, seed))
-    return rows.withColumns(bins)
+        rows, drawn = (by_parents if name in parents_of else by_marginal).draw(rows, name, chance)
+        if name in parents_of and not complete[name]:
+            rows, marginal = by_marginal.draw(rows, name, chance)
+            drawn = F.coalesce(drawn, marginal, F.lit(domains[name].n_bins))
+        rows = rows.withColumn(name, drawn)
+        rows = rows if count % DRAWS_PER_METHOD else in_new_method(rows)
+    return rows
 
 
 def _any_bin(attribute: Attribute, seed: int) -> Column:
