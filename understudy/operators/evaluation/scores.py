@@ -1,6 +1,6 @@
 """The measures brought together: one similarity score per synthetic table, beside its privacy signs."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -37,25 +37,33 @@ def association_agreement(matrix: DataFrame, measures: Sequence[str] = tuple(agr
     return agreement.correlations(matrix.where(F.col("measure") != "self"), measures, [KIND])
 
 
+def _side_by_side(comparison: Comparison, *steps: Callable[[], DataFrame]) -> list[DataFrame]:
+    """Build and compute several summaries at once, so that the stages of one fill the gaps of another."""
+    return in_parallel(comparison.spark, *(partial(_computed, step) for step in steps))
+
+
+def _computed(summary: Callable[[], DataFrame]) -> DataFrame:
+    return materialise(summary()).coalesce(1)
+
+
 def likeness(comparison: Comparison, measure: str = "pearson") -> DataFrame:
     """For each synthetic table, the three scores that need no target, and two association distances."""
     agreement.require_correlation(measure)
     if not comparison.n_rows(REAL):
         raise ValueError("the real table is empty")
 
-    def statistics() -> DataFrame:
-        return basic_statistics(comparison).select(KIND, F.col("spearman").alias("statistics_score"))
-
     def associations() -> DataFrame:
-        matrix = materialise(compare_associations(comparison))
+        matrix = _computed(partial(compare_associations, comparison))
         score = association_agreement(matrix, [measure]).withColumnRenamed(measure, "association_score")
         gaps = (F.col(name).alias(f"association_{name}") for name in ("rmse", "mae"))
         return union_all([score, agreement.distances(matrix, [KIND]).select(KIND, *gaps)], fill_missing=True)
 
-    def columns() -> DataFrame:
-        return column_correlations(comparison).select(KIND, F.col("mean_correlation").alias("column_score"))
-
-    return merge_rows(in_parallel(comparison.spark, statistics, associations, columns), [KIND])
+    columns, statistics, associated = _side_by_side(
+        comparison, partial(column_correlations, comparison), partial(basic_statistics, comparison), associations
+    )
+    statistics = statistics.select(KIND, F.col("spearman").alias("statistics_score"))
+    columns = columns.select(KIND, F.col("mean_correlation").alias("column_score"))
+    return merge_rows([statistics, associated, columns], [KIND])
 
 
 def evaluate(
@@ -84,15 +92,14 @@ def evaluate(
             return estimators.classifier_scores(experiment, target)
         return estimators.regressor_scores(experiment, target, measure)
 
-    steps = (
+    models, scores, variances, matches, distances = _side_by_side(
+        comparison,
         estimator_scores,
         partial(likeness, comparison, measure),
         partial(compare_variances, experiment.encoding),
         partial(match_counts, comparison),
         partial(distance_summary, experiment.encoding, REAL, FAKE),
     )
-    finish = (partial(lambda step: materialise(step()), step) for step in steps)
-    models, scores, variances, matches, distances = in_parallel(comparison.spark, *finish)
     figures = [
         scores,
         models.select(F.col("similarity").alias("estimator_score")),
@@ -143,9 +150,8 @@ def evaluate_targets(comparison: Comparison, measure: str = "pearson", seed: int
 
 def rank_runs(comparison: Comparison, measure: str = "pearson") -> DataFrame:
     """Trial runs in order of their mean likeness score, each with the number of real rows that it copies."""
-    scores = likeness(comparison, measure)
     counts = match_counts(comparison).where(F.col(KIND) != REAL)
-    runs = merge_rows([scores, counts], [KIND]).select(
+    runs = merge_rows(_side_by_side(comparison, partial(likeness, comparison, measure), lambda: counts), [KIND]).select(
         run_name(), "n_rows", *LIKENESS, _mean(LIKENESS).alias("score"), F.col("shared").alias("copies")
     )
     return runs.withColumn("place", F.row_number().over(Window.orderBy(F.desc_nulls_last("score"), "run_name")))

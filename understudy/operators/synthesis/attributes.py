@@ -12,7 +12,7 @@ from understudy.functions.values import modelled_value
 from understudy.operators import codebooks
 from understudy.operators.codebooks import Codebook
 from understudy.operators.profiling import bins_by_rule, interquartile_ranges
-from understudy.operators.reshape import union_all
+from understudy.operators.reshape import in_new_method, union_all
 from understudy.schema import ColumnSpec, DataType
 from understudy.session import in_parallel, local_frame
 
@@ -157,12 +157,15 @@ def _learn_categories(df: DataFrame, specs: Sequence[ColumnSpec], declared: Decl
     return codebooks.build_codebooks(values)
 
 
+def affordable_cells(n_rows: int, n_columns: int, epsilon: float) -> int:
+    """How many cells a table can have before the average one holds less than a row, or less than its noise."""
+    return min(n_rows, int(n_rows * epsilon / (2 * n_columns))) if epsilon else n_rows
+
+
 def _affordable_bins(n_rows: int, n_columns: int, epsilon: float) -> int:
-    """So few bins that the cells of a table over two such columns hold, on average, as much signal as noise."""
-    if not epsilon:
-        return FINEST_AUTOMATIC_BINS
-    cells = int(n_rows * epsilon / (2 * n_columns))
-    return min(max(math.isqrt(cells), COARSEST_PRIVATE_BINS), FINEST_AUTOMATIC_BINS)
+    """So few bins that a table over two such columns is affordable."""
+    bins = math.isqrt(affordable_cells(n_rows, n_columns, epsilon)) if epsilon else FINEST_AUTOMATIC_BINS
+    return min(max(bins, COARSEST_PRIVATE_BINS), FINEST_AUTOMATIC_BINS)
 
 
 def _automatic_bins(attribute: Attribute, rule: str, n_values: int, interquartile_range: float, finest: int) -> int:
@@ -182,7 +185,7 @@ def encode_bins(df: DataFrame, domains: Domains, keep: Sequence[str] = ()) -> Da
         found = col(attribute.name) if attribute.is_categorical else _bin_of(col(attribute.name), attribute)
         return F.coalesce(found, F.lit(attribute.n_bins)).cast("int").alias(attribute.name)
 
-    return coded.select(*keep, *map(index, domains))
+    return in_new_method(coded).select(*keep, *map(index, domains))
 
 
 def _bin_of(value: Column, attribute: Attribute) -> Column:

@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from understudy.functions.columns import constant
 from understudy.operators.synthesis import distributions
-from understudy.operators.synthesis.attributes import DEFAULT_BINS, DeclaredDomains, Domains, bins_table, learn_domains
+from understudy.operators.synthesis.attributes import (
+    DEFAULT_BINS,
+    DeclaredDomains,
+    Domains,
+    affordable_cells,
+    bins_table,
+    learn_domains,
+)
 from understudy.operators.synthesis.network import Network, automatic_degree, dependence_of, grow_network, require_two
 from understudy.operators.synthesis.tally import Tally
 from understudy.schema import ColumnSpec
@@ -62,7 +69,7 @@ class Settings:
     def degree_for(self, mode: Mode, domains: Domains) -> int:
         if mode is not Mode.CORRELATED:
             return 0
-        return self.degree or supported_degree(domains.for_network())
+        return self.degree or supported_degree(domains.for_network(), self.epsilon_for(mode))
 
 
 @dataclass(frozen=True)
@@ -144,14 +151,15 @@ def _marginals(tally: Tally, domains: Domains, epsilon: float, seed: int) -> Dat
     return released.select("column_name", "bin", "probability")
 
 
-def supported_degree(domains: Domains) -> int:
-    """The automatic degree, lowered until no conditional table can have more cells than there are rows.
+def supported_degree(domains: Domains, epsilon: float) -> int:
+    """The automatic degree, lowered until the widest possible conditional table is affordable.
 
     The automatic rule assumes columns of two values. With wider ones it would ask for tables so
     sparse that they hold nothing but noise.
     """
-    widest_first = sorted((attribute.domain_size for attribute in domains), reverse=True)
+    widest_first = sorted(domains.sizes.values(), reverse=True)
     degree = automatic_degree(domains.n_rows, len(widest_first))
-    while degree > 1 and math.prod(widest_first[: degree + 1]) > domains.n_rows:
+    most_cells = affordable_cells(domains.n_rows, max(len(widest_first), 1), epsilon)
+    while degree > 1 and math.prod(widest_first[: degree + 1]) > most_cells:
         degree -= 1
     return degree

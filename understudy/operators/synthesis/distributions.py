@@ -1,6 +1,6 @@
 """Marginal, joint and conditional distributions over bins, with optional Laplace noise.
 
-Noise follows Zhang et al., "PrivBayes: Private Data Release via Bayesian Networks" (2017). It is
+Noise follows Zhang et al., "Private Data Release via Bayesian Networks" (2017). It is
 added to every cell of a domain, occupied or not, because the set of occupied cells is itself private.
 """
 

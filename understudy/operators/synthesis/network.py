@@ -1,6 +1,6 @@
 """Greedy learning of a Bayesian network, exactly or by the exponential mechanism.
 
-The method is that of Zhang et al., "PrivBayes: Private Data Release via Bayesian Networks" (2017).
+The method is that of Zhang et al., "Private Data Release via Bayesian Networks" (2017).
 Every set of ``degree + 1`` columns is a candidate at some step, whatever the order turns out to
 be. So Spark measures the entropies of all sets up front, and the search only compares numbers.
 """
