@@ -11,7 +11,8 @@ from understudy.operators.evaluation import disclosure, scores
 from understudy.operators.evaluation.agreement import CORRELATIONS
 from understudy.operators.evaluation.comparison import Comparison
 from understudy.operators.evaluation.encoding import Encoding
-from understudy.operators.evaluation.estimators import TargetType, equal_samples
+from understudy.operators.evaluation.estimators import TargetType
+from understudy.operators.evaluation.splits import equal_samples
 from understudy.plans import catalog, evaluation, text
 from understudy.schema import ROW_ID, DataType
 from understudy.sources.tables import read_rows, watch_parquet

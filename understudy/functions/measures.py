@@ -6,6 +6,11 @@ from pyspark.sql import functions as F
 from understudy.functions.columns import snap_to_zero
 
 
+def accuracy(truth: Column, estimate: Column) -> Column:
+    """The share of right estimates, which for one label per row is also the micro-averaged F1 score."""
+    return F.avg(truth.eqNullSafe(estimate).cast("double"))
+
+
 def mean_absolute_error(truth: Column, estimate: Column) -> Column:
     return F.avg(F.abs(truth - estimate))
 

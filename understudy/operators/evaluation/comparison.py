@@ -18,7 +18,7 @@ from understudy.operators.reshape import melt, union_all
 from understudy.schema import ROW_ID, data_columns, require_columns
 
 KIND = "kind"
-REAL, FAKE = "real", "fake"
+SIDES = REAL, FAKE = "real", "fake"
 RUN_PREFIX = "trial:"
 
 # The label that stands for a missing category.

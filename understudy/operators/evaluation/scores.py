@@ -43,6 +43,7 @@ def _side_by_side(comparison: Comparison, *steps: Callable[[], DataFrame]) -> li
 
 
 def _computed(summary: Callable[[], DataFrame]) -> DataFrame:
+    """A summary has a row per table and pair of columns at most, so one task can take it further."""
     return materialise(summary()).coalesce(1)
 
 

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from understudy.operators.alignment import align
-from understudy.operators.evaluation import associations, components, distributions, estimators, scores
+from understudy.operators.evaluation import associations, components, distributions, scores
 from understudy.operators.evaluation.baselines import baseline_accuracies
-from understudy.operators.evaluation.comparison import KIND, Comparison, of_kind
+from understudy.operators.evaluation.comparison import KIND, SIDES, Comparison, of_kind
 from understudy.operators.evaluation.encoding import Encoding
 from understudy.operators.evaluation.estimators import TargetType
+from understudy.operators.evaluation.splits import equal_samples
 from understudy.operators.profiling import crosstab
 from understudy.operators.reshape import union_all
 from understudy.schema import ROW_ID, data_columns
@@ -86,8 +87,8 @@ def sample_pair(
     warehouse: Warehouse, name: str, comparison: Comparison, size: int | None = None, seed: int = 0
 ) -> DataFrame:
     """Store equally large uniform samples of both tables; return rows (kind, id, chosen) for all rows."""
-    chosen = estimators.equal_samples(comparison, size, seed)
-    samples = {f"{kind}_sample": of_kind(comparison.rows.where(chosen), kind).drop(KIND) for kind in estimators.SIDES}
+    chosen = equal_samples(comparison, size, seed)
+    samples = {f"{kind}_sample": of_kind(comparison.rows.where(chosen), kind).drop(KIND) for kind in SIDES}
     write_reports(warehouse, name, samples)
     return comparison.rows.select(KIND, ROW_ID, chosen.alias("chosen"))
 

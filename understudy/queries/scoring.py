@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from understudy.operators.evaluation import baselines, components, disclosure, encoding, estimators, scores
+from understudy.operators.evaluation import baselines, components, disclosure, encoding, estimators, scores, splits
 from understudy.operators.evaluation.comparison import FAKE, KIND, REAL, Comparison
 from understudy.operators.evaluation.encoding import Encoding
 from understudy.operators.neighbours.search import NEIGHBOUR_ID
@@ -23,7 +23,7 @@ def equal_size_sample(spark: SparkSession, folder: str) -> DataFrame:
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
     """Which fifth of each ledger is held out for testing."""
     pair = ledgers(spark, folder)
-    return pair.rows.select(KIND, ROW_ID, estimators.held_out_rows(pair, SEED).alias("is_test"))
+    return pair.rows.select(KIND, ROW_ID, splits.held_out_rows(pair, SEED).alias("is_test"))
 
 
 def numeric_encoding(spark: SparkSession, folder: str) -> DataFrame:
