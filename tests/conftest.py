@@ -33,6 +33,11 @@ def tables() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def large_tables() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_tables(tables: str, tmp_path_factory: pytest.TempPathFactory) -> str:
     return datasets.write_awkward(Path(tables), tmp_path_factory.mktemp("awkward"))

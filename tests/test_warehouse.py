@@ -17,6 +17,14 @@ def test_a_failed_write_leaves_the_previous_version_in_force(spark, warehouse):
     assert rows_of(table.read()) == [(0,), (1,), (2,)]
 
 
+def test_readers_find_the_newest_of_many_versions(warehouse):
+    report = warehouse.report("note")
+    assert report.latest() is None
+    for number in range(1, 12):
+        report.write_document("note.txt", str(number))
+        assert (report.current().number, report.read_document("note.txt")) == (number, str(number))
+
+
 def test_a_recipe_is_appended_only_once(spark, warehouse):
     table = warehouse.table("raw", "numbers")
     for recipe in ("first", "second", "first"):

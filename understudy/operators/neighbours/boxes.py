@@ -13,7 +13,7 @@ from pyspark import Broadcast
 
 # A box notes the positions that it holds in one 64-bit word; bit 0 is kept for -1.
 LABEL_BITS = 63
-POINTS_PER_LEAF = 192
+POINTS_PER_LEAF = 384
 QUERIES_PER_STEP = 50_000
 
 

@@ -78,7 +78,7 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 def spread(df: DataFrame) -> DataFrame:
     """Give every core a share of a small input before costly per-row work; leave large ones alone."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if 2 * df.rdd.getNumPartitions() > cores else df.repartition(cores)
+    return df if 2 * df.select().rdd.getNumPartitions() > cores else df.repartition(cores)
 
 
 def single_task_if_small(df: DataFrame, most_rows: int) -> DataFrame:

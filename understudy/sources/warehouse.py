@@ -8,8 +8,10 @@ and nothing ever has to be deleted or moved. Each output may have one writer at
 import hashlib
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,8 +63,17 @@ class Output:
         self.folder = f"{root}/{area}/{name}"
 
     def latest(self) -> Version | None:
-        markers = self.files.names_in(f"{self.folder}/versions")
-        return Version(**self.files.read_json(f"{self.folder}/versions/{markers[-1]}")) if markers else None
+        """Markers are numbered without gaps, so the last is found by bisection, however many a stream has left."""
+
+        def is_unused(number: int) -> bool:
+            return not self.files.exists(self._marker(number))
+
+        beyond = next(filter(is_unused, (2**power for power in count())))
+        last = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
+        return Version(**self.files.read_json(self._marker(last))) if last else None
+
+    def _marker(self, number: int) -> str:
+        return f"{self.folder}/versions/{number:09d}.json"
 
     def current(self) -> Version:
         version = self.latest()
@@ -98,7 +109,7 @@ class Output:
         return self._announce(Version(previous.number + 1, parts, write(folder) or {}))
 
     def _announce(self, version: Version) -> Version:
-        self.files.write_json(f"{self.folder}/versions/{version.number:09d}.json", asdict(version))
+        self.files.write_json(self._marker(version.number), asdict(version))
         return version
 
     def write(self, rows: Rows, recipe: str | None = None, append: bool = False, form: str = "parquet") -> Version:
