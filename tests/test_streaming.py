@@ -5,8 +5,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_matches_sql, rows_of, sql_tables, stopping_before
-from understudy.operators import cleaning
 from understudy.operators.anonymisation import Replacements, anonymise
+from understudy.operators.cleaning import Delivery
 from understudy.plans import text
 from understudy.queries import comparison_sql, streams_sql, text_sql
 from understudy.queries.inputs import RECORD_FIELDS, incident_numbers
@@ -37,8 +37,8 @@ def test_deliveries(spark, warehouse, awkward_tables, tmp_path):
     feed, model = read_table(spark, awkward_tables, "incident_feed"), warehouse.config.model("incidents")
     write_csv(feed.repartition(3), str(tmp_path / "feed"))
     run_with_a_stop("raw/incidents", intake.ingest_deliveries, warehouse, "incidents", str(tmp_path / "feed"), 1)
-    assert rows_of(warehouse.table("raw", "incidents").read()) == rows_of(cleaning.accepted_rows(feed, model))
-    assert warehouse.quarantine("incidents").read().count() == cleaning.rejected_rows(feed, model).count() > 0
+    assert rows_of(warehouse.table("raw", "incidents").read()) == rows_of(Delivery.of(feed, model).accepted(feed.id))
+    assert warehouse.quarantine("incidents").read().count() == Delivery.of(feed, model).rejected().count() > 0
 
 
 def test_anonymising_gives_the_names_of_a_batch_run(spark, warehouse, awkward_tables, arriving):

@@ -5,6 +5,7 @@ import logging
 from collections.abc import Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -37,7 +38,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("understudy").setLevel(logging.INFO)
     try:
         _present(args.run(Warehouse(build_session(), args.warehouse, Config(args.config)), args), args.show)
-    except (ValueError, LookupError, FileExistsError) as refusal:
+    except (ValueError, LookupError, FileExistsError, FileNotFoundError, AnalysisException) as refusal:
         parser.exit(1, f"understudy: {refusal}\n")
 
 

@@ -13,6 +13,9 @@ END_MARKER = "<|endoftext|>"
 OPENING = START_MARKER + "\n"
 CLOSING = "\n" + END_MARKER
 
+# From the first opening to the last closing. The atomic group keeps a sample without a closing from being rescanned.
+BODY = rf"(?s)\A(?>.*?{re.escape(OPENING)})(.*){re.escape(CLOSING)}"
+
 
 def render(fields: Sequence[Column]) -> Column:
     """One record: the start marker, a line per field and the end marker, each ending in a line feed."""
@@ -22,8 +25,5 @@ def render(fields: Sequence[Column]) -> Column:
 
 def pieces(sample: Column) -> Column:
     """The texts between the markers of a sample, or null if it has no opening followed by a closing."""
-    opens_at = F.locate(OPENING, sample)
-    rest = F.substr(sample, opens_at + len(OPENING))
-    cut_off = F.length(F.substring_index(rest, CLOSING, -1)) + len(CLOSING)
-    body = F.left(rest, F.length(rest) - cut_off)
-    return F.when((opens_at > 0) & rest.contains(CLOSING), F.split(body, re.escape(CLOSING + "\n" + OPENING)))
+    body = F.get(F.regexp_extract_all(sample, F.lit(BODY)), 0)
+    return F.split(body, re.escape(CLOSING + "\n" + OPENING))

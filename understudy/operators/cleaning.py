@@ -1,20 +1,22 @@
-"""From the text cells of a delivery to typed rows. All of it but the report also works on streams."""
+"""From the text cells of a delivery to typed rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from understudy.functions import parsing
 from understudy.functions.columns import col
-from understudy.operators.reshape import summarise_columns, with_columns_in_steps
+from understudy.operators.reshape import in_new_method, summarise_columns, with_columns_in_steps
 from understudy.schema import ROW_ID, DataType, data_columns
+from understudy.session import materialise
 from understudy.sources.data_model import DataModel, Field
 
 PARSERS_PER_METHOD = 4
 
 
-def match_headers(cells: DataFrame, model: DataModel) -> DataFrame:
+def _match_headers(cells: DataFrame, model: DataModel) -> DataFrame:
     """Lower-case the headers and refuse those the model lacks. A field without a column reads as empty."""
     headers = [name.strip().lower() for name in cells.columns]
     unknown = [name for name in headers if name != ROW_ID and name not in model.names]
@@ -34,46 +36,64 @@ def _typed(text: Column, field: Field, date_formats: Sequence[str]) -> Column:
     return text
 
 
-def _empty_required_fields(model: DataModel) -> Column:
-    empty = [F.when(parsing.trim(col(field.name)) == "", field.name) for field in model.fields if field.required]
-    return F.concat_ws(",", *empty)
-
-
-def accepted_rows(cells: DataFrame, model: DataModel, date_formats: Sequence[str] = ()) -> DataFrame:
-    """The rows that fill every required field, trimmed and typed. Unreadable cells become null."""
-    trimmed = {name: parsing.trim(col(name)) for name in model.names}
-    parsed = [field for field in model.fields if field.spark_type != "string"]
-    typed = {field.name: _typed(col(field.name), field, date_formats) for field in parsed}
-    accepted = cells.where(_empty_required_fields(model) == "").withColumns(trimmed)
-    return with_columns_in_steps(accepted, typed, PARSERS_PER_METHOD)
-
-
-def rejected_rows(cells: DataFrame, model: DataModel) -> DataFrame:
-    """The other rows as they were delivered, with the required fields that they leave empty."""
-    flagged = cells.select(ROW_ID, *map(col, model.names), _empty_required_fields(model).alias("empty_fields"))
-    return flagged.where(F.col("empty_fields") != "")
-
-
-def check_cells(cells: DataFrame, model: DataModel, date_formats: Sequence[str] = ()) -> DataFrame:
-    """Count, for every field, the cells that are empty, unreadable, valid and padded with white space."""
-    trimmed = {field.name: f"_trimmed{index}" for index, field in enumerate(model.fields)}
-
-    def counts(field: Field) -> list[Column]:
-        text = F.col(trimmed[field.name])
-        empty = F.count_if(text == "")
-        valid = F.count(F.when(text != "", _typed(text, field, date_formats)))
-        return [
-            F.lit(field.required).alias("required"),
-            empty.alias("n_empty"),
-            (F.count("*") - empty - valid).alias("n_unreadable"),
-            valid.alias("n_valid"),
-            F.count_if(text != col(field.name)).alias("n_padded"),
-        ]
-
-    cells = cells.withColumns({alias: parsing.trim(col(name)) for name, alias in trimmed.items()})
-    report = summarise_columns(cells, {field.name: counts(field) for field in model.fields})
-    passes = (F.col("n_unreadable") == 0) & ~(F.col("required") & (F.col("n_empty") > 0))
-    return report.withColumnRenamed("column_name", "field_name").withColumn("passes", passes)
+@dataclass(frozen=True)
+class Delivery:
+    """Cells that have been read by a data model, once, for all that follows from them.
+
+    Beside the id and the typed fields, ``rows`` notes which cells were empty or padded, and keeps
+    the original cells of the rows that leave a required field empty.
+    """
+
+    model: DataModel
+    rows: DataFrame
+
+    @classmethod
+    def of(cls, cells: DataFrame, model: DataModel, date_formats: Sequence[str] = ()) -> "Delivery":
+        texts = {f"_text{index}": parsing.trim(col(name)) for index, name in enumerate(model.names)}
+        trimmed, text = _match_headers(cells, model).withColumns(texts), dict(zip(model.names, map(F.col, texts)))
+        required = [field.name for field in model.fields if field.required]
+        lacking = F.concat_ws(",", *(F.when(text[name] == "", name) for name in required))
+        original = F.struct(ROW_ID, *map(col, model.names), lacking.alias("empty_fields"))
+        noted = in_new_method(trimmed).select(
+            ROW_ID,
+            *(text[name].alias(name) for name in model.names),
+            F.array(*(text[name] == "" for name in model.names)).alias("_empty"),
+            F.array(*(text[name] != col(name) for name in model.names)).alias("_padded"),
+            (lacking != "").alias("_is_rejected"),
+            F.when(lacking != "", original).alias("_original"),
+        )
+        parsed = [field for field in model.fields if field.spark_type != "string"]
+        typed = {field.name: _typed(col(field.name), field, date_formats) for field in parsed}
+        return cls(model, with_columns_in_steps(noted, typed, PARSERS_PER_METHOD))
+
+    def materialised(self) -> "Delivery":
+        return replace(self, rows=materialise(self.rows))
+
+    def accepted(self, row_id: Column) -> DataFrame:
+        """The rows that fill every required field, trimmed and typed. Unreadable cells are null."""
+        return self.rows.where("NOT _is_rejected").select(row_id.alias(ROW_ID), *map(col, self.model.names))
+
+    def rejected(self) -> DataFrame:
+        """The other rows as they were delivered, with the required fields that they leave empty."""
+        return self.rows.where("_is_rejected").select("_original.*")
+
+    def report(self) -> DataFrame:
+        """Count, for every field, the cells that are empty, unreadable, valid and padded with white space."""
+
+        def counts(index: int, field: Field) -> list[Column]:
+            is_empty, is_null = F.col("_empty")[index], col(field.name).isNull()
+            return [
+                F.lit(field.required).alias("required"),
+                F.count_if(is_empty).alias("n_empty"),
+                F.count_if(~is_empty & is_null).alias("n_unreadable"),
+                F.count_if(~is_empty & ~is_null).alias("n_valid"),
+                F.count_if(F.col("_padded")[index]).alias("n_padded"),
+            ]
+
+        summaries = {field.name: counts(index, field) for index, field in enumerate(self.model.fields)}
+        passes = (F.col("n_unreadable") == 0) & ~(F.col("required") & (F.col("n_empty") > 0))
+        report = summarise_columns(in_new_method(self.rows), summaries)
+        return report.withColumnRenamed("column_name", "field_name").withColumn("passes", passes)
 
 
 def clean_cells(cells: DataFrame, extra_markers: Sequence[str] = ()) -> DataFrame:

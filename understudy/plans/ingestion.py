@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from understudy.operators import cleaning
+from understudy.operators.cleaning import Delivery
 from understudy.operators.sampling import with_row_ids
 from understudy.plans.runs import Remarks, Run
-from understudy.schema import ROW_ID
-from understudy.session import in_parallel
+from understudy.session import in_parallel, once
 from understudy.sources.csv_files import CsvFormat, read_csv
 from understudy.sources.data_model import DataModel
 from understudy.sources.warehouse import Output, Warehouse, recipe_of
@@ -19,7 +19,7 @@ def validate_delivery(
     spark: SparkSession, model: DataModel, path: str, csv: CsvFormat = CsvFormat(), date_formats: Sequence[str] = ()
 ) -> DataFrame:
     """Check a delivery against its data model, field by field, without loading it."""
-    return cleaning.check_cells(cleaning.match_headers(read_csv(spark, path, csv=csv), model), model, date_formats)
+    return Delivery.of(read_csv(spark, path, csv=csv), model, date_formats).report()
 
 
 def load_delivery(
@@ -36,15 +36,14 @@ def load_delivery(
     counts the cells that could not be read. The table gets row ids of its own.
     """
     run, model = Run(warehouse, remarks), warehouse.config.model(dataset)
-    cells = cleaning.match_headers(read_csv(warehouse.spark, path, csv=csv), model)
+    delivery = once(Delivery.of(read_csv(warehouse.spark, path, csv=csv), model, date_formats).materialised)
     recipe = recipe_of(warehouse.files.fingerprint([path]), model, csv, date_formats)
-    numbered = cells.withColumn(ROW_ID, F.monotonically_increasing_id())
     table = warehouse.table("raw", dataset)
     in_parallel(
         warehouse.spark,
-        lambda: table.write(model.project(cleaning.accepted_rows(numbered, model, date_formats)), recipe),
-        lambda: warehouse.quarantine(dataset).write(cleaning.rejected_rows(cells, model), recipe, append=True),
-        lambda: warehouse.report(f"{dataset}/cells").write(cleaning.check_cells(cells, model, date_formats), recipe),
+        lambda: table.write(lambda: delivery().accepted(F.monotonically_increasing_id()), recipe),
+        lambda: warehouse.quarantine(dataset).write(lambda: delivery().rejected(), recipe, append=True),
+        lambda: warehouse.report(f"{dataset}/cells").write(lambda: delivery().report(), recipe),
     )
     run.log(table, source_table=path, subtype="original")
     return table

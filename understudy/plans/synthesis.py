@@ -170,7 +170,7 @@ def synthesise_csv(
     run, mode = Run(warehouse, remarks), Mode(mode)
 
     def learn() -> Description:
-        cells = materialise(spread(read_untyped(warehouse.spark, path, csv, extra_markers)))
+        cells = spread(read_untyped(warehouse.spark, path, csv, extra_markers))
         roles = inference.infer_roles(cells, category_threshold, types, categorical, keys)
         specs = inference.column_specs(roles, data_columns(cells))
         return describe(materialise(inference.apply_types(cells, specs)), specs, mode, settings)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from understudy.functions.parsing import format_ssn, parse_ssn
 from understudy.operators.anonymisation import Replacements
-from understudy.operators.cleaning import check_cells, match_headers, rejected_rows
+from understudy.operators.cleaning import Delivery
 from understudy.plans.catalog import export_csv, inventory
 from understudy.plans.preparation import anonymise_table, augment_table
 from understudy.queries.inputs import RECORD_FIELDS, SEED, aligned_trials, scratch_warehouse
@@ -25,14 +25,12 @@ STAGE_OF = {
 
 def validate_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Count each field's empty, unreadable, valid and padded cells in the incident feed, before it is loaded."""
-    model = Config().model("incidents")
-    return check_cells(match_headers(spread(read_table(spark, folder, "incident_feed")), model), model)
+    return Delivery.of(spread(read_table(spark, folder, "incident_feed")), Config().model("incidents")).report()
 
 
 def rejected_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the incident feed that a load sends to the quarantine, with the required fields that they lack."""
-    model = Config().model("incidents")
-    return rejected_rows(match_headers(read_table(spark, folder, "incident_feed"), model), model)
+    return Delivery.of(read_table(spark, folder, "incident_feed"), Config().model("incidents")).rejected()
 
 
 def normalise_ssn(spark: SparkSession, folder: str) -> DataFrame:

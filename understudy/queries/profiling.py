@@ -8,6 +8,7 @@ from understudy.operators.evaluation.comparison import Comparison
 from understudy.plans.catalog import profile_table
 from understudy.queries.inputs import census_cells, incident_columns, incident_numbers, scratch_warehouse
 from understudy.schema import data_columns
+from understudy.session import spread
 from understudy.sources.tables import read_table
 
 
@@ -24,7 +25,7 @@ def approx_dataset_statistics(spark: SparkSession, folder: str) -> DataFrame:
 
 def infer_column_types(spark: SparkSession, folder: str) -> DataFrame:
     """The narrowest type that all values of each census column fit."""
-    return inference.infer_types(census_cells(spark, folder))
+    return inference.infer_types(spread(census_cells(spark, folder)))
 
 
 def infer_column_roles(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from understudy.operators import cleaning
 from understudy.operators.anonymisation import Replacements, anonymise
+from understudy.operators.cleaning import Delivery
 from understudy.operators.evaluation.matches import with_real_matches
 from understudy.schema import ROW_ID, data_columns
 from understudy.session import in_parallel
@@ -27,11 +27,11 @@ def ingest_deliveries(
     table, quarantine = warehouse.table("raw", dataset), warehouse.quarantine(dataset)
 
     def store(cells: DataFrame, recipe: str) -> None:
-        typed = cleaning.accepted_rows(cells, model).withColumn(ROW_ID, F.col(ROW_ID).try_cast("bigint"))
+        delivery = Delivery.of(cells, model).materialised()
         in_parallel(
             warehouse.spark,
-            lambda: table.write(model.project(typed), recipe, append=True),
-            lambda: quarantine.write(cleaning.rejected_rows(cells, model), recipe, append=True),
+            lambda: table.write(delivery.accepted(F.col(ROW_ID).try_cast("bigint")), recipe, append=True),
+            lambda: quarantine.write(delivery.rejected(), recipe, append=True),
         )
 
     cells = watch_csv(warehouse.spark, folder, [ROW_ID, *model.names], files_per_batch)
