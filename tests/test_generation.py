@@ -80,6 +80,14 @@ def test_a_description_too_large_for_a_document_draws_the_same_distribution(sale
     assert_follows((row[1:] for row in made), uniform_over((row.colour or None, row.size) for row in sales.collect()))
 
 
+def test_columns_with_very_many_labels_cost_only_their_occupied_cells(spark):
+    pairs = spark.range(90_000).selectExpr("if(id % 3 = 0, 0, id) AS a", "-a AS b")
+    specs = [ColumnSpec(name, DataType.INTEGER, is_categorical=True) for name in pairs.columns]
+    made = generate(describe(pairs, specs, Mode.CORRELATED), Mode.CORRELATED).toArrow().to_pandas()
+    assert len(made) == 90_000 and (made.b == -made.a).all()
+    assert_follows(made.a % 3, uniform_over(range(3)))
+
+
 def test_rows_depend_on_the_seed_but_not_on_partitioning(sales):
     def made(partitions, seed):
         described = describe(sales.repartition(partitions), SPECS[:3], Mode.CORRELATED, Settings(epsilon=1, seed=3))

@@ -108,10 +108,18 @@ def show_description(warehouse: Warehouse, args: Namespace) -> list[DataFrame |
     return [domains_table(warehouse.spark, description.domains), *lines]
 
 
-@commands.add(option("name"), option("path", "a description file"), ROWS, option("--mode", choices=MODES), SEED)
+@commands.add(
+    option("name"),
+    option("path", "a description file"),
+    ROWS,
+    option("--mode", choices=MODES),
+    switch("--with-missing", "also blank the columns outside the network at their missing rates"),
+    SEED,
+)
 def generate(warehouse: Warehouse, args: Namespace) -> Output:
     """Export any number of synthetic rows from a saved description."""
-    return synthesis.generate_from_file(warehouse, args.name, args.path, args.rows, args.mode, args.seed)
+    how = args.rows, args.mode, args.seed, args.with_missing
+    return synthesis.generate_from_file(warehouse, args.name, args.path, *how)
 
 
 @commands.add(

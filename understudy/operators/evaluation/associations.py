@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import combinations, combinations_with_replacement, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from understudy.functions import measures
@@ -67,51 +67,50 @@ def cramers_v_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def label_moments(comparison: Comparison, rows: DataFrame, column_sets: Sequence[entropy.ColumnSet]) -> DataFrame:
+def moment_sets(comparison: Comparison) -> list[tuple[str, ...]]:
+    """Each numeric column, each categorical one, and each two categorical ones."""
+    singles = combinations([*comparison.numeric, *comparison.categorical], 1)
+    return [*singles, *combinations(comparison.categorical, 2)]
+
+
+def moments(comparison: Comparison, rows: DataFrame) -> DataFrame:
     """The sums from which all associations and covariances follow, in one pass over filled ``rows``.
 
-    Rows are (kind, set_id, value0, value1, n, sum0..., product0...): for each combination of labels
-    of each set of categorical columns, its rows, and over them the sums of the centred numeric
-    columns and of their products, in the order of `number_pairs`.
+    Rows are (kind, set_id, value0, value1, n, sums), for the `moment_sets`. A categorical set has a
+    row per combination of labels, in which ``sums`` adds up every centred numeric column. A numeric
+    column has a single row, in which it adds up the products of that column with every other.
     """
-    centred = rows.withColumns({name: col(name) - comparison.mean(name) for name in comparison.numeric})
-    sums = {f"sum{index}": col(name) for index, name in enumerate(comparison.numeric)}
-    sums |= {f"product{index}": col(a) * col(b) for index, (a, b) in enumerate(number_pairs(comparison))}
     # Labels get neutral names here, as a data column may be called anything.
     neutral = {name: f"_label{index}" for index, name in enumerate(comparison.categorical)}
-    patterns = centred.groupBy(KIND, *(col(name).alias(alias) for name, alias in neutral.items())).agg(
-        F.count("*").alias("n"), *(F.sum(value).alias(name) for name, value in sums.items())
-    )
-    column_sets = [[neutral[name] for name in members] for members in column_sets]
-    cells = entropy.combinations_of(patterns, column_sets, by=[KIND, *sums], weight="n")
-    return cells.groupBy(KIND, "set_id", *entropy.value_slots(column_sets)).agg(
-        *(F.sum(name).alias(name) for name in ("n", *sums))
+    centred = F.array(*(col(name) - comparison.mean(name) for name in comparison.numeric)).cast("array<double>")
+    rows = rows.select(KIND, centred.alias("numbers"), *(col(name).alias(alias) for name, alias in neutral.items()))
+    label_sets = [[neutral[name] for name in members if name in neutral] for members in moment_sets(comparison)]
+    factor = F.coalesce(F.get("numbers", "set_id"), F.lit(1.0))
+    sums = F.array(*(F.sum(F.col("factor") * F.col("numbers")[index]) for index in range(len(comparison.numeric))))
+    return (
+        entropy.combinations_of(rows, label_sets, by=[KIND, "numbers"])
+        .withColumn("factor", factor)
+        .groupBy(KIND, "set_id", *entropy.value_slots(label_sets))
+        .agg(F.count("*").alias("n"), sums.alias("sums"))
     )
 
 
-def number_pairs(comparison: Comparison) -> list[tuple[str, str]]:
-    return list(combinations_with_replacement(comparison.numeric, 2))
-
-
-def label_sets(comparison: Comparison) -> list[tuple[str, ...]]:
-    """No categorical column, each one, and each two."""
-    return [members for size in range(3) for members in combinations(comparison.categorical, size)]
-
-
 def associations(comparison: Comparison) -> DataFrame:
     """Rows (kind, column_a, column_b, measure, value) for every ordered pair of columns of every table.
 
     Two numeric columns get Pearson's correlation, a numeric and a categorical one the correlation
     ratio, and two categorical ones Theil's U, the only measure that depends on their order.
     """
-    column_sets, pairs = label_sets(comparison), number_pairs(comparison)
-    explained = (F.sum(F.pow(f"sum{index}", 2) / F.col("n")) for index in range(len(comparison.numeric)))
-    products = (F.sum(f"product{index}") for index in range(len(pairs)))
-    figures = F.array(measures.entropy(F.col("n")), *explained, *products)
+
+    def figure(index: int) -> Column:
+        """A numeric set's sum of products with a column, or the sum of squares that a categorical set explains."""
+        total = F.col("sums")[index]
+        return F.sum(F.when(F.col("set_id") < len(comparison.numeric), total).otherwise(total * total / F.col("n")))
+
     by_table = (
-        label_moments(comparison, comparison.filled, column_sets)
+        moments(comparison, comparison.filled)
         .groupBy(KIND, "set_id")
-        .agg(figures.alias("figures"))
+        .agg(F.array(*map(figure, range(len(comparison.numeric))), measures.entropy(F.col("n"))).alias("figures"))
         .transform(single_task_if_small, len(comparison.profiles) * len(comparison.columns) ** 2)
         .groupBy(KIND)
         .agg(F.map_from_entries(F.collect_list(F.struct("set_id", "figures"))).alias("figures"))
@@ -134,14 +133,13 @@ def associations(comparison: Comparison) -> DataFrame:
 
 def _matrix_cells(comparison: Comparison) -> list[dict]:
     """Each pair's measure and its operands, as (set, place among the figures of that set)."""
-    set_id = {frozenset(members): index for index, members in enumerate(label_sets(comparison))}
-    places = [None, *comparison.numeric, *map(frozenset, number_pairs(comparison))]
+    set_id = {frozenset(members): index for index, members in enumerate(moment_sets(comparison))}
 
     def entropy_of(*labels: str) -> list[int]:
-        return [set_id[frozenset(labels)], 0]
+        return [set_id[frozenset(labels)], len(comparison.numeric)]
 
     def product_of(*numbers: str) -> list[int]:
-        return [set_id[frozenset()], places.index(frozenset(numbers))]
+        return sorted(map(comparison.numeric.index, numbers))
 
     def measure_of(a: str, b: str) -> tuple[str, list[list[int]]]:
         if a == b:
@@ -149,9 +147,10 @@ def _matrix_cells(comparison: Comparison) -> list[dict]:
         if a in comparison.categorical and b in comparison.categorical:
             return "theils_u", [entropy_of(a), entropy_of(b), entropy_of(a, b)]
         if a in comparison.numeric and b in comparison.numeric:
-            return "pearson", [product_of(a), product_of(b), product_of(a, b)]
+            return "pearson", [product_of(a, a), product_of(b, b), product_of(a, b)]
         label, number = (a, b) if a in comparison.categorical else (b, a)
-        return "correlation_ratio", [[set_id[frozenset([label])], places.index(number)], product_of(number)]
+        explained = [set_id[frozenset([label])], comparison.numeric.index(number)]
+        return "correlation_ratio", [explained, product_of(number, number)]
 
     fields = (*PAIR, "measure", "operands")
     return [dict(zip(fields, (a, b, *measure_of(a, b)))) for a, b in product(comparison.columns, repeat=2)]

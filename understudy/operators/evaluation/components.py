@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from understudy.functions.columns import col, constant
 from understudy.operators.evaluation.agreement import with_relative_similarity
-from understudy.operators.evaluation.associations import label_moments, label_sets, number_pairs
+from understudy.operators.evaluation.associations import moment_sets, moments
 from understudy.operators.evaluation.comparison import KIND, beside_real
 from understudy.operators.evaluation.encoding import NO_POSITION, Encoding
 from understudy.schema import ROW_ID
@@ -47,30 +47,30 @@ def principal_components(encoding: Encoding) -> dict[str, Components]:
     encoding.require_dense()
     comparison = encoding.comparison
     sums = defaultdict(list)
-    for row in label_moments(comparison, encoding.positions(comparison.filled), label_sets(comparison)).collect():
+    for row in moments(comparison, encoding.positions(comparison.filled)).collect():
         sums[row[KIND]].append(row)
     return {kind: _decompose(*_covariance(encoding, rows, comparison.n_rows(kind))) for kind, rows in sums.items()}
 
 
 def _covariance(encoding: Encoding, sums: list[Row], n_rows: int) -> tuple[np.ndarray, np.ndarray]:
     """The covariance matrix, and the mean vector of rows whose numeric columns are already centred."""
-    numeric, column_sets = encoding.comparison.numeric, label_sets(encoding.comparison)
+    numeric, column_sets = encoding.comparison.numeric, moment_sets(encoding.comparison)
     offsets, length = _offsets(encoding)
     products, totals = np.zeros((length, length)), np.zeros(length)
     for row in sums:
-        positions = {name: row[f"value{slot}"] for slot, name in enumerate(column_sets[row.set_id])}
-        if NO_POSITION in positions.values():
+        labelled = [name for name in column_sets[row.set_id] if name not in numeric]
+        positions = [row[f"value{slot}"] for slot in range(len(labelled))]
+        if NO_POSITION in positions:
             continue
-        match sorted(offsets[name] + position for name, position in positions.items()):
+        match sorted(offsets[name] + position for name, position in zip(labelled, positions)):
             case []:
-                for index, (a, b) in enumerate(number_pairs(encoding.comparison)):
-                    products[numeric.index(a), numeric.index(b)] = row[f"product{index}"]
+                products[: len(numeric), row.set_id] = row.sums
             case [place]:
-                products[: len(numeric), place] = [row[f"sum{index}"] for index in range(len(numeric))]
+                products[: len(numeric), place] = row.sums
                 products[place, place] = totals[place] = row.n
             case [first, second]:
                 products[first, second] = row.n
-    products += np.triu(products, 1).T
+    products = np.triu(products) + np.triu(products, 1).T
     return (products - np.outer(totals, totals / n_rows)) / max(n_rows - 1, 1), totals / n_rows
 
 

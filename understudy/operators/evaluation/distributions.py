@@ -80,10 +80,10 @@ def _range(summaries: Sequence[Summary]) -> dict[str, float]:
 
 
 def sorted_runs(comparison: Comparison, columns: Sequence[str]) -> DataFrame:
-    """Filled columns of one role in ascending order, as runs (kind, column_name, value, n, step, before)."""
+    """Filled columns of one role in ascending order, as runs (kind, column_name, value, n) with running totals."""
     cells = melt(comparison.filled, {name: col(name) for name in columns}, [KIND])
     runs = cells.groupBy(KIND, "column_name", "value").agg(F.count("*").alias("n"))
-    return ordering.running_totals(runs, [KIND, "column_name"], ["value"], "n", comparison.most_rows).drop("total")
+    return ordering.running_totals(runs, [KIND, "column_name"], ["value"], "n", comparison.most_rows)
 
 
 def cumulative_distributions(comparison: Comparison) -> DataFrame:

@@ -37,7 +37,7 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str) -> tuple[DataFra
 def running_totals(
     df: DataFrame, by: Sequence[str], order: Sequence[str], weight: str, most_rows: int | None = None
 ) -> DataFrame:
-    """Add each row's ``step`` in its group, from 1, the weight ``before`` it and the group's ``total``.
+    """Add each row's ``step``, from 1, and the weight ``before`` it, with its group's ``n_steps`` and ``total``.
 
     ``order`` must tell the rows of a group apart, as it does after counting by value. Groups are
     cut into slices unless ``most_rows``, a bound on the size of any group, shows that they are small.
@@ -52,7 +52,8 @@ def running_totals(
 
     group = Window.partitionBy(*by)
     if most_rows is not None and most_rows <= WINDOW_ROWS:
-        return df.withColumns({**positions(group), "total": F.sum(weight).over(group)})
+        sizes = {"n_steps": F.count("*").over(group), "total": F.sum(weight).over(group)}
+        return df.withColumns(positions(group) | sizes)
 
     ranged = materialise(df.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
     slices = ranged.groupBy("_slice", *by).agg(F.count("*").alias("_rows"), F.sum(weight).alias("_weight"))
@@ -60,6 +61,7 @@ def running_totals(
         "_slice",
         *by,
         *(sum_before(name, group.orderBy("_slice")).alias(name) for name in ("_rows", "_weight")),
+        F.sum("_rows").over(group).alias("n_steps"),
         F.sum("_weight").over(group).alias("total"),
     )
     return (

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from understudy.functions.columns import col, constant
-from understudy.operators.joins import lookup
+from understudy.operators.joins import lookup, measure_bytes
 from understudy.operators.ordering import running_totals
 from understudy.operators.synthesis.attributes import Domains
+from understudy.session import materialise
 
 INLINE_CELLS = 20_000
 MAX_SLOTS = 2**20
@@ -37,10 +38,19 @@ def alias_table(probabilities: np.ndarray) -> tuple[list[float], list[int]]:
 
 
 class BinDrawer:
-    """Draws for the columns in ``parents_of``. A row whose parents' bins have no list in the table gets null."""
-
-    def __init__(self, table: DataFrame, parents_of: Mapping[str, Sequence[str]], domains: Domains):
-        self.table, self.parents_of = table, parents_of
+    """Draws for the columns in ``parents_of``.
+
+    A row whose parents' bins have no list in the table draws from ``marginals``, or else gets null.
+    """
+
+    def __init__(
+        self,
+        table: DataFrame,
+        parents_of: Mapping[str, Sequence[str]],
+        domains: Domains,
+        marginals: "BinDrawer | None" = None,
+    ):
+        self.table, self.parents_of, self.marginals = table, parents_of, marginals
         self.shapes = {
             child: [domains[name].n_bins + 1 for name in [*parents, child]] for child, parents in parents_of.items()
         }
@@ -49,22 +59,28 @@ class BinDrawer:
         for child, parent_bins, child_bin, probability in small.collect():
             self.lists[child].setdefault(tuple(parent_bins), np.zeros(self.shapes[child][-1]))[child_bin] = probability
 
-    def fall_back_on(self, marginals: "BinDrawer", child: str) -> bool:
-        """Fill the gaps in a small table with the child's marginal. False if they must be filled row by row."""
-        if child not in self.lists or () not in marginals.lists[child]:
-            return False
-        for parent_bins in np.ndindex(*self.shapes[child][:-1]):
-            self.lists[child].setdefault(parent_bins, marginals.lists[child][()])
-        return True
+    @classmethod
+    def of_marginals(cls, marginals: DataFrame, domains: Domains) -> "BinDrawer":
+        table = marginals.selectExpr(
+            "column_name AS child", "CAST(array() AS array<int>) AS parent_bins", "bin AS child_bin", "probability"
+        )
+        return cls(table, dict.fromkeys(domains.names, ()), domains)
 
     def draw(self, rows: DataFrame, child: str, chance: Column) -> tuple[DataFrame, Column]:
         """The rows, joined to the table if that is needed, and the bin that ``chance`` in [0, 1) selects."""
-        return (rows, self._inline(child, chance)) if child in self.lists else self._joined(rows, child, chance)
+        if child in self.lists:
+            return rows, self._inline(child, chance)
+        rows, drawn = self._joined(rows, child, chance)
+        if self.marginals is None:
+            return rows, drawn
+        rows, otherwise = self.marginals.draw(rows, child, chance)
+        return rows, F.coalesce(drawn, otherwise)
 
     def _inline(self, child: str, chance: Column) -> Column:
-        shape = self.shapes[child]
+        shape, lists = self.shapes[child], self.lists[child]
         keep, alias = np.zeros(shape), np.full(shape, None)
-        for parent_bins, probabilities in self.lists[child].items():
+        # The marginal comes first and, as it has no parents' bins, fills the lists of all of them.
+        for parent_bins, probabilities in ((self.marginals.lists[child] if self.marginals else {}) | lists).items():
             keep[parent_bins], alias[parent_bins] = alias_table(probabilities)
 
         scaled = chance * shape[-1]
@@ -77,23 +93,26 @@ class BinDrawer:
     def _joined(self, rows: DataFrame, child: str, chance: Column) -> tuple[DataFrame, Column]:
         """Every bin owns a stretch of [0, 1) and is listed under each equal slot that the stretch touches.
 
-        A row then meets about two bins through an equi-join on its slot. Whole-number weights make
-        one stretch end exactly where the next begins, so no row is lost or doubled.
+        A list has as many slots as it has bins, so the table at most doubles and a row meets about
+        two bins through an equi-join on its slot. Whole-number weights make one stretch end exactly
+        where the next begins, so no row is lost or doubled.
         """
-        n_bins = self.shapes[child][-1]
-        slots, drawn = min(n_bins, MAX_SLOTS), f"_drawn{len(rows.columns)}"
-        weights = self.table.withColumn("weight", (F.col("probability") * WEIGHT_UNITS).cast("bigint"))
-        weights = weights.where((F.col("child") == child) & (F.col("weight") > 0))
-        start, end = F.col("before") / F.col("total"), (F.col("before") + F.col("weight")) / F.col("total")
-        stretches = running_totals(weights, ["parent_bins"], ["child_bin"], "weight", n_bins).select(
+        drawn = f"_drawn{len(rows.columns)}"
+        weights = self.table.where(F.col("child") == child).select(
             F.col("parent_bins").alias("_parents"),
-            F.explode(F.sequence(F.floor(start * slots), F.floor(end * slots))).alias("_slot"),
-            start.alias("_start"),
-            end.alias("_end"),
             F.col("child_bin").alias(drawn),
+            (F.col("probability") * WEIGHT_UNITS).cast("bigint").alias("weight"),
         )
-        parent_bins = F.array(*map(col, self.parents_of[child])).cast("array<int>")
-        keyed = rows.withColumns({"_parents": parent_bins, "_slot": F.floor(chance * slots)})
+        bins = running_totals(weights.where("weight > 0"), ["_parents"], [drawn], "weight", self.shapes[child][-1])
+        bins = materialise(bins.withColumn("_slots", F.least("n_steps", F.lit(MAX_SLOTS))))
+        start, end = F.col("before") / F.col("total"), (F.col("before") + F.col("weight")) / F.col("total")
+        touched = F.explode(F.sequence(F.floor(start * F.col("_slots")), F.floor(end * F.col("_slots"))))
+        stretches = bins.select("_parents", touched.alias("_slot"), start.alias("_start"), end.alias("_end"), drawn)
+
+        size = measure_bytes(bins)
+        keyed = rows.withColumn("_parents", F.array(*map(col, self.parents_of[child])).cast("array<int>"))
+        keyed = lookup(keyed, bins.where("step = 1").select("_parents", "_slots"), ["_parents"], table_bytes=size)
+        keyed = keyed.withColumn("_slot", F.floor(chance * F.col("_slots")))
         inside = (F.col("_start") <= chance) & (chance < F.col("_end"))
-        joined = lookup(keyed, stretches, ["_parents", "_slot"], where=inside)
-        return joined.drop("_parents", "_slot", "_start", "_end"), F.col(drawn)
+        joined = lookup(keyed, stretches, ["_parents", "_slot"], where=inside, table_bytes=2 * size)
+        return joined.drop("_parents", "_slots", "_slot", "_start", "_end"), F.col(drawn)

@@ -74,20 +74,13 @@ def _chance(purpose: str, attribute: Attribute, seed: int) -> Column:
 def _draw_bins(
     rows: DataFrame, description: Description, parents_of: dict[str, tuple[str, ...]], alone: list[Attribute], seed: int
 ) -> DataFrame:
-    """Children draw by the list for their parents' bins or, where the description has none, by their marginal."""
+    """Add each column's bin, parents before their children."""
     domains = description.domains
-    marginals = description.marginals.selectExpr(
-        "column_name AS child", "CAST(array() AS array<int>) AS parent_bins", "bin AS child_bin", "probability"
-    )
-    by_marginal = BinDrawer(marginals, dict.fromkeys(domains.names, ()), domains)
-    by_parents = BinDrawer(description.conditionals, parents_of, domains) if parents_of else None
-    complete = {name: by_parents.fall_back_on(by_marginal, name) for name in parents_of}
+    by_marginal = BinDrawer.of_marginals(description.marginals, domains)
+    by_parents = BinDrawer(description.conditionals, parents_of, domains, by_marginal) if parents_of else None
     for count, name in enumerate([*parents_of, *(each.name for each in alone)], 1):
-        chance = _chance("bin", domains[name], seed)
-        rows, drawn = (by_parents if name in parents_of else by_marginal).draw(rows, name, chance)
-        if name in parents_of and not complete[name]:
-            rows, marginal = by_marginal.draw(rows, name, chance)
-            drawn = F.coalesce(drawn, marginal, F.lit(domains[name].n_bins))
+        drawer = by_parents if name in parents_of else by_marginal
+        rows, drawn = drawer.draw(rows, name, _chance("bin", domains[name], seed))
         rows = rows.withColumn(name, drawn)
         rows = rows if count % DRAWS_PER_METHOD else in_new_method(rows)
     return rows

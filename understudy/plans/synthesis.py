@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from understudy.functions.columns import constant
+from understudy.functions.columns import col, constant
 from understudy.operators import inference
 from understudy.operators.evaluation.comparison import KIND
 from understudy.operators.synthesis import inspection
@@ -178,29 +178,32 @@ def synthesise_csv(
     roles = (category_threshold, types, categorical, keys)
     recipe = recipe_of(warehouse.files.fingerprint([path]), csv, extra_markers, roles, mode, settings)
     description = store_description(warehouse, name, learn, recipe)
-    export = export_generated(warehouse, name, description, mode, n_rows, seed)
+    export = _export_generated(warehouse, name, description, generate(description, mode, n_rows, seed))
     facts = {"epsilon": settings.epsilon_for(mode), "epsilon_spent": description.epsilon_spent}
     degree = description.network.degree if description.network else None
     run.log(export, source_table=path, subtype=f"synth_{mode}", degree=degree, **facts)
     return export
 
 
-def export_generated(
-    warehouse: Warehouse, name: str, description: Description, mode: Mode, n_rows: int | None, seed: int
-) -> Output:
+def _export_generated(warehouse: Warehouse, name: str, description: Description, rows: DataFrame) -> Output:
     export = warehouse.export(f"csv/generated/{name}")
-    rows = generate(description, mode, n_rows, seed)
-    export.write(rows if ROW_ID in description.domains.names else rows.drop(ROW_ID), form="csv")
+    export.write(rows.select(*map(col, description.domains.names)), form="csv")
     return export
 
 
 def generate_from_file(
-    warehouse: Warehouse, name: str, path: str, n_rows: int | None = None, mode: Mode | str | None = None, seed: int = 0
+    warehouse: Warehouse,
+    name: str,
+    path: str,
+    n_rows: int | None = None,
+    mode: Mode | str | None = None,
+    seed: int = 0,
+    with_missing: bool = False,
 ) -> Output:
     """Export any number of synthetic rows from a description file; the described table is not needed.
 
     Without a ``mode``, the description's network is used if it has one.
     """
     description = descriptions.load_description(warehouse.spark, path)
-    mode = Mode(mode) if mode else Mode.CORRELATED if description.network else Mode.INDEPENDENT
-    return export_generated(warehouse, name, description, mode, n_rows, seed)
+    mode = mode or (Mode.CORRELATED if description.network else Mode.INDEPENDENT)
+    return _export_generated(warehouse, name, description, generate(description, mode, n_rows, seed, with_missing))
