@@ -48,6 +48,14 @@ def test_components_beyond_the_rank_have_no_variance(spark):
     assert [(row.real_variance > 0, row.similarity) for row in found] == [(True, None)] + [(False, None)] * 4
 
 
+def test_a_huge_column_does_not_drown_the_small_components(spark):
+    rows = spark.range(2_000).selectExpr("id", "id % 7 + id / 999 AS a", "id * 1e9 AS b", "id % 5 + id % 7 AS c")
+    a, b, c = rows.drop("id").toPandas().to_numpy(float).T
+    residuals = [values - np.polyval(np.polyfit(b, values, 1), b) for values in (a, c)]
+    found = components.principal_components(Encoding.fit(Comparison.of_real(rows)))[REAL].variances
+    assert found == pytest.approx([b.var(ddof=1), *np.linalg.eigvalsh(np.cov(residuals))[::-1]], rel=1e-4)
+
+
 def test_layout_names_every_indicator(frame):
     real = frame("id int, two string, one string, many string", *zip([1, 2, 3], "yxx", "kkk", ["b", None, "a"]))
     layout = Encoding.fit(Comparison.of(real, real)).layout()

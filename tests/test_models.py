@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 
 from tests.support import sql_tables
-from understudy.operators.evaluation import baselines, estimators, softmax
+from understudy.operators.evaluation import baselines, estimators, models, softmax
 from understudy.operators.evaluation.comparison import Comparison
 from understudy.queries import profiling_sql, scoring
 
@@ -73,7 +73,7 @@ def test_linear_regressions_minimise_the_stated_loss(examples, absolute, squared
     features = random.normal(size=(500, 3)) * [1, 1_000, 0.3]
     labels = features @ [40, 0.02, 1] + random.normal(700, 9, 500)
     rows = examples(features, labels).withColumn("features", array_to_vector("features"))
-    model = estimators.linear_regression(absolute, squared, float(labels.std())).fit(rows)
+    model = models.linear_regression(absolute, squared, float(labels.std())).fit(rows)
     weights = model.coefficients.toArray()
     pull = features.T @ (labels - features @ weights - model.intercept) / 500 - squared * weights
     assert pull[weights != 0] == pytest.approx(absolute * np.sign(weights[weights != 0]), abs=0.02)

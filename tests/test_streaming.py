@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, rows_of, sql_tables, stopping_before
 from understudy.operators.anonymisation import Replacements, anonymise
@@ -37,7 +38,7 @@ def test_deliveries(spark, warehouse, awkward_tables, tmp_path):
     feed, model = read_table(spark, awkward_tables, "incident_feed"), warehouse.config.model("incidents")
     write_csv(feed.repartition(3), str(tmp_path / "feed"))
     run_with_a_stop("raw/incidents", intake.ingest_deliveries, warehouse, "incidents", str(tmp_path / "feed"), 1)
-    assert rows_of(warehouse.table("raw", "incidents").read()) == rows_of(Delivery.of(feed, model).accepted(feed.id))
+    assert rows_of(warehouse.table("raw", "incidents").read()) == rows_of(Delivery.of(feed, model).accepted(F.col("id")))
     assert warehouse.quarantine("incidents").read().count() == Delivery.of(feed, model).rejected().count() > 0
 
 

@@ -20,20 +20,22 @@ from understudy.operators.evaluation.encoding import NO_POSITION, Encoding
 from understudy.schema import ROW_ID
 from understudy.session import local_frame
 
+RANK_TOLERANCE = 1e-12
+
 
 @dataclass(frozen=True)
 class Components:
-    """Variances in descending order, and the unit vectors that go with them as the columns of ``axes``."""
+    """Variances in descending order, and the unit vectors that go with them."""
 
     indicator_means: np.ndarray
     variances: np.ndarray
-    axes: np.ndarray
+    axes: list[np.ndarray]
 
     def variance(self, index: int) -> float:
         return float(self.variances[index]) if index < len(self.variances) else 0.0
 
     def axis(self, index: int) -> np.ndarray:
-        return self.axes[:, index] if index < len(self.variances) else np.zeros(len(self.variances))
+        return self.axes[index] if index < len(self.axes) else np.zeros_like(self.indicator_means)
 
 
 def _offsets(encoding: Encoding) -> tuple[dict[str, int], int]:
@@ -75,13 +77,17 @@ def _covariance(encoding: Encoding, sums: list[Row], n_rows: int) -> tuple[np.nd
 
 
 def _decompose(covariance: np.ndarray, means: np.ndarray) -> Components:
-    variances, axes = np.linalg.eigh(covariance)
-    variances, axes = variances[::-1].copy(), axes[:, ::-1]
-    # Columns can differ in scale by more than doubles resolve, so the rank is judged by correlations.
+    """The components that have any variance.
+
+    In a large table an id varies by more than doubles resolve beside other columns. So the rank is
+    judged by the correlations, and the components come from a square root of the covariance
+    matrix, which spans half as many orders of magnitude.
+    """
     spreads = np.sqrt(np.where(covariance.diagonal() > 0, covariance.diagonal(), 1.0))
-    variances[np.linalg.matrix_rank(covariance / np.outer(spreads, spreads), tol=1e-10, hermitian=True) :] = 0.0
-    signs = [np.sign(axis[np.abs(axis).argmax()]) for axis in axes.T]
-    return Components(means, variances, axes * signs)
+    strengths, directions = np.linalg.eigh(covariance / np.outer(spreads, spreads))
+    kept = strengths > RANK_TOLERANCE
+    _, deviations, axes = np.linalg.svd((directions[:, kept] * np.sqrt(strengths[kept])).T * spreads, False)
+    return Components(means, deviations**2, [axis * np.sign(axis[np.abs(axis).argmax()]) for axis in axes])
 
 
 def projection(encoding: Encoding, n_components: int = 2) -> DataFrame:
