@@ -38,8 +38,9 @@ def test_deliveries(spark, warehouse, awkward_tables, tmp_path):
     feed, model = read_table(spark, awkward_tables, "incident_feed"), warehouse.config.model("incidents")
     write_csv(feed.repartition(3), str(tmp_path / "feed"))
     run_with_a_stop("raw/incidents", intake.ingest_deliveries, warehouse, "incidents", str(tmp_path / "feed"), 1)
-    assert rows_of(warehouse.table("raw", "incidents").read()) == rows_of(Delivery.of(feed, model).accepted(F.col("id")))
-    assert warehouse.quarantine("incidents").read().count() == Delivery.of(feed, model).rejected().count() > 0
+    at_once = Delivery.of(feed, model)
+    assert rows_of(warehouse.table("raw", "incidents").read()) == rows_of(at_once.accepted(F.col("id")))
+    assert warehouse.quarantine("incidents").read().count() == at_once.rejected().count() > 0
 
 
 def test_anonymising_gives_the_names_of_a_batch_run(spark, warehouse, awkward_tables, arriving):
