@@ -1,6 +1,7 @@
 """Column by column: the shares, histograms and statistics of the compared tables."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from understudy.operators import ordering
 from understudy.operators.evaluation.agreement import with_correlation
 from understudy.operators.evaluation.comparison import FAKE, KIND, REAL, Comparison, Summary, beside_real
 from understudy.operators.reshape import melt, union_all
-from understudy.session import local_frame, single_task_if_small
+from understudy.session import in_parallel, local_frame, single_task_if_small
 
 HISTOGRAM_BINS = 15
 
@@ -90,11 +91,12 @@ def cumulative_distributions(comparison: Comparison) -> DataFrame:
     """For every distinct value of every column, the share of its table's rows that are at most that value."""
     fraction = (F.col("before") + F.col("n")) / comparison.per_table(lambda profile: profile.n_rows)
     slots = {"number_value": F.lit(None).cast("double"), "text_value": F.lit(None).cast("string")}
-    steps = union_all(
-        sorted_runs(comparison, columns).withColumns(slots | {slot: F.col("value")}).drop("value")
-        for slot, columns in zip(slots, (comparison.numeric, comparison.categorical))
-        if columns
-    )
+
+    def runs(slot: str, columns: list[str]) -> DataFrame:
+        return sorted_runs(comparison, columns).withColumns(slots | {slot: F.col("value")}).drop("value")
+
+    roles = zip(slots, (comparison.numeric, comparison.categorical))
+    steps = union_all(in_parallel(comparison.spark, *(partial(runs, slot, names) for slot, names in roles if names)))
     return steps.select(KIND, "column_name", "step", *slots, "n", fraction.alias("fraction"))
 
 

@@ -6,6 +6,7 @@ it is enough to know where the runs of the two sides overlap.
 """
 
 import math
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from understudy.operators.evaluation.associations import cramers_v_of_counts
 from understudy.operators.evaluation.comparison import KIND, REAL, Comparison
 from understudy.operators.evaluation.distributions import sorted_runs
 from understudy.operators.reshape import union_all
-from understudy.session import single_task_if_small
+from understudy.session import in_parallel, single_task_if_small
 
 POSITIONS_PER_BLOCK = 250_000
 MAX_BLOCKS = 100_000
@@ -29,14 +30,16 @@ def column_correlations(comparison: Comparison, label_measure: str = "theils_u")
     """Rows (kind, column_name, measure, correlation, mean_correlation) for each synthetic table."""
     if label_measure not in LABEL_MEASURES:
         raise ValueError(f"unknown measure {label_measure!r}; choose from {', '.join(LABEL_MEASURES)}")
-    scores = {}
-    if comparison.numeric:
-        scores["pearson"] = _pearson(comparison, sorted_pairs(comparison, comparison.numeric))
-    if comparison.categorical:
-        score = _theils_u if label_measure == "theils_u" else _cramers_v
-        scores[label_measure] = score(sorted_pairs(comparison, comparison.categorical))
-    rows = union_all(df.select(*COLUMN, F.lit(name).alias("measure"), "correlation") for name, df in scores.items())
-    rows = single_task_if_small(rows, len(comparison.profiles) * len(comparison.columns))
+
+    def scored(measure: str, columns: list[str]) -> DataFrame:
+        scorers = {"pearson": partial(_pearson, comparison), "theils_u": _theils_u, "cramers_v": _cramers_v}
+        scores = scorers[measure](sorted_pairs(comparison, columns))
+        return scores.select(*COLUMN, F.lit(measure).alias("measure"), "correlation")
+
+    most_rows = len(comparison.profiles) * len(comparison.columns)
+    roles = ("pearson", comparison.numeric), (label_measure, comparison.categorical)
+    parts = in_parallel(comparison.spark, *(partial(scored, name, columns) for name, columns in roles if columns))
+    rows = single_task_if_small(union_all(parts), most_rows)
     return rows.withColumn("mean_correlation", F.avg("correlation").over(Window.partitionBy(KIND)))
 
 

@@ -64,8 +64,9 @@ def running_totals(
         F.sum("_rows").over(group).alias("n_steps"),
         F.sum("_weight").over(group).alias("total"),
     )
+    by_slice = ranged.repartitionById(max(ranged.select().rdd.getNumPartitions(), 1), "_slice")
     return (
-        lookup(ranged.withColumns(positions(Window.partitionBy("_slice", *by))), offsets, ["_slice", *by], "inner")
+        lookup(by_slice.withColumns(positions(Window.partitionBy("_slice", *by))), offsets, ["_slice", *by], "inner")
         .withColumns({"step": F.col("step") + F.col("_rows"), "before": F.col("before") + F.col("_weight")})
         .drop("_slice", "_rows", "_weight")
     )

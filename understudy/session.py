@@ -22,8 +22,13 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs have many short stages over wide rows: keep their compiled code, and keep its methods compilable.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Plans carry lookup tables, which are costly to print at every step.
+    "spark.sql.maxPlanStringLength": "100000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
