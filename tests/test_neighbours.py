@@ -64,3 +64,16 @@ def test_slack_bounds_the_error_of_every_distance(search, as_if_huge):
 @pytest.mark.parametrize(("n_queries", "n_targets", "n_matches"), [(5, 2, 10), (5, 0, 0), (0, 5, 0)])
 def test_tables_with_fewer_rows_than_neighbours(search, n_queries, n_targets, n_matches):
     assert len(search(random_points(4, n_queries), random_points(5, n_targets), k=3)) == n_matches
+
+
+@pytest.mark.parametrize("n_labels", [3, 400])
+def test_a_query_reaches_only_a_few_of_many_leaves(n_labels):
+    queries, targets = random_points(6, 300, n_labels), random_points(7, 200_000, n_labels)
+    queries[:, -1] = targets[:, -1] = 0
+    cell = boxes.Cell(targets, 3)
+    at_home = [
+        boxes.squared_distance(query[None], targets[cell.members[leaf]], 3).min()
+        for query, leaf in zip(queries, cell.tree.nearby_leaf(queries))
+    ]
+    rows, _ = cell.tree.leaves_within(queries, np.array(at_home))
+    assert len(cell.members) > 500 and np.median(np.bincount(rows)) <= 3

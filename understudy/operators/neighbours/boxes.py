@@ -4,6 +4,7 @@ A point is a row of numbers followed by label positions. Two different positions
 as their indicators would be: each that is not -1 adds 1 to the squared distance.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -11,11 +12,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 
-# A box notes the positions that it holds in one 64-bit word; bit 0 is kept for -1.
+# Beside their range, a box notes the positions that it holds in one 64-bit word; bit 0 is kept for -1.
 LABEL_BITS = 63
 POINTS_PER_LEAF = 384
 QUERIES_PER_STEP = 50_000
 
+# A function of the indices of some points and of one node for each.
+PerPair = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 class Matches(NamedTuple):
     """Indices of queries and of targets, with the squared distances between them."""
@@ -66,8 +70,8 @@ class BoxTree:
             threshold = min(np.median(values), values[values < values.max()].max())
             nodes.append((len(groups), axis, threshold))
             groups += [group[values <= threshold], group[values > threshold]]
-        tree, numbers = cls(n_numbers, *map(np.array, zip(*nodes))), points[:, :n_numbers]
-        return tree.enclosing(tree.leaf_of(points), numbers, numbers, label_bits(points[:, n_numbers:]))
+        tree = cls(n_numbers, *map(np.array, zip(*nodes)))
+        return tree.enclosing(tree.leaf_of(points), points, points, label_bits(points[:, n_numbers:]))
 
     def leaf_of(self, points: np.ndarray) -> np.ndarray:
         return self._descend(len(points), lambda rows, nodes: points[rows, self.axis[nodes]] > self.threshold[nodes])
@@ -103,19 +107,21 @@ class BoxTree:
             rows, nodes = np.repeat(rows[~is_leaf], 2), (self.left[nodes[~is_leaf], None] + [0, 1]).ravel()
         return tuple(map(np.concatenate, zip(*found)))
 
-    def _gaps_from(self, points: np.ndarray):
+    def _gaps_from(self, points: np.ndarray) -> PerPair:
         """A function that gives the least squared distance from some of the points to anything in a box."""
-        numbers, bits = points[:, : self.n_numbers].copy(), label_bits(points[:, self.n_numbers :])
+        split, points = self.n_numbers, np.ascontiguousarray(points)
+        bits = label_bits(points[:, split:])
 
         def gap(rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-            at, own, held = numbers.take(rows, 0), bits.take(rows, 0), self.labels.take(nodes, 0)
+            at, own, held = points.take(rows, 0), bits.take(rows, 0), self.labels.take(nodes, 0)
             outside = at - np.minimum(np.maximum(at, self.low.take(nodes, 0)), self.high.take(nodes, 0))
-            absent = (own & held == 0) * (2 - (own & 1) - (held & 1))
-            return np.einsum("ij,ij->i", outside, outside) + np.einsum("ij->i", absent)
+            absent = (outside[:, split:] != 0) | (own & held == 0)
+            by_labels = np.einsum("ij->i", absent * (2 - (own & 1) - (held & 1)))
+            return np.einsum("ij,ij->i", outside[:, :split], outside[:, :split]) + by_labels
 
         return gap
 
-    def _descend(self, n_points: int, goes_right) -> np.ndarray:
+    def _descend(self, n_points: int, goes_right: PerPair) -> np.ndarray:
         nodes, rows = np.zeros(n_points, np.int64), np.arange(n_points)
         while len(rows := rows[self.left[nodes[rows]] > 0]):
             nodes[rows] = self.left[nodes[rows]] + goes_right(rows, nodes[rows])

@@ -160,11 +160,11 @@ def _enclose(targets: DataFrame, tree: BoxTree, space: Space) -> _Cells:
     def bit(axis: str) -> Column:
         return F.expr(f"shiftleft(1L, if({axis} < 0, 0, 1 + int({axis} % {boxes.LABEL_BITS})))")
 
-    numbers, labels = space.axes[: len(space.numbers)], space.axes[len(space.numbers) :]
-    sides = (map(F.min, numbers), map(F.max, numbers), (F.bit_or(bit(axis)) for axis in labels))
+    labels = space.axes[len(space.numbers) :]
+    sides = (map(F.min, space.axes), map(F.max, space.axes), (F.bit_or(bit(axis)) for axis in labels))
     found = targets.groupBy("cell").agg(F.count("*"), *(F.array(*side) for side in sides)).collect()
     cells, counts = (np.array([row[index] for row in found], np.int64) for index in (0, 1))
-    low, high = (np.reshape([row[index] for row in found], (len(found), len(numbers))) for index in (2, 3))
+    low, high = (np.reshape([row[index] for row in found], (len(found), len(space.axes))) for index in (2, 3))
     bits = np.array([row[4] for row in found], np.int64).reshape(len(found), len(labels))
     shards = np.ceil(np.bincount(cells, counts, minlength=len(tree.left)) / SHARD_TARGETS).astype(int)
     enclosing = targets.sparkSession.sparkContext.broadcast(vars(tree.enclosing(cells, low, high, bits)))

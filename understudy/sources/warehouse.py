@@ -52,6 +52,10 @@ class Version:
         """The folder that this version added."""
         return next(reversed(self.parts))
 
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromJson(self.details["schema"])
+
 
 class Output:
     """A table, export or report, with all its versions."""
@@ -117,7 +121,7 @@ class Output:
 
         def write_files(folder: str) -> dict[str, Any]:
             df = rows if isinstance(rows, DataFrame) else rows()
-            if append and self.latest() and self.read().dtypes != df.dtypes:
+            if append and (stored := self.latest()) and stored.schema.simpleString() != df.schema.simpleString():
                 raise ValueError(f"{self.name!r} has other columns than the rows to append")
             if form == "csv":
                 write_csv(df, folder)
@@ -140,10 +144,9 @@ class Output:
         """The current rows, or only those in some of the folders that make them up."""
         version = self.current()
         paths = list(parts or version.parts)
-        schema = StructType.fromJson(version.details["schema"])
         if version.details["form"] == "csv":
-            return read_csv(self.spark, paths, schema)
-        return self.spark.read.load(paths, version.details["form"], schema)
+            return read_csv(self.spark, paths, version.schema)
+        return self.spark.read.load(paths, version.details["form"], version.schema)
 
     def read_document(self, file_name: str) -> str:
         return self.files.read_text(f"{self.current().folder}/{file_name}")
