@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis.strategies import integers
 
 from understudy.operators.neighbours import boxes
+from understudy.operators.neighbours import search as neighbour_join
 from understudy.operators.neighbours.search import Space, nearest_neighbours
 
 SPACE = Space(["x", "y", "z"], ["colour", "shape"])
@@ -17,9 +18,9 @@ def random_points(seed, n_points, n_labels=4, whole=False):
     return np.hstack([numbers, random.integers(-1, n_labels, (n_points, 2))]).astype(float)
 
 
-def all_distances(queries, targets):
+def all_distances(queries, targets, n_labels=100):
     def spelled_out(points):
-        return np.hstack([points[:, :3], *(points[:, [axis]] == np.arange(100) for axis in (3, 4))])
+        return np.hstack([points[:, :3], *(points[:, [axis]] == np.arange(n_labels) for axis in (3, 4))])
 
     targets = spelled_out(targets)
     return np.array([np.linalg.norm(targets - query, axis=1) for query in spelled_out(queries)])
@@ -77,3 +78,21 @@ def test_a_query_reaches_only_a_few_of_many_leaves(n_labels):
     ]
     rows, _ = cell.tree.leaves_within(queries, np.array(at_home))
     assert len(cell.members) > 500 and np.median(np.bincount(rows)) <= 3
+
+
+def test_a_label_that_targets_nearly_lack_does_not_send_queries_everywhere(search, monkeypatch):
+    queries, targets = random_points(8, 200), random_points(9, 30_000)
+    queries[:, 3:], targets[:, 3:] = (1, 0), (0, 0)
+    targets[:40] += (40, 0, 0, 1, 0)
+    targets[40:80] += (-40, 0, 0, 1, 0)
+    visits, meet = [], neighbour_join._meet
+
+    def counting_visits(visitors, *others):
+        visits.append(visitors.rows.count())
+        return meet(visitors, *others)
+
+    monkeypatch.setattr(neighbour_join, "_meet", counting_visits)
+    monkeypatch.setattr(neighbour_join, "MAX_CELL_TARGETS", 200)
+    found = search(queries, targets)
+    assert [row.distance for row in found] == pytest.approx(all_distances(queries, targets, n_labels=2).min(1))
+    assert sum(visits) < 5 * len(queries)

@@ -6,6 +6,7 @@ as their indicators would be: each that is not -1 adds 1 to the squared distance
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -137,14 +138,17 @@ class Cell:
         self.members = _grouped(np.arange(len(targets)), self.tree.leaf_of(targets))
 
     def nearest(self, queries: np.ndarray, limits: np.ndarray, k: int, shrink: float) -> Matches:
-        """Each query's ``k`` nearest targets within its limit, ordered by query and distance."""
+        """Each query's ``k`` nearest targets within its limit, ordered by query and distance.
+
+        Below 1, ``shrink`` gives up on targets that would not cut a squared distance by that factor.
+        """
         home = self.tree.nearby_leaf(queries)
         found = _best([self._scan(queries, *each, k) for each in _grouped(np.arange(len(home)), home).items()], k)
         rows, leaves = self.tree.leaves_within(queries, np.minimum(limits, kth_distance(found, len(home), k) * shrink))
         away = leaves != home[rows]
         others = (self._scan(queries, *each, k) for each in _grouped(rows[away], leaves[away]).items())
         found = _best([found, *others], k)
-        return Matches(*(part[found.squared <= limits[found.query]] for part in found))
+        return Matches(*(part[found.squared * shrink <= limits[found.query]] for part in found))
 
     def _scan(self, queries: np.ndarray, leaf: int, rows: np.ndarray, k: int) -> Matches:
         """Rank a leaf's targets by a matrix product, then measure the winners without its rounding error."""
@@ -168,7 +172,8 @@ class CellSearch:
     """What a task does with the visitors and the targets of a cell: one row per visitor and match.
 
     Rows have the visitors' ``kept`` columns and the targets' ``brought`` ones, of which the first
-    breaks ties. Given the ``tree`` of all cells, they also say which cells could hold a better match.
+    breaks ties. Given the ``atlas`` of all cells, a tree and a sample of the targets, they also say
+    which cells could hold a better match.
     """
 
     axes: list[str]
@@ -177,11 +182,11 @@ class CellSearch:
     brought: list[str]
     k: int
     shrink: float
-    tree: Broadcast | None = None
+    atlas: Broadcast | None = None
 
     @property
     def added_columns(self) -> str:
-        return "squared double" if self.tree is None else "squared double, limit double, reach array<int>"
+        return "squared double" if self.atlas is None else "squared double, limit double, reach array<int>"
 
     def run(self, visitors: pa.Table, hosts: pa.Table) -> pa.Table:
         if not len(visitors) or not len(hosts):
@@ -196,9 +201,9 @@ class CellSearch:
         found = cell.nearest(points, visitors["limit"].to_numpy(), self.k, self.shrink)
         columns = {name: visitors[name].take(found.query) for name in self.kept}
         columns |= {name: hosts[name].take(found.target) for name in self.brought} | {"squared": found.squared}
-        if self.tree is not None:
-            limits = kth_distance(found, len(points), self.k) * self.shrink
-            rows, reached = BoxTree(**self.tree.value).leaves_within(points, limits)
+        if self.atlas is not None:
+            limits = self._limits(points, found)
+            rows, reached = BoxTree(**self.atlas.value["tree"]).leaves_within(points, limits)
             # A visitor's first match carries its list of cells; any further ones get an empty list.
             ends = np.cumsum(np.bincount(rows, minlength=len(points))[found.query] * (ranks(found) == 0))
             reached = pa.array(reached[np.argsort(rows, kind="stable")], pa.int32())
@@ -206,6 +211,19 @@ class CellSearch:
             columns["reach"] = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), reached)
         return pa.table(columns)
 
+    def _limits(self, points: np.ndarray, found: Matches) -> np.ndarray:
+        """How far each query has to look. One that fared badly at home asks the sample for a tighter bound."""
+        limits = kth_distance(found, len(points), self.k) * self.shrink
+        far = np.flatnonzero(limits >= 1)
+        if len(far) and len(self.atlas.value["sample"]):
+            sampled = self._sample.nearest(points[far], limits[far], self.k, shrink=1.0)
+            limits[far] = np.minimum(limits[far], kth_distance(sampled, len(far), self.k) * (1 + 1e-9))
+        return limits
+
+    @cached_property
+    def _sample(self) -> Cell:
+        return Cell(self.atlas.value["sample"], self.n_numbers)
+
 
 def ranks(found: Matches) -> np.ndarray:
     """The place, from 0, of each of some ordered matches among those of its query."""

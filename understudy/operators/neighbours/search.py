@@ -80,7 +80,8 @@ def nearest_neighbours(
     """
     spark, brought = queries.sparkSession, [NEIGHBOUR_ID, *carry]
     queries, targets = space.points(queries), space.points(targets, carry).withColumnRenamed(ROW_ID, NEIGHBOUR_ID)
-    tree = _cut_space(targets, space, targets.count() if n_targets is None else n_targets)
+    sample = _sample(targets, space, targets.count() if n_targets is None else n_targets)
+    tree = BoxTree.around(sample, len(space.numbers), SAMPLES_PER_CELL)
     outline = spark.sparkContext.broadcast(vars(tree))
 
     def settle_targets() -> _Cells:
@@ -93,7 +94,8 @@ def nearest_neighbours(
 
     cells, first = in_parallel(spark, settle_targets, send_queries_home)
     task = CellSearch(space.axes, len(space.numbers), [ROW_ID], brought, k, shrink=(1 + slack) ** -2)
-    at_home = materialise(_meet(first, cells, replace(task, kept=[ROW_ID, *space.axes, "cell"], tree=cells.tree)))
+    atlas = spark.sparkContext.broadcast({"tree": vars(cells.tree), "sample": sample})
+    at_home = materialise(_meet(first, cells, replace(task, kept=[ROW_ID, *space.axes, "cell"], atlas=atlas)))
     further = _Visits.of(
         at_home.select(ROW_ID, *space.axes, "limit", F.col("cell").alias("home"), F.explode("reach").alias("cell"))
         .withColumn("shard", F.explode(_numbers_below(_per_cell(cells.shards))))
@@ -112,7 +114,7 @@ class _Cells:
     """The targets with their ``cell``, the tree of the cells' boxes, and the number of shards of each cell."""
 
     targets: DataFrame
-    tree: Broadcast
+    tree: BoxTree
     shards: list[int]
 
 
@@ -129,13 +131,13 @@ class _Visits:
         return cls(rows, {cell: visitors for cell, _, visitors in counts})
 
 
-def _cut_space(targets: DataFrame, space: Space, n_targets: int) -> BoxTree:
-    """A tree whose leaves are the cells. The bounded sample behind it steers the shuffle, not the result."""
+def _sample(targets: DataFrame, space: Space, n_targets: int) -> np.ndarray:
+    """About a million distinct targets at most, by which space is cut. They steer the search, not its result."""
     cores = targets.sparkSession.sparkContext.defaultParallelism
     per_cell = min(max(n_targets / (4 * cores), MIN_CELL_TARGETS), MAX_CELL_TARGETS)
     share = min(SAMPLES_PER_CELL / per_cell, MAX_SAMPLE / max(n_targets, 1))
     sample = targets.select(*space.axes).where(draws.uniform(0, "cells", *map(F.col, space.axes)) < share).distinct()
-    return BoxTree.around(np.column_stack(sample.toArrow().columns), len(space.numbers), SAMPLES_PER_CELL)
+    return np.column_stack(sample.toArrow().columns)
 
 
 def _first_copies(targets: DataFrame, space: Space, k: int) -> DataFrame:
@@ -167,8 +169,7 @@ def _enclose(targets: DataFrame, tree: BoxTree, space: Space) -> _Cells:
     low, high = (np.reshape([row[index] for row in found], (len(found), len(space.axes))) for index in (2, 3))
     bits = np.array([row[4] for row in found], np.int64).reshape(len(found), len(labels))
     shards = np.ceil(np.bincount(cells, counts, minlength=len(tree.left)) / SHARD_TARGETS).astype(int)
-    enclosing = targets.sparkSession.sparkContext.broadcast(vars(tree.enclosing(cells, low, high, bits)))
-    return _Cells(targets, enclosing, shards.tolist())
+    return _Cells(targets, tree.enclosing(cells, low, high, bits), shards.tolist())
 
 
 def _meet(visits: _Visits, cells: _Cells, task: CellSearch) -> DataFrame:
