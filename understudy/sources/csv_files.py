@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from understudy.sources.files import batch_limit
+
 DIALECT = {
     "header": True,
     "escape": '"',
@@ -46,9 +48,7 @@ def watch_csv(spark: SparkSession, folder: str, columns: list[str], files_per_ba
     schema = StructType()
     for name in columns:
         schema.add(name, "string")
-    reader = spark.readStream.options(**DIALECT, multiLine=True, enforceSchema=False)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.options(**DIALECT, **batch_limit(files_per_batch), multiLine=True, enforceSchema=False)
     return reader.csv(folder, schema)
 
 

@@ -9,6 +9,13 @@ from typing import Any
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+BYTES_PER_BATCH = 256 << 30
+
+
+def batch_limit(files_per_batch: int | None) -> dict[str, int]:
+    """The option that makes a stream of files work off a backlog in batches of a bounded size."""
+    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+
 
 class Files:
     """File access through the session's Hadoop configuration, so with the credentials Spark uses."""

@@ -5,6 +5,7 @@ from pyspark.sql.types import StructType
 
 from understudy.operators.sampling import with_row_ids
 from understudy.sources.csv_files import CsvFormat, read_csv
+from understudy.sources.files import batch_limit
 
 CSV_SUFFIXES = (".csv", ".csv.gz", ".tsv", ".txt")
 
@@ -30,9 +31,7 @@ def watch_parquet(
 ) -> DataFrame:
     """The Parquet files that arrive under ``path`` as a stream. Without a schema, one must be there."""
     reader = spark.readStream.schema(schema or spark.read.parquet(path).schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return reader.options(**batch_limit(files_per_batch)).parquet(path)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
