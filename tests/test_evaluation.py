@@ -115,6 +115,14 @@ def test_a_report_refuses_what_it_cannot_score(shop, arguments):
         scores.evaluate(Comparison.of(shop, shop), *arguments)
 
 
+@pytest.mark.parametrize("ids", ["77", "ab"])
+def test_csv_rows_are_told_apart_whatever_their_own_ids(spark, tmp_path, ids):
+    (tmp_path / "real.csv").write_text("ID,x\n" + "".join(f"{each},1\n" for each in ids))
+    (tmp_path / "fake.tsv").write_text("id\tmade\n1\t2.5\n")
+    rows = evaluation.read_pair(spark, str(tmp_path / "real.csv"), str(tmp_path / "fake.tsv")).rows
+    assert rows_of(rows) == [(FAKE, 0, 2), (REAL, 0, 1), (REAL, 1, 1)]
+
+
 def test_a_csv_table_is_a_perfect_copy_of_itself(spark, shop, warehouse, tmp_path):
     path = str(tmp_path / "shop.csv")
     write_csv(shop.drop("id"), path)

@@ -13,7 +13,7 @@ from understudy.plans import catalog, ingestion, preparation, synthesis, text
 from understudy.plans.release import release_delivery
 from understudy.plans.runs import Remarks
 from understudy.queries import synthesis as synthesis_queries
-from understudy.sources.csv_files import write_csv
+from understudy.sources.csv_files import CsvFormat, write_csv
 from understudy.sources.tables import read_table, table_path
 
 WRITES = """
@@ -49,6 +49,13 @@ def test_loading_a_delivery(warehouse, tmp_path):
         ingestion.load_delivery(warehouse, "incidents", str(delivery))
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+def test_a_spreadsheet_export_with_a_byte_order_mark_and_a_cut_off_line(warehouse, tmp_path, multiline):
+    (tmp_path / "sheet.csv").write_bytes('"event_year",fatalities\r\n2019,3\r\n2020\r\n'.encode("utf-8-sig"))
+    table = ingestion.load_delivery(warehouse, "incidents", str(tmp_path / "sheet.csv"), CsvFormat(multiline=multiline))
+    assert rows_of(table.read().select("event_year", "fatalities")) == [("2019", 3), ("2020", None)]
+
+
 @pytest.mark.parametrize("encoding", ["utf-8", "latin-1"])
 def test_loading_a_file_without_a_model(spark, warehouse, tmp_path, encoding):
     (tmp_path / "towns.csv").write_text("town,spare\n Fjørnal,N/A\n?,\n", encoding)

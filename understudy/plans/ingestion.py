@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from understudy.operators import cleaning
 from understudy.operators.cleaning import Delivery
-from understudy.operators.sampling import with_row_ids
+from understudy.operators.sampling import renumbered
 from understudy.plans.runs import Remarks, Run
 from understudy.session import in_parallel, once
 from understudy.sources.csv_files import CsvFormat, read_csv
@@ -57,9 +57,9 @@ def read_untyped(
 
 
 def store_untyped(warehouse: Warehouse, name: str, cells: DataFrame, remarks: Remarks = Remarks()) -> list[str]:
-    """Store cleaned cells in the raw stage without their wholly missing columns, and name those."""
+    """Store cleaned cells in the raw stage, with new ids and without their wholly missing columns; name those."""
     run, table = Run(warehouse, remarks), warehouse.table("raw", name)
     dropped = cleaning.wholly_missing_columns(cells)
-    table.write(with_row_ids(cells.drop(*dropped)))
+    table.write(renumbered(cells.drop(*dropped)))
     run.log(table, subtype="untyped", dropped_columns=dropped)
     return dropped

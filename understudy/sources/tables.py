@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from understudy.operators.sampling import with_row_ids
+from understudy.schema import ROW_ID
 from understudy.sources.csv_files import CsvFormat, read_csv
 from understudy.sources.files import batch_limit
 
-CSV_SUFFIXES = (".csv", ".csv.gz", ".tsv", ".txt")
+SEPARATORS = {".csv": ",", ".csv.gz": ",", ".tsv": "\t", ".tsv.gz": "\t"}
 
 
 def table_path(folder: str, name: str) -> str:
@@ -20,9 +21,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_rows(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:
-    """A table with row ids. It is read as CSV, with inferred types, if its name or a ``separator`` says so."""
-    if separator or path.lower().endswith(CSV_SUFFIXES):
-        return with_row_ids(read_csv(spark, path, csv=CsvFormat(separator or ","), infer_types=True))
+    """A table with row ids. It is read as CSV, with inferred types, if its name or a ``separator`` says so.
+
+    Nothing keeps the ids in a CSV file from repeating, so its rows always get new ones.
+    """
+    separator = separator or next((usual for end, usual in SEPARATORS.items() if path.lower().endswith(end)), None)
+    if separator:
+        return with_row_ids(read_csv(spark, path, csv=CsvFormat(separator), infer_types=True).drop(ROW_ID))
     return with_row_ids(spark.read.parquet(path))
 
 
