@@ -1,6 +1,7 @@
 """Components, roles, alignment and the reports that bring all measures together."""
 
 import math
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -68,6 +69,12 @@ def test_roles_follow_types_names_and_the_threshold(shop):
     assert Comparison.of(shop, shop, category_threshold=3).categorical == ["a.count", "label"]
 
 
+def test_timestamps_are_numbers_once_the_categories_are_named(frame):
+    visits = frame("id int, ward string, seen timestamp_ntz", (1, "north", datetime(1970, 1, 1, 0, 1)))
+    assert Comparison.of(visits, visits).numeric == []
+    assert Comparison.of(visits, visits, ["ward"]).profiles[FAKE].columns["seen"].mean == 60
+
+
 def test_alignment_by_name_by_position_and_not_at_all(frame):
     real = frame("id int, a bigint, b double, c string", (1, 1, 1.0, "x"))
     assert align(real, frame("id int, c string, a double", (1, "y", 2.9)))[0].columns == ["id", "a", "c"]

@@ -23,7 +23,7 @@ commands = Commands()
 
 REPORT = option("name", "the folder of reports to write to")
 WRITES = option("path", "Parquet with index_name, doc_key, doc_version and entity_count")
-CATEGORICAL = names("--categorical", "numeric columns that are categories; all non-numeric ones are")
+CATEGORICAL = names("--categorical", "text always is; timestamps are unless other columns are named here")
 MEASURE = option("--measure", choices=list(CORRELATIONS), default="pearson")
 PAIR = (
     REPORT,

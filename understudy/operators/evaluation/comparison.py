@@ -11,9 +11,9 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
-from understudy.functions.columns import col, constant, finite
+from understudy.functions.columns import col, constant, epoch_seconds, finite
 from understudy.operators.reshape import melt, union_all
 from understudy.schema import ROW_ID, data_columns, require_columns
 
@@ -26,6 +26,8 @@ MISSING_LABEL = "[NAN]"
 
 MAX_TABLES = 10_000
 
+Moment = DateType | TimestampType | TimestampNTZType
+
 
 @dataclass(frozen=True)
 class Summary:
@@ -70,22 +72,24 @@ class Comparison:
         """The real table alone, which decides the roles of the columns.
 
         A column is categorical if it is named so, is not numeric, or has no more than
-        ``category_threshold`` different values.
+        ``category_threshold`` different values. If any are named, the other dates and timestamps
+        count as numbers, in epoch seconds.
         """
         columns = data_columns(real)
         require_columns(real, categorical, "the real table")
         if KIND in map(str.lower, columns):
             raise ValueError(f"rename the column {KIND!r}: that name tells the compared tables apart")
-        numeric = [name for name in columns if isinstance(real.schema[name].dataType, NumericType)]
+        measurable = NumericType | Moment if categorical else NumericType
+        numeric = [name for name in columns if isinstance(real.schema[name].dataType, measurable)]
         if category_threshold and numeric:
-            values = melt(real, {name: col(name).cast("double") for name in numeric}).dropna().distinct()
+            values = melt(real, {name: _number(real, name).cast("double") for name in numeric}).dropna().distinct()
             varied = values.groupBy("column_name").count().where(F.col("count") > category_threshold)
             numeric = [row.column_name for row in varied.collect()]
         categorical = [name for name in columns if name in categorical or name not in numeric]
-        return cls(_tagged(real, F.lit(REAL), columns), columns, categorical)
+        return cls(_tagged(real, F.lit(REAL), columns, categorical), columns, categorical)
 
     def including(self, table: DataFrame, kind: Column) -> "Comparison":
-        return replace(self, rows=union_all([self.rows, _tagged(table, kind, self.columns)]))
+        return replace(self, rows=union_all([self.rows, _tagged(table, kind, self.columns, self.categorical)]))
 
     def including_runs(self, runs: DataFrame, run_column: str = "run_name") -> "Comparison":
         """Add the aligned rows of several synthesiser runs, each run as the kind ``trial:<name>``."""
@@ -141,8 +145,13 @@ class Comparison:
         return self.rows.withColumns(labels | numbers)
 
 
-def _tagged(table: DataFrame, kind: Column, columns: Sequence[str]) -> DataFrame:
-    return table.select(kind.alias(KIND), ROW_ID, *map(col, columns))
+def _tagged(table: DataFrame, kind: Column, columns: Sequence[str], categorical: Sequence[str]) -> DataFrame:
+    values = (col(name) if name in categorical else _number(table, name).alias(name) for name in columns)
+    return table.select(kind.alias(KIND), ROW_ID, *values)
+
+
+def _number(table: DataFrame, name: str) -> Column:
+    return epoch_seconds(col(name)) if isinstance(table.schema[name].dataType, Moment) else col(name)
 
 
 def _summary(n_rows: int, n_values: int, low: float, high: float, mean: float, variance: float) -> Summary:
