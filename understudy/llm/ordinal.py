@@ -7,7 +7,6 @@ no other feature could improve it.
 """
 
 import warnings
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +15,8 @@ from understudy.llm.arrays import list_sums
 from understudy.llm.hashing import HashTable
 
 FEATURES_PER_PASS = 200
-MOST_STEPS = 20_000
+MOST_STEPS = 200
+DAMPING = 1e-3
 
 # A fit is done when no gradient is further than this share of its penalty from where it should be.
 TOLERANCE = 0.05
@@ -52,69 +52,85 @@ def fit_ordinal(features: np.ndarray, bounds: np.ndarray, ratings: np.ndarray, p
     column, penalties = column[column > 0] - 1, 1 + penalty * np.sqrt(counts)
 
     below = np.cumsum(np.bincount(level))[:-1] / len(level)
-    cuts = np.log(below / (1 - below))
-    cuts, weights = np.append(cuts[0], np.log(np.diff(cuts))), np.zeros(len(names))
-    working = np.zeros(len(names), bool)
-    while True:
-        _, slopes, _ = _loss(np.bincount(row, weights[column], len(level)), cuts, level)
-        excess = np.abs(np.bincount(column, slopes[row], len(names))) / penalties * ~working
-        entering = np.argsort(-excess, kind="stable")[: min(FEATURES_PER_PASS, np.sum(excess > 1 + TOLERANCE))]
+    thresholds, weights = np.log(below / (1 - below)), np.zeros(len(names))
+    for _ in range(MOST_STEPS):
+        at = _Likelihood(np.bincount(row, weights[column], len(level)), thresholds, level)
+        excess = np.abs(np.bincount(column, at.slopes[row], len(names))) / penalties * (weights == 0)
+        entering = np.argsort(-excess, kind="stable")[: min(FEATURES_PER_PASS, np.sum(excess > 1 + 2 * TOLERANCE))]
         if not len(entering):
-            return OrdinalModel(grades, _thresholds(cuts), HashTable(names[weights != 0], weights[weights != 0]))
+            break
+        working = weights != 0
         working[entering] = True
-        cells = working[column]
-        objective = _objective(row[cells], (np.cumsum(working) - 1)[column[cells]], level, len(cuts))
-        start, costs = np.append(cuts, weights[working]), np.append(0 * cuts, penalties[working])
-        steps = 1 / np.append(np.full(len(cuts), len(level)), counts[working])
-        cuts, weights[working] = np.split(_minimise(objective, start, costs, steps), [len(cuts)])
-
-
-def _thresholds(cuts: np.ndarray) -> np.ndarray:
-    """The first threshold and the logarithms of the distances to the next ones, as ordered thresholds."""
-    return np.cumsum(np.append(cuts[0], np.exp(np.clip(cuts[1:], -30, 30))))
-
+        cells, design = working[column], np.zeros((len(level), working.sum()))
+        design[row[cells], (np.cumsum(working) - 1)[column[cells]]] = 1
+        thresholds, weights[working] = _newton(design, level, thresholds, weights[working], penalties[working])
+    else:
+        warnings.warn(f"the ordinal regression did not settle in {MOST_STEPS} passes", stacklevel=2)
+    return OrdinalModel(grades, thresholds, HashTable(names[weights != 0], weights[weights != 0]))
 
-def _loss(scores: np.ndarray, cuts: np.ndarray, level: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """The negative log-likelihood, and its gradients by the scores and by the cuts."""
-    edges = np.concatenate([[-np.inf], _thresholds(cuts), [np.inf]])
-    too_low, too_high = np.logaddexp(0, edges[level] - scores), np.logaddexp(0, scores - edges[level + 1])
-    widths, n_between = np.diff(edges[1:-1]), np.bincount(level)[1:-1]
-    loss = too_low.sum() + too_high.sum() - n_between @ np.log(-np.expm1(-widths))
-    up, down = -np.expm1(-too_low), -np.expm1(-too_high)
-    by_cut = np.cumsum((np.bincount(level, up)[1:] - np.bincount(level, down)[:-1])[::-1])[::-1]
-    by_cut[1:] = widths * (by_cut[1:] + n_between * np.exp(-widths) / np.expm1(-widths))
-    return loss, down - up, by_cut
 
+class _Likelihood:
+    """The negative log-likelihood of rows' levels, and its derivatives.
 
-def _objective(
-    row: np.ndarray, column: np.ndarray, level: np.ndarray, n_cuts: int
-) -> Callable[[np.ndarray], tuple[float, np.ndarray]]:
-    row = row.astype(np.intp)
-
-    def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
-        loss, slopes, by_cut = _loss(np.bincount(row, point[n_cuts:][column], len(level)), point[:n_cuts], level)
-        return loss, np.append(by_cut, np.bincount(column, slopes[row]))
-
-    return loss_and_gradient
+    A level's probability is that of passing the threshold below it, times that of not passing the
+    one above, times a factor that depends on their distance alone and keeps them in order.
+    """
 
+    def __init__(self, scores: np.ndarray, thresholds: np.ndarray, level: np.ndarray) -> None:
+        cut = np.arange(len(thresholds))
+        side = (level[:, None] == cut).astype(float) - (level[:, None] == cut + 1)
+        losses = np.logaddexp(0, side * (scores[:, None] - thresholds)) * (side != 0)
+        wrong = -np.expm1(-losses)
+        self.pulls, self.curvatures = side * wrong, wrong * (1 - wrong)
+        self.slopes = self.pulls.sum(axis=1)
+        self.apart, self.n_between = -np.expm1(-np.diff(thresholds)), np.bincount(level)[1:-1]
+        self.loss = losses.sum() - self.n_between @ np.log(self.apart) if np.all(self.apart > 0) else np.inf
+
+    def derivatives(self, design: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The gradient and the Hessian, by the thresholds and then the weights."""
+        steps, odds = np.diff(np.eye(len(self.apart) + 1), axis=0), self.n_between * (1 - self.apart) / self.apart
+        gradient = np.append(-self.pulls.sum(axis=0) - odds @ steps, self.slopes @ design)
+        corner = np.diag(self.curvatures.sum(axis=0)) + steps.T * (odds / self.apart) @ steps
+        edge, scaled = -self.curvatures.T @ design, design * np.sqrt(self.curvatures.sum(axis=1, keepdims=True))
+        return gradient, np.block([[corner, edge], [edge.T, scaled.T @ scaled]])
+
+
+def _newton(
+    design: np.ndarray, level: np.ndarray, thresholds: np.ndarray, weights: np.ndarray, penalties: np.ndarray
+) -> list[np.ndarray]:
+    """The best thresholds and weights for the features of ``design``, by proximal Newton steps."""
+    n_cuts = len(thresholds)
+    point, costs = np.append(thresholds, weights), np.append(np.zeros(n_cuts), penalties)
+
+    def likelihood(point: np.ndarray) -> _Likelihood:
+        return _Likelihood(design @ point[n_cuts:], point[:n_cuts], level)
 
-def _minimise(
-    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, costs: np.ndarray, steps: np.ndarray
-) -> np.ndarray:
-    """Minimise ``objective`` plus ``costs`` times the absolute values, by accelerated proximal gradient steps."""
-    ahead, streak = point, 0
     for _ in range(MOST_STEPS):
-        loss, gradient = objective(ahead)
-        while True:
-            plain = ahead - steps * gradient
-            moved = np.sign(plain) * np.maximum(np.abs(plain) - steps * costs, 0)
-            move = moved - ahead
-            if objective(moved)[0] <= loss + gradient @ move + move @ (move / steps) / 2 + 1e-9:
-                break
-            steps = steps / 2
-        if np.all(np.abs(move) / steps <= TOLERANCE * np.maximum(costs, 1)):
+        here = likelihood(point)
+        gradient, hessian = here.derivatives(design)
+        if _is_optimal(point, gradient, costs, TOLERANCE):
+            break
+        move = _minimise_quadratic(point, gradient, hessian + DAMPING * np.eye(len(point)), costs) - point
+        while likelihood(point + move).loss + costs @ np.abs(point + move) > here.loss + costs @ np.abs(point):
+            move /= 2
+        point = point + move
+    return np.split(point, [n_cuts])
+
+
+def _is_optimal(point: np.ndarray, gradient: np.ndarray, costs: np.ndarray, tolerance: float) -> bool:
+    off = np.where(point == 0, np.abs(gradient) - costs, np.abs(gradient + costs * np.sign(point)))
+    return bool(np.all(off <= tolerance * np.maximum(costs, 1)))
+
+
+def _minimise_quadratic(origin: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """Approach the minimum of a quadratic plus ``costs`` times the absolute values, by accelerated gradient steps."""
+    steps = 1 / np.abs(hessian).sum(axis=1)
+    point, ahead, streak = origin, origin, 0
+    for _ in range(10 * MOST_STEPS):
+        plain = ahead - steps * (gradient + hessian @ (ahead - origin))
+        moved = np.sign(plain) * np.maximum(np.abs(plain) - steps * costs, 0)
+        if streak % 10 == 0 and _is_optimal(moved, gradient + hessian @ (moved - origin), costs, TOLERANCE / 2):
             return moved
-        streak = streak + 1 if (move / steps) @ (moved - point) > 0 else 0
-        point, ahead, steps = moved, moved + streak / (streak + 3) * (moved - point), steps * 1.1
-    warnings.warn(f"the ordinal regression did not settle in {MOST_STEPS} steps", stacklevel=2)
+        streak = streak + 1 if (moved - ahead) / steps @ (moved - point) > 0 else 0
+        point, ahead = moved, moved + streak / (streak + 3) * (moved - point)
     return point
