@@ -6,7 +6,7 @@ Its size and cost depend on the capacity, not on the number of pieces.
 
 from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -18,15 +18,31 @@ class Pattern(NamedTuple):
 
 
 def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
-    """Complete each piece, longest first, by others that fill its sequence exactly; then best-fit what is left."""
-    index, patterns, residuals = SumIndex(counts, capacity), [], {}
+    """Complete each piece, longest first, by others that fill its sequence exactly; then best-fit what is left.
+
+    The last exact patterns hold the shortest pieces. They are given up if their pieces save a sequence
+    by filling the gaps beside the residuals.
+    """
+    index, patterns, residuals = SumIndex(counts, capacity), [], Counter()
     for length in sorted(counts, reverse=True):
         while index.counts[length]:
             if pattern := index.consume_around(length):
                 patterns.append(pattern)
             else:
                 residuals[length] = index.withdraw(length)
-    return patterns + best_fit(residuals, capacity)
+    fewest_possible = -(sum(length * count for length, count in counts.items()) // -capacity)
+    plan, given_up = patterns + best_fit(residuals, capacity), 1
+    while patterns and count_sequences(plan) > fewest_possible:
+        for lengths, sequences in patterns[-given_up:]:
+            for length in lengths:
+                residuals[length] += sequences
+        patterns, given_up = patterns[:-given_up], 2 * given_up
+        plan = min(plan, patterns + best_fit(residuals, capacity), key=count_sequences)
+    return plan
+
+
+def count_sequences(plan: Iterable[Pattern]) -> int:
+    return sum(pattern.sequences for pattern in plan)
 
 
 def best_fit(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
