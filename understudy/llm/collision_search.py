@@ -26,9 +26,10 @@ SHARD_COMPONENTS = 1 << 20
 SHARD_VECTORS = 16_384
 QUERIES_PER_STEP = 128
 
-# Vectors are lifted onto the unit sphere, so no distance exceeds the last radius.
-FIRST_RADIUS, LAST_RADIUS = 0.5, 2.0
-GROWTH_WHILE_EMPTY, GROWTH = 1.25, 1.08
+# Vectors are lifted onto the unit sphere, so no distance exceeds the last radius. Unrelated vectors
+# crowd at a right angle to the query, and the radius grows by ever smaller steps as it nears them.
+FIRST_RADIUS, RIGHT_ANGLE, LAST_RADIUS = 0.5, sqrt(2), 2.0
+STEP_SHARE, SMALLEST_STEP = 0.25, 0.03
 WINDOW_RADII = 1.5
 MARKS = 128
 
@@ -150,9 +151,9 @@ class CollisionIndex:
                     best[query], scores[query] = rows[top], merged[top]
                 if len(best[query]) == k:
                     needed[place] = sqrt(max(2 - 2 * self.lifted[best[query][-1], :-1] @ units[query], 0))
-            growth = np.where([len(best[query]) for query in active], GROWTH, GROWTH_WHILE_EMPTY)
+            step = np.maximum(STEP_SHARE * np.abs(RIGHT_ANGLE - radius[active]), SMALLEST_STEP)
             unsettled = needed > radius[active]
-            radius[active] = np.minimum(radius[active] * growth, needed)
+            radius[active] = np.minimum(radius[active] + step, needed)
             active = active[unsettled]
         asker = np.repeat(np.arange(len(ids)), list(map(len, best)))
         return asker, self.ids[np.concatenate(best)], np.concatenate(scores)
