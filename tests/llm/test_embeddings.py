@@ -7,7 +7,7 @@ import pytest
 from tests.llm.support import bag, corpus, groups_of, smallest_id
 from understudy.llm import queries
 from understudy.llm.cap_filters import CapFilters
-from understudy.llm.collision_search import CollisionIndex, collision_threshold, nearest_by_inner_product
+from understudy.llm.collision_search import CollisionIndex, nearest_by_inner_product
 from understudy.llm.near_vectors import group_near_vectors
 from understudy.llm.vectors import unit_rows
 from understudy.sources.tables import read_table
@@ -96,8 +96,8 @@ def test_ties_few_candidates_and_odd_rows(spark):
 
 def test_collisions_spare_most_vectors_their_verification():
     vectors, ids = unit_rows(np.random.default_rng(4).standard_normal((16_000, 64))), np.arange(16_000)
-    index = CollisionIndex(ids, vectors, n_projections=128, seed=0)
-    query, found, _ = index.search(ids[:50], vectors[:50], 20, collision_threshold(128, 0.05))
+    index = CollisionIndex(ids, vectors, n_projections=128, miss_rate=0.05, seed=0)
+    query, found, _ = index.search(ids[:50], vectors[:50], 20)
     nearest = np.argsort(-vectors[:50] @ vectors.T)[:, 1:21]
     true = {pair for row in range(50) for pair in product([row], nearest[row])}
     assert len(true & set(zip(query, found))) >= 0.97 * len(true)

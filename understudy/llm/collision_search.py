@@ -10,8 +10,7 @@ Every row is in one shard, every block of queries meets every shard, and the sha
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import accumulate
-from math import ceil, comb, erf, sqrt
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +31,7 @@ FIRST_RADIUS, RIGHT_ANGLE, LAST_RADIUS = 0.5, sqrt(2), 2.0
 STEP_SHARE, SMALLEST_STEP = 0.25, 0.03
 WINDOW_RADII = 1.5
 MARKS = 128
+TRIAL_DIRECTIONS = 2_000
 
 
 def nearest_by_inner_product(
@@ -74,16 +74,16 @@ def nearest_by_inner_product(
         return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1)))
 
     queries, rows = usable(queries).distinct(), usable(rows)
-    n_shards, threshold = group_total(rows), collision_threshold(n_projections, miss_rate)
+    n_shards = group_total(rows)
     n_blocks = max(group_total(queries), rows.sparkSession.sparkContext.defaultParallelism // n_shards)
 
     def search_tile(asked: pa.Table, shard: pa.Table) -> Iterator[Columns]:
         if len(asked) and len(shard):
             shard = shard.sort_by("id")
-            index = CollisionIndex(*numbers(shard, "id"), matrix(shard["vector"]), n_projections, seed)
+            index = CollisionIndex(*numbers(shard, "id"), matrix(shard["vector"]), n_projections, miss_rate, seed)
             for start in range(0, len(asked), QUERIES_PER_STEP):
                 some = asked.slice(start, QUERIES_PER_STEP)
-                query, ids, scores = index.search(*numbers(some, "id"), matrix(some["vector"]), k, threshold)
+                query, ids, scores = index.search(*numbers(some, "id"), matrix(some["vector"]), k)
                 yield some["id"].take(query), some["mark"].take(query), ids, scores
 
     found = map_cogroups(
@@ -97,13 +97,6 @@ def nearest_by_inner_product(
     return found.select("query_id", rank.alias("rank"), F.col("id").alias(id_column), "score").where(F.col("rank") <= k)
 
 
-def collision_threshold(n_projections: int, miss_rate: float) -> int:
-    """The most collisions that can be asked for if a vector at the radius may fall short ``miss_rate`` of the time."""
-    chance, n = erf(WINDOW_RADII / sqrt(2)), n_projections
-    at_most = accumulate(comb(n, hits) * chance**hits * (1 - chance) ** (n - hits) for hits in range(n + 1))
-    return sum(share <= miss_rate for share in at_most)
-
-
 class CollisionIndex:
     """One shard's sorted projections.
 
@@ -112,7 +105,7 @@ class CollisionIndex:
     so a window is the difference of two bitmaps, and collisions are counted 64 vectors at a time.
     """
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, n_projections: int, seed: int) -> None:
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, n_projections: int, miss_rate: float, seed: int) -> None:
         self.ids, self.vectors, self.n_verified = ids, vectors, 0
         scaled = vectors / np.abs(vectors).max()
         squares = (scaled**2).sum(axis=1)
@@ -120,6 +113,9 @@ class CollisionIndex:
         random, space = np.random.default_rng(seed), self.lifted.shape[1]
         frames = [random_frame(random, space, min(space, n_projections)) for _ in range(ceil(n_projections / space))]
         self.directions = sqrt(space) * np.hstack(frames).T[:n_projections]
+        # How often a vector just at the radius collides depends only on the direction in which it lies.
+        trials = unit_rows(random.standard_normal((TRIAL_DIRECTIONS, space))) @ self.directions.T
+        self.threshold = int(np.quantile((np.abs(trials) <= WINDOW_RADII).sum(axis=1), miss_rate))
 
         stride, n_words = ceil(len(ids) / MARKS), ceil(len(ids) / 64)
         self.marks, self.before = [], []
@@ -131,7 +127,7 @@ class CollisionIndex:
             self.marks.append(values[order[::stride]])
             self.before.append(bits.reshape(-1, n_words).cumsum(axis=0))
 
-    def search(self, ids: np.ndarray, queries: np.ndarray, k: int, threshold: int) -> tuple[np.ndarray, ...]:
+    def search(self, ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
         """For each neighbour found, the number of its query, its id and its score."""
         units = unit_rows(queries)
         centres = self.directions[:, :-1] @ units.T
@@ -139,7 +135,7 @@ class CollisionIndex:
         best, scores = [np.zeros(0, np.int64)] * len(ids), [np.zeros(0)] * len(ids)
         radius, active = np.full(len(ids), FIRST_RADIUS), np.arange(len(ids))
         while len(active):
-            fresh = self._colliding(centres[:, active], radius[active], threshold) & ~seen[active]
+            fresh = self._colliding(centres[:, active], radius[active]) & ~seen[active]
             seen[active] |= fresh
             self.n_verified += np.count_nonzero(fresh)
             needed = np.full(len(active), LAST_RADIUS)
@@ -158,14 +154,14 @@ class CollisionIndex:
         asker = np.repeat(np.arange(len(ids)), list(map(len, best)))
         return asker, self.ids[np.concatenate(best)], np.concatenate(scores)
 
-    def _colliding(self, centres: np.ndarray, radius: np.ndarray, threshold: int) -> np.ndarray:
+    def _colliding(self, centres: np.ndarray, radius: np.ndarray) -> np.ndarray:
         """A table (query, vector) of who collides often enough. Windows are widened to the next marks."""
         reach = np.where(radius < LAST_RADIUS, WINDOW_RADII * radius, np.inf)
         windows = (
             before[marks.searchsorted(centre + reach, "right")] ^ before[marks[1:].searchsorted(centre - reach)]
             for marks, before, centre in zip(self.marks, self.before, centres)
         )
-        bits = _set_at_least(windows, threshold).view(np.uint8)
+        bits = _set_at_least(windows, self.threshold).view(np.uint8)
         return np.unpackbits(bits, axis=1, count=len(self.ids), bitorder="little").view(bool)
 
 
