@@ -87,8 +87,25 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def single_task_if_small(df: DataFrame, most_rows: int) -> DataFrame:
-    """Spare a summary that is known to be small the shuffles of its further groupings and windows."""
-    return df.coalesce(1) if most_rows <= SINGLE_TASK_ROWS else df
+    """Spare a summary that is known to be small the shuffles of its further groupings and windows.
+
+    The summary is shuffled into the task. Coalescing would also pull in the aggregation that makes it,
+    and with that every mapper's partial counts.
+    """
+    return df.repartition(1) if most_rows <= SINGLE_TASK_ROWS else df
+
+
+@contextmanager
+def with_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def once[T](compute: Callable[[], T]) -> Callable[[], T]:
