@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.datasets import EMOJI, LIGATURE
 from tests.support import assert_follows, assert_same_rows, plan_of, rows_of, uniform_over
-from understudy.operators import codebooks, ordering, sampling
+from understudy.operators import codebooks, joins, ordering, sampling
 from understudy.operators.joins import lookup
 
 
@@ -88,3 +88,17 @@ def test_a_split_depends_on_the_seed_and_on_nothing_else(spark, monkeypatch):
 def test_a_sample_cannot_exceed_its_table(spark):
     with pytest.raises(ValueError, match="cannot choose 4 of 3"):
         sampling.exact_sample(spark.range(3), 4)
+
+
+def test_label_encoding_seeks_hot_keys_without_running_earlier_joins(spark, as_if_huge, monkeypatch):
+    plans, hot_hashes = [], joins._hot_hashes
+    monkeypatch.setattr(joins, "_hot_hashes", lambda rows, key: plans.append(plan_of(rows)) or hot_hashes(rows, key))
+    codebooks.label_encode(spark.range(100).selectExpr("id % 7 AS a", "id % 8 AS b", "id % 9 AS c"), ["a", "b", "c"])
+    assert len(plans) == 3 and not any("Join" in plan for plan in plans)
+
+
+def test_rows_are_filtered_by_a_bitmap_before_a_join_with_too_many_keys(spark, frame, as_if_huge):
+    rows = spark.range(10_000).selectExpr("nullif(id, 5) AS a", "double(id % 2) AS b")
+    found = joins.matching(rows, frame("a int, b double", (None, 1.0), (8, -0.0), (9, 0.0), (-1, 1.0)))
+    assert "BroadcastHashJoin LeftSemi" in plan_of(found)
+    assert rows_of(found) == [(None, 1.0), (8, 0.0)]

@@ -69,6 +69,7 @@ def test_samples(warehouse, awkward_tables, arriving):
     run_with_a_stop("pregen/made", totals.track_samples, warehouse, samples, "run", "made")
     assert_matches_sql(warehouse.report("made/yields").read(), sql, streams_sql.MODEL_YIELDS)
     assert_matches_sql(warehouse.table("pregen", "made").read().drop("id"), sql, text_sql.SOUND_RECORDS)
+    assert "SSTs" in warehouse.files.names_in(f"{warehouse.stream_folder('samples/made')}/state/0/0")
 
 
 @pytest.mark.parametrize("unfinished", ["entity_ledger", text.ENTITY_REPORT])

@@ -102,31 +102,34 @@ def _stored_codebooks(df: DataFrame) -> dict[str, Codebook]:
 
 def encode(df: DataFrame, codebooks: Mapping[str, Codebook]) -> DataFrame:
     """Replace each named column by its code; a value that its codebook lacks gives null."""
-    inline = {}
+    source, inline = df, {}
     for name, codebook in codebooks.items():
         label = _label(df, name)
         if codebook.is_inline:
             position = F.array_position(constant(codebook.labels, "array<string>"), label)
             inline[name] = constant([None, *range(codebook.size)], "array<bigint>")[position.cast("int")]
         else:
-            df = _translate(df, name, label, codebook, "label", "code")
+            df = _translate(df, source, name, label, codebook, "label", "code")
     return df.withColumns(inline)
 
 
 def decode(df: DataFrame, codebooks: Mapping[str, Codebook]) -> DataFrame:
     """Replace the codes in each named column by their labels; a code beyond the last gives null."""
-    inline = {}
+    source, inline = df, {}
     for name, codebook in codebooks.items():
         if codebook.is_inline:
             inline[name] = F.get(constant(codebook.labels, "array<string>"), col(name).cast("int"))
         else:
-            df = _translate(df, name, col(name).cast("bigint"), codebook, "code", "label")
+            df = _translate(df, source, name, col(name).cast("bigint"), codebook, "code", "label")
     return df.withColumns(inline)
 
 
-def _translate(df: DataFrame, name: str, key: Column, codebook: Codebook, source: str, target: str) -> DataFrame:
-    table = codebook.table.select(F.col(source).alias("_from"), F.col(target).alias("_to"))
-    joined = lookup(df.withColumn("_from", key), table, ["_from"], table_bytes=codebook.table_bytes)
+def _translate(
+    df: DataFrame, source: DataFrame, name: str, key: Column, codebook: Codebook, given: str, wanted: str
+) -> DataFrame:
+    """Hot keys are sought in the one column of ``source``, so the joins for earlier columns do not run again."""
+    table, keys = codebook.table.select(given, wanted).toDF("_from", "_to"), source.select(key.alias("_from"))
+    joined = lookup(df.withColumn("_from", key), table, ["_from"], table_bytes=codebook.table_bytes, keys=keys)
     return joined.withColumn(name, F.col("_to")).drop("_from", "_to")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from understudy.operators.joins import lookup
+from understudy.operators.joins import matching
 from understudy.session import materialise
 
 DOCUMENT_KEY = ["index_name", "doc_key"]
@@ -55,7 +55,7 @@ def replacements(writes: DataFrame, counted: DataFrame | None) -> DataFrame:
     if counted is None:
         return arrived.withColumn(REPLACED, F.lit(None).cast(writes.schema["entity_count"].dataType))
     arrived = materialise(arrived)
-    earlier = latest_versions(lookup(counted, arrived.select(*DOCUMENT_KEY), DOCUMENT_KEY, "left_semi"))
+    earlier = latest_versions(matching(counted, arrived.select(*DOCUMENT_KEY)))
     earlier = earlier.withColumnsRenamed({"doc_version": "_version", "entity_count": REPLACED})
     is_newer = F.col("_version").isNull() | (F.col("doc_version") > F.col("_version"))
     return arrived.join(earlier, DOCUMENT_KEY, "left").where(is_newer).drop("_version")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from understudy.functions.columns import col
 from understudy.operators.evaluation.comparison import KIND, REAL, Comparison
-from understudy.operators.joins import lookup
+from understudy.operators.joins import lookup, matching
 from understudy.operators.reshape import melt, union_all
 from understudy.schema import ROW_ID
 
@@ -46,8 +46,8 @@ def with_real_matches(few_rows: DataFrame, real: DataFrame, columns: Sequence[st
     The real table is only scanned for their values, where `copied_rows` would shuffle it.
     """
     values = list(map(col, columns))
-    matching = lookup(real.select(*values), few_rows.select(*values).distinct(), columns, "left_semi")
-    return lookup(few_rows, matching.groupBy(*values).agg(F.count("*").alias("real_matches")), columns)
+    copied = matching(real.select(*values), few_rows.select(*values).distinct())
+    return lookup(few_rows, copied.groupBy(*values).agg(F.count("*").alias("real_matches")), columns)
 
 
 def match_counts(comparison: Comparison) -> DataFrame:

@@ -15,6 +15,7 @@ BROADCAST_BYTES = 64 << 20
 HOT_KEY_ROWS = 500_000
 HOT_KEY_SIGHTINGS = 50
 MAX_HOT_KEYS = 1_000
+BITMAP_WORDS = 1 << 22
 
 
 def measure_bytes(df: DataFrame) -> int:
@@ -35,12 +36,13 @@ def lookup(
     how: str = "left",
     where: Column | None = None,
     table_bytes: int | None = None,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has few rows per key. Null keys match each other.
 
     The table is materialised and measured, unless the caller knows ``table_bytes``. A small one is
     broadcast. A large one is joined by a shuffle in which keys that are very common among ``rows``
-    are dealt out over many tasks.
+    are dealt out over many tasks. They are sought in ``keys``, if that has them more cheaply than ``rows``.
     """
     if table_bytes is None:
         table = materialise(table)
@@ -49,7 +51,7 @@ def lookup(
         return _join(rows, F.broadcast(table), on, how, where)
 
     key_hash = F.xxhash64(*map(col, on))
-    hot_hashes = [] if rows.isStreaming else _hot_hashes(rows, key_hash)
+    hot_hashes = [] if rows.isStreaming else _hot_hashes(rows if keys is None else keys, key_hash)
     if not hot_hashes:
         return _join(rows, table.hint("merge"), on, how, where)
 
@@ -63,6 +65,24 @@ def lookup(
     return _join(dealt, repeated, [*on, "_lane"], how, where).drop("_lane")
 
 
+def matching(rows: DataFrame, few_keys: DataFrame) -> DataFrame:
+    """The ``rows`` that have one of far fewer distinct keys, such as those of a batch. Null keys match each other.
+
+    The rows are scanned, not shuffled. If the keys are too many to broadcast, a bitmap of their hashes
+    is broadcast instead, whose size is fixed, and only the rows that pass it go into a join.
+    """
+    on, few_keys = few_keys.columns, materialise(few_keys)
+    key_bytes = measure_bytes(few_keys)
+    if key_bytes > BROADCAST_BYTES:
+        key_hash = F.xxhash64(*(col(name).try_cast(rows.schema[name].dataType) for name in on))
+        word = F.pmod(F.shiftright(key_hash, 6), F.lit(BITMAP_WORDS))
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), key_hash.bitwiseAND(63).cast("int"))
+        bitmap = few_keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+        is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+        rows = rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return lookup(rows, few_keys, on, "left_semi", table_bytes=key_bytes)
+
+
 def _hot_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
     """The hashes of the commonest keys, spotted in a sample. They steer the shuffle, not the result."""
     sightings = rows.select(key_hash.alias("hash")).sample(min(1.0, HOT_KEY_SIGHTINGS / HOT_KEY_ROWS), seed=0)

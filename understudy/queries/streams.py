@@ -1,30 +1,15 @@
 """Streaming jobs, each run until it has read all of its table; the result is what the job has stored."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 
 from understudy.operators.anonymisation import Replacements
 from understudy.plans.text import ENTITY_REPORT, save_field_map
 from understudy.queries.inputs import RECORD_FIELDS, SEED, incident_numbers, scratch_warehouse
 from understudy.queries.text import RUN_NAME
+from understudy.session import with_settings
 from understudy.sources.tables import read_table, stream_table
 from understudy.streaming import intake, totals
 
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
-
-@contextmanager
-def _state_partition_per_core(spark: SparkSession) -> Iterator[None]:
-    """A stream commits a state file per shuffle partition. One that ends at once needs no room to grow."""
-    usual = spark.conf.get(SHUFFLE_PARTITIONS)
-    spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, usual)
-
 
 def stream_anonymise(spark: SparkSession, folder: str) -> DataFrame:
     """Case records anonymised as they arrive, so that real names never reach the input stage's name columns."""
@@ -46,7 +31,8 @@ def stream_generated_text(spark: SparkSession, folder: str) -> DataFrame:
     """Each text model's running yield of sound records, which are stored as the samples arrive."""
     warehouse, samples = scratch_warehouse(spark, folder), stream_table(spark, folder, "text_samples")
     save_field_map(warehouse, RUN_NAME, RECORD_FIELDS)
-    with _state_partition_per_core(spark):
+    # A stream commits a state file per shuffle partition. One that ends at once needs no room to grow.
+    with with_settings(spark, {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}):
         stream = totals.track_samples(warehouse, samples, RUN_NAME, "generated_cases")
     stream.awaitTermination()
     return warehouse.report("generated_cases/yields").read()

@@ -7,9 +7,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from understudy.session import cached
+from understudy.session import cached, with_settings
 from understudy.sources.warehouse import Warehouse
 
+# State lives on the executors' disks, not their heaps.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 
 def start(
     stream: DataFrame,
@@ -32,7 +39,8 @@ def start(
         store(batch, f"{stream_id}/{batch_id}")
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", folder).foreachBatch(store_batch)
-    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    with with_settings(warehouse.spark, STATE_SETTINGS):
+        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
 def computed_once(store: Callable[[DataFrame, str], object]) -> Callable[[DataFrame, str], None]:
