@@ -96,3 +96,31 @@ def test_a_label_that_targets_nearly_lack_does_not_send_queries_everywhere(searc
     found = search(queries, targets)
     assert [row.distance for row in found] == pytest.approx(all_distances(queries, targets, n_labels=2).min(1))
     assert sum(visits) < 5 * len(queries)
+
+
+@pytest.mark.parametrize("wide", [["shape"], ["colour", "shape"]])
+def test_joining_on_shared_labels_keeps_the_search_exact(frame, as_if_huge, wide):
+    queries, targets = random_points(10, 300, 40, whole=True), random_points(11, 900, 40, whole=True)
+    schema = "id bigint, x double, y double, z double, colour double, shape double"
+    tables = (frame(schema, *((at, *point) for at, point in enumerate(side.tolist()))) for side in (queries, targets))
+    found = nearest_neighbours(*tables, Space(SPACE.numbers, SPACE.labels, wide), k=2).orderBy("id", "distance")
+    distances = [row.distance for row in found.collect()]
+    assert distances == pytest.approx(np.sort(all_distances(queries, targets))[:, :2].ravel())
+
+
+def test_visits_grow_in_proportion_with_three_columns_of_many_labels(spark, monkeypatch):
+    visits, meet, labels = [], neighbour_join._meet, ["a", "b", "c"]
+
+    def counting_visits(visitors, *others):
+        visits[-1] += visitors.rows.count()
+        return meet(visitors, *others)
+
+    monkeypatch.setattr(neighbour_join, "_meet", counting_visits)
+    monkeypatch.setattr(neighbour_join, "MAX_CELL_TARGETS", 500)
+    for n in (4_000, 16_000):
+        values = (f"pmod(hash(id, '{name}'), {n // 4}) AS {name}" for name in labels)
+        rows = spark.range(2 * n).selectExpr("id", "sin(id) AS x", *values)
+        visits.append(0)
+        found = nearest_neighbours(rows.where(rows.id < n), rows.where(rows.id >= n), Space(["x"], labels, labels))
+        assert found.count() == n
+    assert visits[1] < 4.5 * visits[0] and visits[1] < 8 * n

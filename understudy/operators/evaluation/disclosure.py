@@ -7,6 +7,7 @@ from understudy.functions.columns import snap_to_zero
 from understudy.operators.evaluation.comparison import FAKE, KIND, REAL, of_kind
 from understudy.operators.evaluation.encoding import Encoding, standardised
 from understudy.operators.evaluation.matches import match_counts
+from understudy.operators.neighbours.boxes import LABEL_BITS
 from understudy.operators.neighbours.search import NEIGHBOUR_ID, Space, nearest_neighbours
 from understudy.operators.reshape import merge_rows
 from understudy.schema import ROW_ID
@@ -14,6 +15,9 @@ from understudy.session import in_parallel
 
 SMALLEST_DISTANCE = 1e-6
 
+# Of the columns with more labels than a box tells apart, so many are joined on. Any others only prune less well.
+JOINED_COLUMNS = 6
+
 
 def nearest_rows(encoding: Encoding, kind: str, among: str, slack: float = 0.0) -> DataFrame:
     """Rows (id, neighbour_id, distance): for each row of table ``kind``, the nearest of table ``among``.
@@ -26,7 +30,9 @@ def nearest_rows(encoding: Encoding, kind: str, among: str, slack: float = 0.0)
     if not comparison.n_rows(among):
         nothing = {NEIGHBOUR_ID: F.lit(None).cast("bigint"), "distance": F.lit(None).cast("double")}
         return of_kind(points, kind).select(ROW_ID).withColumns(nothing)
-    space = Space(comparison.numeric, list(encoding.codebooks))
+    widest = sorted(encoding.codebooks, key=encoding.width)[-JOINED_COLUMNS:]
+    wide = [name for name in widest if encoding.width(name) > LABEL_BITS]
+    space = Space(comparison.numeric, list(encoding.codebooks), wide)
     queries, targets = of_kind(points, kind), of_kind(points, among)
     found = nearest_neighbours(queries, targets, space, slack=slack, n_targets=comparison.n_rows(among))
     return found.withColumn("distance", snap_to_zero(F.col("distance"), SMALLEST_DISTANCE))

@@ -18,6 +18,9 @@ LABEL_BITS = 63
 POINTS_PER_LEAF = 384
 QUERIES_PER_STEP = 50_000
 
+# Points that differ by this much in a coordinate are never sought as neighbours.
+APART = 2.0**200
+
 # A function of the indices of some points and of one node for each.
 PerPair = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -57,7 +60,7 @@ class BoxTree:
 
     @classmethod
     def around(cls, points: np.ndarray, n_numbers: int, leaf_size: int) -> "BoxTree":
-        """Halve the points again and again: by labels while they differ, then by the widest number."""
+        """Halve the points again and again: those `APART` first, then by labels, then by the widest number."""
         groups, nodes = [points], []
         while len(nodes) < len(groups):
             group, groups[len(nodes)] = groups[len(nodes)], None
@@ -65,8 +68,8 @@ class BoxTree:
             if not varied.any():
                 nodes.append((0, 0, 0.0))
                 continue
-            by_label = varied[n_numbers:].any()
-            axis = n_numbers + varied[n_numbers:].argmax() if by_label else np.where(varied, group.var(0), -1).argmax()
+            by_label = varied[n_numbers:].any() and np.ptp(group, axis=0).max() < APART
+            axis = n_numbers + varied[n_numbers:].argmax() if by_label else (group - group[0]).var(0).argmax()
             values = group[:, axis]
             threshold = min(np.median(values), values[values < values.max()].max())
             nodes.append((len(groups), axis, threshold))
@@ -99,7 +102,7 @@ class BoxTree:
         """All pairs of a point's index and a leaf whose box is within that point's squared distance."""
         gap = self._gaps_from(points)
         rows, nodes = np.arange(len(points)), np.zeros(len(points), np.int64)
-        found = [(rows[:0], nodes[:0])]
+        found, squared = [(rows[:0], nodes[:0])], np.minimum(squared, APART**2 / 2)
         while len(rows):
             near = gap(rows, nodes) <= squared[rows]
             rows, nodes = rows[near], nodes[near]
@@ -155,8 +158,12 @@ class Cell:
         members, split = self.members[leaf], self.n_numbers
         asking, held = queries[rows], self.targets[members]
         offsets = held[:, :split] - held[0, :split]
+        vast = np.flatnonzero(np.abs(offsets).max(axis=0) >= APART)
+        offsets[:, vast] = 0
         scores = (asking[:, :split] - held[0, :split]) @ (-2 * offsets.T)
         scores += np.einsum("ij,ij->i", offsets, offsets)
+        for axis in vast:
+            scores += (asking[:, axis, None] - held[:, axis]) ** 2
         for axis in split + np.flatnonzero(np.ptp(held[:, split:], axis=0)):
             scores += label_distance(asking[:, axis, None], held[:, axis])
         winners = []

@@ -3,7 +3,8 @@
 Space is cut into cells that hold about equally many targets. Each query first meets the targets of
 one nearby cell, which bounds its distance. It then visits only those other cells whose bounding
 box lies within that distance; most queries visit one or none. The result is exact, and the work
-grows with the number of rows, not with its square, as long as labels are shared by many rows.
+grows with the number of rows, not with its square. Columns with many labels are first turned into
+joins by `shared_labels`.
 
 Three things keep every task bounded. Of equal targets only the first ``k`` are kept, since no
 others can be anyone's neighbours. A cell with too many targets is cut into *shards*, all of which
@@ -25,7 +26,8 @@ from pyspark.sql import functions as F
 from understudy.functions import draws
 from understudy.functions.columns import col, constant
 from understudy.operators.neighbours import boxes
-from understudy.operators.neighbours.boxes import BoxTree, CellSearch
+from understudy.operators.neighbours.boxes import APART, BoxTree, CellSearch
+from understudy.operators.neighbours.shared_labels import GROUP, in_groups
 from understudy.schema import ROW_ID
 from understudy.session import in_parallel, materialise
 
@@ -49,10 +51,12 @@ class Space:
     """The columns that make a row's point, none of them null.
 
     ``numbers`` are coordinates. ``labels`` hold the position of a category's indicator, or -1 for none.
+    ``wide`` names those of them that have very many positions; each can double the work.
     """
 
     numbers: Sequence[str]
     labels: Sequence[str] = ()
+    wide: Sequence[str] = ()
 
     @property
     def axes(self) -> list[str]:
@@ -79,6 +83,9 @@ def nearest_neighbours(
     more than that share.
     """
     spark, brought = queries.sparkSession, [NEIGHBOUR_ID, *carry]
+    if space.wide:
+        queries, targets = in_groups(queries, targets, space.wide)
+        space, n_targets = replace(space, numbers=[GROUP, *space.numbers]), None
     queries, targets = space.points(queries), space.points(targets, carry).withColumnRenamed(ROW_ID, NEIGHBOUR_ID)
     sample = _sample(targets, space, targets.count() if n_targets is None else n_targets)
     tree = BoxTree.around(sample, len(space.numbers), SAMPLES_PER_CELL)
@@ -104,8 +111,13 @@ def nearest_neighbours(
 
     found = at_home.select(ROW_ID, *brought, "squared")
     if further.busiest_shard:
+        found = found.union(_meet(further, cells, task))
+    if space.wide:
+        in_own_group = found.where(F.col("squared") < APART**2)
+        found = in_own_group.groupBy(ROW_ID, *brought).agg(F.min("squared").alias("squared"))
+    if further.busiest_shard or space.wide:
         rank = F.row_number().over(Window.partitionBy(ROW_ID).orderBy("squared", NEIGHBOUR_ID))
-        found = found.union(_meet(further, cells, task)).withColumn("_rank", rank).where(F.col("_rank") <= k)
+        found = found.withColumn("_rank", rank).where(F.col("_rank") <= k)
     return found.select(ROW_ID, NEIGHBOUR_ID, F.sqrt("squared").alias("distance"), *carry)
 
 
