@@ -11,7 +11,6 @@ from understudy.operators import anonymisation, codebooks, joins, ordering
 from understudy.operators.evaluation import sorted_columns
 from understudy.operators.neighbours import search
 from understudy.operators.synthesis import bin_draws, distributions, tally
-from understudy.sources import descriptions
 from understudy.sources.warehouse import Warehouse
 
 
@@ -66,7 +65,6 @@ def as_if_huge(monkeypatch: pytest.MonkeyPatch) -> None:
         anonymisation: {"INLINE_NAMES": 2},
         bin_draws: {"INLINE_CELLS": 0},
         codebooks: {"INLINE_LABELS": 3},
-        descriptions: {"DOCUMENT_CELLS": 0},
         distributions: {"WINDOW_ROWS": 0},
         joins: {"BROADCAST_BYTES": -1, "HOT_KEY_ROWS": 50},
         ordering: {"WINDOW_ROWS": 0},

@@ -2,12 +2,13 @@ import string
 
 import numpy as np
 import pytest
-from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
 from tests.support import assert_follows, assert_unrelated, uniform_over
 from understudy.functions import draws
-from understudy.operators.synthesis.bin_draws import alias_table
+from understudy.operators.synthesis.attributes import Attribute, Domains
+from understudy.operators.synthesis.bin_draws import BinDrawer
+from understudy.schema import DataType
 
 
 def columns_of(spark, n_rows, *expressions):
@@ -48,10 +49,11 @@ def test_shuffle_is_a_permutation_that_forgets_the_order(spark, size):
     assert_unrelated(places * 10 // size, np.arange(size) * 10 // size)
 
 
-@settings(deadline=None, database=None)
-@given(strategies.lists(strategies.integers(0, 1_000), min_size=1, max_size=30).filter(any))
-def test_alias_table_gives_each_bin_exactly_its_share(weights):
-    keep, alias = map(np.array, alias_table(np.array(weights, float)))
-    shares = (keep + np.bincount(alias, 1 - keep, len(weights))) / len(weights)
-    assert shares == pytest.approx(np.array(weights) / sum(weights))
-    assert not shares[np.array(weights) == 0].any()
+@pytest.mark.parametrize("weights", [[3], [0, 5, 0, 0, 1, 994, 0], [1, 2, 3, 4, 5, 6, 7, 8]])
+def test_evenly_spaced_chances_give_each_bin_exactly_its_share(spark, frame, at_any_size, weights):
+    total, edges = sum(weights), tuple(range(len(weights)))
+    domains = Domains({"x": Attribute("x", DataType.FLOAT, minimum=0, maximum=9, missing_rate=0, edges=edges)}, total)
+    shares = (("x", index, weight / total) for index, weight in enumerate(weights))
+    drawer = BinDrawer.of_marginals(frame("column_name string, bin int, probability double", *shares), domains)
+    rows, drawn = drawer.draw(spark.range(total), "x", (F.col("id") + 0.5) / total)
+    assert np.bincount([row[0] for row in rows.select(drawn).collect()], minlength=len(weights)).tolist() == weights

@@ -9,11 +9,15 @@ import pytest
 
 from tests.support import assert_follows, assert_same_rows, assert_unrelated, plan_of, rows_of, sql_tables, uniform_over
 from understudy.operators.synthesis.attributes import Attribute, Domains, encode_bins, learn_domains
-from understudy.operators.synthesis.description import Mode, Settings, describe, uniform_description
+from understudy.operators.synthesis.description import Layout, Mode, Settings, describe, uniform_description
+from understudy.operators.synthesis.distributions import tally_table
 from understudy.operators.synthesis.generation import generate
 from understudy.plans.synthesis import generate_from_file, store_description
-from understudy.queries import description_sql, synthesis
+from understudy.queries import description, description_sql, profiling, synthesis
+from understudy.queries.inputs import incident_columns
 from understudy.schema import ColumnSpec, DataType
+from understudy.sources.descriptions import save_description
+from understudy.sources.tables import read_table
 
 SPECS = [
     ColumnSpec("colour", DataType.STRING, is_categorical=True),
@@ -73,7 +77,9 @@ def test_correlated_mode_keeps_every_child_with_its_parents(sales, warehouse, de
 
 def test_a_description_too_large_for_a_document_draws_the_same_distribution(sales, warehouse, as_if_huge):
     learned = describe(sales, SPECS[:2], Mode.CORRELATED)
-    saved = store_description(warehouse, "sales", lambda: learned)
+    with pytest.raises(ValueError, match="layout 'tables'"):
+        save_description(learned, warehouse.root, max_document_bytes=500)
+    saved = store_description(warehouse, "sales", lambda: learned, layout=Layout.TABLES)
     assert_same_rows(saved.conditionals.collect(), learned.conditionals.collect())
     made = generate(saved, Mode.CORRELATED, 20_000).collect()
     assert sorted(row.id for row in made) == list(range(20_000))
@@ -104,8 +110,40 @@ def test_bins_of_huge_integers_have_no_rounding_error(frame):
     assert [row.x for row in encode_bins(numbers, domains).collect()] == [0, 6, 7, 19, 20]
 
 
-def test_a_budget_limits_automatic_bins(sales):
-    assert [learn_domains(sales, SPECS[3:4], "fd", epsilon=each)["sold"].n_bins for each in (0, 0.05)] == [19, 12]
+def test_a_description_has_the_bins_of_its_rule_whatever_the_budget(spark, tables, caplog):
+    by_rule = dict(profiling.histogram_auto_bins(spark, tables).select("column_name", "n_bins").collect())
+    specs = [ColumnSpec(name, DataType.FLOAT) for name in by_rule]
+    ledger = read_table(spark, tables, "real_transactions")
+    described = describe(ledger, specs, Mode.INDEPENDENT, Settings(epsilon=0.001, bins="fd"))
+    assert {each.name: each.n_bins for each in described.domains} == by_rule
+    assert "noise outweighs" in caplog.text
+
+
+def test_a_description_has_the_automatic_degree_however_sparse_its_tables(spark, tables):
+    incidents = read_table(spark, tables, "incidents")
+    described = describe(incidents, incident_columns(), Mode.CORRELATED, Settings(degree=None))
+    assert described.network.degree == description.bayes_network_auto_degree(spark, tables).first().degree == 3
+
+
+def test_a_seed_gives_the_same_rows_at_every_size_and_in_every_storage(spark, warehouse, request):
+    rows = spark.range(60).selectExpr(*(f"pmod(hash(id, {n}), 7) AS c{n}" for n in range(5)))
+    specs = [ColumnSpec(name, DataType.INTEGER, is_categorical=True) for name in rows.columns]
+
+    def made(dense, layout):
+        learned = describe(rows, specs, Mode.CORRELATED, Settings(degree=2, dense=dense))
+        saved = store_description(warehouse, "codes", lambda: learned, layout=layout)
+        return rows_of(generate(saved, Mode.CORRELATED, 3_000))
+
+    spelled_out, sparse = made(True, Layout.DOCUMENT), made(False, Layout.DOCUMENT)
+    request.getfixturevalue("as_if_huge")
+    assert spelled_out == sparse == made(False, Layout.TABLES)
+
+
+def test_no_single_task_merges_the_counts_of_all_mappers(sales):
+    domains = learn_domains(sales, SPECS[:2])
+    tally = tally_table(sales, domains, degree=1)
+    for summary in (tally.entropies(), tally.tables([domains.names]), tally.tables([domains.names], domains.sizes)):
+        assert "Coalesce 1\n" not in summary._jdf.queryExecution().executedPlan().toString()
 
 
 def test_a_network_needs_two_usable_columns(sales):

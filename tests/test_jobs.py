@@ -2,14 +2,18 @@
 
 import csv
 import json
+from collections import Counter
 from datetime import datetime
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_follows, assert_unrelated, files_of, rows_of, stopping_before, uniform_over
 from understudy.operators.anonymisation import Replacements
 from understudy.operators.synthesis.description import Settings
-from understudy.plans import catalog, ingestion, preparation, synthesis, text
+from understudy.plans import catalog, evaluation, ingestion, preparation, synthesis, text
 from understudy.plans.release import release_delivery
 from understudy.plans.runs import Remarks
 from understudy.queries import synthesis as synthesis_queries
@@ -56,6 +60,75 @@ def test_a_spreadsheet_export_with_a_byte_order_mark_and_a_cut_off_line(warehous
     assert rows_of(table.read().select("event_year", "fatalities")) == [("2019", 3), ("2020", None)]
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+def test_a_record_with_a_surplus_cell_is_quarantined_or_refused(spark, warehouse, tmp_path, multiline):
+    path, csv_format = tmp_path / "surplus.csv", CsvFormat(";", multiline=multiline)
+    path.write_text('event_year;notes;iso3\n2019;"a;b";XAA\n2020;a;b;XAB\n2021;"short; but sound"\n')
+    table = ingestion.load_delivery(warehouse, "incidents", str(path), csv_format)
+    assert rows_of(table.read().select("event_year", "iso3")) == [("2019", "XAA"), ("2021", "")]
+    (rejected,) = warehouse.quarantine("incidents").read().collect()
+    assert rejected.malformed_record.strip() == "2020;a;b;XAB"
+    with pytest.raises(Exception, match="malformed record"):
+        ingestion.read_untyped(spark, str(path), csv_format).select("event_year").collect()
+
+
+@pytest.mark.parametrize("line", ['2020,"open,XAB', '2020,b,"XAB'])
+def test_an_open_quote_does_not_swallow_lines_unnoticed(warehouse, tmp_path, line):
+    path = tmp_path / "open.csv"
+    path.write_text(f"event_year,notes,iso3\n2019,a,XAA\n{line}\n2021,c,XAC\n2022,d,XAD\n")
+    table = ingestion.load_delivery(warehouse, "incidents", str(path))
+    assert rows_of(table.read().select("event_year")) == [("2019",)]
+    assert "2022,d,XAD" in warehouse.quarantine("incidents").read().first().malformed_record
+    path.write_text(f'{path.read_text()}2023,"quoted",XAE\n')
+    with pytest.raises(Exception, match="MALFORMED_CSV_RECORD|Unescaped quote"):
+        ingestion.load_delivery(warehouse, "incidents", str(path))
+
+
+def test_a_single_file_is_typed_and_written_by_several_tasks(warehouse, tmp_path):
+    (tmp_path / "one.csv").write_text("event_year,notes\n" + f"2019,{'x' * 100}\n" * 20_000)
+    table = ingestion.load_delivery(warehouse, "incidents", str(tmp_path / "one.csv"))
+    assert len(files_of(table)) > 1 and table.read().count() == 20_000
+
+
+def test_missing_markers_leave_a_column_of_a_csv_pair_numeric(spark, tmp_path):
+    (tmp_path / "real.csv").write_text("amount,label,code\n1.5,a,7\nNA, NA,8\n2,N/A,NULL\n")
+    (tmp_path / "fake.tsv").write_text("amount\tlabel\tcode\n 3\t01\t7.0\n4\t2\tnan\n")
+    pair = evaluation.read_pair(spark, str(tmp_path / "real.csv"), str(tmp_path / "fake.tsv"), categorical=["code"])
+    assert pair.numeric == ["amount"]
+    assert Counter(pair.rows.drop("id").collect()) == Counter(
+        [
+            ("real", 1.5, "a", "7"),
+            ("real", None, " NA", "8"),
+            ("real", 2.0, None, None),
+            ("fake", None, "01", "7.0"),
+            ("fake", 4.0, "2", None),
+        ]
+    )
+
+
+def test_replacing_leaves_no_earlier_rows_in_an_outputs_folder(spark, warehouse, cases, frame):
+    pool = Replacements(frame("name_id int, name_kind string, name_text string", (1, "first", "Zed"), (2, "last", "Z")))
+    for anonymisers in ([], ["name"]):
+        table = preparation.anonymise_table(warehouse, "raw", "case_records", "v1", anonymisers, pool, overwrite=True)
+        export = catalog.export_csv(warehouse, "input", table.name, only="firstname")
+    assert rows_of(spark.read.parquet(f"{table.folder}/data-*").select("firstname").distinct()) == [("Zed",)]
+    files = Path(urlparse(export.folder).path).rglob("part-*.csv")
+    records = [row for path in files for row in csv.DictReader(path.read_text().splitlines())]
+    assert records == [{"firstname": "Zed"}] * 3_000
+
+
+def test_fractions_of_a_second_read_back_from_an_export(warehouse, frame):
+    moments = [(datetime(2019, 3, 4),), (datetime(2019, 3, 4, 0, 0, 0, 750_000),), (datetime(1, 1, 1, 0, 0, 0, 1),)]
+    warehouse.table("raw", "moments").write(frame("at timestamp_ntz", *moments))
+    assert sorted(catalog.export_csv(warehouse, "raw", "moments").read().collect()) == sorted(moments)
+
+
+def test_sizes_are_readable(spark):
+    sizes = {0: "0 bytes", 10_239: "10239 bytes", 10_240: "10 kB", 3 << 30: "3072 MB", 100 << 40: "100 TB"}
+    found = spark.range(1).select(*(catalog.readable_size(F.lit(size)) for size in sizes)).first()
+    assert list(found) == list(sizes.values())
+
+
 @pytest.mark.parametrize("encoding", ["utf-8", "latin-1"])
 def test_loading_a_file_without_a_model(spark, warehouse, tmp_path, encoding):
     (tmp_path / "towns.csv").write_text("town,spare\n Fjørnal,N/A\n?,\n", encoding)
@@ -191,7 +264,8 @@ def test_only_correlated_mode_keeps_the_strongest_dependence(spark, tables):
 
 def test_a_file_without_a_model_becomes_a_private_one(spark, warehouse, tables, tmp_path):
     write_csv(read_table(spark, tables, "census_extract"), str(tmp_path / "census"))
-    made = synthesis.synthesise_csv(warehouse, "census", str(tmp_path / "census"), keys={"ssn": True}, n_rows=50).read()
+    file = synthesis.UntypedFile(str(tmp_path / "census"), keys={"ssn": True})
+    made = synthesis.synthesise_csv(warehouse, "census", file, n_rows=50).read()
     types = dict(made.dtypes)
     assert [types[name] for name in ("age", "hourly_rate", "interview_date")] == ["bigint", "double", "timestamp_ntz"]
     assert "spare" not in types and made.select("ssn").distinct().count() == 50
@@ -199,6 +273,24 @@ def test_a_file_without_a_model_becomes_a_private_one(spark, warehouse, tables,
     assert warehouse.log.read().first().epsilon_spent == 0.2
 
 
+@pytest.mark.parametrize(("epsilon", "least", "most"), [(0, 0, 0), (0.1, 0.15, 0.4)])
+def test_noise_moves_as_many_rows_off_the_true_cells_as_its_scale_says(warehouse, tmp_path, epsilon, least, most):
+    # Only 20 of the 200 cells hold rows. Noise of scale 2 / (10,000 * 0.05) gives each other cell half
+    # that on average, so together they get 0.36 beside the true 1, which is a share of 0.26.
+    lines = (f"{row % 10},Mar {row % 10 + 1} 2019,{'ab'[row // 10 % 2]}\n" for row in range(10_000))
+    (tmp_path / "pairs.csv").write_text("number,day,side\n" + "".join(lines))
+    file = synthesis.UntypedFile(str(tmp_path / "pairs.csv"), date_formats=["MMM d yyyy"])
+    settings = Settings(epsilon, degree=2, seed=0)
+    made = synthesis.synthesise_csv(warehouse, "pairs", file, settings=settings).read().collect()
+    assert least <= sum(row.day != datetime(2019, 3, row.number + 1) for row in made) / len(made) <= most
+    histogram = warehouse.report("pairs/histograms").read().where("column_name = 'number'").collect()
+    assert {int(row.label): row.synthetic_n for row in histogram} == Counter(row.number for row in made)
+    assert {row.real_n for row in histogram} == {1_000}
+    shared = warehouse.report("pairs/mutual_information").read()
+    shared = shared.where("column_a = 'number' AND column_b = 'day'").first()
+    assert shared.real_nmi == pytest.approx(1) and (shared.synthetic_nmi > 0.99) == (epsilon == 0)
+
+
 def test_a_stopped_release_goes_on_after_its_last_finished_stage(spark, warehouse, tables, tmp_path):
     write_csv(read_table(spark, tables, "incident_feed"), str(tmp_path / "feed"))
     warehouse.table("pregen", "donors").attach(table_path(tables, "donor_cases"))

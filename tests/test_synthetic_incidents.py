@@ -96,3 +96,25 @@ def test_correlated_mode(source, made_by, large_tables):
     for _, child, parent, _ in sql_tables(large_tables).sql(description_sql.ONE_PARENT_NETWORK).fetchall():
         assert_follows(zip(made[child]), source.chances(child))
         assert_follows(zip(made[child], made[parent]), source.chances(child, parent))
+
+
+def test_private_correlated_mode_is_blurred_by_its_noise_but_not_lost_in_it(source, made_by):
+    made = made_by(synthesis.synthesise_correlated_private)
+    for name in COLUMNS:
+        expected, found = source.chances(name), Counter(uniform_over(zip(made[name])))
+        assert sum(abs(found[each] - expected[each]) for each in found | expected) / 2 < 0.3
+    # Fatalities are nearly all in the first bin. Noise of scale 20 / (n / 2) lands in the other 19 of every list.
+    assert (~made.fatalities.isin([0, MISSING])).sum() > (~source.bins.fatalities.isin([0, MISSING])).sum() + 19 * 20
+
+
+def test_histograms_count_the_source_and_the_synthetic_rows(spark, source, made_by, large_tables):
+    made, bins = made_by(synthesis.synthesise_correlated), synthesis.synthetic_histograms(spark, large_tables).collect()
+
+    def spelled(value):
+        return str(value).lower().removesuffix(".0")
+
+    for name, (side, rows) in product(COLUMNS, {"real_n": source.bins, "synthetic_n": made}.items()):
+        found = Counter()
+        for row in (row for row in bins if row.column_name == name):
+            found[spelled(row.label or MISSING if row.left_edge is None else row.bin)] += row[side]
+        assert found == Counter(map(spelled, rows[name]))

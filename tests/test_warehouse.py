@@ -6,6 +6,7 @@ from tests.support import rows_of
 from understudy import session
 from understudy.plans.catalog import inventory
 from understudy.sources.data_model import Config
+from understudy.sources.files import Files
 from understudy.sources.warehouse import Warehouse
 
 
@@ -34,6 +35,27 @@ def test_a_recipe_is_appended_only_once(spark, warehouse):
         table.write(spark.range(2).toDF("other"), append=True)
 
 
+def test_markers_of_many_appends_list_few_parts_each(warehouse):
+    report = warehouse.report("note")
+    report.write_document("note.txt", "replaced")
+    for number in range(32):
+        report.publish(lambda folder: None, str(number), append=number > 0)
+        assert list(report.parts().values()) == list(map(str, range(number + 1)))
+    markers = (f"{report.folder}/versions/{name}" for name in warehouse.files.names_in(f"{report.folder}/versions"))
+    assert sum(len(warehouse.files.read_json(marker)["parts"]) for marker in markers) < 4 * 32
+
+
+def test_attached_files_and_folders_of_earlier_runs_are_never_removed(spark, warehouse, monkeypatch, caplog):
+    table, other = warehouse.table("raw", "numbers"), warehouse.table("input", "numbers")
+    other.attach(table.write(spark.range(3)).folder)
+    earlier = table.write(spark.range(4)).folder
+    assert other.read().count() == 3
+    monkeypatch.setattr(Files, "_own_folders", set())
+    table.write(spark.range(5))
+    assert earlier in warehouse.stale_folders() and earlier in caplog.text
+    assert table.current().folder not in warehouse.stale_folders()
+
+
 def test_the_inventory_lists_what_is_stored(spark, warehouse, frame):
     warehouse.table("raw", "same").write(frame("ID int, a int, b int", (1, 2, 3)))
     warehouse.table("synth", "same").write(frame("id int, c int"))

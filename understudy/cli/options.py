@@ -51,10 +51,12 @@ OVERWRITE = switch("--overwrite", "replace the table if it exists")
 EVERY = option("--every", "keep watching, such as '1 minute'; without it, stop when all input is read")
 REMARKS = (option("--version", "for the run log", default=""), option("--notes", "for the run log", default=""))
 MISSING = names("--missing", "further spellings of a missing value")
+DATE_FORMATS = names("--date-formats", "further Spark patterns for timestamps, such as dd.MM.yyyy")
+SINGLE_LINE = switch("--single-line", "no cell holds a line break, so a large file can be split")
 CSV = (
     option("--separator", default=","),
     option("--encoding", "by default UTF-8, or Latin-1 if the file is not valid in that"),
-    switch("--single-line", "no cell holds a line break, so a large file can be split"),
+    SINGLE_LINE,
 )
 
 

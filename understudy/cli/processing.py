@@ -16,7 +16,6 @@ from understudy.streaming import intake
 commands = options.Commands()
 
 DELIVERY = (option("dataset", "the name of its data model"), option("path", "a CSV file or a folder of them"))
-DATE_FORMATS = names("--date-formats", "further Spark patterns for timestamps, such as dd.MM.yyyy")
 ANONYMISERS = (
     names("--anonymisers", "applied in this order"),
     option("--name-pool", "a table with name_id, name_kind (first or last) and name_text"),
@@ -28,24 +27,25 @@ def _replacements(warehouse: Warehouse, args: Namespace) -> Replacements:
     return Replacements(read_rows(warehouse.spark, args.name_pool) if args.name_pool else None, args.seed)
 
 
-@commands.add(*DELIVERY, *CSV, DATE_FORMATS)
+@commands.add(*DELIVERY, *CSV, options.DATE_FORMATS)
 def validate(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Check a CSV delivery against its data model."""
     model = warehouse.config.model(args.dataset)
     return ingestion.validate_delivery(warehouse.spark, model, args.path, options.csv_format(args), args.date_formats)
 
 
-@commands.add(*DELIVERY, *CSV, DATE_FORMATS, *REMARKS)
+@commands.add(*DELIVERY, *CSV, options.DATE_FORMATS, *REMARKS)
 def load(warehouse: Warehouse, args: Namespace) -> Output:
     """Load a CSV delivery into the raw stage by its data model."""
     csv = options.csv_format(args)
     return ingestion.load_delivery(warehouse, args.dataset, args.path, csv, args.date_formats, options.remarks(args))
 
 
-@commands.add(*DELIVERY, option("--files-per-batch", type=int), EVERY)
+@commands.add(*DELIVERY, *CSV, options.DATE_FORMATS, option("--files-per-batch", type=int), EVERY)
 def watch_deliveries(warehouse: Warehouse, args: Namespace) -> StreamingQuery:
     """Append CSV deliveries to the raw stage as they arrive in a folder."""
-    return intake.ingest_deliveries(warehouse, args.dataset, args.path, args.files_per_batch, args.every)
+    how = args.files_per_batch, args.every, options.csv_format(args), args.date_formats
+    return intake.ingest_deliveries(warehouse, args.dataset, args.path, *how)
 
 
 @commands.add(option("table"), option("path"), *CSV, MISSING, *REMARKS)
@@ -104,7 +104,14 @@ def export(warehouse: Warehouse, args: Namespace) -> Output:
 @commands.add()
 def tables(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """List the tables of every stage."""
-    return catalog.inventory(warehouse).orderBy("stage", "table_name")
+    listed = catalog.inventory(warehouse).orderBy("stage", "table_name")
+    return listed.withColumn("size", catalog.readable_size(listed.size_bytes))
+
+
+@commands.add()
+def stale(warehouse: Warehouse, args: Namespace) -> list[str]:
+    """List the folders of replaced versions that earlier runs have left, for you to delete."""
+    return warehouse.stale_folders()
 
 
 @commands.add()

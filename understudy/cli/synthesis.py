@@ -9,7 +9,7 @@ from understudy.cli import options
 from understudy.cli.options import CSV, EVERY, MISSING, REMARKS, SEED, STORED_TABLE, Option, names, option, switch
 from understudy.operators.inference import CATEGORY_THRESHOLD
 from understudy.operators.synthesis.attributes import DeclaredDomains, domains_table
-from understudy.operators.synthesis.description import Mode, Settings
+from understudy.operators.synthesis.description import Layout, Mode, Settings
 from understudy.plans import synthesis, text
 from understudy.plans.release import release_delivery
 from understudy.schema import DataType
@@ -23,6 +23,16 @@ commands = options.Commands()
 MODES = [mode.value for mode in Mode]
 ROLES = ("categorical", "not-categorical", "keys", "not-keys")
 ROWS = option("--rows", "how many to make; by default as many as were described", type=int)
+LAYOUT = option("--layout", "of the description", choices=[each.value for each in Layout], default=Layout.DOCUMENT)
+UNTYPED_FILE = (
+    option("path"),
+    *CSV,
+    MISSING,
+    options.DATE_FORMATS,
+    option("--category-threshold", "the most values of a category", type=int, default=CATEGORY_THRESHOLD),
+    names("--types", f"column=type, of {', '.join(DataType)}"),
+    *(names(f"--{role}", "overrules the inferred role") for role in ROLES),
+)
 SAMPLES = (
     option("path", "Parquet with sample_id, run_name, sampled_at and sample_text"),
     option("run_name", "the name under which the corpus was built"),
@@ -30,11 +40,19 @@ SAMPLES = (
 )
 
 
+def _bins_option(default: int | str) -> Option:
+    def number_or_rule(text: str) -> int | str:
+        return int(text) if text.isdigit() else text
+
+    return option("--bins", "a number, or a rule: fd, sturges or auto", type=number_or_rule, default=default)
+
+
 def _settings_options(defaults: Settings) -> tuple[Option, ...]:
     return (
         option("--epsilon", "the privacy budget; 0 turns the noise off", type=float, default=defaults.epsilon),
         option("--degree", "parents per column; 0 chooses them", type=int, default=defaults.degree),
-        option("--bins", "a number, or a rule: fd, sturges or auto", default=str(defaults.bins)),
+        _bins_option(defaults.bins),
+        LAYOUT,
         option("--domains", "a JSON file of declared categories and ranges"),
         switch("--split-budget", "in correlated mode, spend epsilon once in all, not twice"),
         option("--noise-seed", "makes the noise repeatable, and so removable: for trials only", type=int),
@@ -44,8 +62,21 @@ def _settings_options(defaults: Settings) -> tuple[Option, ...]:
 
 def _settings(warehouse: Warehouse, args: Namespace) -> Settings:
     declared = read_declared_domains(warehouse.spark, args.domains) if args.domains else DeclaredDomains()
-    bins = int(args.bins) if args.bins.isdigit() else args.bins
-    return Settings(args.epsilon, args.degree or None, bins, declared, args.split_budget, seed=args.noise_seed)
+    how = args.epsilon, args.degree or None, args.bins, declared, args.split_budget
+    return Settings(*how, seed=args.noise_seed, layout=Layout(args.layout))
+
+
+def _untyped_file(args: Namespace) -> synthesis.UntypedFile:
+    return synthesis.UntypedFile(
+        args.path,
+        options.csv_format(args),
+        args.missing,
+        args.date_formats,
+        args.category_threshold,
+        types={name: DataType(value) for name, value in _assignments(args.types).items()},
+        categorical=dict.fromkeys(args.categorical, True) | dict.fromkeys(args.not_categorical, False),
+        keys=dict.fromkeys(args.keys, True) | dict.fromkeys(args.not_keys, False),
+    )
 
 
 def _assignments(pairs: list[str]) -> dict[str, str]:
@@ -66,37 +97,25 @@ def synthesise(warehouse: Warehouse, args: Namespace) -> list[Output]:
     return list(synthesis.synthesise_table(warehouse, args.stage, args.table, args.mode, args.suffix, *how).values())
 
 
+@commands.add(option("name"), *UNTYPED_FILE, _bins_option("fd"), LAYOUT)
+def describe_csv(warehouse: Warehouse, args: Namespace) -> list[DataFrame | Output]:
+    """Describe a CSV file without a data model: types, roles and distributions, without noise."""
+    bins = synthesis.describe_csv(warehouse, args.name, _untyped_file(args), args.bins, args.layout)
+    return [bins.orderBy("column_name", "bin"), warehouse.description(args.name)]
+
+
 @commands.add(
     option("name"),
-    option("path"),
+    *UNTYPED_FILE,
     option("--mode", choices=MODES, default=Mode.CORRELATED),
     *_settings_options(synthesis.UNTYPED_SETTINGS),
-    *CSV,
-    MISSING,
-    option("--category-threshold", "the most values of a category", type=int, default=CATEGORY_THRESHOLD),
-    names("--types", f"column=type, of {', '.join(DataType)}"),
-    *(names(f"--{role}", "overrules the inferred role") for role in ROLES),
     ROWS,
     *REMARKS,
 )
 def synthesise_csv(warehouse: Warehouse, args: Namespace) -> Output:
     """Turn a CSV file without a data model into a private synthetic one."""
-    return synthesis.synthesise_csv(
-        warehouse,
-        args.name,
-        args.path,
-        args.mode,
-        _settings(warehouse, args),
-        options.csv_format(args),
-        args.missing,
-        args.category_threshold,
-        types={name: DataType(value) for name, value in _assignments(args.types).items()},
-        categorical=dict.fromkeys(args.categorical, True) | dict.fromkeys(args.not_categorical, False),
-        keys=dict.fromkeys(args.keys, True) | dict.fromkeys(args.not_keys, False),
-        n_rows=args.rows,
-        seed=args.seed,
-        remarks=options.remarks(args),
-    )
+    how = args.mode, _settings(warehouse, args), args.rows, args.seed, options.remarks(args)
+    return synthesis.synthesise_csv(warehouse, args.name, _untyped_file(args), *how)
 
 
 @commands.add(option("path", "a description file"))
@@ -130,13 +149,14 @@ def generate(warehouse: Warehouse, args: Namespace) -> Output:
     names("--fields", "the fields to fill, as field or field=donor_field", required=True),
     *_settings_options(Settings()),
     *CSV,
+    options.DATE_FORMATS,
     *REMARKS,
 )
 def release(warehouse: Warehouse, args: Namespace) -> Output:
     """Take a CSV delivery all the way to a shareable table."""
     what = args.dataset, args.path, args.donors, _assignments(args.fields), args.suffix
     how = options.csv_format(args), _settings(warehouse, args), args.seed, options.remarks(args)
-    return release_delivery(warehouse, *what, *how)
+    return release_delivery(warehouse, *what, *how, args.date_formats)
 
 
 @commands.add(option("path", "a folder in which Parquet files arrive"), option("real"), option("table"), EVERY)

@@ -12,8 +12,9 @@ WHITE_SPACE = "\t\n\v\f\r " + "".join(
     map(chr, [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
 )
 
-# The spellings of a missing value in a file without a data model.
-MISSING_MARKERS = ("", "NULL", "N/A", "NA", "NaN", "nan", "<NULL>")
+# The spellings of a missing value in any table that is read from CSV, and in a delivery without a data model.
+USUAL_MARKERS = ("", "NULL", "N/A", "NA", "NaN", "nan")
+MISSING_MARKERS = (*USUAL_MARKERS, "<NULL>")
 
 MONTHS = "january february march april may june july august september october november december".split()
 
@@ -56,10 +57,11 @@ def parse_boolean(text: Column) -> Column:
     return F.when(text != "", text.rlike(r"(?i)\Atrue\z"))
 
 
-def parse_date(text: Column) -> Column:
+def parse_date(text: Column, extra_formats: Sequence[str] = ()) -> Column:
     """A date spelled ``2019-03-04`` (with or without a time), ``3/4/2019`` or ``4 March 2019``.
 
-    A date with slashes is read month first if that is possible, and day first otherwise.
+    A date with slashes is read month first if that is possible, and day first otherwise. Text in
+    none of these spellings is tried with each of the Spark patterns ``extra_formats``.
     """
 
     def timestamp(iso_text: Column) -> Column:
@@ -69,18 +71,18 @@ def parse_date(text: Column) -> Column:
     day_first = timestamp(F.regexp_replace(text, SLASHED_DATE, "$3-$2-$1"))
     day, month_name, year = (F.split_part(text, F.lit(" "), F.lit(part)) for part in (1, 2, 3))
     month = F.array_position(constant(MONTHS, "array<string>"), F.lower(month_name)).cast("string")
-    return (
+    usual = (
         F.when(text.rlike(ISO_DATE), timestamp(text))
         .when(text.rlike(SLASHED_DATE), F.when(text.rlike(STARTS_WITH_MONTH), month_first).otherwise(day_first))
         .when(text.rlike(WORDED_DATE), timestamp(F.concat_ws("-", year, month, day)))
     )
+    return F.coalesce(usual, *(_parse_by_pattern(text, pattern) for pattern in extra_formats))
 
 
 def parse_timestamp(text: Column, extra_formats: Sequence[str] = ()) -> Column:
-    """A date as in `parse_date`, else one in any of the Spark ``extra_formats``, else epoch seconds."""
-    extra = [_parse_by_pattern(text, pattern) for pattern in extra_formats]
+    """A date as in `parse_date`, or else epoch seconds."""
     epoch = from_epoch_seconds(F.when(text.rlike(EPOCH_DIGITS), text.try_cast("bigint")))
-    return F.coalesce(parse_date(text), *extra, epoch)
+    return F.coalesce(parse_date(text, extra_formats), epoch)
 
 
 def _parse_by_pattern(text: Column, pattern: str) -> Column:

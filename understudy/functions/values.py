@@ -1,5 +1,7 @@
 """Conversions between a column's stored form and the value by which it is modelled."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,7 +44,7 @@ def stored_value(value: Column, data_type: DataType) -> Column:
             return value
 
 
-def parsed_value(text: Column, data_type: DataType) -> Column:
+def parsed_value(text: Column, data_type: DataType, date_formats: Sequence[str] = ()) -> Column:
     """The stored form of a cleaned CSV cell."""
     match data_type:
         case DataType.INTEGER:
@@ -52,7 +54,7 @@ def parsed_value(text: Column, data_type: DataType) -> Column:
         case DataType.FLOAT:
             return parsing.parse_number(text)
         case DataType.DATETIME:
-            return parsing.parse_timestamp(text)
+            return parsing.parse_timestamp(text, date_formats)
         case DataType.SSN:
             return parsing.format_ssn(parsing.parse_ssn(text))
         case DataType.STRING:

@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, FractionalType, IntegralType
+from pyspark.sql.types import DataType, FractionalType, IntegralType, NumericType, StringType, TimestampNTZType
 
+from understudy.functions import parsing
 from understudy.functions.columns import col, finite, to_bigint
 from understudy.schema import ROW_ID
 
@@ -44,6 +45,10 @@ def align(
 
 def _converted(value: Column, source: DataType, target: DataType) -> Column:
     """The value in the target type. Fractions are cut toward zero; what cannot be held gives null."""
+    if isinstance(source, StringType) and isinstance(target, TimestampNTZType):
+        return F.coalesce(parsing.parse_date(value), value.try_cast(target))
+    if isinstance(source, StringType) and isinstance(target, NumericType):
+        value = F.when(value.rlike(parsing.DECIMAL_NUMBER), value)
     if isinstance(target, IntegralType) and not isinstance(source, IntegralType):
         cut = to_bigint(value.try_cast("double"))
         value = cut if isinstance(source, FractionalType) else F.coalesce(value.try_cast("bigint"), cut)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from understudy.functions import parsing
 from understudy.functions.columns import col
 from understudy.operators.reshape import in_new_method, summarise_columns, with_columns_in_steps
-from understudy.schema import ROW_ID, DataType, data_columns
+from understudy.schema import MALFORMED, ROW_ID, DataType, data_columns
 from understudy.session import materialise
 from understudy.sources.data_model import DataModel, Field
 
@@ -19,7 +19,7 @@ PARSERS_PER_METHOD = 4
 def _match_headers(cells: DataFrame, model: DataModel) -> DataFrame:
     """Lower-case the headers and refuse those the model lacks. A field without a column reads as empty."""
     headers = [name.strip().lower() for name in cells.columns]
-    unknown = [name for name in headers if name != ROW_ID and name not in model.names]
+    unknown = [name for name in headers if name not in [ROW_ID, MALFORMED, *model.names]]
     if unknown:
         raise ValueError(f"data model {model.name!r} has no field {', '.join(map(repr, unknown))}")
     absent = {name: F.lit(None).cast("string") for name in [ROW_ID, *model.names] if name not in headers}
@@ -41,7 +41,7 @@ class Delivery:
     """Cells that have been read by a data model, once, for all that follows from them.
 
     Beside the id and the typed fields, ``rows`` notes which cells were empty or padded, and keeps
-    the original cells of the rows that leave a required field empty.
+    the original cells of the rows that leave a required field empty or come from a malformed record.
     """
 
     model: DataModel
@@ -53,14 +53,17 @@ class Delivery:
         trimmed, text = _match_headers(cells, model).withColumns(texts), dict(zip(model.names, map(F.col, texts)))
         required = [field.name for field in model.fields if field.required]
         lacking = F.concat_ws(",", *(F.when(text[name] == "", name) for name in required))
-        original = F.struct(ROW_ID, *map(col, model.names), lacking.alias("empty_fields"))
+        is_rejected, reasons = lacking != "", [lacking.alias("empty_fields")]
+        if MALFORMED in cells.columns:
+            is_rejected, reasons = is_rejected | F.col(MALFORMED).isNotNull(), [*reasons, MALFORMED]
+        original = F.struct(ROW_ID, *map(col, model.names), *reasons)
         noted = in_new_method(trimmed).select(
             ROW_ID,
             *(text[name].alias(name) for name in model.names),
             F.array(*(text[name] == "" for name in model.names)).alias("_empty"),
             F.array(*(text[name] != col(name) for name in model.names)).alias("_padded"),
-            (lacking != "").alias("_is_rejected"),
-            F.when(lacking != "", original).alias("_original"),
+            is_rejected.alias("_is_rejected"),
+            F.when(is_rejected, original).alias("_original"),
         )
         parsed = [field for field in model.fields if field.spark_type != "string"]
         typed = {field.name: _typed(col(field.name), field, date_formats) for field in parsed}

@@ -22,14 +22,15 @@ SKETCH_LOG_REGISTERS = 14
 SKETCH_ERROR = 0.05
 
 
-def _judged(values: DataFrame) -> DataFrame:
+def _judged(values: DataFrame, date_formats: Sequence[str]) -> DataFrame:
     """Add to rows with a text ``value`` its ``number`` and, named by each type, whether it fits that type."""
-    # Whatever fits one of the types starts with a sign, a point or a digit, which spares most text the patterns.
+    # The usual spellings of all types start with a sign, a point or a digit, which spares most text the patterns.
     text, number = F.when(F.col("value") < ":", F.col("value")), F.col("number")
+    date = parsing.parse_date(F.col("value") if date_formats else text, date_formats)
     fits = {
         DataType.INTEGER: number.isNotNull() & (number == F.rint(number)),
         DataType.FLOAT: number.isNotNull(),
-        DataType.DATETIME: number.isNull() & parsing.parse_date(text).isNotNull(),
+        DataType.DATETIME: number.isNull() & date.isNotNull(),
         DataType.SSN: parsing.parse_ssn(text).isNotNull(),
     }
     verdicts = {data_type.value: F.col("value").isNull() | verdict for data_type, verdict in fits.items()}
@@ -55,13 +56,15 @@ def _weighted_cells(cells: DataFrame) -> DataFrame:
     return melt(cells, {name: col(name) for name in names}).withColumn("n", F.lit(1)).union(weightless)
 
 
-def infer_types(cells: DataFrame, declared: Mapping[str, DataType] | None = None) -> DataFrame:
+def infer_types(
+    cells: DataFrame, declared: Mapping[str, DataType] | None = None, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """Rows (column_name, data_type, n_values) for cleaned text cells.
 
     A column gets the narrowest type that every one of its values fits, unless it is ``declared``.
     """
     n_values = F.count("value")
-    columns = _judged(_weighted_cells(cells)).groupBy("column_name")
+    columns = _judged(_weighted_cells(cells), date_formats).groupBy("column_name")
     return columns.agg(_narrowest_type(n_values, declared), n_values.alias("n_values"))
 
 
@@ -71,6 +74,7 @@ def infer_roles(
     types: Mapping[str, DataType] | None = None,
     categorical: Mapping[str, bool] | None = None,
     keys: Mapping[str, bool] | None = None,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """One row per column of cleaned text cells, with its type, missing rate and roles, from one pass.
 
@@ -79,11 +83,11 @@ def infer_roles(
     what is inferred.
     """
     text, number = F.col("value"), F.col("number")
-    spellings = _judged(_weighted_cells(cells).groupBy("column_name", "value").agg(F.sum("n").alias("n")))
+    spellings = _weighted_cells(cells).groupBy("column_name", "value").agg(F.sum("n").alias("n"))
     # 40 and 40.0 are one value if their column turns out to be numeric, so values are counted both ways.
     whole = F.when(F.col(DataType.INTEGER.value), parsed_value(text, DataType.INTEGER))
     meaning = F.coalesce(whole.cast("string"), number.cast("string"), text)
-    meanings = spellings.groupBy("column_name", meaning.alias("meaning")).agg(
+    meanings = _judged(spellings, date_formats).groupBy("column_name", meaning.alias("meaning")).agg(
         F.count(text).alias("n_spellings"),
         F.max("n").alias("n_commonest"),
         F.sum("n").alias("n"),
@@ -123,13 +127,28 @@ def column_specs(roles: DataFrame, names: Sequence[str]) -> list[ColumnSpec]:
     return [specs[name] for name in names if name in specs]
 
 
-def apply_types(cells: DataFrame, specs: Sequence[ColumnSpec]) -> DataFrame:
+def apply_types(cells: DataFrame, specs: Sequence[ColumnSpec], date_formats: Sequence[str] = ()) -> DataFrame:
     """The given columns of cleaned text cells in their stored types."""
     parsed = [spec for spec in specs if spec.data_type is not DataType.STRING]
-    typed = {spec.name: parsed_value(col(spec.name), spec.data_type) for spec in parsed}
+    typed = {spec.name: parsed_value(col(spec.name), spec.data_type, date_formats) for spec in parsed}
     return with_columns_in_steps(cells.select(*(col(spec.name) for spec in specs)), typed, PARSERS_PER_METHOD)
 
 
+def with_plain_types(cells: DataFrame, columns: Sequence[str], dates: bool = False) -> DataFrame:
+    """Convert those text ``columns`` that hold values, and only digits, only numbers or, if asked, only dates."""
+
+    def readings(text: Column) -> list[Column]:
+        digits = F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("bigint"))
+        return [digits, parsing.parse_number(text), *([parsing.parse_date(text)] if dates else [])]
+
+    if not columns:
+        return cells
+    values = melt(cells, {name: col(name) for name in columns}).dropna()
+    verdicts = values.groupBy("column_name").agg(*(F.bool_and(value.isNotNull()) for value in readings(F.col("value"))))
+    typed = {name: readings(col(name))[fits.index(True)] for name, *fits in verdicts.collect() if any(fits)}
+    return with_columns_in_steps(cells, typed, PARSERS_PER_METHOD)
+
+
 def estimate_roles(df: DataFrame, threshold: int = CATEGORY_THRESHOLD) -> DataFrame:
     """Estimate each column's number of values from a sketch, without shuffling the values.
 

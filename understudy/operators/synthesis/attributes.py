@@ -1,6 +1,5 @@
 """The domain of each column, cut into bins, and the encoding of a table as bin indices."""
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
@@ -11,15 +10,13 @@ from understudy.functions.columns import col, constant, whole_quotient
 from understudy.functions.values import modelled_value
 from understudy.operators import codebooks
 from understudy.operators.codebooks import Codebook
+from understudy.operators.joins import measure_bytes
 from understudy.operators.profiling import bins_by_rule, interquartile_ranges
 from understudy.operators.reshape import in_new_method, union_all
 from understudy.schema import ColumnSpec, DataType
 from understudy.session import in_parallel, local_frame
 
 DEFAULT_BINS = 20
-FINEST_AUTOMATIC_BINS = 1_000
-COARSEST_PRIVATE_BINS = 5
-MAX_LISTED_CATEGORIES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -89,6 +86,12 @@ class Domains:
     def sizes(self) -> dict[str, int]:
         return {attribute.name: attribute.domain_size for attribute in self}
 
+    @property
+    def label_bytes(self) -> int:
+        """The size of the categories that lie on the cluster, for a caller that wants to fetch them."""
+        stored = [each.categories for each in self if each.is_categorical and not each.categories.is_inline]
+        return sum(codebook.table_bytes or measure_bytes(codebook.table) for codebook in stored)
+
     def only(self, names: Sequence[str]) -> "Domains":
         return Domains({name: self[name] for name in names}, self.n_rows)
 
@@ -107,13 +110,8 @@ def learn_domains(
     specs: Sequence[ColumnSpec],
     bins: int | str = DEFAULT_BINS,
     declared: DeclaredDomains = DeclaredDomains(),
-    epsilon: float = 0,
 ) -> Domains:
-    """Find each column's range, missing rate and bins.
-
-    ``bins`` is a number or a rule such as ``fd``. A rule yields no more bins than the privacy budget
-    ``epsilon``, if there is one, can tell apart.
-    """
+    """Find each column's range, missing rate and bins. ``bins`` is a number or a rule such as ``fd``."""
     magnitudes = {spec.name: _magnitude(spec) for spec in specs}
     for name in declared.ranges.keys() & magnitudes.keys():
         magnitudes[name] = F.when(magnitudes[name].between(*declared.ranges[name]), magnitudes[name])
@@ -141,9 +139,9 @@ def learn_domains(
     n_bins = dict.fromkeys(ranged, bins)
     if ranged and isinstance(bins, str):
         spreads = interquartile_ranges(df, {name: magnitudes[name] for name in ranged})
-        finest = _affordable_bins(n_rows, len(specs), epsilon)
         for name in ranged:
-            n_bins[name] = _automatic_bins(attributes[name], bins, n_values[name], spreads.get(name, 0), finest)
+            span = attributes[name].maximum - attributes[name].minimum
+            n_bins[name] = bins_by_rule(bins, max(n_values[name], 1), span, spreads.get(name, 0))
     return Domains(attributes | {name: attributes[name].binned(n_bins[name]) for name in ranged}, n_rows)
 
 
@@ -157,24 +155,6 @@ def _learn_categories(df: DataFrame, specs: Sequence[ColumnSpec], declared: Decl
     return codebooks.build_codebooks(values)
 
 
-def affordable_cells(n_rows: int, n_columns: int, epsilon: float) -> int:
-    """How many cells a table can have before the average one holds less than a row, or less than its noise."""
-    return min(n_rows, int(n_rows * epsilon / (2 * n_columns))) if epsilon else n_rows
-
-
-def _affordable_bins(n_rows: int, n_columns: int, epsilon: float) -> int:
-    """So few bins that a table over two such columns is affordable."""
-    bins = math.isqrt(affordable_cells(n_rows, n_columns, epsilon)) if epsilon else FINEST_AUTOMATIC_BINS
-    return min(max(bins, COARSEST_PRIVATE_BINS), FINEST_AUTOMATIC_BINS)
-
-
-def _automatic_bins(attribute: Attribute, rule: str, n_values: int, interquartile_range: float, finest: int) -> int:
-    """The rule's number of bins up to ``finest``, and for whole numbers none narrower than one."""
-    span = attribute.maximum - attribute.minimum
-    finest = finest if attribute.data_type is DataType.FLOAT else min(finest, int(span))
-    return max(1, min(bins_by_rule(rule, max(n_values, 1), span, interquartile_range), finest))
-
-
 def encode_bins(df: DataFrame, domains: Domains, keep: Sequence[str] = ()) -> DataFrame:
     """Every cell as the index of its bin. Missing values, and any outside the domain, get ``n_bins``."""
     values = ((modelled_value(each) if each.is_categorical else _magnitude(each)).alias(each.name) for each in domains)
@@ -223,13 +203,15 @@ def bins_table(spark: SparkSession, domains: Domains) -> DataFrame:
     return union_all([inline, *tables])
 
 
-def domains_table(spark: SparkSession, domains: Domains, range_type: str = "double") -> DataFrame:
+def domains_table(
+    spark: SparkSession, domains: Domains, range_type: str = "double", max_label_bytes: int = 256 << 20
+) -> DataFrame:
     """One row per column with its type, role, range, missing rate and, if it has any, its categories.
 
-    A row has to hold all its categories, so more than a million are refused; `bins_table` lists any number.
+    The rows hold all categories, so more than ``max_label_bytes`` of them are refused; `bins_table` lists any number.
     """
-    if any(each.is_categorical and each.n_bins > MAX_LISTED_CATEGORIES for each in domains):
-        raise ValueError(f"a row cannot list more than {MAX_LISTED_CATEGORIES:,} categories")
+    if domains.label_bytes > max_label_bytes:
+        raise ValueError(f"the categories take more than {max_label_bytes:,} bytes")
     rows = (
         (
             each.name,

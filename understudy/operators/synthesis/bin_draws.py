@@ -1,7 +1,8 @@
 """Drawing a bin for every row from a table of (child, parent_bins, child_bin, probability).
 
-A column's table becomes an alias table inside the plan if it is small, so that a draw is two array
-lookups and no join. A large one stays on the cluster and is joined.
+There is one rule: the bins of a list own consecutive stretches of [0, 1), and a row gets the bin in
+whose stretch its chance falls. A small table is searched inside the plan, without a join. A large
+one stays on the cluster and is joined. Both ways give a row the same bin.
 """
 
 import math
@@ -22,42 +23,19 @@ MAX_SLOTS = 2**20
 WEIGHT_UNITS = 2.0**50
 
 
-def alias_table(probabilities: np.ndarray) -> tuple[list[float], list[int]]:
-    """Vose's alias method: slot ``i`` keeps its own bin with chance ``keep[i]`` and else gives ``alias[i]``."""
-    size = len(probabilities)
-    load = (probabilities * size / probabilities.sum()).tolist()
-    keep, alias = [1.0] * size, list(range(size))
-    light = [index for index in range(size) if load[index] < 1]
-    heavy = [index for index in range(size) if load[index] >= 1]
-    while light and heavy:
-        slot, donor = light.pop(), heavy.pop()
-        keep[slot], alias[slot] = load[slot], donor
-        load[donor] -= 1 - load[slot]
-        (light if load[donor] < 1 else heavy).append(donor)
-    return keep, alias
-
-
 class BinDrawer:
-    """Draws for the columns in ``parents_of``.
-
-    A row whose parents' bins have no list in the table draws from ``marginals``, or else gets null.
-    """
-
-    def __init__(
-        self,
-        table: DataFrame,
-        parents_of: Mapping[str, Sequence[str]],
-        domains: Domains,
-        marginals: "BinDrawer | None" = None,
-    ):
-        self.table, self.parents_of, self.marginals = table, parents_of, marginals
+    """Draws for the columns in ``parents_of``. A row whose parents' bins have no list in the table gets null."""
+
+    def __init__(self, table: DataFrame, parents_of: Mapping[str, Sequence[str]], domains: Domains):
+        self.table, self.parents_of = table, parents_of
         self.shapes = {
             child: [domains[name].n_bins + 1 for name in [*parents, child]] for child, parents in parents_of.items()
         }
         self.lists = {child: {} for child, shape in self.shapes.items() if math.prod(shape) <= INLINE_CELLS}
-        small = table.where(F.col("child").isin(list(self.lists)) & (F.col("probability") > 0))
-        for child, parent_bins, child_bin, probability in small.collect():
-            self.lists[child].setdefault(tuple(parent_bins), np.zeros(self.shapes[child][-1]))[child_bin] = probability
+        small = table.where(F.col("child").isin(list(self.lists)) & (_weight() > 0))
+        columns = small.select("child", "parent_bins", "child_bin", _weight()).toArrow().to_pydict().values()
+        for child, parent_bins, child_bin, weight in zip(*columns):
+            self.lists[child].setdefault(tuple(parent_bins), {})[child_bin] = weight
 
     @classmethod
     def of_marginals(cls, marginals: DataFrame, domains: Domains) -> "BinDrawer":
@@ -67,28 +45,27 @@ class BinDrawer:
         return cls(table, dict.fromkeys(domains.names, ()), domains)
 
     def draw(self, rows: DataFrame, child: str, chance: Column) -> tuple[DataFrame, Column]:
-        """The rows, joined to the table if that is needed, and the bin that ``chance`` in [0, 1) selects."""
-        if child in self.lists:
-            return rows, self._inline(child, chance)
-        rows, drawn = self._joined(rows, child, chance)
-        if self.marginals is None:
-            return rows, drawn
-        rows, otherwise = self.marginals.draw(rows, child, chance)
-        return rows, F.coalesce(drawn, otherwise)
-
-    def _inline(self, child: str, chance: Column) -> Column:
-        shape, lists = self.shapes[child], self.lists[child]
-        keep, alias = np.zeros(shape), np.full(shape, None)
-        # The marginal comes first and, as it has no parents' bins, fills the lists of all of them.
-        for parent_bins, probabilities in ((self.marginals.lists[child] if self.marginals else {}) | lists).items():
-            keep[parent_bins], alias[parent_bins] = alias_table(probabilities)
-
-        scaled = chance * shape[-1]
-        slot = scaled.cast("int")
-        offsets = (col(parent) * math.prod(shape[index + 1 :]) for index, parent in enumerate(self.parents_of[child]))
-        cell = sum(offsets, slot)
-        keeps_slot = scaled - slot < constant(keep.ravel().tolist(), "array<double>")[cell]
-        return F.when(keeps_slot, slot).otherwise(constant(alias.ravel().tolist(), "array<int>")[cell])
+        """The rows with what the draw needs, and the bin that ``chance`` in [0, 1) selects."""
+        return (self._searched if child in self.lists else self._joined)(rows, child, chance)
+
+    def _searched(self, rows: DataFrame, child: str, chance: Column) -> tuple[DataFrame, Column]:
+        """A binary search, written out as one array lookup for each binary digit of the bin."""
+        (*parent_sizes, n_bins), lists = self.shapes[child], self.lists[child]
+        n_digits = (n_bins - 1).bit_length()
+        numbers, weights = np.full(parent_sizes, None), np.zeros((len(lists), 1 << n_digits), np.int64)
+        for number, (parent_bins, weight_of) in enumerate(lists.items()):
+            numbers[parent_bins], weights[number, list(weight_of)] = number, list(weight_of.values())
+        starts = ((weights.cumsum(axis=1) - weights) / weights.sum(axis=1, keepdims=True)).ravel()
+
+        place = F.lit(0)
+        for parent, size in zip(self.parents_of[child], parent_sizes):
+            place = place * size + col(parent)
+        node, lot = f"_node{len(rows.columns)}", f"_chance{len(rows.columns)}"
+        rows = rows.withColumns({node: constant(numbers.ravel().tolist(), "array<int>")[place], lot: chance})
+        for digit in reversed(range(n_digits)):
+            middles = constant(starts[1 << digit :: 2 << digit].tolist(), "array<double>")
+            rows = rows.withColumn(node, F.shiftleft(node, 1).bitwiseOR((middles[col(node)] <= col(lot)).cast("int")))
+        return rows, col(node).bitwiseAND((1 << n_digits) - 1)
 
     def _joined(self, rows: DataFrame, child: str, chance: Column) -> tuple[DataFrame, Column]:
         """Every bin owns a stretch of [0, 1) and is listed under each equal slot that the stretch touches.
@@ -101,7 +78,7 @@ class BinDrawer:
         weights = self.table.where(F.col("child") == child).select(
             F.col("parent_bins").alias("_parents"),
             F.col("child_bin").alias(drawn),
-            (F.col("probability") * WEIGHT_UNITS).cast("bigint").alias("weight"),
+            _weight().alias("weight"),
         )
         bins = running_totals(weights.where("weight > 0"), ["_parents"], [drawn], "weight", self.shapes[child][-1])
         bins = materialise(bins.withColumn("_slots", F.least("n_steps", F.lit(MAX_SLOTS))))
@@ -116,3 +93,7 @@ class BinDrawer:
         inside = (F.col("_start") <= chance) & (chance < F.col("_end"))
         joined = lookup(keyed, stretches, ["_parents", "_slot"], where=inside, table_bytes=2 * size)
         return joined.drop("_parents", "_slots", "_slot", "_start", "_end"), F.col(drawn)
+
+
+def _weight() -> Column:
+    return (F.col("probability") * WEIGHT_UNITS).cast("bigint")

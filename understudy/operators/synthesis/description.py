@@ -12,19 +12,11 @@ from pyspark.sql import functions as F
 
 from understudy.functions.columns import constant
 from understudy.operators.synthesis import distributions
-from understudy.operators.synthesis.attributes import (
-    DEFAULT_BINS,
-    DeclaredDomains,
-    Domains,
-    affordable_cells,
-    bins_table,
-    learn_domains,
-)
+from understudy.operators.synthesis.attributes import DEFAULT_BINS, DeclaredDomains, Domains, bins_table, learn_domains
 from understudy.operators.synthesis.network import Network, automatic_degree, dependence_of, grow_network, require_two
 from understudy.operators.synthesis.tally import Tally
 from understudy.schema import ColumnSpec
 
-DENSE_CELLS = 1_000_000
 UNPROTECTED = ("row count", "ranges", "categories", "missing rates")
 
 logger = logging.getLogger(__name__)
@@ -36,6 +28,20 @@ class Mode(StrEnum):
     CORRELATED = "correlated"
 
 
+class Layout(StrEnum):
+    """How a description is saved: as one JSON document, or as an outline with its tables in folders beside it."""
+
+    DOCUMENT = "document"
+    TABLES = "tables"
+
+
+class Unlisted(StrEnum):
+    """How a child is drawn where the conditional table has no list for its parents' bins."""
+
+    UNIFORM = "uniform"
+    MARGINAL = "marginal"
+
+
 DEFAULT_EPSILON = {Mode.RANDOM: 0.0, Mode.INDEPENDENT: 0.1, Mode.CORRELATED: 0.0}
 
 
@@ -49,7 +55,7 @@ class Settings:
     unprotected; the budget that is reported as spent says so.
 
     ``degree`` is the number of parents per column, or None to choose it.
-    Large noise-free tables leave out their empty cells, unless ``dense`` asks for them.
+    Noise-free tables leave out their empty cells unless ``dense`` asks for them; the model is the same.
     Whoever knows ``seed`` can subtract the noise again, so leave it None, for a fresh secret one,
     in anything that is released.
     """
@@ -62,6 +68,7 @@ class Settings:
     noise_on_counts: bool = False
     dense: bool = False
     seed: int | None = None
+    layout: Layout = Layout.DOCUMENT
 
     def epsilon_for(self, mode: Mode) -> float:
         return DEFAULT_EPSILON[mode] if self.epsilon is None or mode is Mode.RANDOM else self.epsilon
@@ -69,7 +76,7 @@ class Settings:
     def degree_for(self, mode: Mode, domains: Domains) -> int:
         if mode is not Mode.CORRELATED:
             return 0
-        return self.degree or supported_degree(domains.for_network(), self.epsilon_for(mode))
+        return self.degree or automatic_degree(domains.n_rows, len(domains.for_network().names))
 
 
 @dataclass(frozen=True)
@@ -86,23 +93,13 @@ class Description:
     network: Network | None = None
     conditionals: DataFrame | None = None
     epsilon_spent: float | None = None
-
-    @property
-    def n_cells(self) -> int:
-        """An upper bound on the rows of both tables together."""
-        bins = sum(attribute.n_bins for attribute in self.domains)
-        return bins + (conditional_cells(self.domains, self.network) if self.network else 0)
-
-
-def conditional_cells(domains: Domains, network: Network) -> int:
-    families = ([child, *parents] for child, parents in network.families())
-    return sum(math.prod(domains[name].n_bins + 1 for name in family) for family in families)
+    unlisted: Unlisted = Unlisted.UNIFORM
 
 
 def describe(df: DataFrame, specs: Sequence[ColumnSpec], mode: Mode, settings: Settings = Settings()) -> Description:
     """Learn the description of the columns ``specs`` of ``df``."""
     mode = Mode(mode)
-    domains = learn_domains(df, specs, settings.bins, settings.declared, settings.epsilon_for(mode))
+    domains = learn_domains(df, specs, settings.bins, settings.declared)
     if mode is Mode.RANDOM:
         return uniform_description(df.sparkSession, domains)
     tally = distributions.tally_table(df, domains, settings.degree_for(mode, domains))
@@ -125,8 +122,8 @@ def describe_tally(tally: Tally, domains: Domains, mode: Mode, settings: Setting
     network = grow_network(dependence_of(tally, linked.names), settings.degree_for(mode, domains), epsilon / 2, seed)
     # The same noise added to counts rather than to shares is weaker by the number of rows, and costs that much more.
     tables_epsilon = epsilon / 2 * (domains.n_rows if settings.noise_on_counts else 1)
-    dense = settings.dense or conditional_cells(linked, network) <= DENSE_CELLS
-    conditionals = distributions.conditional_tables(tally, linked, network, tables_epsilon, seed, dense)
+    _warn_if_swamped(linked, distributions.joint_tables(network), tables_epsilon)
+    conditionals = distributions.conditional_tables(tally, linked, network, tables_epsilon, seed, settings.dense)
     spent = report_spending(math.fsum([epsilon, epsilon / 2, tables_epsilon]))
     return Description(domains, _marginals(tally, domains, epsilon, seed), network, conditionals, spent)
 
@@ -146,20 +143,19 @@ def report_spending(epsilon: float) -> float | None:
 
 
 def _marginals(tally: Tally, domains: Domains, epsilon: float, seed: int) -> DataFrame:
+    _warn_if_swamped(domains, [[name] for name in domains.names], epsilon)
     exact = distributions.marginals(tally, domains)
     released = distributions.private_marginals(exact, domains, epsilon, seed) if epsilon else exact
     return released.select("column_name", "bin", "probability")
 
 
-def supported_degree(domains: Domains, epsilon: float) -> int:
-    """The automatic degree, lowered until the widest possible conditional table is affordable.
-
-    The automatic rule assumes columns of two values. With wider ones it would ask for tables so
-    sparse that they hold nothing but noise.
-    """
-    widest_first = sorted(domains.sizes.values(), reverse=True)
-    degree = automatic_degree(domains.n_rows, len(widest_first))
-    most_cells = affordable_cells(domains.n_rows, max(len(widest_first), 1), epsilon)
-    while degree > 1 and math.prod(widest_first[: degree + 1]) > most_cells:
-        degree -= 1
-    return degree
+def _warn_if_swamped(domains: Domains, tables: Sequence[Sequence[str]], epsilon: float) -> None:
+    """Say so if the average cell of some tables holds less than its noise. The caller decides what to do about it."""
+    scale = distributions.noise_scale(len(tables), domains.n_rows, epsilon)
+    swamped = [names for names in tables if scale * math.prod(domains[name].domain_size for name in names) > 1]
+    if swamped:
+        logger.warning(
+            "noise outweighs the average cell in %d of %d tables, such as that of %s; "
+            "fewer bins, a lower degree or a larger budget would keep more",
+            *(len(swamped), len(tables), ", ".join(swamped[0])),
+        )

@@ -15,13 +15,13 @@ from understudy.operators import codebooks
 from understudy.operators.reshape import in_new_method, with_columns_in_steps
 from understudy.operators.synthesis.attributes import Attribute
 from understudy.operators.synthesis.bin_draws import BinDrawer
-from understudy.operators.synthesis.description import Description, Mode
+from understudy.operators.synthesis.description import Description, Mode, Unlisted
 from understudy.operators.synthesis.keys import candidate_key, common_length
 from understudy.schema import ROW_ID, DataType
 
 MIN_ROWS_PER_TASK = 2_000
 MAX_ROWS_PER_TASK = 5_000_000
-DRAWS_PER_METHOD = 12
+DRAWS_PER_METHOD = 4
 VALUES_PER_METHOD = 8
 ROW = "_row"
 
@@ -76,11 +76,17 @@ def _draw_bins(
 ) -> DataFrame:
     """Add each column's bin, parents before their children."""
     domains = description.domains
-    by_marginal = BinDrawer.of_marginals(description.marginals, domains)
-    by_parents = BinDrawer(description.conditionals, parents_of, domains, by_marginal) if parents_of else None
+    needs_marginal = domains.names if description.unlisted is Unlisted.MARGINAL else [each.name for each in alone]
+    by_marginal = BinDrawer.of_marginals(description.marginals, domains.only(needs_marginal))
+    by_parents = BinDrawer(description.conditionals, parents_of, domains) if parents_of else None
     for count, name in enumerate([*parents_of, *(each.name for each in alone)], 1):
-        drawer = by_parents if name in parents_of else by_marginal
-        rows, drawn = drawer.draw(rows, name, _chance("bin", domains[name], seed))
+        chance = _chance("bin", domains[name], seed)
+        rows, drawn = (by_parents if name in parents_of else by_marginal).draw(rows, name, chance)
+        if name in parents_of and description.unlisted is Unlisted.MARGINAL:
+            rows, otherwise = by_marginal.draw(rows, name, chance)
+            drawn = F.coalesce(drawn, otherwise)
+        elif name in parents_of:
+            drawn = F.coalesce(drawn, (chance * domains[name].domain_size).cast("int"))
         rows = rows.withColumn(name, drawn)
         rows = rows if count % DRAWS_PER_METHOD else in_new_method(rows)
     return rows

@@ -1,16 +1,42 @@
-"""A first look at synthetic rows beside their source, from tallies of both over the bins of the source."""
+"""A first look at a source, and at synthetic rows beside it, from tallies over the bins of the source."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from understudy.functions.columns import constant
+from understudy.functions.values import stored_value
 from understudy.operators.entropy import information_from_entropies
 from understudy.operators.evaluation.comparison import KIND, REAL, beside_real
 from understudy.operators.reshape import merge_rows, union_all
 from understudy.operators.synthesis.attributes import Domains, bins_table
-from understudy.operators.synthesis.distributions import bin_counts
+from understudy.operators.synthesis.distributions import bin_counts, marginals
 from understudy.operators.synthesis.tally import Tally
+from understudy.schema import DataType
+
+
+def occupied_bins(source: Tally, domains: Domains) -> DataFrame:
+    """Every bin that holds a value, with the facts of its column. A numeric category stands in ``left_edge``."""
+    layout = "data_type:string,is_categorical:boolean,is_candidate_key:boolean,missing_rate:double,n_bins:bigint"
+    names = [field.split(":")[0] for field in layout.split(",")]
+    facts = {
+        each.name: dict(zip(names, (each.data_type, each.is_categorical, each.is_key, each.missing_rate, each.n_bins)))
+        for each in domains
+    }
+    fact, label = constant(facts, f"map<string,struct<{layout}>>")[F.col("column_name")], F.col("label")
+    texts = (DataType.STRING, DataType.DATETIME, DataType.SSN)
+    spelled = (F.when(fact["data_type"] == kind.value, stored_value(label, kind).cast("string")) for kind in texts)
+    number = F.when(~fact["data_type"].isin(*(kind.value for kind in texts)), label.cast("double"))
+    return marginals(source, domains).where("n > 0").select(
+        "column_name",
+        F.col("bin").cast("bigint"),
+        *(fact[name].alias(name) for name in names),
+        F.coalesce(*spelled).alias("label"),
+        F.coalesce("left_edge", number).alias("left_edge"),
+        "n",
+        "probability",
+    )
 
 
 def histograms(source: Tally, synthetic: Tally, domains: Domains) -> DataFrame:

@@ -4,10 +4,10 @@ import csv
 import io
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from understudy.functions.columns import col
+from understudy.functions.columns import col, constant
 from understudy.operators.profiling import STATISTICS_SCHEMA, column_statistics
 from understudy.operators.reshape import merge_rows
 from understudy.schema import data_columns, require_columns
@@ -15,6 +15,7 @@ from understudy.session import local_frame
 from understudy.sources.warehouse import STAGES, Output, Warehouse
 
 STATISTICS_FILE = "statistics.csv"
+SIZE_UNITS = ("bytes", "kB", "MB", "GB", "TB", "PB")
 INVENTORY_SCHEMA = """
     stage string, table_name string, column_names array<string>, n_columns int, n_rows bigint, size_bytes bigint
 """
@@ -32,6 +33,13 @@ def inventory(warehouse: Warehouse) -> DataFrame:
     return merge_rows([local_frame(warehouse.spark, listed, INVENTORY_SCHEMA), *counts], ["stage", "table_name"])
 
 
+def readable_size(n_bytes: Column) -> Column:
+    """A size such as ``12 MB``, in the largest unit, by steps of 1,024, of which it has at least ten."""
+    steps = sum((n_bytes >= 10 * 1024**power).cast("int") for power in range(1, len(SIZE_UNITS)))
+    amount = F.round(n_bytes / F.pow(F.lit(1024), steps)).cast("bigint")
+    return F.concat_ws(" ", amount, constant(SIZE_UNITS, "array<string>")[steps])
+
+
 def export_csv(
     warehouse: Warehouse, stage: str, table: str, leave_out: Sequence[str] = (), only: str | None = None
 ) -> Output:

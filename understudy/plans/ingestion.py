@@ -10,7 +10,7 @@ from understudy.operators.cleaning import Delivery
 from understudy.operators.sampling import renumbered
 from understudy.plans.runs import Remarks, Run
 from understudy.session import in_parallel, once
-from understudy.sources.csv_files import CsvFormat, read_csv
+from understudy.sources.csv_files import CsvFormat, read_cells, read_records
 from understudy.sources.data_model import DataModel
 from understudy.sources.warehouse import Output, Warehouse, recipe_of
 
@@ -19,7 +19,7 @@ def validate_delivery(
     spark: SparkSession, model: DataModel, path: str, csv: CsvFormat = CsvFormat(), date_formats: Sequence[str] = ()
 ) -> DataFrame:
     """Check a delivery against its data model, field by field, without loading it."""
-    return Delivery.of(read_csv(spark, path, csv=csv), model, date_formats).report()
+    return Delivery.of(read_records(spark, path, csv), model, date_formats).report()
 
 
 def load_delivery(
@@ -32,11 +32,11 @@ def load_delivery(
 ) -> Output:
     """Replace the raw table of a dataset by the rows of a delivery, typed by the dataset's model.
 
-    Rows that leave a required field empty go to the quarantine, and the report ``<dataset>/cells``
-    counts the cells that could not be read. The table gets row ids of its own.
+    Malformed records and rows that leave a required field empty go to the quarantine, and the report
+    ``<dataset>/cells`` counts the cells that could not be read. The table gets row ids of its own.
     """
     run, model = Run(warehouse, remarks), warehouse.config.model(dataset)
-    delivery = once(Delivery.of(read_csv(warehouse.spark, path, csv=csv), model, date_formats).materialised)
+    delivery = once(Delivery.of(read_records(warehouse.spark, path, csv), model, date_formats).materialised)
     recipe = recipe_of(warehouse.files.fingerprint([path]), model, csv, date_formats)
     table = warehouse.table("raw", dataset)
     in_parallel(
@@ -53,7 +53,7 @@ def read_untyped(
     spark: SparkSession, path: str, csv: CsvFormat = CsvFormat(encoding=None), extra_markers: Sequence[str] = ()
 ) -> DataFrame:
     """The cleaned text cells of a file that has no data model."""
-    return cleaning.clean_cells(read_csv(spark, path, csv=csv), extra_markers)
+    return cleaning.clean_cells(read_cells(spark, path, csv), extra_markers)
 
 
 def store_untyped(warehouse: Warehouse, name: str, cells: DataFrame, remarks: Remarks = Remarks()) -> list[str]:

@@ -1,6 +1,6 @@
 """From a raw delivery to a table that can be shared."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from understudy.operators.synthesis.description import Mode, Settings
@@ -25,6 +25,7 @@ def release_delivery(
     settings: Settings = Settings(),
     seed: int = 0,
     remarks: Remarks = Remarks(),
+    date_formats: Sequence[str] = (),
 ) -> Output:
     """Load a delivery, synthesise it in correlated mode, add pregenerated text, and profile both ends.
 
@@ -45,6 +46,6 @@ def release_delivery(
         profile(released)
         return released
 
-    loaded = load_delivery(warehouse, dataset, path, csv, remarks=remarks)
+    loaded = load_delivery(warehouse, dataset, path, csv, date_formats, remarks)
     released, _ = in_parallel(warehouse.spark, release, partial(profile, loaded))
     return released

@@ -1,9 +1,10 @@
 """Describing a table, generating a synthetic one from the saved description, and comparing the two."""
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from understudy.functions.columns import col, constant
@@ -11,30 +12,55 @@ from understudy.operators import inference
 from understudy.operators.evaluation.comparison import KIND
 from understudy.operators.synthesis import inspection
 from understudy.operators.synthesis.attributes import Domains, learn_domains
-from understudy.operators.synthesis.description import Description, Mode, Settings, describe, describe_tally
+from understudy.operators.synthesis.description import Description, Layout, Mode, Settings, describe_tally
 from understudy.operators.synthesis.distributions import tally_table
 from understudy.operators.synthesis.generation import generate
 from understudy.operators.synthesis.tally import Tally
 from understudy.plans.ingestion import read_untyped
 from understudy.plans.runs import Remarks, Run
 from understudy.schema import ROW_ID, DataType, data_columns
-from understudy.session import in_parallel, materialise, once, spread
+from understudy.session import in_parallel, materialise, once
 from understudy.sources import descriptions
 from understudy.sources.csv_files import CsvFormat
 from understudy.sources.warehouse import Output, Warehouse, recipe_of
 
 ALL_MODES = "all"
-UNTYPED_SETTINGS = Settings(epsilon=0.1, degree=None, bins="fd")
+
+# Three parents make tables over four columns, and these stay of a useful size only with the few bins of Sturges' rule.
+UNTYPED_SETTINGS = Settings(epsilon=0.1, degree=None, bins="sturges")
 
 
 def store_description(
-    warehouse: Warehouse, name: str, learn: Callable[[], Description], recipe: str | None = None
+    warehouse: Warehouse,
+    name: str,
+    learn: Callable[[], Description],
+    recipe: str | None = None,
+    layout: Layout = Layout.DOCUMENT,
 ) -> Description:
     """Save a description and read it back, so that what follows uses nothing but the saved file."""
-    version = warehouse.description(name).publish(lambda folder: descriptions.save_description(learn(), folder), recipe)
+    output = warehouse.description(name)
+    version = output.publish(lambda folder: descriptions.save_description(learn(), folder, layout), recipe)
     return descriptions.load_description(warehouse.spark, f"{version.folder}/{descriptions.FILE_NAME}")
 
 
+def _inspection_steps(
+    warehouse: Warehouse, name: str, measured: Callable[[], tuple[Tally, Domains]], made: DataFrame, recipe: str
+) -> list[Callable[[], object]]:
+    """Steps that store the histograms and the mutual information of a source beside those of the rows ``made``."""
+    synthetic = once(lambda: tally_table(made, measured()[1], degree=1).materialised())
+
+    def histograms() -> DataFrame:
+        source, domains = measured()
+        return inspection.histograms(source, synthetic(), domains)
+
+    def mutual_information() -> DataFrame:
+        source, domains = measured()
+        return inspection.mutual_information(source, {"synthetic": synthetic()}, domains).drop(KIND)
+
+    reports = {"histograms": histograms, "mutual_information": mutual_information}
+    return [partial(warehouse.report(f"{name}/{title}").write, rows, recipe) for title, rows in reports.items()]
+
+
 class _Synthesis:
     """The steps by which a stored table is synthesised.
 
@@ -47,8 +73,8 @@ class _Synthesis:
         self.model, self.fingerprint = warehouse.config.model_of(source.name), source.fingerprint()
 
         def measure() -> tuple[Tally, Domains]:
-            rows, epsilon = source.read(), max(map(settings.epsilon_for, modes))
-            domains = learn_domains(rows, self.model.modelled, settings.bins, settings.declared, epsilon)
+            rows = source.read()
+            domains = learn_domains(rows, self.model.modelled, settings.bins, settings.declared)
             degree = max(1, *(settings.degree_for(mode, domains) for mode in modes))
             return tally_table(rows, domains, degree).materialised(), domains
 
@@ -57,9 +83,11 @@ class _Synthesis:
     def make(self, mode: Mode, seed: int) -> tuple[Description, Output]:
         name = f"{self.table}_{mode}_{self.suffix}"
         recipe = recipe_of(self.fingerprint, self.model, mode, self.settings)
-        description = store_description(
-            self.warehouse, name, lambda: describe_tally(*self.measured(), mode, self.settings), recipe
-        )
+
+        def learn() -> Description:
+            return describe_tally(*self.measured(), mode, self.settings)
+
+        description = store_description(self.warehouse, name, learn, recipe, self.settings.layout)
         target = self.warehouse.table("synth", name)
         recipe = recipe_of(self.warehouse.description(name).fingerprint(), seed)
         target.write(lambda: self.model.project(generate(description, mode, seed=seed)), recipe)
@@ -69,22 +97,11 @@ class _Synthesis:
         return tally_table(target.read(), self.measured()[1], degree=1).materialised()
 
     def export_and_inspect(self, target: Output) -> None:
-        recipe, synthetic = target.fingerprint(), once(partial(self.tally, target))
-
-        def histograms() -> DataFrame:
-            source, domains = self.measured()
-            return inspection.histograms(source, synthetic(), domains)
-
-        def mutual_information() -> DataFrame:
-            source, domains = self.measured()
-            return inspection.mutual_information(source, {"synthetic": synthetic()}, domains).drop(KIND)
-
-        export = self.warehouse.export(f"csv/synth/{target.name}")
+        recipe, export = target.fingerprint(), self.warehouse.export(f"csv/synth/{target.name}")
         in_parallel(
             self.warehouse.spark,
             partial(export.write, target.read().drop(ROW_ID), recipe, form="csv"),
-            partial(self.warehouse.report(f"{target.name}/histograms").write, histograms, recipe),
-            partial(self.warehouse.report(f"{target.name}/mutual_information").write, mutual_information, recipe),
+            *_inspection_steps(self.warehouse, target.name, self.measured, target.read(), recipe),
         )
 
 
@@ -147,41 +164,78 @@ def compare_modes(
     )
 
 
+@dataclass(frozen=True)
+class UntypedFile:
+    """A CSV file without a data model, and how to read it.
+
+    ``types``, ``categorical`` and ``keys`` overrule what is inferred. Wholly missing columns are left out.
+    """
+
+    path: str
+    csv: CsvFormat = CsvFormat(encoding=None)
+    extra_markers: Sequence[str] = ()
+    date_formats: Sequence[str] = ()
+    category_threshold: int = inference.CATEGORY_THRESHOLD
+    types: Mapping[str, DataType] | None = None
+    categorical: Mapping[str, bool] | None = None
+    keys: Mapping[str, bool] | None = None
+
+    def measure(self, spark: SparkSession, mode: Mode, settings: Settings) -> tuple[Tally, Domains]:
+        """Infer types and roles, and count what a description needs. The file is parsed once."""
+        cells = materialise(read_untyped(spark, self.path, self.csv, self.extra_markers))
+        overrides = self.types, self.categorical, self.keys
+        roles = inference.infer_roles(cells, self.category_threshold, *overrides, self.date_formats)
+        specs = inference.column_specs(roles, data_columns(cells))
+        rows = materialise(inference.apply_types(cells, specs, self.date_formats))
+        domains = learn_domains(rows, specs, settings.bins, settings.declared)
+        return tally_table(rows, domains, max(1, settings.degree_for(mode, domains))).materialised(), domains
+
+
+def describe_csv(
+    warehouse: Warehouse, name: str, file: UntypedFile, bins: int | str = "fd", layout: Layout = Layout.DOCUMENT
+) -> DataFrame:
+    """Save the exact, column by column description of a file, from which rows can be generated.
+
+    Returns a row for every bin that holds a value, with the type, the roles and the bins of its column.
+    """
+    settings = Settings(epsilon=0, bins=bins)
+    tally, domains = file.measure(warehouse.spark, Mode.INDEPENDENT, settings)
+    learn = partial(describe_tally, tally, domains, Mode.INDEPENDENT, settings)
+    store_description(warehouse, name, learn, layout=layout)
+    return inspection.occupied_bins(tally, domains)
+
+
 def synthesise_csv(
     warehouse: Warehouse,
     name: str,
-    path: str,
+    file: UntypedFile,
     mode: Mode | str = Mode.CORRELATED,
     settings: Settings = UNTYPED_SETTINGS,
-    csv: CsvFormat = CsvFormat(encoding=None),
-    extra_markers: Sequence[str] = (),
-    category_threshold: int = inference.CATEGORY_THRESHOLD,
-    types: Mapping[str, DataType] | None = None,
-    categorical: Mapping[str, bool] | None = None,
-    keys: Mapping[str, bool] | None = None,
     n_rows: int | None = None,
     seed: int = 0,
     remarks: Remarks = Remarks(),
 ) -> Output:
     """Turn a CSV file without a data model into a synthetic CSV export, inferring types and roles.
 
-    ``types``, ``categorical`` and ``keys`` overrule what is inferred. Wholly missing columns are left out.
+    The job also leaves its description, and histograms and mutual information of source and result.
     """
     run, mode = Run(warehouse, remarks), Mode(mode)
+    measured = once(partial(file.measure, warehouse.spark, mode, settings))
 
     def learn() -> Description:
-        cells = spread(read_untyped(warehouse.spark, path, csv, extra_markers))
-        roles = inference.infer_roles(cells, category_threshold, types, categorical, keys)
-        specs = inference.column_specs(roles, data_columns(cells))
-        return describe(materialise(inference.apply_types(cells, specs)), specs, mode, settings)
-
-    roles = (category_threshold, types, categorical, keys)
-    recipe = recipe_of(warehouse.files.fingerprint([path]), csv, extra_markers, roles, mode, settings)
-    description = store_description(warehouse, name, learn, recipe)
-    export = _export_generated(warehouse, name, description, generate(description, mode, n_rows, seed))
+        return describe_tally(*measured(), mode, settings)
+
+    recipe = recipe_of(warehouse.files.fingerprint([file.path]), file, mode, settings)
+    description = store_description(warehouse, name, learn, recipe, settings.layout)
+    made = materialise(generate(description, mode, n_rows, seed))
+    export, *_ = in_parallel(
+        warehouse.spark,
+        partial(_export_generated, warehouse, name, description, made),
+        *_inspection_steps(warehouse, name, measured, made, recipe_of(recipe, n_rows, seed)),
+    )
     facts = {"epsilon": settings.epsilon_for(mode), "epsilon_spent": description.epsilon_spent}
     degree = description.network.degree if description.network else None
-    run.log(export, source_table=path, subtype=f"synth_{mode}", degree=degree, **facts)
+    run.log(export, made, source_table=file.path, subtype=f"synth_{mode}", degree=degree, **facts)
     return export
 
 

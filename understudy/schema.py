@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame
 
 ROW_ID = "id"
 
+# The column that holds the text of a CSV record which could not be cut into its cells.
+MALFORMED = "malformed_record"
+
 
 class DataType(StrEnum):
     INTEGER = "Integer"

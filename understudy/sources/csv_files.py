@@ -1,11 +1,14 @@
 """CSV in the RFC 4180 dialect: a header, commas, and doubled quotes inside quoted cells."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, TimestampType
 
+from understudy.functions.columns import col
+from understudy.schema import MALFORMED
 from understudy.sources.files import batch_limit
 
 DIALECT = {
@@ -14,42 +17,89 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+
+# A record with too many or too few cells is kept as text. A quoted cell that ends in mid-cell stops the read.
+CHECKED = {"enforceSchema": False, "columnNameOfCorruptRecord": MALFORMED, "unescapedQuoteHandling": "RAISE_ERROR"}
+
+MIN_TASK_BYTES = 256 << 10
+MAX_TASK_BYTES = 128 << 20
 
 
 @dataclass(frozen=True)
 class CsvFormat:
     """How a delivery departs from the usual. An ``encoding`` of None is detected, at the cost of a pass.
 
-    Spark cannot split a file whose cells may hold line breaks, so such a file is one task. Set
-    ``multiline`` to False for very large files that are known to have one line per record.
+    Spark cannot split a file whose cells may hold line breaks, so one task cuts such a file into cells
+    before its rows are spread. Set ``multiline`` to False for files that have one line per record.
     """
 
     separator: str = ","
     encoding: str | None = "UTF-8"
     multiline: bool = True
 
+    @property
+    def options(self) -> dict[str, object]:
+        return DIALECT | {"sep": self.separator, "encoding": self.encoding or "UTF-8", "multiLine": self.multiline}
+
+
+def read_csv(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
+    """Read files that `write_csv` wrote, in their types."""
+    return spark.read.options(**CsvFormat().options, enforceSchema=False).csv(path, schema)
+
+
+def read_records(spark: SparkSession, path: str, csv: CsvFormat = CsvFormat()) -> DataFrame:
+    """A file or a folder of files as text cells, spread over tasks by its size, with the text of malformed records."""
+    encoding = csv.encoding or detect_encoding(spark, path)
+    reader = spark.read.options(**csv.options, **CHECKED).option("encoding", encoding)
+    return spread_by_size(_judged(reader.csv(path, _text_cells(reader.csv(path).columns)), csv))
+
+
+def read_cells(spark: SparkSession, path: str, csv: CsvFormat = CsvFormat()) -> DataFrame:
+    """As `read_records`, for a job that has no quarantine: a malformed record makes it fail."""
+    refusal = F.raise_error(F.concat(F.lit(f"malformed record in {path}: "), F.substring(MALFORMED, 1, 200)))
+    is_sound = F.when(F.col(MALFORMED).isNull(), True).otherwise(refusal)
+    return read_records(spark, path, csv).where(is_sound).drop(MALFORMED)
 
-def read_csv(
+
+def watch_records(
     spark: SparkSession,
-    path: str | list[str],
-    schema: StructType | None = None,
+    folder: str,
+    columns: list[str],
+    files_per_batch: int | None = None,
     csv: CsvFormat = CsvFormat(),
-    infer_types: bool = False,
 ) -> DataFrame:
-    """Read a file or a folder of files; without a schema or ``infer_types``, every cell is text."""
-    encoding = csv.encoding or detect_encoding(spark, path)
-    options = {"sep": csv.separator, "encoding": encoding, "inferSchema": infer_types, "multiLine": csv.multiline}
-    return spark.read.options(**DIALECT, **options, enforceSchema=False).csv(path, schema)
+    """The files that arrive in ``folder`` as a stream like `read_records`. Their headers must be ``columns``."""
+    reader = spark.readStream.options(**csv.options, **CHECKED, **batch_limit(files_per_batch))
+    return _judged(reader.csv(folder, _text_cells(columns)), csv)
+
+
+def spread_by_size(records: DataFrame) -> DataFrame:
+    """Deal rows that few tasks have read out to as many as the size of their files calls for."""
+    n_bytes = records._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes()
+    busy = min(records.sparkSession.sparkContext.defaultParallelism, math.ceil(n_bytes / MIN_TASK_BYTES))
+    # Spark gives the largest number that it has for a size that it does not know.
+    n_tasks = max(busy, math.ceil(n_bytes / MAX_TASK_BYTES)) if n_bytes < 2**62 else busy
+    return records.repartition(n_tasks) if 0 < 2 * records.select().rdd.getNumPartitions() <= n_tasks else records
 
 
-def watch_csv(spark: SparkSession, folder: str, columns: list[str], files_per_batch: int | None = None) -> DataFrame:
-    """The files that arrive in ``folder`` as a stream of text cells. Their headers must be ``columns``."""
-    schema = StructType()
-    for name in columns:
-        schema.add(name, "string")
-    reader = spark.readStream.options(**DIALECT, **batch_limit(files_per_batch), multiLine=True, enforceSchema=False)
-    return reader.csv(folder, schema)
+def _text_cells(columns: list[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in [*columns, MALFORMED]])
+
+
+def _judged(records: DataFrame, csv: CsvFormat) -> DataFrame:
+    """Keep the text of records with surplus cells or an open quote. One that is merely short is sound.
+
+    A quote left open in the last column makes the rest of the file one cell, and the count comes out
+    right. It is told by that cell ending in a whole line with as many cells as the header.
+    """
+    *cells, text = map(col, records.columns)
+    separator = "".join(rf"\x{{{ord(character):x}}}" for character in csv.separator.replace("\\t", "\t"))
+    bare = rf"(?:(?!{separator})[^\n])*+"
+    cell = rf'(?:"(?:[^"]++|"")*+"|(?!"){bare})'
+    is_short = text.rlike(rf"\A[\r\n]*+{cell}(?:{separator}{cell}){{0,{len(cells) - 1}}}[\r\n]*\z")
+    swallowed = cells[-1].endswith("\n") & cells[-1].rlike(rf"\n(?:{bare}{separator}){{{len(cells) - 1}}}{bare}\n\z")
+    malformed = F.when(~is_short, text).when(swallowed & F.lit(len(cells) > 1), F.concat_ws(csv.separator, *cells))
+    return records.withColumn(MALFORMED, malformed)
 
 
 def detect_encoding(spark: SparkSession, path: str | list[str]) -> str:
@@ -62,5 +112,6 @@ def write_csv(df: DataFrame, folder: str) -> None:
     """Write ``df`` to a new folder. Null and empty text both become an empty cell."""
     # A lone empty cell has to be quoted, or its record would be a blank line, which readers skip.
     options = {"emptyValue": "", "lineSep": "\n", "quoteAll": len(df.columns) == 1}
-    formats = {"timestampFormat": TIMESTAMP_FORMAT, "timestampNTZFormat": TIMESTAMP_FORMAT}
-    df.write.options(**DIALECT, **options, **formats).csv(folder)
+    # As text, a timestamp has a fraction of a second only if it needs one.
+    moments = [field.name for field in df.schema if isinstance(field.dataType, TimestampType | TimestampNTZType)]
+    df.withColumns({name: col(name).cast("string") for name in moments}).write.options(**DIALECT, **options).csv(folder)

@@ -1,14 +1,16 @@
 """Descriptions as JSON files, which can be handed on in place of the table they describe.
 
-An ordinary description is one document. If its tables are too large for that, the document keeps
+An ordinary description is one document. In the layout for tables of any size, the document keeps
 only what is known per column, and Spark writes the tables as JSON lines into folders beside it.
 """
 
 import json
+import math
 import posixpath
 from collections import defaultdict
 from datetime import UTC, datetime
 from functools import partial
+from itertools import groupby
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +18,14 @@ from pyspark.sql import functions as F
 
 from understudy.operators.codebooks import Codebook
 from understudy.operators.synthesis.attributes import Attribute, DeclaredDomains, Domains, bins_table
-from understudy.operators.synthesis.description import UNPROTECTED, Description
+from understudy.operators.synthesis.description import UNPROTECTED, Description, Layout, Unlisted
 from understudy.operators.synthesis.network import Edge, Network
 from understudy.schema import DataType
 from understudy.session import in_parallel, local_frame
 from understudy.sources.files import Files
 
 FILE_NAME = "description.json"
-DOCUMENT_CELLS = 200_000
-DOCUMENT_LABEL_BYTES = 32 << 20
+BYTES_PER_PROBABILITY = 24
 
 TABLE_SCHEMAS = {
     "bins": "column_name string, bin int, label string",
@@ -33,12 +34,15 @@ TABLE_SCHEMAS = {
 }
 
 
-def save_description(description: Description, folder: str) -> None:
-    """Write a description into a new folder."""
+def save_description(
+    description: Description, folder: str, layout: Layout = Layout.DOCUMENT, max_document_bytes: int = 128 << 20
+) -> None:
+    """Write a description into a new folder. A document that would exceed ``max_document_bytes`` is refused."""
     spark, domains = description.marginals.sparkSession, description.domains
     document = _outline(description)
-    label_bytes = sum(each.categories.table_bytes or 0 for each in domains if each.is_categorical)
-    if description.n_cells <= DOCUMENT_CELLS and label_bytes <= DOCUMENT_LABEL_BYTES:
+    if Layout(layout) is Layout.DOCUMENT:
+        if not _fits(description, max_document_bytes):
+            raise ValueError(f"the description is too large for one document; save it in the layout '{Layout.TABLES}'")
         in_parallel(spark, *(partial(embed, document, description) for embed in (_embed_marginals, _embed_children)))
     else:
         tables = {
@@ -52,6 +56,19 @@ def save_description(description: Description, folder: str) -> None:
     Files(spark).write_json(f"{folder}/{FILE_NAME}", document)
 
 
+def _fits(description: Description, max_bytes: int) -> bool:
+    """Whether one document can hold the description. Its lists are counted only if the domains leave that open."""
+    domains, families = description.domains, description.network.families() if description.network else []
+    lengths = {each.name: each.n_bins + 1 for each in domains}
+    room = (max_bytes - domains.label_bytes) / BYTES_PER_PROBABILITY - sum(lengths.values())
+    if sum(math.prod(lengths[name] for name in (child, *parents)) for child, parents in families) <= room:
+        return True
+    if room < 0:
+        return False
+    lists = description.conditionals.select("child", "parent_bins").distinct().groupBy("child").count()
+    return sum(lengths[child] * n_lists for child, n_lists in lists.collect()) <= room
+
+
 def _outline(description: Description) -> dict[str, Any]:
     domains = description.domains
     linked = domains.for_network().names
@@ -83,6 +100,7 @@ def _outline(description: Description) -> dict[str, Any]:
     }
     if description.network:
         document["bayesian_network"] = [[edge.child, list(edge.parents)] for edge in description.network.edges]
+        document["unlisted_parent_bins"] = description.unlisted
     return document
 
 
@@ -101,9 +119,11 @@ def _embed_children(document: dict[str, Any], description: Description) -> None:
     if description.network is None:
         return
     lists = defaultdict(dict)
-    for child, parent_bins, index, probability in sorted(description.conditionals.collect()):
-        probabilities = lists[child].setdefault(json.dumps(parent_bins), [])
-        probabilities += [0.0] * (index - len(probabilities)) + [probability]
+    cells = sorted(zip(*description.conditionals.toArrow().to_pydict().values()))
+    for (child, parent_bins), listed in groupby(cells, lambda cell: cell[:2]):
+        probabilities = lists[child][json.dumps(parent_bins)] = [0.0] * description.domains[child].domain_size
+        for *_, index, probability in listed:
+            probabilities[index] = probability
     root = description.network.root
     document["conditional_probabilities"] = {**lists, root: lists[root].get("[]", [])}
 
@@ -134,6 +154,7 @@ def load_description(spark: SparkSession, path: str) -> Description:
         Network(edges) if edges else None,
         tables["conditionals"] if edges else None,
         document.get("privacy", {}).get("epsilon_spent"),
+        Unlisted(document.get("unlisted_parent_bins", Unlisted.MARGINAL)),
     )
 
 

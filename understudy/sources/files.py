@@ -20,6 +20,9 @@ def batch_limit(files_per_batch: int | None) -> dict[str, int]:
 class Files:
     """File access through the session's Hadoop configuration, so with the credentials Spark uses."""
 
+    # The folders that this process has named itself. It removes no others.
+    _own_folders: set[str] = set()
+
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path
@@ -44,6 +47,25 @@ class Files:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def new_folder(self, prefix: str) -> str:
+        """A path that nothing has used yet, and that `discard` may remove again."""
+        folder = f"{prefix}{uuid.uuid4().hex[:12]}"
+        self._own_folders.add(folder)
+        return folder
+
+    def disown(self, path: str) -> None:
+        """Never discard a folder that is or holds ``path``, because something else now relies on it."""
+        self._own_folders.difference_update(filter(path.startswith, list(self._own_folders)))
+
+    def discard(self, folder: str) -> bool:
+        """Remove a folder if it came from `new_folder` in this process, and say whether it did."""
+        if folder not in self._own_folders:
+            return False
+        self._own_folders.remove(folder)
+        system, location = self._locate(folder)
+        system.delete(location, True)
+        return True
+
     def size_bytes(self, path: str) -> int:
         system, location = self._locate(path)
         return system.getContentSummary(location).getLength()

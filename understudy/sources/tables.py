@@ -1,11 +1,17 @@
 """Tables that lie outside a warehouse, as Parquet or CSV."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from understudy.functions.columns import col
+from understudy.functions.parsing import USUAL_MARKERS
+from understudy.operators.inference import with_plain_types
 from understudy.operators.sampling import with_row_ids
 from understudy.schema import ROW_ID
-from understudy.sources.csv_files import CsvFormat, read_csv
+from understudy.sources.csv_files import CsvFormat, read_cells
 from understudy.sources.files import batch_limit
 
 SEPARATORS = {".csv": ",", ".csv.gz": ",", ".tsv": "\t", ".tsv.gz": "\t"}
@@ -20,15 +26,28 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_rows(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:
-    """A table with row ids. It is read as CSV, with inferred types, if its name or a ``separator`` says so.
+def read_rows(
+    spark: SparkSession,
+    path: str,
+    separator: str | None = None,
+    multiline: bool = True,
+    categorical: Sequence[str] = (),
+    typed: bool = True,
+) -> DataFrame:
+    """A table with row ids. It is read as CSV if its name or a ``separator`` says so.
 
-    Nothing keeps the ids in a CSV file from repeating, so its rows always get new ones.
+    The usual spellings of a missing value are null in every column of a CSV file. If it is to be
+    ``typed``, a column whose other cells are all numbers is numeric. Columns named ``categorical`` stay
+    text, and if any are named, the other columns of dates become timestamps. Nothing keeps the ids
+    in a CSV file from repeating, so its rows always get new ones.
     """
     separator = separator or next((usual for end, usual in SEPARATORS.items() if path.lower().endswith(end)), None)
-    if separator:
-        return with_row_ids(read_csv(spark, path, csv=CsvFormat(separator), infer_types=True).drop(ROW_ID))
-    return with_row_ids(spark.read.parquet(path))
+    if not separator:
+        return with_row_ids(spark.read.parquet(path))
+    cells = read_cells(spark, path, CsvFormat(separator, multiline=multiline)).drop(ROW_ID)
+    cells = cells.withColumns({name: F.when(~col(name).isin(*USUAL_MARKERS), col(name)) for name in cells.columns})
+    undecided = [name for name in cells.columns if typed and name not in categorical]
+    return with_row_ids(with_plain_types(cells, undecided, dates=bool(categorical)))
 
 
 def watch_parquet(

@@ -1,16 +1,17 @@
 """The folder in which jobs keep their tables, exports and reports.
 
 Every output is written to a folder of its own and then announced by a small numbered marker file.
-Readers follow the newest marker, so a job that stops halfway leaves the previous version in force,
-and nothing ever has to be deleted or moved. Each output may have one writer at a time.
+Readers follow the newest marker, so a job that stops halfway leaves the previous version in force.
+Once a version is replaced, those of its folders that this run wrote are removed. Folders of earlier
+runs are never removed, but reported for their owner to delete. Each output may have one writer at a time.
 """
 
 import hashlib
+import logging
 import re
-import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Container, Iterable, Iterator, Sequence
+from dataclasses import dataclass, field
 from itertools import count
 from typing import Any
 
@@ -30,6 +31,10 @@ SYSTEM_PREFIXES = ("pg_", "sql_")
 
 VALID_NAME = re.compile(r"[^\W_][\w.-]*")
 
+PART_PREFIX = "data-"
+
+logger = logging.getLogger(__name__)
+
 # Rows to store. Give a function if making the DataFrame is itself work that a restart should skip.
 Rows = DataFrame | Callable[[], DataFrame]
 
@@ -74,7 +79,14 @@ class Output:
 
         beyond = next(filter(is_unused, (2**power for power in count())))
         last = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
-        return Version(**self.files.read_json(self._marker(last))) if last else None
+        if not last:
+            return None
+        marker = newest = self.files.read_json(self._marker(last))
+        parts = marker["parts"]
+        while marker.get("after"):
+            marker = self.files.read_json(self._marker(marker["after"]))
+            parts = marker["parts"] | parts
+        return Version(last, parts, newest["details"])
 
     def _marker(self, number: int) -> str:
         return f"{self.folder}/versions/{number:09d}.json"
@@ -108,13 +120,35 @@ class Output:
         recipes = list(previous.parts.values())
         if recipe is not None and (recipe in recipes if append else recipes == [recipe]):
             return previous
-        folder = f"{self.folder}/data-{uuid.uuid4().hex[:12]}"
-        parts = (previous.parts if append else {}) | {folder: recipe}
-        return self._announce(Version(previous.number + 1, parts, write(folder) or {}))
-
-    def _announce(self, version: Version) -> Version:
-        self.files.write_json(self._marker(version.number), asdict(version))
-        return version
+        folder = self.files.new_folder(f"{self.folder}/{PART_PREFIX}")
+        try:
+            details = write(folder) or {}
+        except Exception:
+            self.files.discard(folder)
+            raise
+        return self._announce(previous, (previous.parts if append else {}) | {folder: recipe}, details)
+
+    def _announce(self, previous: Version, parts: dict[str, str | None], details: dict[str, Any]) -> Version:
+        """Write the next marker, then retire what it replaces.
+
+        A marker lists only the last parts, as many as the largest power of two that divides their number,
+        and names the marker that they come after. So ``n`` parts are found in about log ``n`` markers.
+        """
+        number, n_listed = previous.number + 1, len(parts) & -len(parts)
+        listed, after = dict(list(parts.items())[-n_listed:]), number - n_listed if n_listed < len(parts) else None
+        self.files.write_json(self._marker(number), {"parts": listed, "after": after, "details": details})
+        for folder in self._superseded(previous.parts, parts):
+            if not self.files.discard(folder):
+                logger.warning("%s is replaced but still holds its rows, as an earlier run wrote it; delete it", folder)
+        return Version(number, parts, details)
+
+    def stale_folders(self) -> list[str]:
+        """The folders of replaced or unfinished versions that earlier runs have left. No reader needs them."""
+        return self._superseded((f"{self.folder}/{name}" for name in self.files.names_in(self.folder)), self.parts())
+
+    def _superseded(self, folders: Iterable[str], parts: Container[str]) -> list[str]:
+        prefix = f"{self.folder}/{PART_PREFIX}"
+        return [folder for folder in folders if folder.startswith(prefix) and folder not in parts]
 
     def write(self, rows: Rows, recipe: str | None = None, append: bool = False, form: str = "parquet") -> Version:
         """Store rows as ``parquet``, ``json`` lines or ``csv``."""
@@ -137,8 +171,9 @@ class Output:
     def attach(self, path: str) -> Version:
         """Make Parquet files that lie elsewhere the content of this table, without copying them."""
         path = self.files.absolute(path)
+        self.files.disown(path)
         details = {"form": "parquet", "schema": self.spark.read.parquet(path).schema.jsonValue()}
-        return self._announce(Version((self.latest() or Version(0, {})).number + 1, {path: None}, details))
+        return self._announce(self.latest() or Version(0, {}), {path: None}, details)
 
     def read(self, parts: Sequence[str] = ()) -> DataFrame:
         """The current rows, or only those in some of the folders that make them up."""
@@ -180,6 +215,22 @@ class Warehouse:
         names = [name for name in self.files.names_in(f"{self.root}/{stage}") if not name.startswith(SYSTEM_PREFIXES)]
         return [table for table in (self.table(stage, name) for name in names) if table.latest()]
 
+    def stale_folders(self) -> list[str]:
+        """The `Output.stale_folders` of every table, description, export, report and quarantine, unless attached."""
+
+        def outputs(area: str, prefix: str = "") -> Iterator[Output]:
+            for name in self.files.names_in(f"{self.root}/{area}/{prefix}"):
+                if prefix and name == "versions":
+                    yield self._output(area, prefix.rstrip("/"))
+                elif VALID_NAME.fullmatch(name) and not (prefix and name.startswith(PART_PREFIX)):
+                    yield from outputs(area, f"{prefix}{name}/")
+
+        areas = (*STAGES, "descriptions", "exports", "quarantine", "reports")
+        everything = [output for area in areas for output in outputs(area)]
+        attached = {part for each in everything for part in each.parts() if not part.startswith(f"{each.folder}/")}
+        folders = (folder for output in everything for folder in output.stale_folders())
+        return [folder for folder in folders if not any(part.startswith(folder) for part in attached)]
+
     def description(self, name: str) -> Output:
         return self._output("descriptions", name)
 

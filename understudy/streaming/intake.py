@@ -11,13 +11,19 @@ from understudy.operators.cleaning import Delivery
 from understudy.operators.evaluation.matches import with_real_matches
 from understudy.schema import ROW_ID, data_columns
 from understudy.session import in_parallel
-from understudy.sources.csv_files import watch_csv
+from understudy.sources.csv_files import CsvFormat, spread_by_size, watch_records
 from understudy.sources.warehouse import Warehouse
 from understudy.streaming import batches
 
 
 def ingest_deliveries(
-    warehouse: Warehouse, dataset: str, folder: str, files_per_batch: int | None = None, every: str | None = None
+    warehouse: Warehouse,
+    dataset: str,
+    folder: str,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+    csv: CsvFormat = CsvFormat(),
+    date_formats: Sequence[str] = (),
 ) -> StreamingQuery:
     """Append the CSV files that arrive in ``folder`` to the dataset's raw table, and rejects to its quarantine.
 
@@ -27,14 +33,14 @@ def ingest_deliveries(
     table, quarantine = warehouse.table("raw", dataset), warehouse.quarantine(dataset)
 
     def store(cells: DataFrame, recipe: str) -> None:
-        delivery = Delivery.of(cells, model).materialised()
+        delivery = Delivery.of(spread_by_size(cells), model, date_formats).materialised()
         in_parallel(
             warehouse.spark,
             lambda: table.write(delivery.accepted(F.col(ROW_ID).try_cast("bigint")), recipe, append=True),
             lambda: quarantine.write(delivery.rejected(), recipe, append=True),
         )
 
-    cells = watch_csv(warehouse.spark, folder, [ROW_ID, *model.names], files_per_batch)
+    cells = watch_records(warehouse.spark, folder, [ROW_ID, *model.names], files_per_batch, csv)
     return batches.start(cells, warehouse, f"ingest/{dataset}", store, every)
 
 
