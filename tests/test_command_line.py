@@ -60,6 +60,15 @@ def test_case_records_through_the_text_services(run, warehouse, tables, arrived)
     assert "INCIDENTS_NOTES" in run(f"report-entities {arrived('entity_documents')} --table incidents --field notes")
 
 
+def test_describing_and_comparing_files_without_a_model(run, warehouse, tmp_path):
+    path = tmp_path / "visits.csv"
+    path.write_text("ward,shift,day\n" + "a,x,04.03.2019\nb,y,NA\n" * 20)
+    assert "2019-03-04 00:00:00" in run(f"describe-csv visits {path} --date-formats dd.MM.yyyy --layout tables")
+    run(f"generate more {warehouse.description('visits').current().folder}/description.json --rows 5")
+    assert "cramers_v" in run(f"compare visits {path} {path} --categories cramers_v --single-line")
+    assert run("stale") == ""
+
+
 def test_a_refusal_is_one_line_and_a_failing_exit_code(run, capsys):
     with pytest.raises(SystemExit, match="1"):
         run("export raw absent")

@@ -4,12 +4,13 @@ import math
 from datetime import datetime
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows_of, sql_tables
 from understudy.operators.alignment import align
-from understudy.operators.evaluation import associations, components, disclosure, distributions, scores
+from understudy.operators.evaluation import associations, components, disclosure, distributions, eigen, scores
 from understudy.operators.evaluation.comparison import FAKE, REAL, Comparison
 from understudy.operators.evaluation.encoding import Encoding
 from understudy.operators.evaluation.sorted_columns import column_correlations
@@ -53,10 +54,59 @@ def test_a_huge_column_does_not_drown_the_small_components(spark):
     rows = spark.range(2_000).selectExpr("id", "id % 7 + id / 999 AS a", "id * 1e9 AS b", "id % 5 + id % 7 AS c")
     a, b, c = rows.drop("id").toPandas().to_numpy(float).T
     residuals = [values - np.polyval(np.polyfit(b, values, 1), b) for values in (a, c)]
-    found = components.principal_components(Encoding.fit(Comparison.of_real(rows)))[REAL].variances
+    found = components.principal_components(Encoding.fit(Comparison.of_real(rows)), 3)[REAL].variances
     assert found == pytest.approx([b.var(ddof=1), *np.linalg.eigvalsh(np.cov(residuals))[::-1]], rel=1e-4)
 
 
+def assert_components(vectors, variances, coordinates):
+    _, strengths, axes = np.linalg.svd(vectors - vectors.mean(0), full_matrices=False)
+    axes = np.array([axis * np.sign(axis[np.abs(axis).argmax()]) for axis in axes[:2]])
+    assert list(variances) == pytest.approx(strengths[:5] ** 2 / (len(vectors) - 1))
+    assert np.array(coordinates) == pytest.approx((vectors - vectors.mean(0)) @ axes.T, abs=1e-6)
+
+
+def test_components_are_exact_when_most_labels_stay_on_the_cluster(spark, monkeypatch):
+    monkeypatch.setattr(eigen, "HEAD_PLACES", 40)
+    skewed = (f"string(int(pow(900, pmod(hash(id, '{name}'), 997) / 997))) AS {name}" for name in "ab")
+    rows = spark.range(900).selectExpr("id", "sin(id) AS large", "cos(id) / 1000 AS small", *skewed)
+    encoding = Encoding.fit(Comparison.of_real(rows))
+    vectors = pd.get_dummies(rows.drop("id").toPandas()).to_numpy(float)
+    coordinates = components.projection(encoding).orderBy("id").select("pc1", "pc2").collect()
+    assert_components(vectors, components.principal_components(encoding)[REAL].variances, coordinates)
+
+
+def test_personal_records_with_very_many_labels_get_the_full_report(spark, tables):
+    found = scoring.evaluate_personal_records(spark, tables).toPandas()
+    columns = ["firstname", "lastname", "description"]
+    real, fake = (pd.read_parquet(f"{tables}/{name}.parquet")[columns] for name in ("case_records", "donor_cases"))
+    real_vectors = pd.get_dummies(real.fillna("[NAN]"), dtype=float)
+    fake_vectors = pd.get_dummies(fake.fillna("[NAN]"), dtype=float).reindex(columns=real_vectors.columns, fill_value=0)
+    distances = [np.linalg.norm(fake_vectors.to_numpy() - vector, axis=1).min() for vector in real_vectors.to_numpy()]
+    real_variances, fake_variances = (np.linalg.eigvalsh(side.cov())[-5:] for side in (real_vectors, fake_vectors))
+    pairs = sql_tables(tables).sql(comparison_sql.NAME_TABLE_SCORES).df()
+    expected = {
+        "association_score": pairs.query("column_a != column_b")[["real_u", "fake_u"]].corr().iloc[0, 1],
+        "column_score": pairs.sorted_u.mean(),
+        "pca_score": 1 - np.abs(fake_variances / real_variances - 1).mean(),
+        "association_mae": (pairs.real_u - pairs.fake_u).abs().mean(),
+        "duplicates_real": real.duplicated(keep=False).sum(),
+        "nearest_mean": np.mean(distances),
+        "nearest_std": np.std(distances),
+    }
+    assert len(found) == 16 and found[list(expected)].drop_duplicates().to_dict("records") == [pytest.approx(expected)]
+    assert set(found.n_test) == {math.ceil(len(real) / 5), math.ceil(len(fake) / 5)}
+
+
+def test_cramers_v_can_stand_in_for_theils_u(frame):
+    cells = zip(range(8), "pppppqqq", "uuuuvvvv", "k" * 8, range(8))
+    rows = frame("id int, a string, b string, one string, x int", *cells)
+    matrix = associations.associations(Comparison.of_real(rows), "cramers_v").collect()
+    found = {(row.column_a, row.column_b): (row.measure, row.value) for row in matrix}
+    # The table 4 1 / 0 3 has chi-square 4.8, so V² is (4.8/8 - 1/7) / (1 - 1/7) = 8/15.
+    assert found["a", "b"] == found["b", "a"] == ("cramers_v", pytest.approx(math.sqrt(8 / 15)))
+    assert (len(matrix), found["a", "one"], found["a", "x"][0]) == (16, ("cramers_v", None), "correlation_ratio")
+
+
 def test_layout_names_every_indicator(frame):
     real = frame("id int, two string, one string, many string", *zip([1, 2, 3], "yxx", "kkk", ["b", None, "a"]))
     layout = Encoding.fit(Comparison.of(real, real)).layout()
@@ -162,6 +212,14 @@ def test_the_report_is_made_of_the_single_measures(spark, tables):
     assert report["similarity_score"] == pytest.approx(np.mean(list(report.values())[:4]))
 
 
+def test_a_report_for_a_numeric_target_correlates_by_rank(spark, tables):
+    report = scoring.evaluate_numeric_target(spark, tables).first()
+    agreement = sql_tables(tables).sql(comparison_sql.ASSOCIATION_CORRELATIONS).df().iloc[0]
+    errors = scoring.regressor_cross_scores(spark, tables).select("real_rmse", "fake_rmse").toPandas()
+    assert agreement.pearson != pytest.approx(report.association_score) == agreement.spearman
+    assert errors.corr().iloc[0, 1] != pytest.approx(report.estimator_score) == errors.rank().corr().iloc[0, 1]
+
+
 def test_every_target_is_predicted_better_than_by_guessing(spark, tables):
     found = scoring.evaluate_each_target(spark, tables).collect()
     assert len(found) == 24 and len({row.shared_score for row in found}) == 1

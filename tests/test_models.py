@@ -7,9 +7,10 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 
 from tests.support import sql_tables
-from understudy.operators.evaluation import baselines, estimators, models, softmax
+from understudy.operators.evaluation import baselines, estimators, models
 from understudy.operators.evaluation.comparison import Comparison
 from understudy.queries import profiling_sql, scoring
+from understudy.queries.inputs import read_tables
 
 
 @pytest.fixture
@@ -20,51 +21,33 @@ def examples(frame):
     return build
 
 
-def cross_entropy(model, features, labels):
-    values = features
-    for layer in model.layers():
-        scores = values @ layer[:-1] + layer[-1]
-        values = np.maximum(scores, 0)
-    return np.mean(np.logaddexp.reduce(scores, axis=1) - scores[np.arange(len(labels)), labels])
+def test_perceptron_and_deep_trees_learn_what_no_line_separates(spark):
+    rows = spark.range(3_000).selectExpr("id", "sin(id) AS x", "sin(id * id) AS y", "string(x * y > 0) AS label")
 
+    def accuracies(**limits):
+        experiment = estimators.Experiment.of(Comparison.of(rows, rows), training=models.Training(**limits))
+        return dict(estimators.classifier_scores(experiment, "label").groupBy("model").min("real_score").collect())
 
-def test_gradient_agrees_with_finite_differences():
-    random = np.random.default_rng(0)
-    features, labels, weights = random.normal(size=(9, 2)), random.integers(0, 3, 9), random.normal(size=47)
+    free, limited = accuracies(), accuracies(max_depth=1, max_perceptron_rows=2)
+    assert min(free["perceptron"], free["tree"], free["forest"]) > 0.95
+    assert max(free["logistic"], *limited.values()) < 0.75
 
-    def loss(shift):
-        return cross_entropy(softmax.SoftmaxModel([2, 4, 4, 3], weights + shift), features, labels)
 
-    expected = [(loss(shift) - loss(-shift)) / 2e-6 for shift in 1e-6 * np.eye(47)]
-    found = softmax.gradient(softmax.SoftmaxModel([2, 4, 4, 3], weights).layers(), features, labels)
-    assert found == pytest.approx(expected, abs=1e-6)
+def test_classifiers_reach_their_floor_and_do_not_depend_on_partitioning(spark, tables):
+    ledgers = read_tables(spark, tables, "real_transactions", "fake_transactions")
 
+    def scores(partitions):
+        pair = Comparison.of(*(ledger.repartition(partitions) for ledger in ledgers))
+        scored = estimators.classifier_scores(estimators.Experiment.of(pair), "trans_type")
+        return sorted(scored.drop("similarity").collect())
 
-def test_logistic_regression_reaches_its_optimum_on_a_skewed_feature(examples):
-    random = np.random.default_rng(1)
-    amounts = random.lognormal(0, 2, 6_000)
-    labels = (amounts * random.lognormal(0, 0.3, 6_000) > 1).astype(int)
-    features = np.column_stack([(amounts - amounts.mean()) / amounts.std(), random.normal(size=6_000)])
-
-    def objective(model):
-        return cross_entropy(model, features, labels) + model.weights @ model.weights / 12_000
-
-    terms, best = np.column_stack([features, np.ones(6_000)]), np.zeros(3)
-    for _ in range(30):
-        chance = (1 + np.tanh(terms @ best / 2)) / 2
-        curvature = terms.T * (chance * (1 - chance)) @ terms + np.eye(3) / 2
-        best -= np.linalg.solve(curvature, terms.T @ (chance - labels) + best / 2)
-    optimum = softmax.SoftmaxModel([2, 2], np.column_stack([-best, best]).ravel() / 2)
-    fitted = softmax.fit(examples(features, labels).repartition(3), softmax.LOGISTIC, 6_000, 2, 2)
-    assert objective(fitted) == pytest.approx(objective(optimum), rel=0.005)
-
-
-def test_perceptron_learns_what_no_line_separates(examples):
-    features = np.random.default_rng(2).normal(size=(5_000, 2))
-    labels = (features.prod(1) > 0).astype(int)
-    model = softmax.fit(examples(features[:4_000], labels[:4_000]).repartition(4), softmax.PERCEPTRON, 4_000, 2, 2)
-    tests = examples(features[4_000:], labels[4_000:])
-    assert tests.where(model.predict(tests.features) == tests.label).count() > 950
+    found = scores(1)
+    assert found == scores(32)
+    for row in (row for row in found if row.model != "perceptron"):
+        counts = f"SELECT trans_operation, trans_type, count(*) AS n FROM {row.tested_on}_transactions GROUP BY ALL"
+        best = f"SELECT max(n) AS best, sum(n) AS n FROM ({counts}) GROUP BY trans_operation"
+        [(guessing,)] = sql_tables(tables).sql(f"SELECT sum(best) / sum(n) FROM ({best})").fetchall()
+        assert row[f"{row.tested_on}_score"] >= guessing - 0.03 - 2 / row.n_test**0.5
 
 
 @pytest.mark.parametrize(("absolute", "squared"), [(1.0, 0.0), (0.0, 0.3), (0.5, 0.5)])

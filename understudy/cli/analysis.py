@@ -5,13 +5,15 @@ from argparse import Namespace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from understudy.cli.options import EVERY, SEED, STORED_TABLE, Commands, names, option, switch
+from understudy.cli.options import EVERY, SEED, SINGLE_LINE, STORED_TABLE, Commands, names, option, switch
 from understudy.operators.alignment import align
 from understudy.operators.evaluation import disclosure, scores
 from understudy.operators.evaluation.agreement import CORRELATIONS
+from understudy.operators.evaluation.associations import CATEGORY_MEASURES, THEILS_U
 from understudy.operators.evaluation.comparison import Comparison
 from understudy.operators.evaluation.encoding import Encoding
 from understudy.operators.evaluation.estimators import TargetType
+from understudy.operators.evaluation.models import Training
 from understudy.operators.evaluation.splits import equal_samples
 from understudy.plans import catalog, evaluation, text
 from understudy.schema import ROW_ID, DataType
@@ -34,12 +36,14 @@ PAIR = (
     names("--drop", "columns to leave out of both tables"),
     option("--real-separator"),
     option("--fake-separator"),
+    SINGLE_LINE,
 )
 
 
 def _pair(warehouse: Warehouse, args: Namespace) -> Comparison:
-    roles, separators = (args.categorical, args.category_threshold), (args.real_separator, args.fake_separator)
-    return evaluation.read_pair(warehouse.spark, args.real, args.fake, *roles, args.drop, *separators)
+    roles = args.categorical, args.category_threshold
+    csv = args.real_separator, args.fake_separator, not args.single_line
+    return evaluation.read_pair(warehouse.spark, args.real, args.fake, *roles, args.drop, *csv)
 
 
 def _stored(warehouse: Warehouse, args: Namespace, title: str, rows: DataFrame) -> DataFrame:
@@ -80,11 +84,15 @@ def watch_entities(warehouse: Warehouse, args: Namespace) -> StreamingQuery:
 
 @commands.add(
     *PAIR,
-    option("--target", "the column to predict; by default, each categorical one in turn"),
+    names("--target", "the column to predict, or several categorical ones; by default, each of those in turn"),
     option("--target-type", choices=[each.value for each in TargetType], default=TargetType.CLASS),
     MEASURE,
     option("--sample", "first cut both tables to this size; 0 for that of the smaller", type=int),
     switch("--include-pca", "count the principal components in the similarity score"),
+    option("--training-rows", "the most rows that a classifier learns from", type=int, default=Training.max_rows),
+    option("--perceptron-rows", "the same for the perceptron", type=int, default=Training.max_perceptron_rows),
+    option("--max-weights", "the most classes times features of a model", type=int, default=Training.max_weights),
+    option("--tree-depth", "up to 30", type=int, default=Training.max_depth),
     SEED,
 )
 def evaluate(warehouse: Warehouse, args: Namespace) -> DataFrame:
@@ -92,10 +100,19 @@ def evaluate(warehouse: Warehouse, args: Namespace) -> DataFrame:
     pair = _pair(warehouse, args)
     if args.sample is not None:
         pair = pair.where(equal_samples(pair, args.sample or None, args.seed))
-    if args.target is None:
-        return _stored(warehouse, args, "targets", scores.evaluate_targets(pair, args.measure, args.seed))
-    how = args.target, args.target_type, args.measure, args.include_pca, args.seed
-    return evaluation.evaluate_pair(warehouse, args.name, pair, *how)
+    how = args.seed, Training(args.training_rows, args.perceptron_rows, args.max_weights, args.tree_depth)
+    if not args.target:
+        return _stored(warehouse, args, "targets", scores.evaluate_targets(pair, args.measure, *how))
+    if len(args.target) > 1:
+        return evaluation.evaluate_pair_for_targets(warehouse, args.name, pair, args.target, args.measure, *how)
+    what = *args.target, args.target_type, args.measure, args.include_pca
+    return evaluation.evaluate_pair(warehouse, args.name, pair, *what, *how)
+
+
+@commands.add(*PAIR, option("--categories", "the measure for two of them", choices=CATEGORY_MEASURES, default=THEILS_U))
+def compare(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Compare how every two columns depend on each other in a real and a synthetic table."""
+    return evaluation.compare_pair(warehouse, args.name, _pair(warehouse, args), args.categories)
 
 
 @commands.add(*PAIR)

@@ -7,16 +7,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from understudy.functions import measures
-from understudy.functions.columns import col, constant, non_empty, snap_to_zero
+from understudy.functions.columns import col, constant, finite, non_empty, snap_to_zero
 from understudy.functions.values import modelled_value
 from understudy.operators import entropy
-from understudy.operators.evaluation.comparison import KIND, Comparison, beside_real
+from understudy.operators.evaluation.comparison import KIND, SIDES, Comparison, beside_real
 from understudy.operators.joins import lookup
 from understudy.operators.reshape import merge_rows
 from understudy.schema import ColumnSpec
 from understudy.session import local_frame, materialise, single_task_if_small
 
 PAIR = ["column_a", "column_b"]
+CATEGORY_MEASURES = THEILS_U, CRAMERS_V = "theils_u", "cramers_v"
 
 
 def pearson_matrix(df: DataFrame, specs: Sequence[ColumnSpec]) -> DataFrame:
@@ -95,21 +96,35 @@ def moments(comparison: Comparison, rows: DataFrame) -> DataFrame:
     )
 
 
-def associations(comparison: Comparison) -> DataFrame:
+def associations(comparison: Comparison, categories: str = THEILS_U) -> DataFrame:
     """Rows (kind, column_a, column_b, measure, value) for every ordered pair of columns of every table.
 
     Two numeric columns get Pearson's correlation, a numeric and a categorical one the correlation
-    ratio, and two categorical ones Theil's U, the only measure that depends on their order.
+    ratio, and two categorical ones the measure that ``categories`` names. Theil's U is the only one that
+    depends on their order, and Cramér's V the only one that can be null.
     """
+    if categories not in CATEGORY_MEASURES:
+        raise ValueError(f"unknown measure {categories!r}; choose from {', '.join(CATEGORY_MEASURES)}")
+    sums = moments(comparison, comparison.filled)
+    if categories == THEILS_U or len(comparison.categorical) < 2:
+        return _from_moments(comparison, sums)
+    sums = materialise(sums)
+    counts = sums.where(F.col("set_id") >= len(comparison.columns)).drop("sums")
+    orders = [[dict(zip(PAIR, order)) for order in (pair, pair[::-1])] for pair in moment_sets(comparison)]
+    names = constant(orders, "array<array<struct<column_a:string,column_b:string>>>")[F.col("set_id")]
+    measured = cramers_v_of_counts(counts, [KIND, "set_id"], "value0", "value1")
+    others = _from_moments(comparison, sums).where(F.col("measure") != THEILS_U)
+    return others.union(measured.select(KIND, F.inline(names), F.lit(CRAMERS_V), "cramers_v"))
+
 
+def _from_moments(comparison: Comparison, sums: DataFrame) -> DataFrame:
     def figure(index: int) -> Column:
         """A numeric set's sum of products with a column, or the sum of squares that a categorical set explains."""
         total = F.col("sums")[index]
         return F.sum(F.when(F.col("set_id") < len(comparison.numeric), total).otherwise(total * total / F.col("n")))
 
     by_table = (
-        moments(comparison, comparison.filled)
-        .groupBy(KIND, "set_id")
+        sums.groupBy(KIND, "set_id")
         .agg(F.array(*map(figure, range(len(comparison.numeric))), measures.entropy(F.col("n"))).alias("figures"))
         .transform(single_task_if_small, len(comparison.profiles) * len(comparison.columns) ** 2)
         .groupBy(KIND)
@@ -156,12 +171,21 @@ def _matrix_cells(comparison: Comparison) -> list[dict]:
     return [dict(zip(fields, (a, b, *measure_of(a, b)))) for a, b in product(comparison.columns, repeat=2)]
 
 
-def compare_associations(comparison: Comparison) -> DataFrame:
+def compare_associations(comparison: Comparison, categories: str = THEILS_U) -> DataFrame:
     """Rows (kind, column_a, column_b, measure, real_value, fake_value, difference) of the synthetic tables."""
-    paired = beside_real(associations(comparison), [*PAIR, "measure"])
+    paired = beside_real(associations(comparison, categories), [*PAIR, "measure"])
     return paired.withColumn("difference", snap_to_zero(F.abs(F.col("real_value") - F.col("fake_value"))))
 
 
+def with_missing_counts(matrix: DataFrame, comparison: Comparison) -> DataFrame:
+    """Add ``real_missing`` and ``fake_missing``: how many cells of ``column_a`` had to be filled in each table."""
+    values = (col(name) if name in comparison.categorical else finite(col(name)) for name in comparison.columns)
+    counts = comparison.rows.groupBy(KIND).agg(F.array(*(F.count_if(value.isNull()) for value in values))).collect()
+    missing = {kind: dict(zip(comparison.columns, dict(counts).get(kind, ()))) for kind in SIDES}
+    of_column = {kind: constant(missing[kind], "map<string,bigint>")[F.col("column_a")] for kind in SIDES}
+    return matrix.withColumns({f"{kind}_missing": count for kind, count in of_column.items()})
+
+
 def compare_mutual_information(
     comparison: Comparison, columns: Sequence[str] | None = None, keys: Sequence[str] = ()
 ) -> DataFrame:

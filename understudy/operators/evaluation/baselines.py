@@ -1,5 +1,6 @@
 """How well three simple classifiers predict one column of a table from its label-encoded other columns."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
@@ -20,10 +21,11 @@ from understudy.schema import ROW_ID, require_columns
 from understudy.session import in_parallel, materialise
 
 NEIGHBOURS = 3
-MAX_CLASSES = 10_000
 MAX_NEWTON_STEPS = 100
 LOSS_TOLERANCE = 1e-4
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Examples:
@@ -115,6 +117,8 @@ def linear_svm(patterns: DataFrame, features: Sequence[str], labels: Sequence[in
                 del trials[label]
         if not trials:
             break
+    else:
+        logger.warning("the linear SVM has not settled for %d classes after %d steps", len(trials), MAX_NEWTON_STEPS)
     return np.array([best[label][1] for label in labels])
 
 
@@ -129,10 +133,12 @@ def _support_vectors(examples: Examples, patterns: DataFrame, labels: list[int])
     return scored.withColumn("predicted", F.element_at(constant(labels, "array<bigint>"), winner))
 
 
-def baseline_accuracies(df: DataFrame, features: Sequence[str], target: str, seed: int = 0) -> DataFrame:
+def baseline_accuracies(
+    df: DataFrame, features: Sequence[str], target: str, seed: int = 0, max_classes: int = 10_000
+) -> DataFrame:
     """Rows (model, n_train, n_test, accuracy) for Gaussian naive Bayes, a linear SVM and three neighbours."""
     examples = Examples.of(df, features, target, seed)
-    if examples.classes.size > MAX_CLASSES:
+    if examples.classes.size > max_classes:
         raise ValueError(f"{target!r} has {examples.classes.size:,} values, too many to be a class")
     patterns = materialise(examples.training.groupBy("label", *examples.features).agg(F.count("*").alias("weight")))
     class_sizes = dict(sorted(patterns.groupBy("label").sum("weight").collect()))

@@ -24,8 +24,6 @@ RUN_PREFIX = "trial:"
 # The label that stands for a missing category.
 MISSING_LABEL = "[NAN]"
 
-MAX_TABLES = 10_000
-
 Moment = DateType | TimestampType | TimestampNTZType
 
 
@@ -54,11 +52,15 @@ class Profile:
 
 @dataclass(frozen=True)
 class Comparison:
-    """``rows`` has the columns kind, id and the data ``columns``, of which some are ``categorical``."""
+    """``rows`` has the columns kind, id and the data ``columns``, of which some are ``categorical``.
+
+    A few facts about every table travel in the plans, so more than ``max_tables`` kinds are refused.
+    """
 
     rows: DataFrame
     columns: list[str]
     categorical: list[str]
+    max_tables: int = 10_000
 
     @classmethod
     def of(
@@ -99,7 +101,7 @@ class Comparison:
         return replace(self, rows=self.rows.where(condition))
 
     def only(self, columns: Sequence[str]) -> "Comparison":
-        return Comparison(self.rows, list(columns), [name for name in columns if name in self.categorical])
+        return replace(self, columns=list(columns), categorical=[name for name in columns if name in self.categorical])
 
     @property
     def spark(self) -> SparkSession:
@@ -114,9 +116,9 @@ class Comparison:
         """The profile of every table that has rows, by kind. Measured on first use, in one pass."""
         numbers = self.rows.select(KIND, *(finite(col(name)).alias(name) for name in self.numeric))
         figures = (F.struct(F.count(x), F.min(x), F.max(x), F.avg(x), F.var_pop(x)) for x in map(col, self.numeric))
-        tables = numbers.groupBy(KIND).agg(F.count("*"), *figures).orderBy(KIND).take(MAX_TABLES + 1)
-        if len(tables) > MAX_TABLES:
-            raise ValueError(f"compare at most {MAX_TABLES:,} tables at a time")
+        tables = numbers.groupBy(KIND).agg(F.count("*"), *figures).orderBy(KIND).take(self.max_tables + 1)
+        if len(tables) > self.max_tables:
+            raise ValueError(f"compare at most {self.max_tables:,} tables at a time")
         return {
             kind: Profile(n_rows, {name: _summary(n_rows, *each) for name, each in zip(self.numeric, columns)})
             for kind, n_rows, *columns in tables

@@ -1,41 +1,26 @@
 """Principal components of each compared table, over its numeric columns and indicators, unscaled.
 
 Spark reduces a table to sums per label and counts per pair of labels, without ever spelling out the
-indicators. Those give the covariance matrix, whose size depends on the columns and labels alone.
+indicators. Those are the entries of a sparse matrix, from which `eigen` finds the components.
 """
 
-from collections import defaultdict
-from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from understudy.functions.columns import col, constant
+from understudy.operators.evaluation import eigen
 from understudy.operators.evaluation.agreement import with_relative_similarity
 from understudy.operators.evaluation.associations import moment_sets, moments
-from understudy.operators.evaluation.comparison import KIND, beside_real
+from understudy.operators.evaluation.comparison import KIND, beside_real, of_kind
+from understudy.operators.evaluation.eigen import ONE, Components
 from understudy.operators.evaluation.encoding import NO_POSITION, Encoding
+from understudy.operators.joins import lookup, measure_bytes
+from understudy.operators.reshape import union_all
 from understudy.schema import ROW_ID
-from understudy.session import local_frame
-
-RANK_TOLERANCE = 1e-12
-
-
-@dataclass(frozen=True)
-class Components:
-    """Variances in descending order, and the unit vectors that go with them."""
-
-    indicator_means: np.ndarray
-    variances: np.ndarray
-    axes: list[np.ndarray]
-
-    def variance(self, index: int) -> float:
-        return float(self.variances[index]) if index < len(self.variances) else 0.0
-
-    def axis(self, index: int) -> np.ndarray:
-        return self.axes[index] if index < len(self.axes) else np.zeros_like(self.indicator_means)
+from understudy.session import in_parallel, local_frame, materialise
 
 
 def _offsets(encoding: Encoding) -> tuple[dict[str, int], int]:
@@ -44,77 +29,85 @@ def _offsets(encoding: Encoding) -> tuple[dict[str, int], int]:
     return dict(zip(encoding.codebooks, starts)), length
 
 
-def principal_components(encoding: Encoding) -> dict[str, Components]:
-    """The components of every table that has rows, by kind."""
-    encoding.require_dense()
-    comparison = encoding.comparison
-    sums = defaultdict(list)
-    for row in moments(comparison, encoding.positions(comparison.filled)).collect():
-        sums[row[KIND]].append(row)
-    return {kind: _decompose(*_covariance(encoding, rows, comparison.n_rows(kind))) for kind, rows in sums.items()}
-
-
-def _covariance(encoding: Encoding, sums: list[Row], n_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """The covariance matrix, and the mean vector of rows whose numeric columns are already centred."""
-    numeric, column_sets = encoding.comparison.numeric, moment_sets(encoding.comparison)
-    offsets, length = _offsets(encoding)
-    products, totals = np.zeros((length, length)), np.zeros(length)
-    for row in sums:
-        labelled = [name for name in column_sets[row.set_id] if name not in numeric]
-        positions = [row[f"value{slot}"] for slot in range(len(labelled))]
-        if NO_POSITION in positions:
-            continue
-        match sorted(offsets[name] + position for name, position in zip(labelled, positions)):
-            case []:
-                products[: len(numeric), row.set_id] = row.sums
-            case [place]:
-                products[: len(numeric), place] = row.sums
-                products[place, place] = totals[place] = row.n
-            case [first, second]:
-                products[first, second] = row.n
-    products = np.triu(products) + np.triu(products, 1).T
-    return (products - np.outer(totals, totals / n_rows)) / max(n_rows - 1, 1), totals / n_rows
-
-
-def _decompose(covariance: np.ndarray, means: np.ndarray) -> Components:
-    """The components that have any variance.
-
-    In a large table an id varies by more than doubles resolve beside other columns. So the rank is
-    judged by the correlations, and the components come from a square root of the covariance
-    matrix, which spans half as many orders of magnitude.
-    """
-    spreads = np.sqrt(np.where(covariance.diagonal() > 0, covariance.diagonal(), 1.0))
-    strengths, directions = np.linalg.eigh(covariance / np.outer(spreads, spreads))
-    kept = strengths > RANK_TOLERANCE
-    _, deviations, axes = np.linalg.svd((directions[:, kept] * np.sqrt(strengths[kept])).T * spreads, False)
-    return Components(means, deviations**2, [axis * np.sign(axis[np.abs(axis).argmax()]) for axis in axes])
+def principal_components(encoding: Encoding, count: int = 5) -> dict[str, Components]:
+    """The first components of every table that has rows, by kind."""
+    comparison, products, (_, width) = encoding.comparison, _products(encoding), _offsets(encoding)
+    if width <= eigen.HEAD_PLACES:
+        entries = {kind: [] for kind in comparison.profiles}
+        for kind, *entry in products.collect():
+            entries[kind].append(entry)
+        return {kind: eigen.dense_components(own, width, count) for kind, own in entries.items()}
+    products = materialise(products)
+    tables = (of_kind(products, kind).drop(KIND) for kind in comparison.profiles)
+    tasks = (partial(eigen.sparse_components, table, count) for table in tables)
+    return dict(zip(comparison.profiles, in_parallel(comparison.spark, *tasks)))
+
+
+def _products(encoding: Encoding) -> DataFrame:
+    """Rows (kind, place, other, value): the sums of products of every two coordinates that ever occur together."""
+    comparison, (offsets, _) = encoding.comparison, _offsets(encoding)
+    starts = [[offsets[name] for name in members if name in offsets] for members in moment_sets(comparison)]
+    start = constant(starts, "array<array<bigint>>")[F.col("set_id")]
+    first, second = (F.get(start, slot) + F.nullif(F.col(f"value{slot}"), F.lit(NO_POSITION)) for slot in (0, 1))
+
+    def entry(place: Column, other: Column | int, value: Column) -> Column:
+        return F.struct(place.alias("place"), F.lit(other).cast("bigint").alias("other"), value.alias("value"))
+
+    count, n_labels = F.col("n").cast("double"), F.size(start)
+    alone = F.when(n_labels == 0, F.col("set_id").cast("bigint")).when(n_labels == 1, first)
+    indicator = F.when(n_labels == 1, first)
+    entries = [entry(indicator, ONE, count), entry(indicator, indicator, count)]
+    entries += [entry(F.when(alone >= at, alone), at, F.col("sums")[at]) for at in range(len(comparison.numeric))]
+    entries += [entry(first, second, count)] if len(offsets) > 1 else []
+    sums = moments(comparison, encoding.positions(comparison.filled))
+    sums = sums if offsets else sums.withColumn("value0", F.lit(NO_POSITION))
+    sizes = [(kind, ONE, ONE, float(profile.n_rows)) for kind, profile in comparison.profiles.items()]
+    triangle = local_frame(comparison.spark, sizes, "kind string, place bigint, other bigint, value double")
+    triangle = triangle.union(sums.select(KIND, F.inline(F.array(*entries))).dropna())
+    place = F.explode(F.array_distinct(F.array("place", "other")))
+    mirrored = triangle.select(KIND, place.alias("one"), (F.col("place") + F.col("other")).alias("both"), "value")
+    return mirrored.selectExpr(KIND, "one AS place", "`both` - one AS other", "value")
 
 
 def projection(encoding: Encoding, n_components: int = 2) -> DataFrame:
     """Rows (kind, id, pc1, pc2, ...): every row's coordinates on the first components of its own table."""
-    comparison, found = encoding.comparison, principal_components(encoding)
-    offsets, _ = _offsets(encoding)
+    comparison, found = encoding.comparison, principal_components(encoding, n_components)
+    (offsets, _), rows = _offsets(encoding), encoding.positions(comparison.filled)
+    places = {name: offset + F.nullif(col(name), F.lit(NO_POSITION)).cast("bigint") for name, offset in offsets.items()}
+    tables = [each.table().withColumn(KIND, F.lit(kind)) for kind, each in found.items() if each.tail is not None]
+
+    def listed(each: Components) -> list[list[float]]:
+        weights = dict(zip(each.head, each.weights.tolist()))
+        if each.tail is not None:
+            weights |= dict(each.tail.where(F.col("place") < len(comparison.numeric)).collect())
+        return [weights[place] for place in (range(ONE, len(comparison.numeric)) if tables else each.head)]
+
+    inline = constant({kind: listed(each) for kind, each in found.items()}, "map<string,array<array<double>>>")
+    terms = [(F.lit(1.0), inline[F.col(KIND)][0])]
+    for place, name in enumerate(comparison.numeric):
+        terms.append((col(name) - comparison.mean(name), inline[F.col(KIND)][place - ONE]))
+    if tables:
+        table, source = materialise(union_all(tables)), materialise(rows.withColumns(places))
+        rows, size = source, measure_bytes(table)
+        for index, name in enumerate(places):
+            weights = table.toDF(name, f"_weights{index}", KIND)
+            rows = lookup(rows, weights, [KIND, name], table_bytes=size, keys=source)
+            terms.append((F.lit(1.0), F.col(f"_weights{index}")))
+    else:
+        terms += [(F.lit(1.0), inline[F.col(KIND)][place - ONE]) for place in places.values()]
 
     def coordinate(index: int) -> Column:
-        axes = {kind: each.axis(index) for kind, each in found.items()}
-        weights = constant({kind: axis.tolist() for kind, axis in axes.items()}, "map<string,array<double>>")
-        shifts = {kind: -axis @ found[kind].indicator_means for kind, axis in axes.items()}
-        weights, total = weights[F.col(KIND)], constant(shifts, "map<string,double>")[F.col(KIND)]
-        for place, name in enumerate(comparison.numeric):
-            total += weights[place] * (col(name) - comparison.mean(name))
-        for name, offset in offsets.items():
-            total += F.when(col(name) == NO_POSITION, 0.0).otherwise(weights[col(name) + offset])
-        return total.alias(f"pc{index + 1}")
+        return sum(F.coalesce(value * weights[index], F.lit(0.0)) for value, weights in terms).alias(f"pc{index + 1}")
 
-    return encoding.positions(comparison.filled).select(KIND, ROW_ID, *map(coordinate, range(n_components)))
+    return rows.select(KIND, ROW_ID, *map(coordinate, range(n_components)))
 
 
 def compare_variances(encoding: Encoding, n_components: int = 5) -> DataFrame:
     """Rows (kind, component, real_variance, fake_variance, similarity) for each synthetic table."""
     rows = [
-        (kind, index + 1, components.variance(index))
-        for kind, components in principal_components(encoding).items()
-        for index in range(n_components)
+        (kind, number, variance)
+        for kind, components in principal_components(encoding, n_components).items()
+        for number, variance in enumerate(components.variances.tolist(), 1)
     ]
     variances = local_frame(encoding.comparison.spark, rows, "kind string, component int, value double")
     paired = beside_real(variances, ["component"])

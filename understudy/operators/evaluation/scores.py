@@ -15,11 +15,22 @@ from understudy.operators.evaluation.disclosure import distance_summary
 from understudy.operators.evaluation.distributions import basic_statistics
 from understudy.operators.evaluation.estimators import Experiment, TargetType
 from understudy.operators.evaluation.matches import match_counts
+from understudy.operators.evaluation.models import Training
 from understudy.operators.evaluation.sorted_columns import column_correlations
 from understudy.operators.reshape import merge_rows, union_all
 from understudy.session import in_parallel, materialise
 
 LIKENESS = ("statistics_score", "association_score", "column_score")
+FURTHER_FIGURES = (
+    "pca_score",
+    "association_rmse",
+    "association_mae",
+    "duplicates_real",
+    "duplicates_fake",
+    "copies",
+    "nearest_mean",
+    "nearest_std",
+)
 
 
 @dataclass(frozen=True)
@@ -74,6 +85,7 @@ def evaluate(
     measure: str = "pearson",
     include_pca: bool = False,
     seed: int = 0,
+    training: Training = Training(),
 ) -> Evaluation:
     """Score the fake table against the real one, over all rows of both.
 
@@ -82,21 +94,52 @@ def evaluate(
     and for a numeric target the regressors' errors.
     """
     target_type = estimators.require_target(comparison, target, target_type)
-    agreement.require_correlation(measure)
-    experiment = Experiment.of(comparison, seed)
-    for kind in (REAL, FAKE):
-        if not comparison.n_rows(kind):
-            raise ValueError(f"the {kind} table is empty")
-    experiment.encoding.require_dense()
+    experiment = _experiment(comparison, measure, seed, training)
 
     def estimator_scores() -> DataFrame:
         if target_type is TargetType.CLASS:
             return estimators.classifier_scores(experiment, target)
         return estimators.regressor_scores(experiment, target, measure)
 
-    models, scores, variances, matches, distances = _side_by_side(
+    models, figures = in_parallel(
+        comparison.spark, partial(_computed, estimator_scores), partial(_figures, experiment, measure)
+    )
+    averaged = [*LIKENESS, "estimator_score", *(["pca_score"] if include_pca else [])]
+    report = merge_rows([figures, models.select(F.col("similarity").alias("estimator_score"))])
+    overall = _mean(averaged).alias("similarity_score")
+    return Evaluation(report.select(*LIKENESS, "estimator_score", overall, *FURTHER_FIGURES), models)
+
+
+def evaluate_for_targets(
+    comparison: Comparison,
+    targets: Sequence[str],
+    measure: str = "pearson",
+    seed: int = 0,
+    training: Training = Training(),
+) -> Evaluation:
+    """The figures of `evaluate` that need no target, once, and the classifiers' scores for each of ``targets``."""
+    for target in targets:
+        estimators.require_target(comparison, target, TargetType.CLASS)
+    experiment = _experiment(comparison, measure, seed, training)
+    models = partial(_computed, partial(_scores_by_target, experiment, targets))
+    figures, models = in_parallel(comparison.spark, partial(_figures, experiment, measure), models)
+    return Evaluation(figures.select(*LIKENESS, *FURTHER_FIGURES), models)
+
+
+def _experiment(comparison: Comparison, measure: str, seed: int, training: Training) -> Experiment:
+    agreement.require_correlation(measure)
+    experiment = Experiment.of(comparison, seed, training)
+    for kind in (REAL, FAKE):
+        if not comparison.n_rows(kind):
+            raise ValueError(f"the {kind} table is empty")
+    return experiment
+
+
+def _figures(experiment: Experiment, measure: str) -> DataFrame:
+    """One row with all the figures of a report that need no target."""
+    comparison = experiment.comparison
+    scores, variances, matches, distances = _side_by_side(
         comparison,
-        estimator_scores,
         partial(likeness, comparison, measure),
         partial(compare_variances, experiment.encoding),
         partial(match_counts, comparison),
@@ -104,50 +147,37 @@ def evaluate(
     )
     figures = [
         scores,
-        models.select(F.col("similarity").alias("estimator_score")),
         variances.select(F.col("similarity").alias("pca_score")),
         of_kind(matches, REAL).select(F.col("duplicates").alias("duplicates_real")),
         of_kind(matches, FAKE).select(F.col("duplicates").alias("duplicates_fake"), F.col("shared").alias("copies")),
         distances,
     ]
-    averaged = [*LIKENESS, "estimator_score", *(["pca_score"] if include_pca else [])]
-    report = merge_rows(figures).select(
-        *LIKENESS,
-        "estimator_score",
-        _mean(averaged).alias("similarity_score"),
-        "pca_score",
-        "association_rmse",
-        "association_mae",
-        "duplicates_real",
-        "duplicates_fake",
-        "copies",
-        "nearest_mean",
-        "nearest_std",
-    )
-    return Evaluation(report, models)
+    return merge_rows(figures)
 
 
-def evaluate_targets(comparison: Comparison, measure: str = "pearson", seed: int = 0) -> DataFrame:
+def _scores_by_target(experiment: Experiment, targets: Sequence[str]) -> DataFrame:
+    def scores_for(target: str) -> DataFrame:
+        return estimators.classifier_scores(experiment, target).select(F.lit(target).alias("target"), "*")
+
+    scores = in_parallel(experiment.comparison.spark, *(partial(scores_for, target) for target in targets))
+    return union_all(scores).withColumnRenamed("similarity", "estimator_score")
+
+
+def evaluate_targets(
+    comparison: Comparison, measure: str = "pearson", seed: int = 0, training: Training = Training()
+) -> DataFrame:
     """The classifier scores with each categorical column as the target, and the similarity score that each gives."""
     if not comparison.categorical:
         raise ValueError("there is no categorical column to predict")
-    experiment = Experiment.of(comparison, seed)
+    experiment = _experiment(comparison, measure, seed, training)
 
     def shared_score() -> float | None:
         return likeness(comparison, measure).agg(F.max(_mean(LIKENESS))).first()[0]
 
-    def scores_for(target: str) -> DataFrame:
-        return estimators.classifier_scores(experiment, target).select(F.lit(target).alias("target"), "*")
-
-    per_target = (partial(scores_for, target) for target in comparison.categorical)
-    shared, *scores = in_parallel(comparison.spark, shared_score, *per_target)
+    per_target = partial(_scores_by_target, experiment, comparison.categorical)
+    shared, scores = in_parallel(comparison.spark, shared_score, per_target)
     overall = (len(LIKENESS) * F.col("shared_score") + F.col("estimator_score")) / (len(LIKENESS) + 1)
-    return (
-        union_all(scores)
-        .withColumnRenamed("similarity", "estimator_score")
-        .withColumn("shared_score", F.lit(shared).cast("double"))
-        .withColumn("similarity_score", overall)
-    )
+    return scores.withColumn("shared_score", F.lit(shared).cast("double")).withColumn("similarity_score", overall)
 
 
 def rank_runs(comparison: Comparison, measure: str = "pearson") -> DataFrame:

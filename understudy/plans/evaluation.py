@@ -12,6 +12,7 @@ from understudy.operators.evaluation.baselines import baseline_accuracies
 from understudy.operators.evaluation.comparison import KIND, SIDES, Comparison, of_kind
 from understudy.operators.evaluation.encoding import Encoding
 from understudy.operators.evaluation.estimators import TargetType
+from understudy.operators.evaluation.models import Training
 from understudy.operators.evaluation.splits import equal_samples
 from understudy.operators.profiling import crosstab
 from understudy.operators.reshape import union_all
@@ -30,9 +31,13 @@ def read_pair(
     drop: Sequence[str] = (),
     real_separator: str | None = None,
     fake_separator: str | None = None,
+    multiline: bool = True,
 ) -> Comparison:
     """Read a real and a synthetic table, each from Parquet or CSV, and give both the real columns and types."""
-    readers = (partial(read_rows, spark, *each) for each in ((real_path, real_separator), (fake_path, fake_separator)))
+    readers = (
+        partial(read_rows, spark, real_path, real_separator, multiline, categorical),
+        partial(read_rows, spark, fake_path, fake_separator, multiline, typed=False),
+    )
     real, fake = align(*in_parallel(spark, *readers), drop, keep_non_finite=True)
     return Comparison.of(real, fake, categorical, category_threshold)
 
@@ -57,13 +62,39 @@ def evaluate_pair(
     measure: str = "pearson",
     include_pca: bool = False,
     seed: int = 0,
+    training: Training = Training(),
 ) -> DataFrame:
     """Store the similarity report of a pair and the scores of all its estimators; return the report."""
-    evaluation = scores.evaluate(comparison, target, target_type, measure, include_pca, seed)
+    evaluation = scores.evaluate(comparison, target, target_type, measure, include_pca, seed, training)
     tables = {"similarity": evaluation.report, "estimator_scores": evaluation.estimator_scores}
     return write_reports(warehouse, name, tables)["similarity"]
 
 
+def evaluate_pair_for_targets(
+    warehouse: Warehouse,
+    name: str,
+    comparison: Comparison,
+    targets: Sequence[str],
+    measure: str = "pearson",
+    seed: int = 0,
+    training: Training = Training(),
+) -> DataFrame:
+    """Store the report of a pair and the classifiers' scores for several targets; return each score with the report."""
+    evaluation = scores.evaluate_for_targets(comparison, targets, measure, seed, training)
+    tables = {"similarity": evaluation.report, "estimator_scores": evaluation.estimator_scores}
+    report, models = write_reports(warehouse, name, tables).values()
+    figures = {field.name: F.lit(value).cast(field.dataType) for field, value in zip(report.schema, report.first())}
+    return models.withColumns(figures)
+
+
+def compare_pair(
+    warehouse: Warehouse, name: str, comparison: Comparison, categories: str = associations.THEILS_U
+) -> DataFrame:
+    """Store and return both tables' associations side by side, with the missing cells of each column."""
+    matrix = associations.with_missing_counts(associations.compare_associations(comparison, categories), comparison)
+    return write_reports(warehouse, name, {"associations": matrix.drop(KIND)})["associations"]
+
+
 def write_chart_tables(warehouse: Warehouse, name: str, comparison: Comparison) -> DataFrame:
     """Store the data behind all charts that compare a pair; return rows (table_name, n_rows)."""
     encoding = Encoding.fit(comparison)

@@ -1,5 +1,7 @@
 """The ledgers as points and training data: samples, encodings, components, neighbours, models and reports."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from understudy.operators.evaluation import baselines, components, disclosure, encoding, estimators, scores, splits
@@ -9,6 +11,7 @@ from understudy.operators.neighbours.search import NEIGHBOUR_ID
 from understudy.plans import evaluation
 from understudy.queries.inputs import SEED, ledgers, scratch_warehouse
 from understudy.schema import ROW_ID
+from understudy.session import in_parallel
 from understudy.sources.tables import read_table, table_path
 
 CASE_FEATURES = ["gender", "race", "age", "prior_cases", "severity"]
@@ -98,6 +101,18 @@ def evaluate_each_target(spark: SparkSession, folder: str) -> DataFrame:
     return scores.evaluate_targets(ledgers(spark, folder), seed=SEED)
 
 
+def evaluate_personal_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The full report and the chart tables for generated case records, with each name column as the target."""
+    warehouse = scratch_warehouse(spark, folder)
+    pair = evaluation.read_pair(spark, table_path(folder, "case_records"), table_path(folder, "donor_cases"))
+    report, _ = in_parallel(
+        spark,
+        partial(evaluation.evaluate_pair_for_targets, warehouse, "cases", pair, ["firstname", "lastname"], seed=SEED),
+        partial(evaluation.write_chart_tables, warehouse, "cases", pair),
+    )
+    return report.drop("statistics_score")
+
+
 def visual_report_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Store the six tables behind the charts that compare the ledgers; return their sizes."""
     return evaluation.write_chart_tables(scratch_warehouse(spark, folder), "ledgers", ledgers(spark, folder))
