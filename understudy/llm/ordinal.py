@@ -11,10 +11,11 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from understudy.llm.arrays import list_sums
+from understudy.llm.arrays import portions, starts_run
 from understudy.llm.hashing import HashTable
 
-FEATURES_PER_PASS = 200
+FEATURES_PER_LOOKUP = 200_000
+FEATURES_PER_PASS = 100
 MOST_STEPS = 200
 DAMPING = 1e-3
 
@@ -44,13 +45,8 @@ def fit_ordinal(features: np.ndarray, bounds: np.ndarray, ratings: np.ndarray, p
     grades, level = np.unique(ratings, return_inverse=True)
     if len(grades) < 2:
         return OrdinalModel(grades, np.zeros(0), HashTable(features[:0], np.zeros(0)))
-    names, counts = np.unique(features, return_counts=True)
-    # No gradient exceeds its feature's count, so a feature seen once never outweighs its penalty.
-    names, counts = names[counts > 1], counts[counts > 1]
-    column = HashTable(names, np.arange(1, len(names) + 1, dtype=np.int32)).get(features)
-    row = np.repeat(np.arange(len(ratings), dtype=np.int32), list_sums((column > 0).astype(np.int32), bounds))
-    column, penalties = column[column > 0] - 1, 1 + penalty * np.sqrt(counts)
-
+    names, counts, row, column = _recurring(features, bounds)
+    penalties = 1 + penalty * np.sqrt(counts)
     below = np.cumsum(np.bincount(level))[:-1] / len(level)
     thresholds, weights = np.log(below / (1 - below)), np.zeros(len(names))
     for _ in range(MOST_STEPS):
@@ -69,6 +65,23 @@ def fit_ordinal(features: np.ndarray, bounds: np.ndarray, ratings: np.ndarray, p
     return OrdinalModel(grades, thresholds, HashTable(names[weights != 0], weights[weights != 0]))
 
 
+def _recurring(features: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The features of several rows, their counts, and the row and the feature's number wherever one occurs.
+
+    No gradient exceeds its feature's count, so a feature that is seen once never outweighs its penalty.
+    """
+    in_order = np.sort(features)
+    first = np.flatnonzero(starts_run(in_order))
+    counts = np.diff(first, append=len(features))
+    names, counts = in_order[first[counts > 1]], counts[counts > 1]
+    number_of, rows, columns = HashTable(names, np.arange(1, len(names) + 1, dtype=np.int32)), [], []
+    for some in portions(np.diff(bounds), FEATURES_PER_LOOKUP):
+        numbers = number_of.get(features[bounds[some.start] : bounds[some.stop]])
+        rows.append(np.repeat(np.arange(some.start, some.stop, dtype=np.int32), np.diff(bounds)[some])[numbers > 0])
+        columns.append(numbers[numbers > 0] - 1)
+    return names, counts, np.concatenate(rows), np.concatenate(columns)
+
+
 class _Likelihood:
     """The negative log-likelihood of rows' levels, and its derivatives.
 

@@ -9,7 +9,7 @@ from understudy.functions.columns import col
 from understudy.llm.arrays import bounds_of, distinct_per_list, starts_run, unroll
 from understudy.llm.batches import blobs, numbers, text_function, unpack
 from understudy.llm.documents import derive, keyed_texts, text_bytes
-from understudy.llm.hashing import WHITE_SPACE, placed, split_words
+from understudy.llm.hashing import WHITE_SPACE, hash_spans, placed, split_words
 from understudy.llm.ordinal import OrdinalModel, fit_ordinal
 
 SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -26,17 +26,20 @@ BYTE_KINDS = (
     bytes(range(128, 256)),
 )
 SHARE_LEVELS = 16
+STEM_BYTES = 4
 
 
 def text_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The hashed features of each text, and their bounds.
 
-    They are its distinct words in lower case, and one feature for each level reached by each of some
-    measures of its look: the shares of kinds of bytes, of short, doubled and repeated words, and its shortness.
+    They are its distinct words in lower case; their stems, through which inflected forms share what
+    is learned; and one feature for each level reached by each of some measures of its look: the shares
+    of kinds of bytes, of short, doubled and repeated words, and its shortness.
     """
     words = split_words([text.lower() for text in texts], SEPARATORS)
     hashes, bounds = words.hashes(), words.bounds
-    distinct, distinct_bounds = distinct_per_list(hashes, bounds)
+    stems = hash_spans(words.data, words.starts, np.minimum(words.lengths, STEM_BYTES))
+    distinct, distinct_bounds = distinct_per_list(np.column_stack([hashes, stems]).ravel(), 2 * bounds)
     n_words = np.diff(bounds)
 
     def count(flags: np.ndarray) -> np.ndarray:
@@ -44,7 +47,7 @@ def text_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
     doubled = ~starts_run(hashes)
     doubled[bounds[bounds < len(hashes)]] = False
-    word_counts = count(words.lengths <= 3), count(doubled), n_words - np.diff(distinct_bounds)
+    word_counts = count(words.lengths <= 3), count(doubled), n_words - np.diff(distinct_bounds) / 2
     byte_counts = np.array([np.bincount(np.frombuffer(text, np.uint8), minlength=256) for text in texts])
     shares = np.column_stack(
         [byte_counts[:, list(kind)].sum(axis=1) / np.maximum(byte_counts.sum(axis=1), 1) for kind in BYTE_KINDS]
