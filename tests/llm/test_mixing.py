@@ -17,6 +17,10 @@ def weights_at(exponent, supplies=SUPPLIES):
     return [supply**exponent / sum(other**exponent for other in supplies) for supply in supplies]
 
 
+def entropy(weights):
+    return -sum(weight * log(weight) for weight in weights)
+
+
 def skewed_rows():
     chance = random.Random(0)
     sources = ["hot"] * 600 + ["warm"] * 120 + [None] * 40 + ["rare"] * 25
@@ -25,13 +29,13 @@ def skewed_rows():
 
 def test_the_exponent_meets_the_target_entropy():
     weights = weights_at(Mixture(evenness=0.8, max_epochs=1_000).exponent(Counter(SUPPLIES)))
-    assert -sum(weight * log(weight) for weight in weights) == pytest.approx(0.8 * log(4))
+    assert entropy(weights) == pytest.approx(0.2 * entropy(weights_at(1)) + 0.8 * log(4))
 
 
 def test_the_repetition_limit_wins_and_an_even_corpus_is_left_alone():
     weights = weights_at(Mixture(evenness=1, max_epochs=3, budget=2).exponent(Counter(SUPPLIES)))
     assert weights[-1] * 2 * sum(SUPPLIES) / SUPPLIES[-1] == pytest.approx(3)
-    assert Mixture().exponent({100: 5, 101: 5}) == Mixture().exponent({}) == 1
+    assert Mixture().exponent({100: 5}) == Mixture().exponent({}) == Mixture(evenness=0).exponent({1: 1, 9: 1}) == 1
     with pytest.raises(ValueError, match="budget"):
         Mixture(budget=5, max_epochs=4)
 
@@ -72,8 +76,10 @@ def test_odd_rows_take_part_and_an_empty_table_stays_empty(spark):
 
 
 def test_query_draws_as_many_tokens_as_the_corpus_has(spark, tables):
-    supply = queries.packed_pieces(spark, tables).agg(F.sum("length")).first()[0]
+    sources = queries.documents(spark, tables).select("doc_id", "source")
+    pieces = queries.packed_pieces(spark, tables).join(sources, "doc_id")
+    supplies = dict(pieces.groupBy("source").sum("length").collect())
     drawn = queries.source_mixture(spark, tables).collect()
-    weights = {row.source: row.weight for row in drawn}.values()
-    assert sum(row.n_tokens for row in drawn) == pytest.approx(supply, rel=0.05)
-    assert -sum(weight * log(weight) for weight in weights) >= 0.97 * log(len(weights)) - 1e-9
+    target = 0.2 * entropy(weights_at(1, supplies.values())) + 0.8 * log(len(supplies))
+    assert sum(row.n_tokens for row in drawn) == pytest.approx(sum(supplies.values()), rel=0.05)
+    assert entropy({row.source: row.weight for row in drawn}.values()) == pytest.approx(target)

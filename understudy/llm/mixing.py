@@ -8,7 +8,7 @@ permutes the blocks and the documents within each, so no task ever orders a whol
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from math import ceil, log
+from math import ceil
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -32,12 +32,12 @@ SCHEDULE_COLUMNS = ("n_tokens", "epoch", "position", "weight", "exponent")
 class Mixture:
     """What a mixture should be like.
 
-    ``evenness`` is the target entropy of the weights as a share of the highest possible. ``max_epochs``
-    limits how often any source is repeated, and wins if the two conflict. ``budget`` is the size of the
-    mixture as a multiple of the corpus's tokens.
+    ``evenness`` sets the target entropy of the weights, from that of the natural shares (0) to the highest
+    possible (1). ``max_epochs`` limits how often any source is repeated, and wins if the two conflict.
+    ``budget`` is the size of the mixture as a multiple of the corpus's tokens.
     """
 
-    evenness: float = 0.97
+    evenness: float = 0.8
     max_epochs: float = 4.0
     budget: float = 1.0
     seed: int = 0
@@ -47,18 +47,23 @@ class Mixture:
             raise ValueError("evenness must be from 0 to 1, and budget above 0 and at most max_epochs")
 
     def exponent(self, sources_by_tokens: Mapping[int, int]) -> float:
-        """The exponent nearest to 1 that meets the target entropy, raised as far as the repetition limit needs."""
+        """The exponent that meets the target entropy, raised as far as the repetition limit needs."""
         if len(sources_by_tokens) < 2:
             return 1.0
         tokens, sources = np.array(sorted(sources_by_tokens.items()), float).T
         shares = tokens / (tokens @ sources)
 
-        def may_rise_from(exponent: float) -> bool:
-            weights = shares**exponent / (shares**exponent @ sources)
-            is_even = -(weights * np.log(weights)) @ sources >= self.evenness * log(sources.sum())
-            return is_even or self.budget * (weights / shares).max() > self.max_epochs
+        def weights(exponent: float) -> np.ndarray:
+            return shares**exponent / (shares**exponent @ sources)
 
-        return 1.0 if may_rise_from(1.0) else _bisect(may_rise_from)
+        def entropy(exponent: float) -> float:
+            return -(weights(exponent) * np.log(weights(exponent))) @ sources
+
+        def repeats_too_often(exponent: float) -> bool:
+            return self.budget * (weights(exponent) / shares).max() > self.max_epochs
+
+        target = entropy(1) + self.evenness * (entropy(0) - entropy(1))
+        return _bisect(lambda exponent: entropy(exponent) >= target or repeats_too_often(exponent))
 
 
 def mix_sources(
