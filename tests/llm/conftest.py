@@ -1,22 +1,20 @@
 import pytest
 
-from understudy.llm import batches, collision_search, components, jaccard, lines, mixing, near_vectors, repeats, shingles
-
 
 @pytest.fixture
 def tiny_shards(monkeypatch: pytest.MonkeyPatch, as_if_huge: None) -> None:
     """Lower every size limit, so that a few rows are split over many groups as billions would be."""
     limits = {
-        batches: {"SLICE_BYTES": 500},
-        collision_search: {"SHARD_VECTORS": 150, "QUERIES_PER_STEP": 7},
-        components: {"LINKS_PER_TASK": 60},
-        jaccard: {"FAMILY_BYTES": 1_500, "LANE_ENTRIES": 5, "PAIRS_PER_STEP": 50},
-        lines: {"VARIANTS_PER_BATCH": 40},
-        mixing: {"BLOCK_DOCUMENTS": 8},
-        near_vectors: {"PACK_VECTORS": 6, "DECODE_VECTORS": 20},
-        repeats: {"SHARD_BYTES": 1_500, "SEGMENT_WINDOWS": 50},
-        shingles: {"BLOCK_BYTES": 8_000},
+        "batches": {"SLICE_BYTES": 500},
+        "collision_search": {"SHARD_VECTORS": 150, "QUERIES_PER_STEP": 7},
+        "components": {"LINKS_PER_TASK": 60},
+        "jaccard": {"FAMILY_BYTES": 1_500, "LANE_ENTRIES": 5, "PAIRS_PER_STEP": 50},
+        "lines": {"VARIANTS_PER_BATCH": 40},
+        "mixing": {"BLOCK_DOCUMENTS": 8},
+        "near_vectors": {"PACK_VECTORS": 6, "DECODE_VECTORS": 20},
+        "repeats": {"SHARD_BYTES": 1_500, "SEGMENT_WINDOWS": 50},
+        "shingles": {"BLOCK_BYTES": 8_000},
     }
     for module, values in limits.items():
         for name, value in values.items():
-            monkeypatch.setattr(module, name, value)
+            monkeypatch.setattr(f"understudy.llm.{module}.{name}", value)

@@ -8,7 +8,8 @@ from understudy.sources.files import Files
 
 def test_roots_of_long_paths_and_large_stars_spread_over_many_tasks(spark, frame, tiny_shards):
     nodes = random.Random(0).sample(range(260), 260)
-    links = [*zip(nodes[:70], nodes[1:71]), *((nodes[71], node) for node in nodes[71:200]), *zip(nodes[200::2], nodes[201::2])]
+    links = [*zip(nodes[:70], nodes[1:71]), *((nodes[71], node) for node in nodes[71:200])]
+    links += zip(nodes[200::2], nodes[201::2])
     linked = {*links, *(link[::-1] for link in links)}
     groups = groups_of(260, lambda *pair: pair in linked)
     with staging(spark) as store:

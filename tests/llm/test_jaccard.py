@@ -20,8 +20,8 @@ def by_comparing_all_sets(rows, percent, width):
         common = len(sets[one] & sets[other])
         return common and 100 * common >= percent * (len(sets[one]) + len(sets[other]) - common)
 
-    groups = groups_of(len(rows), is_linked)
-    return Counter((row[0], len(own), smallest_id(rows, group), len(group)) for row, own, group in zip(rows, sets, groups))
+    grouped = zip(rows, sets, groups_of(len(rows), is_linked))
+    return Counter((row[0], len(own), smallest_id(rows, group), len(group)) for row, own, group in grouped)
 
 
 def tangled_rows(seed):

@@ -50,7 +50,7 @@ def test_no_keyword_hides_a_match_of_its_rule():
         ("GNU General Public License as published by the Free Software Foundation; either version 2", ["gpl-2.0"]),
         ("// SPDX-License-Identifier: MIT", ["mit"]),
         ("SPDX-License-Identifier: Frobnitz", ["other-spdx"]),
-        ("GPLv3 or the Apache License, Version 2.0. All rights reserved.", ["gpl-3.0", "apache-2.0", "all-rights-reserved"]),
+        ("GPLv3 or Apache License 2.0. All rights reserved.", ["gpl-3.0", "apache-2.0", "all-rights-reserved"]),
         ("Permission is hereby granted, free of charge, to any person obtaining a copy of this", ["mit"]),
         ("Permission is hereby granted, free of charge, to any person obtaining a copy of the Font Software", ["ofl"]),
         ("Tous droits réservés", ["all-rights-reserved"]),
@@ -63,7 +63,8 @@ def test_the_most_specific_rule_names_a_notice(text, labels):
 
 
 def test_containment_decides_before_priority():
-    outer, inner, twin, crossing, apart = Match(0, 9, 5), Match(2, 4, 0), Match(0, 9, 6), Match(8, 12, 7), Match(12, 14, 9)
+    outer, inner, twin = Match(0, 9, 5), Match(2, 4, 0), Match(0, 9, 6)
+    crossing, apart = Match(8, 12, 7), Match(12, 14, 9)
     assert resolve_overlaps([apart, crossing, twin, inner, outer]) == [outer, apart]
     assert resolve_overlaps([outer, Match(8, 12, 1)]) == [Match(8, 12, 1)]
 

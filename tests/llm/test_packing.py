@@ -74,7 +74,8 @@ def test_exact_complements_beat_best_fit_where_that_is_weak():
 def test_sequences_give_every_piece_back(spark):
     chance = random.Random(1)
     rows = [(doc_id, prose(chance, chance.randrange(40))) for doc_id in range(150)]
-    rows += [(200, None), (201, ""), (None, "x"), rows[3], (202, " a" * 63), (203, " a" * 64), (204, prose(chance, 20_000))]
+    rows += [(200, None), (201, ""), (None, "x"), rows[3]]
+    rows += [(202, " a" * 63), (203, " a" * 64), (204, prose(chance, 20_000))]
     packed = pack(cut_into_pieces(corpus(spark, rows), capacity=64), capacity=64)
     assert bag(packed, "doc_id", "piece", "start", "length", "ids") == Counter(plain_pieces(rows, 64))
     pieces, sequences = packed.collect(), {row.sequence_id: row for row in assemble_sequences(packed).collect()}
@@ -96,6 +97,7 @@ def test_empty_tables_extra_columns_and_impossible_lengths(spark):
 def test_query_needs_no_more_sequences_than_the_tokens_fill(spark, tables):
     rows = queries.documents(spark, tables).select("doc_id", "text").collect()
     packed = queries.packed_pieces(spark, tables).collect()
-    assert sorted(row[:5] for row in packed) == sorted((*row[:4], zlib.crc32(row[4])) for row in plain_pieces(rows, 2048))
+    expected = [(*row[:4], zlib.crc32(row[4])) for row in plain_pieces(rows, 2048)]
+    assert sorted(row[:5] for row in packed) == sorted(expected)
     sizes = list(sequence_sizes(packed))
     assert max(sizes) <= 2048 and len(sizes) <= ceil(sum(sizes) / 2048) + 1

@@ -20,7 +20,8 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, frame, tmp_
     chance = random.Random(0)
     # Made-up texts: the first hundred are clean, and the next twenty are deliberately corrupted.
     texts = [prose(chance, 200) for _ in range(100)] + [prose(chance, 200).replace(" ", "### ") for _ in range(20)]
-    texts += [texts[0], f"{texts[1]}\n{prose(chance, 200)}", f"new start {texts[2]} new end", prose(chance, 20_000), None, ""]
+    texts += [texts[0], f"{texts[1]}\n{prose(chance, 200)}", f"new start {texts[2]} new end"]
+    texts += [prose(chance, 20_000), None, ""]
     rows = [(at, text, None, "rare" if at % 10 == 5 else "hot", len(text or "")) for at, text in enumerate(texts)]
     docs = corpus(spark, [*rows, rows[3], (None, prose(chance, 200), None, None, None)], SCHEMA)
     labels = frame("doc_id bigint, quality int, toxic int", *((at, int(at < 100), 0) for at in range(0, 120, 2)))

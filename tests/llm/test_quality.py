@@ -25,7 +25,8 @@ def test_the_fit_recovers_the_weights_and_thresholds_that_made_the_ratings():
 def test_features_of_a_text_do_not_depend_on_its_neighbours():
     texts = [b"", b"Same", b"same same, SAME!", b"", b"...", "é 12 | x".encode(), b""]
     features, bounds = text_features(texts)
-    assert [part.tolist() for part in np.split(features, bounds[1:-1])] == [text_features([t])[0].tolist() for t in texts]
+    for text, part in zip(texts, np.split(features, bounds[1:-1]), strict=True):
+        assert part.tolist() == text_features([text])[0].tolist()
 
 
 def test_grades_are_ordered_and_odd_rows_get_one(spark, frame):

@@ -55,7 +55,8 @@ def encoded(data):
 
 
 def token(header, *parts):
-    return ".".join(base64.urlsafe_b64encode(part).decode().rstrip("=") for part in [json.dumps(header).encode(), *parts])
+    parts = [json.dumps(header).encode(), *parts]
+    return ".".join(base64.urlsafe_b64encode(part).decode().rstrip("=") for part in parts)
 
 
 def confirmed(text):
@@ -79,7 +80,7 @@ KEYS = {
 }
 
 
-@given(st.lists(st.sampled_from([*"=: \"'é🙂\nſ", "ToKen", "api_key", "ecret", "AKIA", "0A1B2C3", "0a1b2c3d", "x/y.z-"])))
+@given(st.lists(st.sampled_from([*"=: \"'é🙂\nſ", "ToKen", "api_key", "ecret", "AKIA", "0A1B2C3", "0a1b2c3d", "x/.-"])))
 def test_base_spans_are_those_of_the_plain_patterns(parts):
     text = "".join(parts)
     assert [finding[:3] for finding in find_secrets([text.encode()])[0] if not finding.confirmed] == plain_spans(text)
@@ -95,12 +96,15 @@ def test_a_key_is_confirmed_once_and_a_cut_one_is_not(kind, write):
 def test_lookalikes_are_not_confirmed():
     public_key = der(0x30, ALGORITHM, der(3, FILLER))
     wrong_modulus = der(0x30, integers(0, P * Q + 2, 65537, 5, P, Q, 7, 11, 13))
-    assert confirmed(" ".join([*map(armour, [public_key, wrong_modulus, FILLER * 4]), "Supercalifragilistic" * 3])) == []
+    blocks = map(armour, [public_key, wrong_modulus, FILLER * 4])
+    assert confirmed(" ".join([*blocks, "Supercalifragilistic" * 3])) == []
 
 
 def test_tokens_are_confirmed_by_their_headers():
-    signed, sealed = token({"alg": "HS256"}, b"{}", FILLER), token({"alg": "dir", "enc": "x"}, b"", b"i" * 12, b"c", b"t" * 16)
-    unfit = [token(header, b"{}", FILLER) for header in ({"alg": "HS512"}, {"alg": "none"}, {"type": "JWT"}, {"alg": [1, 2]})]
+    signed = token({"alg": "HS256"}, b"{}", FILLER)
+    sealed = token({"alg": "dir", "enc": "x"}, b"", b"i" * 12, b"c", b"t" * 16)
+    headers = {"alg": "HS512"}, {"alg": "none"}, {"type": "JWT"}, {"alg": [1, 2]}
+    unfit = [token(header, b"{}", FILLER) for header in headers]
     assert confirmed(" ".join([signed, *unfit, sealed])) == [("signed_token", signed), ("encrypted_token", sealed)]
 
 

@@ -149,4 +149,5 @@ def _verify(pairs: DataFrame, packs: DataFrame, cosine: float) -> DataFrame:
     left = packs.withColumnRenamed("pack", "left")
     right = packs.withColumnsRenamed({"pack": "right", "members": "others"})
     both = pairs.join(left, "left").join(right, ["right", "label", "dimension"])
-    return map_batches(both.select("dimension", "members", "others"), verify, "node bigint, other bigint, n_links bigint")
+    schema = "node bigint, other bigint, n_links bigint"
+    return map_batches(both.select("dimension", "members", "others"), verify, schema)

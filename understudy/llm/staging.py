@@ -1,12 +1,12 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from understudy.session import scratch_folder
+from understudy.session import scratch_folder, with_settings
 
 ROW_GROUP_BYTES = 16 << 20
 
@@ -40,19 +40,7 @@ def staging(spark: SparkSession) -> Iterator[Store]:
 
 def _write(df: DataFrame, path: str) -> DataFrame:
     spark = df.sparkSession
-    with _settings(spark, STEP_SETTINGS):
+    with with_settings(spark, STEP_SETTINGS):
         options = {"parquet.block.size": ROW_GROUP_BYTES, "parquet.compression.codec.zstd.level": 1}
         df.write.options(**options).parquet(path, compression="zstd")
     return spark.read.schema(df.schema).parquet(path)
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
