@@ -72,7 +72,7 @@ def test_components_are_exact_when_most_labels_stay_on_the_cluster(spark, monkey
     encoding = Encoding.fit(Comparison.of_real(rows))
     vectors = pd.get_dummies(rows.drop("id").toPandas()).to_numpy(float)
     coordinates = components.projection(encoding).orderBy("id").select("pc1", "pc2").collect()
-    assert_components(vectors, components.principal_components(encoding)[REAL].variances, coordinates)
+    assert_components(vectors, components.principal_components(encoding, 5)[REAL].variances, coordinates)
 
 
 def test_personal_records_with_very_many_labels_get_the_full_report(spark, tables):

@@ -22,6 +22,9 @@ from understudy.operators.reshape import union_all
 from understudy.schema import ROW_ID
 from understudy.session import in_parallel, local_frame, materialise
 
+# The error of a variance is about the square of its vector's residual.
+VECTOR_RESIDUAL, VARIANCE_RESIDUAL = 1e-8, 1e-5
+
 
 def _offsets(encoding: Encoding) -> tuple[dict[str, int], int]:
     """Where the indicators of each column start in a row's vector, and the length of that vector."""
@@ -29,7 +32,7 @@ def _offsets(encoding: Encoding) -> tuple[dict[str, int], int]:
     return dict(zip(encoding.codebooks, starts)), length
 
 
-def principal_components(encoding: Encoding, count: int = 5) -> dict[str, Components]:
+def principal_components(encoding: Encoding, count: int, residual: float = VARIANCE_RESIDUAL) -> dict[str, Components]:
     """The first components of every table that has rows, by kind."""
     comparison, products, (_, width) = encoding.comparison, _products(encoding), _offsets(encoding)
     if width <= eigen.HEAD_PLACES:
@@ -39,7 +42,7 @@ def principal_components(encoding: Encoding, count: int = 5) -> dict[str, Compon
         return {kind: eigen.dense_components(own, width, count) for kind, own in entries.items()}
     products = materialise(products)
     tables = (of_kind(products, kind).drop(KIND) for kind in comparison.profiles)
-    tasks = (partial(eigen.sparse_components, table, count) for table in tables)
+    tasks = (partial(eigen.sparse_components, table, count, residual) for table in tables)
     return dict(zip(comparison.profiles, in_parallel(comparison.spark, *tasks)))
 
 
@@ -71,7 +74,7 @@ def _products(encoding: Encoding) -> DataFrame:
 
 def projection(encoding: Encoding, n_components: int = 2) -> DataFrame:
     """Rows (kind, id, pc1, pc2, ...): every row's coordinates on the first components of its own table."""
-    comparison, found = encoding.comparison, principal_components(encoding, n_components)
+    comparison, found = encoding.comparison, principal_components(encoding, n_components, VECTOR_RESIDUAL)
     (offsets, _), rows = _offsets(encoding), encoding.positions(comparison.filled)
     places = {name: offset + F.nullif(col(name), F.lit(NO_POSITION)).cast("bigint") for name, offset in offsets.items()}
     tables = [each.table().withColumn(KIND, F.lit(kind)) for kind, each in found.items() if each.tail is not None]

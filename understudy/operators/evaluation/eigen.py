@@ -18,9 +18,8 @@ from understudy.functions.columns import constant
 from understudy.session import in_parallel, local_frame, materialise
 
 HEAD_PLACES = 512
-SPARE_VECTORS = 2
+SPARE_VECTORS = 6
 RANK_TOLERANCE = 1e-12
-RESIDUAL_TOLERANCE = 1e-8
 
 # The place of a coordinate that is 1 in every row, so that its products are the others' totals.
 ONE = -1
@@ -54,8 +53,8 @@ def dense_components(products: list[tuple[int, int, float]], width: int, count:
     return Components(variances, head, weights * _signs(weights))
 
 
-def sparse_components(products: DataFrame, count: int, max_steps: int = 200) -> Components:
-    """The first components from a symmetric table of entries (place, other, value)."""
+def sparse_components(products: DataFrame, count: int, tolerance: float, max_steps: int = 200) -> Components:
+    """The first components from a symmetric table of entries (place, other, value), to a relative residual."""
     n_vectors = count + SPARE_VECTORS
     diagonal = products.where((F.col("place") == F.col("other")) & (F.col("place") != ONE))
     head = [ONE, *sorted(row.place for row in diagonal.orderBy(F.desc("value"), "place").take(HEAD_PLACES))]
@@ -76,7 +75,7 @@ def sparse_components(products: DataFrame, count: int, max_steps: int = 200) ->
         peaks = (F.max_by(F.col("weights")[at], F.abs(F.col("weights")[at])) for at in range(count))
         errors, peaks = np.nan_to_num(np.array(trials.agg(F.array(*errors), F.array(*peaks)).first(), float))
         n_trials = 3 * n_vectors
-        if errors.max() <= RESIDUAL_TOLERANCE**2:
+        if errors.max() <= tolerance**2:
             break
     else:
         logger.warning("the principal components are still off by %.1e after %d steps", errors.max() ** 0.5, max_steps)

@@ -18,7 +18,7 @@ from understudy.operators.ordering import running_totals
 from understudy.operators.synthesis.attributes import Domains
 from understudy.session import materialise
 
-INLINE_CELLS = 20_000
+INLINE_CELLS = 150_000
 MAX_SLOTS = 2**20
 WEIGHT_UNITS = 2.0**50
 
