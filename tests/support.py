@@ -6,6 +6,7 @@ from collections import Counter
 from collections.abc import Hashable, Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from threading import Event, Thread
 from unittest.mock import patch
 from urllib.parse import urlparse
 
@@ -16,6 +17,9 @@ from pyspark.sql import DataFrame
 from understudy.sources.files import Files
 from understudy.sources.warehouse import Output
 
+# Spark gives up on a stage that fails four times.
+LOSSES = 3
+
 
 def sql_tables(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view on each Parquet table of ``folder``. It never spills to disk."""
@@ -107,3 +111,24 @@ def stopping_before(name: str, version: int = 1) -> Iterator[None]:
 
     with patch.object(Files, "write_text", write_or_stop), pytest.raises(Exception, match="stopped by the test"):
         yield
+
+
+@contextmanager
+def losing_shuffles_and_caches(spark) -> Iterator[None]:
+    environment, finished = spark._jvm.org.apache.spark.SparkEnv.get(), Event()
+
+    def lose() -> None:
+        for _ in range(LOSSES):
+            if finished.wait(0.7):
+                return
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for cached in spark._jsc.getPersistentRDDs():
+                environment.blockManager().removeRdd(cached)
+
+    saboteur = Thread(target=lose)
+    saboteur.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        saboteur.join()

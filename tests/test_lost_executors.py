@@ -1,12 +1,8 @@
 """Queries during which Spark loses, again and again, all that an executor holds."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from threading import Event, Thread
-
 import pytest
 
-from tests.support import assert_matches_sql, sql_tables
+from tests.support import assert_matches_sql, losing_shuffles_and_caches, sql_tables
 from understudy.queries import comparison, comparison_sql, scoring, scoring_sql, text, text_sql
 
 STATEMENTS = {
@@ -16,30 +12,6 @@ STATEMENTS = {
     text.export_text_records: text_sql.RECORDS_FOR_ANALYSIS,
 }
 
-# Spark gives up on a stage that fails four times.
-LOSSES = 3
-
-
-@contextmanager
-def losing_shuffles_and_caches(spark) -> Iterator[None]:
-    environment, finished = spark._jvm.org.apache.spark.SparkEnv.get(), Event()
-
-    def lose() -> None:
-        for _ in range(LOSSES):
-            if finished.wait(0.7):
-                return
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            for cached in spark._jsc.getPersistentRDDs():
-                environment.blockManager().removeRdd(cached)
-
-    saboteur = Thread(target=lose)
-    saboteur.start()
-    try:
-        yield
-    finally:
-        finished.set()
-        saboteur.join()
-
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_results_stay_exact(spark, awkward_tables, as_if_huge, query):
