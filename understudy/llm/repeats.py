@@ -65,9 +65,7 @@ def remove_repeats(
         recurring = places.groupBy("anchor").agg(F.sum("sightings").alias("n")).where("n > 1")
         wanted = places.join(recurring.hint("shuffle_hash"), "anchor", "left_semi")
         segments = _cut_segments(texts.withColumn("copies", F.lit(1)), wanted)
-        spans = _repeated_spans(segments, min_bytes, anchor_bytes, store)
-        by_text = spans.groupBy("owner").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-        removed = keep(by_text.select("owner", F.arrow_udf(_merge_spans, SPANS)("spans").alias("spans")))
+        removed = keep(_repeated_spans(segments, min_bytes, anchor_bytes, store))
 
     def outputs(found: Column) -> dict[str, Column]:
         spans = F.coalesce(found.spans, F.array().cast(SPANS))
@@ -123,8 +121,8 @@ def _chain(left: np.ndarray, right: np.ndarray, covered: int) -> np.ndarray:
 
 def _cut_segments(texts: DataFrame, places: DataFrame) -> DataFrame:
     """The bytes at the given places of texts (owner, text, copies), each with a digest that names them."""
-    by_owner = places.groupBy("owner").agg(F.sort_array(F.collect_set(F.struct("start", "length", "anchor"))).alias("at"))
-    cuts = texts.join(by_owner.hint("shuffle_hash"), "owner")
+    in_order = F.sort_array(F.collect_set(F.struct("start", "length", "anchor")))
+    cuts = texts.join(places.groupBy("owner").agg(in_order.alias("at")).hint("shuffle_hash"), "owner")
 
     def cut_out(batch: pa.RecordBatch) -> Iterator[Columns]:
         strings, row = batch["text"].to_pylist(), batch["at"].value_parent_indices()
@@ -139,7 +137,7 @@ def _cut_segments(texts: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def _repeated_spans(segments: DataFrame, window: int, anchor_bytes: int, store: Store) -> DataFrame:
-    """Rows (owner, start, end) that cover the repeated windows of the segments, in their owners' offsets."""
+    """Rows (owner, spans): the runs of each owner's bytes that the repeated windows of its segments cover."""
     segments = store(segments)
     loads = segments.select("anchor", "digest", "length").distinct().groupBy("anchor").agg(F.sum("length").alias("n"))
     loads = store(loads.withColumn("crowded", (F.col("n") > SHARD_BYTES) & F.lit(anchor_bytes < window)))
@@ -148,15 +146,17 @@ def _repeated_spans(segments: DataFrame, window: int, anchor_bytes: int, store:
     distinct = distinct.withColumnRenamed("digest", "owner")
     if True in n_bytes:
         distinct = store(distinct.join(loads.where("crowded").drop("n"), "anchor", "left"))
-        crowded, longer = distinct.where("crowded").select("owner", "text", "copies"), window - (window - anchor_bytes) // 4
-        finer = _cut_segments(crowded, _segment_places(crowded, window, longer))
-        found = _search_shards(distinct.where("crowded IS NULL"), n_bytes.get(False), window)
-        found = found.unionByName(_repeated_spans(finer, window, longer, store))
+        crowded, longer = distinct.where("crowded"), window - (window - anchor_bytes) // 4
+        finer = _cut_segments(crowded.select("owner", "text", "copies"), _segment_places(crowded, window, longer))
+        found = _repeated_spans(finer, window, longer, store).select("owner", F.inline("spans"))
+        found = found.union(_search_shards(distinct.where("crowded IS NULL"), n_bytes.get(False), window))
     else:
         found = _search_shards(distinct, n_bytes.get(False), window)
-    found = store(found.toDF("digest", "from", "to"))
-    spans = segments.select("owner", "start", "digest").join(found, "digest")
-    return spans.select("owner", (F.col("start") + F.col("from")).alias("start"), F.expr("start + to").alias("end"))
+    found = store(found.toDF("digest", "run_start", "run_end"))
+    span = F.struct(*((F.col("start") + F.col(f"run_{edge}")).alias(edge) for edge in ("start", "end")))
+    by_owner = segments.select("owner", "start", "digest").join(found, "digest").groupBy("owner")
+    listed = by_owner.agg(F.sort_array(F.collect_set(span)).alias("spans"))
+    return listed.withColumn("spans", F.arrow_udf(_merge_spans, SPANS)("spans"))
 
 
 def _search_shards(segments: DataFrame, n_bytes: int | None, window: int) -> DataFrame:
