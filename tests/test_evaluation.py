@@ -97,6 +97,19 @@ def test_personal_records_with_very_many_labels_get_the_full_report(spark, table
     assert set(found.n_test) == {math.ceil(len(real) / 5), math.ceil(len(fake) / 5)}
 
 
+def test_an_approximate_neighbour_is_at_most_a_twentieth_farther_than_the_nearest(spark, tables):
+    encoded, points = sql_tables(tables).sql(scoring_sql.ENCODED_ROWS).df(), {}
+    for kind, rows in encoded.groupby("kind"):
+        numbers = (rows[NUMBERS] - rows[NUMBERS].mean()) / rows[NUMBERS].std()
+        points[kind] = pd.DataFrame(np.hstack([numbers, np.stack(rows.indicators)]), rows.id)
+    found = scoring.approx_nearest_real_distance(spark, tables).collect()
+    assert sorted(row.id for row in found) == sorted(points[FAKE].index)
+    for row in found:
+        distances = np.linalg.norm(points[REAL].to_numpy() - points[FAKE].loc[row.id].to_numpy(), axis=1)
+        assert row.distance == pytest.approx(distances[points[REAL].index.get_loc(row.real_id)])
+        assert row.distance <= 1.05 * distances.min()
+
+
 def test_cramers_v_can_stand_in_for_theils_u(frame):
     cells = zip(range(8), "pppppqqq", "uuuuvvvv", "k" * 8, range(8))
     rows = frame("id int, a string, b string, one string, x int", *cells)

@@ -291,6 +291,13 @@ def test_noise_moves_as_many_rows_off_the_true_cells_as_its_scale_says(warehouse
     assert shared.real_nmi == pytest.approx(1) and (shared.synthetic_nmi > 0.99) == (epsilon == 0)
 
 
+def test_a_file_of_keys_and_free_text_needs_no_network(warehouse, tmp_path):
+    (tmp_path / "notes.csv").write_text("number,note\n" + "".join(f"{row},note {row % 30}\n" for row in range(60)))
+    file = synthesis.UntypedFile(str(tmp_path / "notes.csv"))
+    made = synthesis.synthesise_csv(warehouse, "notes", file, "independent")
+    assert made.read().count() == 60 and warehouse.report("notes/mutual_information").read().isEmpty()
+
+
 def test_a_stopped_release_goes_on_after_its_last_finished_stage(spark, warehouse, tables, tmp_path):
     write_csv(read_table(spark, tables, "incident_feed"), str(tmp_path / "feed"))
     warehouse.table("pregen", "donors").attach(table_path(tables, "donor_cases"))

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state, against that statement."""
 
+from unittest.mock import patch
+
 import pytest
 
 from tests.support import assert_matches_sql, plan_of, sql_tables
@@ -115,9 +117,12 @@ def each(queries):
 
 
 def check(spark, folder, query):
-    result = query(spark, folder)
+    frames = type(spark.range(0))
+    with patch.object(frames, "checkpoint", autospec=True, side_effect=frames.checkpoint) as checkpoint:
+        result = query(spark, folder)
     assert_matches_sql(result, sql_tables(folder), STATEMENTS[query])
-    assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(plan_of(result).split())
+    for step in [result, *(call.args[0] for call in checkpoint.call_args_list)]:
+        assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(plan_of(step).split())
 
 
 @each(STATEMENTS)

@@ -6,7 +6,6 @@ as their indicators would be: each that is not -1 adds 1 to the squared distance
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -135,10 +134,14 @@ class BoxTree:
 class Cell:
     """The targets that one task holds. Among equally near ones, those given first win."""
 
-    def __init__(self, targets: np.ndarray, n_numbers: int):
+    def __init__(self, targets: np.ndarray, n_numbers: int, tree: dict | None = None, members: dict | None = None):
         self.targets, self.n_numbers = targets, n_numbers
-        self.tree = BoxTree.around(targets, n_numbers, POINTS_PER_LEAF)
-        self.members = _grouped(np.arange(len(targets)), self.tree.leaf_of(targets))
+        self.tree = BoxTree(**tree) if tree else BoxTree.around(targets, n_numbers, POINTS_PER_LEAF)
+        self.members = members or _grouped(np.arange(len(targets)), self.tree.leaf_of(targets))
+
+    def plain(self) -> dict:
+        """The arguments that rebuild this cell at no cost, in types that can be broadcast."""
+        return vars(self) | {"tree": vars(self.tree)}
 
     def nearest(self, queries: np.ndarray, limits: np.ndarray, k: int, shrink: float) -> Matches:
         """Each query's ``k`` nearest targets within its limit, ordered by query and distance.
@@ -222,15 +225,11 @@ class CellSearch:
         """How far each query has to look. One that fared badly at home asks the sample for a tighter bound."""
         limits = kth_distance(found, len(points), self.k) * self.shrink
         far = np.flatnonzero(limits >= 1)
-        if len(far) and len(self.atlas.value["sample"]):
-            sampled = self._sample.nearest(points[far], limits[far], self.k, shrink=1.0)
+        if len(far) and self.atlas.value["sample"]:
+            sampled = Cell(**self.atlas.value["sample"]).nearest(points[far], limits[far], self.k, shrink=1.0)
             limits[far] = np.minimum(limits[far], kth_distance(sampled, len(far), self.k) * (1 + 1e-9))
         return limits
 
-    @cached_property
-    def _sample(self) -> Cell:
-        return Cell(self.atlas.value["sample"], self.n_numbers)
-
 
 def ranks(found: Matches) -> np.ndarray:
     """The place, from 0, of each of some ordered matches among those of its query."""

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from understudy.functions import draws
 from understudy.functions.columns import col, constant
 from understudy.operators.neighbours import boxes
-from understudy.operators.neighbours.boxes import APART, BoxTree, CellSearch
+from understudy.operators.neighbours.boxes import APART, BoxTree, Cell, CellSearch
 from understudy.operators.neighbours.shared_labels import GROUP, in_groups
 from understudy.schema import ROW_ID
 from understudy.session import in_parallel, materialise
@@ -101,7 +101,8 @@ def nearest_neighbours(
 
     cells, first = in_parallel(spark, settle_targets, send_queries_home)
     task = CellSearch(space.axes, len(space.numbers), [ROW_ID], brought, k, shrink=(1 + slack) ** -2)
-    atlas = spark.sparkContext.broadcast({"tree": vars(cells.tree), "sample": sample})
+    sampled = Cell(sample, len(space.numbers)).plain() if len(sample) else None
+    atlas = spark.sparkContext.broadcast({"tree": vars(cells.tree), "sample": sampled})
     at_home = materialise(_meet(first, cells, replace(task, kept=[ROW_ID, *space.axes, "cell"], atlas=atlas)))
     further = _Visits.of(
         at_home.select(ROW_ID, *space.axes, "limit", F.col("cell").alias("home"), F.explode("reach").alias("cell"))
