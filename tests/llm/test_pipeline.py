@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.support import bag, corpus, prose
+from tests.support import losing_shuffles_and_caches
 from understudy.llm import queries, queries_sql
 from understudy.llm.staging import keep
 
@@ -58,3 +59,11 @@ def test_query_equals_its_sql(spark, tables, query, sql):
         for name in ("documents", "embeddings"):
             database.read_parquet(f"{tables}/{name}.parquet").create_view(name)
         assert bag(query(spark, tables), "*") == Counter(database.sql(sql).fetchall())
+
+
+@pytest.mark.parametrize("name", ["repeated_passages", "similar_documents", "deduplicated_lines", "packed_pieces"])
+def test_losing_what_executors_hold_changes_no_result(spark, tables, name):
+    query = getattr(queries, name)
+    with losing_shuffles_and_caches(spark):
+        troubled = bag(query(spark, tables), "*")
+    assert troubled == bag(query(spark, tables), "*")

@@ -29,7 +29,7 @@ def roots(links: DataFrame, store: Store) -> DataFrame:
         stars = store(map_groups(stars.withColumn("group", hash_group(n_groups, "node")), "group", _contract, STARS))
         if n_groups == 1:
             return stars
-        parents = stars.groupBy("node").agg(F.min("root").alias("above")).withColumnRenamed("node", "root")
+        parents = store(stars.groupBy("node").agg(F.min("root").alias("above")).withColumnRenamed("node", "root"))
         lifted = stars.join(parents, "root", "left").groupBy("node", F.coalesce("above", "root").alias("root"))
         lifted = store(lifted.agg(F.count("above").alias("moves")))
         stars = lifted.drop("moves")

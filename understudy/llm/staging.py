@@ -13,7 +13,8 @@ ROW_GROUP_BYTES = 16 << 20
 STEP_SETTINGS = {
     # Nothing reads a step's shuffles once its table is written, so they need not wait for a garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # A hot key of a join is always split over several tasks, even at the price of one more shuffle.
+    # A hot key of a join is split over several tasks, even at the price of one more shuffle. Spark cannot
+    # do that where the other side comes straight from a grouping by that key, so such a side is stored first.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
