@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes ``(spark, docs, sf_dir)`` and works on everything that the stage before it kept. All but
-the last return the columns that they were given, whatever else those are called. Nulls, repeated rows
-and empty tables have the results that the operators in `understudy.llm` state.
+the last return the columns that they were given, whatever those are called. Every stage reads texts
+of any length whole, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,13 +20,21 @@ from understudy.sources.tables import read_table
 
 
 def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the labelled ones takes for junk or toxic."""
+    """Drop the documents that a model of the labelled ones takes for junk or toxic.
+
+    A null text is graded as an empty one, repeated rows fare alike, and at even odds a document stays.
+    If no document has a label, all stay.
+    """
     docs = spread(docs)
     return drop_low_grades(docs, fit_quality_model(docs, ratings(spark, sf_dir)), min_grade=CLEAN)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines within one word edit of an earlier line, and drop the documents that lose all their words."""
+    """Remove lines within one word edit of an earlier line, and drop the documents that lose all their words.
+
+    ``n_chars`` follows a text that changes. Null and blank texts stay as they are, repeated rows fare
+    alike, and a null id counts as the earliest.
+    """
     cleaned = remove_repeated_lines(spread(docs).select("doc_id", "text", _row_without_text()))
     untouched = F.size("removed_lines") == 0
     n_chars = F.when(untouched, F.col("row.n_chars")).otherwise(F.length("text"))
@@ -35,18 +43,27 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group linked by a Jaccard similarity of 0.8 on five-word shingles."""
+    """Keep one document of each group linked by a Jaccard similarity of 0.8 on five-word shingles.
+
+    It is one with the smallest id that is not null, and of repeated rows one stays. Null and blank texts all stay.
+    """
     return drop_near_copies(docs, threshold=0.8, shingle_words=5)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Even out the sources within as many tokens as there are. A document has a row for each time it is drawn."""
+    """Even out the sources within as many tokens as there are. A document has a row for each time it is drawn.
+
+    A null source is one of its own, a null or empty text weighs one token, and repeated rows are drawn together.
+    """
     drawn = mix_sources(spread(docs).select("doc_id", "source", "text", _row_without_text()))
     return drawn.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece of a document, with its token ids and its place in a sequence of 2,048 tokens."""
+    """A row per piece of a document, with its token ids and its place in a sequence of 2,048 tokens.
+
+    Every row is packed, whether its id is null or repeated. A null or empty text is the end token alone.
+    """
     return pack(cut_into_pieces(spread(docs), capacity=2048), capacity=2048).withColumn("ids_crc32", F.crc32("ids"))
 
 
