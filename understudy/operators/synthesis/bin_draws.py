@@ -60,12 +60,14 @@ class BinDrawer:
         place = F.lit(0)
         for parent, size in zip(self.parents_of[child], parent_sizes):
             place = place * size + col(parent)
-        node, lot = f"_node{len(rows.columns)}", f"_chance{len(rows.columns)}"
-        rows = rows.withColumns({node: constant(numbers.ravel().tolist(), "array<int>")[place], lot: chance})
+        names = f"_node{len(rows.columns)}", f"_chance{len(rows.columns)}"
+        rows = rows.withColumns(dict(zip(names, [constant(numbers.ravel().tolist(), "array<int>")[place], chance])))
+        node, lot = map(col, names)
+        doubled = F.shiftleft(node, 1)
         for digit in reversed(range(n_digits)):
             middles = constant(starts[1 << digit :: 2 << digit].tolist(), "array<double>")
-            rows = rows.withColumn(node, F.shiftleft(node, 1).bitwiseOR((middles[col(node)] <= col(lot)).cast("int")))
-        return rows, col(node).bitwiseAND((1 << n_digits) - 1)
+            rows = rows.withColumn(names[0], doubled.bitwiseOR((middles[node] <= lot).cast("int")))
+        return rows, node.bitwiseAND((1 << n_digits) - 1)
 
     def _joined(self, rows: DataFrame, child: str, chance: Column) -> tuple[DataFrame, Column]:
         """Every bin owns a stretch of [0, 1) and is listed under each equal slot that the stretch touches.
