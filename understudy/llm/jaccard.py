@@ -87,14 +87,15 @@ def _groups(texts: DataFrame, threshold: float, shingle_words: int) -> DataFrame
         raise ValueError("threshold must be above 0 and at most 1, and shingle_words must be positive")
     ratio = Fraction(threshold).limit_denominator(1_000_000)
     with staging(texts.sparkSession) as store:
-        rows = ordered_sets(texts, shingle_words, ratio).where("size > 0")
+        sizes = store(texts.groupBy("doc", F.length("text").alias("n_bytes")).agg(F.count("*").alias("n_rows")))
+        rows = ordered_sets(texts, sizes, shingle_words, ratio).where("size > 0")
         rows = store(rows.withColumn("row", F.monotonically_increasing_id()))
         nodes = rows.groupBy("high", "low").agg(F.min("row").alias("node"))
         sets = rows.where(F.length("tokens") > 0).select(F.col("row").alias("node"), "size", "tokens")
         sets = store(sets.join(nodes.hint("shuffle_hash"), "node", "left_semi"))
         nodes = with_roots(nodes, _connect(sets, ratio, store))
 
-        documents = rows.groupBy("doc", "size", "high", "low").agg(F.count("*").alias("n_rows"))
+        documents = rows.select("doc", "size", "high", "low").dropDuplicates(["doc"]).join(sizes, "doc")
         documents = store(documents.join(store(nodes), ["high", "low"]).select("doc", "size", "n_rows", "root"))
         groups = documents.groupBy("root").agg(
             F.min(F.struct(F.isnull("doc.id"), "doc")).doc.alias("leader"), F.sum("n_rows").alias("component_size")
@@ -121,8 +122,9 @@ def _connect(sets: DataFrame, ratio: Fraction, store: Store) -> DataFrame:
     family = F.struct("pivot", hash_group(F.coalesce("parts", F.lit(1)), "node").alias("part"))
     members = store(with_roots(members, stars).join(store(parts), "pivot", "left").withColumn("family", family))
 
-    by_family = entries.join(members.select("node", "family", "root"), "node").groupBy("token", "family", "root", "size")
-    pairs = _probe_lists(store(by_family.agg(F.max("reach").alias("reach"))), ratio, store)
+    entries = entries.join(members.select("node", "family", "root"), "node")
+    entries = store(entries.groupBy("token", "family", "root", "size").agg(F.max("reach").alias("reach")))
+    pairs = _probe_lists(entries, ratio, store)
     families = members.groupBy("family").agg(F.collect_list(F.struct("size", "added", "removed")).alias("members"))
     families = families.join(sets, F.col("family.pivot") == F.col("node")).select("family", "tokens", "members")
     return roots(stars.union(_link_families(pairs, families, ratio)), store)
@@ -209,7 +211,9 @@ def _probe_lists(entries: DataFrame, ratio: Fraction, store: Store) -> DataFrame
 
     tiles = dealt(mixed, "entry_lanes", "probe_lanes", False)
     tiles = tiles.unionByName(dealt(mixed.where("root != main"), "probe_lanes", "entry_lanes", True))
-    tiles = tiles.groupBy("token", "entry_lanes", "probe_lanes").agg(F.collect_list("entry").alias("entries"))
+    # Left to itself, Spark would keep the join's partitioning by token, and with it all tiles of a list in one task.
+    tile_key = "token", "entry_lanes", "probe_lanes"
+    tiles = tiles.repartition(*tile_key).groupBy(*tile_key).agg(F.collect_list("entry").alias("entries"))
 
     def probe_tiles(batch: pa.RecordBatch) -> Iterator[Columns]:
         tile = batch["entries"].value_parent_indices().to_numpy().astype(np.int64)

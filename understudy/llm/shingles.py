@@ -49,14 +49,20 @@ def shingle_sets(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray
     return distinct_per_list(mix(hashes[starts_shingle]), bounds_of(counts))
 
 
-def ordered_sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+def ordered_sets(texts: DataFrame, sizes: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """Rows (doc, size, high, low, tokens): each set's size, its 128-bit fingerprint and its shared shingles.
 
     A *token* is a shingle's hash under a byte that grows with its frequency, so sorting puts the rare
     ones first. Shingles that no other document has are left out. If they are so many that the set
-    cannot be similar to any other, ``tokens`` is empty.
+    cannot be similar to any other, ``tokens`` is empty. ``sizes`` has each document's ``n_bytes`` and
+    ``n_rows``; its repeated rows may or may not give a row each.
     """
-    n_blocks = group_count(texts.agg(F.sum(F.length("text") + ROW_BYTES)).first()[0], BLOCK_BYTES)
+    load = F.col("n_bytes") + ROW_BYTES
+    n_bytes, repeated_bytes = sizes.agg(F.sum(load * F.col("n_rows")), F.max(load * (F.col("n_rows") - 1))).first()
+    if n_bytes and repeated_bytes > BLOCK_BYTES:
+        # Repeated rows would all land in one block, so they are merged where they are read.
+        texts = texts.distinct()
+    n_blocks = group_count(n_bytes, BLOCK_BYTES)
     n_shards = np.uint64(group_count(n_blocks, BLOCKS_PER_SHARD))
 
     def counter_of(shingles: np.ndarray) -> np.ndarray:
@@ -82,19 +88,19 @@ def ordered_sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame
         )
 
     def total_shard(shard: pa.Table) -> Iterator[Columns]:
-        (counters, sizes), (extras, _) = unpack(shard["counters"], np.uint32), unpack(shard["extras"], np.uint64)
+        (counters, lengths), (extras, _) = unpack(shard["counters"], np.uint32), unpack(shard["extras"], np.uint64)
         in_order = np.sort(counters)
         again = in_order[~starts_run(in_order)]
         shared, which = np.unique(np.concatenate([again, extras >> 32]), return_inverse=True)
         frequency = 1 + np.bincount(which, np.concatenate([np.ones(len(again)), extras & 0xFFFFFFFF]))
         grades = HashTable(shared, (4 * np.log2(frequency)).astype(np.uint8)).get(counters.astype(np.uint64))
         told = np.flatnonzero(grades)
-        bounds = np.searchsorted(told, bounds_of(sizes))
+        bounds = np.searchsorted(told, bounds_of(lengths))
         yield shard["block"], shard["shard"], blobs(counters[told], bounds), blobs(grades[told], bounds)
 
     def order_block(block: pa.Table, replies: pa.Table) -> Iterator[Columns]:
-        counters, sizes = unpack(replies["counters"], np.uint32)
-        shards = np.repeat(numbers(replies, "shard")[0].astype(np.uint64), sizes)
+        counters, lengths = unpack(replies["counters"], np.uint32)
+        shards = np.repeat(numbers(replies, "shard")[0].astype(np.uint64), lengths)
         grade_of = HashTable(shards << 32 | counters, unpack(replies["grades"], np.uint8)[0])
         for rows, shingles, bounds in sets_in(block):
             size, grades = np.diff(bounds), grade_of.get(counter_of(shingles))
