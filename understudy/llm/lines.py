@@ -56,14 +56,16 @@ def remove_repeated_lines(
             F.min("place").alias("first"), F.first("parts").alias("parts"), F.count("*").alias("copies")
         )
         distinct = store(distinct)
-        edited = _edited_lines(store(_fetch_lines(texts, _sharing_a_part(distinct))), max_edits, store)
+        parts = distinct.select(F.col("first").alias("place"), F.explode(F.array_distinct("parts")).alias("key"))
+        edited = _edited_lines(store(_fetch_lines(texts, _with_shared_keys(parts, store))), max_edits, store)
         copied = lines.join(distinct.where("copies > 1").hint("shuffle_hash"), ["high", "low"]).where("place != first")
         removed = keep(_by_document(copied.select("place").union(edited)))
 
     def outputs(found: Column) -> dict[str, Column]:
         numbers = F.coalesce(found.lines, F.array().cast("array<int>"))
-        rest = text_function(_without_lines, "binary")(text_bytes(text_column), numbers).cast("string")
-        return {text_column: F.when(col(text_column).isNotNull(), rest), "removed_lines": numbers}
+        # Marked so that the optimiser does not rewrite a text once for a filter and again for the output.
+        rest = text_function(_without_lines, "binary").asNondeterministic()(text_bytes(text_column), numbers)
+        return {text_column: F.when(col(text_column).isNotNull(), rest.cast("string")), "removed_lines": numbers}
 
     return attach(docs, document_key(id_column, text_column), removed, outputs)
 
@@ -128,13 +130,8 @@ def _hash_parts(hashes: np.ndarray, bounds: np.ndarray, max_edits: int, min_word
     return lists(in_order, bounds_of(np.bincount(owner, minlength=len(sizes))))
 
 
-def _sharing_a_part(distinct: DataFrame) -> DataFrame:
-    parts = distinct.select(F.col("first").alias("place"), F.explode(F.array_distinct("parts")).alias("key"))
-    return _with_shared_keys(parts).select("place")
-
-
-def _with_shared_keys(rows: DataFrame) -> DataFrame:
-    shared = rows.groupBy("key").count().where("count > 1")
+def _with_shared_keys(rows: DataFrame, store: Store) -> DataFrame:
+    shared = store(rows.groupBy("key").count().where("count > 1"))
     return rows.join(shared.hint("shuffle_hash"), "key", "left_semi")
 
 
@@ -158,11 +155,12 @@ def _fetch_lines(texts: DataFrame, places: DataFrame) -> DataFrame:
 
 def _edited_lines(lines: DataFrame, max_edits: int, store: Store) -> DataFrame:
     """The places of those distinct lines (place, text) that are within the bound of an earlier one."""
-    variants = store(_with_shared_keys(_variants(lines, max_edits)))
+    variants = store(_with_shared_keys(_variants(lines, max_edits), store))
     earliest = variants.groupBy("key", F.col("gaps").alias("other_gaps")).agg(F.min("place").alias("other"))
     is_close = F.size(F.array_union("gaps", "other_gaps")) <= max_edits
     pairs = variants.join(earliest, "key").where(is_close & (F.col("other") < F.col("place")))
-    texts = pairs.select("place", "other").distinct().join(lines.toDF("other", "other_text"), "other").join(lines, "place")
+    pairs = pairs.select("place", "other").distinct()
+    texts = pairs.join(lines.toDF("other", "other_text"), "other").join(lines, "place")
 
     def verify_edits(batch: pa.RecordBatch) -> Iterator[Columns]:
         both = zip(batch["text"].to_pylist(), batch["other_text"].to_pylist())
@@ -186,9 +184,10 @@ def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
         moved = [prefix_sums(placed(hashes, position - shift)) for shift in range(max_edits + 1)]
 
         def delete_more(line: np.ndarray, rest: np.ndarray, head: np.ndarray, gaps: np.ndarray) -> Iterator[Columns]:
+            """Variants whose words before ``rest`` are settled and hash to ``head``, then those with one word less."""
             deleted, end = gaps.shape[1], bounds[line + 1]
-            keys = head + moved[deleted][end] - moved[deleted][rest]
-            yield batch["place"].take(line), keys.view(np.int64), lists(gaps.ravel(), deleted * np.arange(len(line) + 1))
+            keys = (head + moved[deleted][end] - moved[deleted][rest]).view(np.int64)
+            yield batch["place"].take(line), keys, lists(gaps.ravel(), deleted * np.arange(len(line) + 1))
             for rows in portions(end - rest, VARIANTS_PER_BATCH) if deleted < max_edits else ():
                 parent, skipped = unroll((end - rest)[rows])
                 parent += rows.start
@@ -199,8 +198,8 @@ def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
                 longer_head = head[parent] + moved[deleted][word] - moved[deleted][rest[parent]]
                 yield from delete_more(line[parent], word + 1, longer_head, np.column_stack([gaps[parent], gap]))
 
-        count = len(batch)
-        yield from delete_more(np.arange(count), bounds[:-1], np.zeros(count, np.uint64), np.zeros((count, 0), np.int64))
+        no_gaps = np.zeros((len(batch), 0), np.int64)
+        yield from delete_more(np.arange(len(batch)), bounds[:-1], np.zeros(len(batch), np.uint64), no_gaps)
 
     return map_batches(lines, emit_variants, f"place {PLACE}, key bigint, gaps array<bigint>")
 
