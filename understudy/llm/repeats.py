@@ -62,7 +62,7 @@ def remove_repeats(
     anchor_bytes = max(1, min_bytes // 4)
     with staging(docs.sparkSession) as store:
         places = store(_segment_places(texts, min_bytes, anchor_bytes))
-        recurring = places.groupBy("anchor").agg(F.sum("sightings").alias("n")).where("n > 1")
+        recurring = store(places.groupBy("anchor").agg(F.sum("sightings").alias("n")).where("n > 1"))
         wanted = places.join(recurring.hint("shuffle_hash"), "anchor", "left_semi")
         segments = _cut_segments(texts.withColumn("copies", F.lit(1)), wanted)
         removed = keep(_repeated_spans(segments, min_bytes, anchor_bytes, store))
