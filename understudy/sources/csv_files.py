@@ -56,7 +56,8 @@ def read_records(spark: SparkSession, path: str, csv: CsvFormat = CsvFormat()) -
 
 def read_cells(spark: SparkSession, path: str, csv: CsvFormat = CsvFormat()) -> DataFrame:
     """As `read_records`, for a job that has no quarantine: a malformed record makes it fail."""
-    refusal = F.raise_error(F.concat(F.lit(f"malformed record in {path}: "), F.substring(MALFORMED, 1, 200)))
+    # Records may be private, so the log gets just enough to find this one.
+    refusal = F.raise_error(F.concat(F.lit(f"malformed record in {path}, starting "), F.substring(MALFORMED, 1, 20)))
     is_sound = F.when(F.col(MALFORMED).isNull(), True).otherwise(refusal)
     return read_records(spark, path, csv).where(is_sound).drop(MALFORMED)
 
