@@ -14,8 +14,8 @@ from understudy.llm.arrays import bounds_of, unroll
 from understudy.llm.hashing import placed
 from understudy.llm.vectors import random_frame, unit_rows
 
-FILTERS_PASSED_PER_CODE = 4
-FILTERS_PER_VECTOR = 8_192
+FILTERS_PASSED_PER_CODE = 2
+FILTERS_PER_VECTOR = 256
 MOST_WORDS = 400
 SMALLEST_BLOCK = 8
 TRIAL_PAIRS = 2_000
