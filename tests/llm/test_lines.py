@@ -55,9 +55,10 @@ def test_removed_lines_equal_a_comparison_of_all_pairs(spark, tiny_shards, max_e
 def test_very_long_lines_hot_variants_and_repeated_rows(spark):
     long_line = prose(random.Random(2), 40_000)
     rows = [(1, long_line), (1, long_line), (2, f"{long_line} more\nown"), (3, "same\none"), (3, "same\ntwo")]
+    rows += [(4, "echo " * 100_000), (5, "echo " * 100_001)]
     rows += [(doc_id, f"this was posted by user{doc_id} today") for doc_id in range(10, 3_000)]
     found = bag(remove_repeated_lines(corpus(spark, rows)), "doc_id", "text", "lines")
-    assert found[1, long_line, "extra"] == 2 and found[2, "own", "extra"] == 1
+    assert found[1, long_line, "extra"] == 2 and found[2, "own", "extra"] == found[5, "", "extra"] == 1
     assert sum("same" in text for doc_id, text, _ in found if doc_id == 3) == 1
     assert [doc_id for doc_id, text, _ in found if doc_id >= 10 and text] == [10]
     assert found.total() == len(rows)

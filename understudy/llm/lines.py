@@ -7,8 +7,8 @@ counts once (Bocek, Hunt and Stiller, "Fast Similarity Search in Large Dictionar
 1. Equal lines merge by fingerprint, and only their earliest place goes on.
 2. ``k`` edits leave one of ``k + 1`` parts of a line untouched. A line that shares no part with
    another can share no variant either, and is spared them.
-3. All other lines emit all their variants as hashed keys. Lines with the same variant and gaps are
-   within the bound of one another, so each is joined to the earliest of such a group, not to all.
+3. All other lines emit all their variants as hashed keys. A variant and its gaps settle which
+   lines are within the bound, so each line is joined to the earliest of those, not to all.
 4. The edit distance of every joined pair is verified on its words.
 """
 
@@ -156,9 +156,16 @@ def _fetch_lines(texts: DataFrame, places: DataFrame) -> DataFrame:
 def _edited_lines(lines: DataFrame, max_edits: int, store: Store) -> DataFrame:
     """The places of those distinct lines (place, text) that are within the bound of an earlier one."""
     variants = store(_with_shared_keys(_variants(lines, max_edits), store))
-    earliest = variants.groupBy("key", F.col("gaps").alias("other_gaps")).agg(F.min("place").alias("other"))
-    is_close = F.size(F.array_union("gaps", "other_gaps")) <= max_edits
-    pairs = variants.join(earliest, "key").where(is_close & (F.col("other") < F.col("place")))
+
+    def some_gaps(choice: int) -> Column:
+        return F.filter("gaps", lambda _, index: F.getbit(F.lit(choice), index) == 1)
+
+    # Joining on the gaps that two lines have in common, too, lets a row meet one row per number of deletions.
+    common = F.explode(F.array_distinct(F.array(*map(some_gaps, range(2**max_edits)))))
+    variants = variants.select("place", "key", F.size("gaps").alias("deleted"), common.alias("common"))
+    earliest = variants.groupBy("key", "common", F.col("deleted").alias("others")).agg(F.min("place").alias("other"))
+    is_close = F.col("deleted") + F.col("others") - F.size("common") <= max_edits
+    pairs = variants.join(earliest, ["key", "common"]).where(is_close & (F.col("other") < F.col("place")))
     pairs = pairs.select("place", "other").distinct()
     texts = pairs.join(lines.toDF("other", "other_text"), "other").join(lines, "place")
 
