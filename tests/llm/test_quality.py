@@ -56,10 +56,18 @@ def test_without_two_grades_there_is_nothing_to_tell_apart(spark, frame):
     assert bag(grade_documents(docs, one_document, 6), *columns) == {(one_document.grades[0], 0.0, False): 2}
 
 
+def test_a_toxic_document_gets_the_lowest_grade_whatever_its_quality(spark, frame, tmp_path):
+    flags = [(1, 1), (0, 1), (None, 1), (0, 0), (0, None), (1, 0), (1, None), (None, 0)]
+    labels = frame("doc_id bigint, quality int, toxic int", *((at, *pair) for at, pair in enumerate(flags)))
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    grades = [row.grade for row in queries.ratings(spark, str(tmp_path)).orderBy("doc_id").collect()]
+    assert grades == [0, 0, 0, 1, 1, 2, None, None]
+
+
 def test_held_out_documents_are_graded_as_labelled(spark, large_tables):
     docs, ratings = queries.documents(spark, large_tables), queries.ratings(spark, large_tables)
     held_out = F.col("doc_id") % 4 == 0
     graded = grade_documents(docs, fit_quality_model(docs, ratings.where(~held_out)), queries.CLEAN)
     tested = graded.join(ratings.where(held_out), "doc_id")
     kept = dict(tested.groupBy("grade").agg(F.avg(F.col("kept").cast("int"))).collect())
-    assert kept[queries.CLEAN] > 0.99 and kept[queries.TOXIC] < 0.6 and kept[queries.JUNK] < 0.05
+    assert kept[queries.CLEAN] > 0.99 and kept[queries.TOXIC] < 0.1 and kept[queries.JUNK] < 0.05

@@ -16,7 +16,7 @@ from understudy.llm.secret_scan import BASE_KINDS, scan_secrets
 from understudy.session import spread
 from understudy.sources.tables import read_table
 
-JUNK, TOXIC, CLEAN = range(3)
+TOXIC, JUNK, CLEAN = range(3)
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,10 +24,13 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """The quality and toxicity labels as one scale: junk, then sound but toxic, then clean. Null if undecided."""
+    """The quality and toxicity labels as one scale: toxic, then harmless junk, then clean. Null if undecided.
+
+    Toxic is the lowest grade because abusive words add up. In a middle grade, a text with many of them
+    would fall through the lower threshold, and the fit would weaken them until a text with few passes.
+    """
     quality, toxic = F.col("quality"), F.col("toxic")
-    sound = F.when(toxic == 1, TOXIC).when(toxic == 0, CLEAN)
-    grade = F.when(quality == 0, JUNK).when(quality == 1, sound)
+    grade = F.when(toxic == 1, TOXIC).when(quality == 0, JUNK).when((quality == 1) & (toxic == 0), CLEAN)
     return read_table(spark, folder, "labels").select("doc_id", grade.alias("grade"))
 
 
