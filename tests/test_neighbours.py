@@ -98,6 +98,24 @@ def test_a_label_that_targets_nearly_lack_does_not_send_queries_everywhere(searc
     assert sum(visits) < 5 * len(queries)
 
 
+def test_crowded_cells_are_cut_by_space_so_a_query_visits_few_of_their_shards(search, monkeypatch):
+    queries, targets = random_points(12, 200, n_labels=2), random_points(13, 30_000, n_labels=2)
+    visits, sizes, meet = [], [], neighbour_join._meet
+
+    def counting_visits(visitors, cells, task):
+        visits.append(visitors.rows.count())
+        sizes[:] = [row["count"] for row in cells.targets.groupBy("cell", "shard").count().collect()]
+        return meet(visitors, cells, task)
+
+    monkeypatch.setattr(neighbour_join, "_meet", counting_visits)
+    monkeypatch.setattr(neighbour_join, "MAX_SAMPLE", 40)
+    monkeypatch.setattr(neighbour_join, "SHARD_TARGETS", 500)
+    found = search(queries, targets)
+    assert [row.distance for row in found] == pytest.approx(all_distances(queries, targets, n_labels=2).min(1))
+    assert len(sizes) > 100 and max(sizes) <= 500 and sum(sizes) == len(targets)
+    assert sum(visits) < 4 * len(queries)
+
+
 @pytest.mark.parametrize("wide", [["shape"], ["colour", "shape"]])
 def test_joining_on_shared_labels_keeps_the_search_exact(frame, as_if_huge, wide):
     queries, targets = random_points(10, 300, 40, whole=True), random_points(11, 900, 40, whole=True)

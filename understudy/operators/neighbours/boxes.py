@@ -79,6 +79,15 @@ class BoxTree:
     def leaf_of(self, points: np.ndarray) -> np.ndarray:
         return self._descend(len(points), lambda rows, nodes: points[rows, self.axis[nodes]] > self.threshold[nodes])
 
+    def regions(self) -> tuple[np.ndarray, np.ndarray]:
+        """The open lower and closed upper bounds of the points that fall into each leaf. They cover all space."""
+        low, high = np.full(self.low.shape, -np.inf), np.full(self.low.shape, np.inf)
+        for node in np.flatnonzero(self.left):
+            left, axis = self.left[node], self.axis[node]
+            low[left : left + 2], high[left : left + 2] = low[node], high[node]
+            high[left, axis] = low[left + 1, axis] = self.threshold[node]
+        return low[self.left == 0], high[self.left == 0]
+
     def enclosing(self, leaves: np.ndarray, low: np.ndarray, high: np.ndarray, labels: np.ndarray) -> "BoxTree":
         """The tree in which every node has the smallest box that holds the given boxes of its leaves."""
 

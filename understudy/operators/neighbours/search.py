@@ -7,8 +7,8 @@ grows with the number of rows, not with its square. Columns with many labels are
 joins by `shared_labels`.
 
 Three things keep every task bounded. Of equal targets only the first ``k`` are kept, since no
-others can be anyone's neighbours. A cell with too many targets is cut into *shards*, all of which
-are visited. A cell with too many visitors is copied into *lanes*, over which they are dealt.
+others can be anyone's neighbours. A cell with too many targets is cut by space into `shards`, and only
+those within reach are visited. A cell with too many visitors is copied into *lanes*, over which they are dealt.
 """
 
 import math
@@ -27,6 +27,7 @@ from understudy.functions import draws
 from understudy.functions.columns import col, constant
 from understudy.operators.neighbours import boxes
 from understudy.operators.neighbours.boxes import APART, BoxTree, Cell, CellSearch
+from understudy.operators.neighbours.shards import Shards
 from understudy.operators.neighbours.shared_labels import GROUP, in_groups
 from understudy.schema import ROW_ID
 from understudy.session import in_parallel, materialise
@@ -95,20 +96,23 @@ def nearest_neighbours(
         cell = _choose_cell(BoxTree.leaf_of, outline, space)
         return _enclose(materialise(_first_copies(targets, space, k).withColumn("cell", cell)), tree, space)
 
-    def send_queries_home() -> _Visits:
-        cell = _choose_cell(BoxTree.nearby_leaf, outline, space)
-        return _Visits.of(materialise(queries.withColumns({"cell": cell, "shard": F.lit(0), "limit": F.lit(math.inf)})))
+    def send_queries_home(guide: Broadcast = outline) -> DataFrame:
+        cell = _choose_cell(BoxTree.nearby_leaf, guide, space)
+        return materialise(queries.withColumns({"cell": cell, "limit": F.lit(math.inf)}))
 
-    cells, first = in_parallel(spark, settle_targets, send_queries_home)
+    cells, homed = in_parallel(spark, settle_targets, send_queries_home)
+    if cells.shards.regions is not None:
+        # The sample's boxes mislead a few queries, and each of those would now reach many shards.
+        homed = send_queries_home(spark.sparkContext.broadcast(vars(cells.tree)))
+    first = _Visits.of(cells.shards.holding(homed))
     task = CellSearch(space.axes, len(space.numbers), [ROW_ID], brought, k, shrink=(1 + slack) ** -2)
     sampled = Cell(sample, len(space.numbers)).plain() if len(sample) else None
     atlas = spark.sparkContext.broadcast({"tree": vars(cells.tree), "sample": sampled})
-    at_home = materialise(_meet(first, cells, replace(task, kept=[ROW_ID, *space.axes, "cell"], atlas=atlas)))
-    further = _Visits.of(
-        at_home.select(ROW_ID, *space.axes, "limit", F.col("cell").alias("home"), F.explode("reach").alias("cell"))
-        .withColumn("shard", F.explode(_numbers_below(_per_cell(cells.shards))))
-        .where((F.col("cell") != F.col("home")) | (F.col("shard") > 0))
-    )
+    at_home = materialise(_meet(first, cells, replace(task, kept=[ROW_ID, *space.axes, "cell", "shard"], atlas=atlas)))
+    place = F.struct("cell", "shard")
+    reached = at_home.select(ROW_ID, *space.axes, "limit", "reach", place.alias("home"))
+    reached = cells.shards.within_limit(reached.withColumn("cell", F.explode("reach")).drop("reach"))
+    further = _Visits.of(reached.where(place != F.col("home")).drop("home"))
 
     found = at_home.select(ROW_ID, *brought, "squared")
     if further.busiest_shard:
@@ -124,11 +128,12 @@ def nearest_neighbours(
 
 @dataclass(frozen=True)
 class _Cells:
-    """The targets with their ``cell``, the tree of the cells' boxes, and the number of shards of each cell."""
+    """The targets with their ``cell`` and ``shard``, the tree of the cells' boxes, and the shards of each cell."""
 
     targets: DataFrame
     tree: BoxTree
-    shards: list[int]
+    shards: Shards
+    n_shards: list[int]
 
 
 @dataclass(frozen=True)
@@ -140,8 +145,7 @@ class _Visits:
 
     @classmethod
     def of(cls, rows: DataFrame) -> "_Visits":
-        counts = sorted(rows.groupBy("cell", "shard").count().collect(), key=lambda row: row["count"])
-        return cls(rows, {cell: visitors for cell, _, visitors in counts})
+        return cls(rows, dict(rows.groupBy("cell", "shard").count().groupBy("cell").max("count").collect()))
 
 
 def _sample(targets: DataFrame, space: Space, n_targets: int) -> np.ndarray:
@@ -170,7 +174,7 @@ def _choose_cell(choose: Callable[[BoxTree, np.ndarray], np.ndarray], tree: Broa
 
 
 def _enclose(targets: DataFrame, tree: BoxTree, space: Space) -> _Cells:
-    """Fit the tree's boxes to all targets, not only to the sampled ones."""
+    """Fit the tree's boxes to all targets, not only to the sampled ones, and cut up the crowded cells."""
 
     def bit(axis: str) -> Column:
         return F.expr(f"shiftleft(1L, if({axis} < 0, 0, 1 + int({axis} % {boxes.LABEL_BITS})))")
@@ -181,16 +185,28 @@ def _enclose(targets: DataFrame, tree: BoxTree, space: Space) -> _Cells:
     cells, counts = (np.array([row[index] for row in found], np.int64) for index in (0, 1))
     low, high = (np.reshape([row[index] for row in found], (len(found), len(space.axes))) for index in (2, 3))
     bits = np.array([row[4] for row in found], np.int64).reshape(len(found), len(labels))
-    shards = np.ceil(np.bincount(cells, counts, minlength=len(tree.left)) / SHARD_TARGETS).astype(int)
-    return _Cells(targets, tree.enclosing(cells, low, high, bits), shards.tolist())
+    tree = tree.enclosing(cells, low, high, bits)
+    shards = _cut_up(targets, tree, cells[counts > SHARD_TARGETS].tolist(), space)
+    occupied = {**dict.fromkeys(cells.tolist(), 1), **shards.counts()}
+    n_shards = [occupied.get(cell, 0) for cell in range(len(tree.left))]
+    return _Cells(shards.holding(targets), tree, shards, n_shards)
+
+
+def _cut_up(targets: DataFrame, tree: BoxTree, crowded: list[int], space: Space) -> Shards:
+    """Shards aim at half of what a task can hold, which leaves room for the luck of the sample."""
+    if not crowded:
+        return Shards(space.axes, len(space.numbers))
+    is_drawn = draws.uniform(0, "shards", *map(F.col, space.axes)) < 2 * SAMPLES_PER_CELL / SHARD_TARGETS
+    sample = targets.where(F.col("cell").isin(crowded) & is_drawn)
+    return Shards.around(sample, tree, space.axes, SAMPLES_PER_CELL)
 
 
 def _meet(visits: _Visits, cells: _Cells, task: CellSearch) -> DataFrame:
     """Bring visitors and targets together by cell, and find each visitor's nearest targets there."""
     cores = visits.rows.sparkSession.sparkContext.defaultParallelism
     per_lane = min(max(sum(visits.busiest_shard.values()) / (2 * cores), MIN_LANE_QUERIES), MAX_LANE_QUERIES)
-    lanes = [math.ceil(visits.busiest_shard.get(cell, 0) / per_lane) for cell in range(len(cells.shards))]
-    *first_tasks, n_tasks = accumulate(map(mul, lanes, cells.shards), initial=0)
+    lanes = [math.ceil(visits.busiest_shard.get(cell, 0) / per_lane) for cell in range(len(cells.n_shards))]
+    *first_tasks, n_tasks = accumulate(map(mul, lanes, cells.n_shards), initial=0)
     n_partitions = max(min(n_tasks, cores), n_tasks // CELLS_PER_PARTITION, 1)
     number = _per_cell(first_tasks) + F.col("shard") * _per_cell(lanes) + F.col("lane")
 
@@ -199,8 +215,7 @@ def _meet(visits: _Visits, cells: _Cells, task: CellSearch) -> DataFrame:
         return numbered.repartitionById(n_partitions, "task").groupBy("task")
 
     visitors = by_task(visits.rows, F.pmod(F.hash(ROW_ID), _per_cell(lanes)))
-    sharded = cells.targets.withColumn("shard", F.pmod(F.hash(NEIGHBOUR_ID), _per_cell(cells.shards)))
-    hosts = by_task(sharded, F.explode(_numbers_below(_per_cell(lanes))))
+    hosts = by_task(cells.targets, F.explode(_numbers_below(_per_cell(lanes))))
     types = dict(visits.rows.dtypes + cells.targets.dtypes)
     schema = ", ".join([*(f"`{name}` {types[name]}" for name in [*task.kept, *task.brought]), task.added_columns])
     return visitors.cogroup(hosts).applyInArrow(lambda left, right: task.run(left, right), schema)
