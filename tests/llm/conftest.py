@@ -16,7 +16,7 @@ def tiny_shards(monkeypatch: pytest.MonkeyPatch, as_if_huge: None) -> None:
         "jaccard": {"FAMILY_BYTES": 1_500, "LANE_ENTRIES": 5, "PAIRS_PER_STEP": 50},
         "lines": {"VARIANTS_PER_BATCH": 40},
         "mixing": {"BLOCK_DOCUMENTS": 8},
-        "near_vectors": {"PACK_VECTORS": 6, "DECODE_VECTORS": 20},
+        "near_vectors": {"PACK_VECTORS": 6, "LANE_PACKS": 3, "DECODE_VECTORS": 20},
         "repeats": {"SHARD_BYTES": 1_500, "SEGMENT_WINDOWS": 50},
         "shingles": {"BLOCK_BYTES": 8_000},
     }

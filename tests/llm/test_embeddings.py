@@ -1,14 +1,16 @@
 from collections import Counter
-from itertools import product
+from itertools import combinations, product
 
 import numpy as np
 import pytest
 
 from tests.llm.support import bag, corpus, groups_of, smallest_id
-from understudy.llm import queries
+from understudy.llm import collision_search, queries
+from understudy.llm.batches import map_cogroups
 from understudy.llm.cap_filters import CapFilters
 from understudy.llm.collision_search import CollisionIndex, nearest_by_inner_product
-from understudy.llm.near_vectors import group_near_vectors
+from understudy.llm.near_vectors import filter_tiles, group_near_vectors
+from understudy.llm.staging import staging
 from understudy.llm.vectors import unit_rows
 from understudy.sources.tables import read_table
 
@@ -58,6 +60,16 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, tiny_shards):
     assert bag(found, "vec_id", "n_links", "component_id", "kept") == expected
 
 
+def test_a_hot_filter_is_joined_in_small_tiles_that_lose_no_pair(spark, tiny_shards):
+    lists = {1: range(90), 2: range(90), 3: [5, 200], 4: [5, 200], 5: [300]}
+    postings = [(name, pack) for name, packs in lists.items() for pack in packs]
+    with staging(spark) as store:
+        tiles = filter_tiles(corpus(spark, postings, "filter bigint, pack bigint"), store).collect()
+    met = Counter(pair for tile in tiles for pair in set(map(frozenset, product(*tile))) if len(pair) == 2)
+    assert met == Counter(map(frozenset, [*combinations(range(90), 2), (5, 200)]))
+    assert max(len(side) for tile in tiles for side in tile) <= 12
+
+
 def test_empty_tables_give_empty_results(spark):
     empty = corpus(spark, [], SCHEMA)
     assert group_near_vectors(empty).collect() == []
@@ -94,6 +106,20 @@ def test_ties_few_candidates_and_odd_rows(spark):
     assert sorted(found.collect()) == [(5, 1, 3, 2.0), (5, 2, 9, 2.0), (5, 3, 4, -1.0), (5, 4, 4, -1.0)]
 
 
+def test_a_flood_of_one_row_fills_an_answer_but_not_a_shard(spark, monkeypatch):
+    shard_sizes = []
+
+    def measured(asked, rows, by, *work):
+        shard_sizes.extend(size for _, size in rows.groupBy(by).count().collect())
+        return map_cogroups(asked, rows, by, *work)
+
+    monkeypatch.setattr(collision_search, "map_cogroups", measured)
+    table = corpus(spark, [(0, [1.0, 0.0], 0), (1, [3.0, 0.0], 0), *[(2, [2.0, 1.0], 0)] * 500], SCHEMA)
+    found = nearest_by_inner_product(table.where("vec_id = 0"), table, k=3)
+    assert sorted(found.collect()) == [(0, 1, 1, 3.0), (0, 2, 2, 2.0), (0, 3, 2, 2.0)]
+    assert max(shard_sizes) == 5
+
+
 def test_collisions_spare_most_vectors_their_verification():
     vectors, ids = unit_rows(np.random.default_rng(4).standard_normal((16_000, 64))), np.arange(16_000)
     index = CollisionIndex(ids, vectors, n_projections=128, miss_rate=0.05, seed=0)

@@ -75,6 +75,9 @@ def nearest_by_inner_product(
 
     queries, rows = usable(queries).distinct(), usable(rows)
     n_shards = group_total(rows)
+    # The repeats of a row all go to one shard, and no answer has room for more than k of them.
+    repeats = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(k))))
+    rows = rows.groupBy("id", "vector").count().withColumn("count", repeats)
     n_blocks = max(group_total(queries), rows.sparkSession.sparkContext.defaultParallelism // n_shards)
 
     def search_tile(asked: pa.Table, shard: pa.Table) -> Iterator[Columns]:

@@ -23,6 +23,7 @@ from understudy.llm.staging import Store, keep, staging
 from understudy.llm.vectors import has_direction, matrix, unit_rows
 
 PACK_VECTORS = 256
+LANE_PACKS = 256
 DECODE_VECTORS = 1_024
 
 
@@ -116,10 +117,24 @@ def _sharing_a_filter(packs: DataFrame, filters: Mapping[int, CapFilters], store
                 yield passed[order].view(np.int64) ^ scope[owner[order]], pack[owner[order]]
 
     scoped = packs.withColumn("scope", F.xxhash64("label", "dimension")).drop("label")
-    postings = store(map_batches(scoped, decode, "filter bigint, pack bigint"))
-    pairs = postings.toDF("filter", "left").join(postings.toDF("filter", "right"), "filter")
-    pairs = pairs.where(F.col("left") < F.col("right")).select("left", "right").distinct()
-    return pairs.union(packs.where(F.size("members") > 1).select("pack", "pack"))
+    tiles = filter_tiles(store(map_batches(scoped, decode, "filter bigint, pack bigint")), store)
+    pairs = tiles.select(F.explode("some").alias("one"), "others").select("one", F.explode("others").alias("other"))
+    pairs = pairs.where("one != other").select(F.least("one", "other"), F.greatest("one", "other")).distinct()
+    return pairs.union(packs.where(F.size("members") > 1).select("pack", "pack")).toDF("left", "right")
+
+
+def filter_tiles(postings: DataFrame, store: Store) -> DataFrame:
+    """Join rows (filter, pack) on their filters, into tiles: two short lists (some, others) of packs that meet.
+
+    The list of a hot filter is small beside the pairs that it makes, so Spark would see no skew in it. It is
+    cut into lanes, and every two lanes are a tile. Near copies share many filters, and equal tiles merge.
+    """
+    shared = postings.join(store(postings.groupBy("filter").count().where("count > 1")).hint("shuffle_hash"), "filter")
+    lanes, own, other = F.ceil(F.col("count") / LANE_PACKS), F.col("own"), F.col("other")
+    dealt = shared.withColumns({"own": hash_group(lanes, "pack"), "other": F.explode(F.sequence(F.lit(0), lanes - 1))})
+    tiles = dealt.groupBy(F.struct("filter", F.least(own, other), F.greatest(own, other)))
+    some, others = (F.sort_array(F.collect_list(F.when(side, F.col("pack")))) for side in (own <= other, own >= other))
+    return tiles.agg(some.alias("some"), others.alias("others")).select("some", "others").distinct()
 
 
 def _verify(pairs: DataFrame, packs: DataFrame, cosine: float) -> DataFrame:
