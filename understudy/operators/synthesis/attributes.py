@@ -138,7 +138,8 @@ def learn_domains(
     ranged = [name for name in attributes if name not in categories and attributes[name].minimum is not None]
     n_bins = dict.fromkeys(ranged, bins)
     if ranged and isinstance(bins, str):
-        spreads = interquartile_ranges(df, {name: magnitudes[name] for name in ranged})
+        # Exact quartiles take further passes over the table, and Sturges' rule has no use for them.
+        spreads = {} if bins == "sturges" else interquartile_ranges(df, {name: magnitudes[name] for name in ranged})
         for name in ranged:
             span = attributes[name].maximum - attributes[name].minimum
             n_bins[name] = bins_by_rule(bins, max(n_values[name], 1), span, spreads.get(name, 0))

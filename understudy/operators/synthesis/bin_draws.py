@@ -9,6 +9,7 @@ import math
 from collections.abc import Mapping, Sequence
 
 import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,11 +32,14 @@ class BinDrawer:
         self.shapes = {
             child: [domains[name].n_bins + 1 for name in [*parents, child]] for child, parents in parents_of.items()
         }
-        self.lists = {child: {} for child, shape in self.shapes.items() if math.prod(shape) <= INLINE_CELLS}
-        small = table.where(F.col("child").isin(list(self.lists)) & (_weight() > 0))
-        columns = small.select("child", "parent_bins", "child_bin", _weight()).toArrow().to_pydict().values()
-        for child, parent_bins, child_bin, weight in zip(*columns):
-            self.lists[child].setdefault(tuple(parent_bins), {})[child_bin] = weight
+        self.weights = {
+            child: np.zeros(shape, np.int64) for child, shape in self.shapes.items() if math.prod(shape) <= INLINE_CELLS
+        }
+        small = table.where(F.col("child").isin(list(self.weights)) & (_weight() > 0))
+        cells = small.select("child", F.array_append("parent_bins", F.col("child_bin")), _weight()).toArrow()
+        for child, weights in self.weights.items():
+            _, bins, weight = cells.filter(pc.equal(cells["child"], child)).columns
+            weights[*pc.list_flatten(bins).to_numpy().reshape(-1, weights.ndim).T] = weight.to_numpy()
 
     @classmethod
     def of_marginals(cls, marginals: DataFrame, domains: Domains) -> "BinDrawer":
@@ -46,22 +50,22 @@ class BinDrawer:
 
     def draw(self, rows: DataFrame, child: str, chance: Column) -> tuple[DataFrame, Column]:
         """The rows with what the draw needs, and the bin that ``chance`` in [0, 1) selects."""
-        return (self._searched if child in self.lists else self._joined)(rows, child, chance)
+        return (self._searched if child in self.weights else self._joined)(rows, child, chance)
 
     def _searched(self, rows: DataFrame, child: str, chance: Column) -> tuple[DataFrame, Column]:
         """A binary search, written out as one array lookup for each binary digit of the bin."""
-        (*parent_sizes, n_bins), lists = self.shapes[child], self.lists[child]
-        n_digits = (n_bins - 1).bit_length()
-        numbers, weights = np.full(parent_sizes, None), np.zeros((len(lists), 1 << n_digits), np.int64)
-        for number, (parent_bins, weight_of) in enumerate(lists.items()):
-            numbers[parent_bins], weights[number, list(weight_of)] = number, list(weight_of.values())
+        *parent_sizes, n_bins = self.shapes[child]
+        n_digits, lists = (n_bins - 1).bit_length(), self.weights[child].reshape(-1, n_bins)
+        is_listed = lists.any(axis=1)
+        numbers = np.where(is_listed, is_listed.cumsum() - 1, None)
+        weights = np.pad(lists[is_listed], [(0, 0), (0, (1 << n_digits) - n_bins)])
         starts = ((weights.cumsum(axis=1) - weights) / weights.sum(axis=1, keepdims=True)).ravel()
 
         place = F.lit(0)
         for parent, size in zip(self.parents_of[child], parent_sizes):
             place = place * size + col(parent)
         names = f"_node{len(rows.columns)}", f"_chance{len(rows.columns)}"
-        rows = rows.withColumns(dict(zip(names, [constant(numbers.ravel().tolist(), "array<int>")[place], chance])))
+        rows = rows.withColumns(dict(zip(names, [constant(numbers.tolist(), "array<int>")[place], chance])))
         node, lot = map(col, names)
         doubled = F.shiftleft(node, 1)
         for digit in reversed(range(n_digits)):

@@ -10,7 +10,6 @@ import posixpath
 from collections import defaultdict
 from datetime import UTC, datetime
 from functools import partial
-from itertools import groupby
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -119,11 +118,11 @@ def _embed_children(document: dict[str, Any], description: Description) -> None:
     if description.network is None:
         return
     lists = defaultdict(dict)
-    cells = sorted(zip(*description.conditionals.toArrow().to_pydict().values()))
-    for (child, parent_bins), listed in groupby(cells, lambda cell: cell[:2]):
-        probabilities = lists[child][json.dumps(parent_bins)] = [0.0] * description.domains[child].domain_size
-        for *_, index, probability in listed:
-            probabilities[index] = probability
+    by_bin = F.map_from_entries(F.collect_list(F.struct("child_bin", "probability")))
+    listed = description.conditionals.groupBy("child", "parent_bins").agg(by_bin).collect()
+    for child, parent_bins, probability_of in sorted(listed, key=lambda row: row[:2]):
+        bins = range(description.domains[child].domain_size)
+        lists[child][json.dumps(parent_bins)] = [probability_of.get(index, 0.0) for index in bins]
     root = description.network.root
     document["conditional_probabilities"] = {**lists, root: lists[root].get("[]", [])}
 
@@ -165,13 +164,15 @@ def _embedded_tables(spark: SparkSession, document: dict[str, Any]) -> dict[str,
         for index, probability in enumerate(entry["distribution_probabilities"])
     ]
     conditionals = [
-        (child, json.loads(parent_bins), index, float(probability))
+        (child, json.loads(parent_bins), list(map(float, probabilities)))
         for child, lists in document.get("conditional_probabilities", {}).items()
         for parent_bins, probabilities in (lists if isinstance(lists, dict) else {"[]": lists}).items()
-        for index, probability in enumerate(probabilities)
     ]
-    rows = {"marginals": marginals, "conditionals": conditionals}
-    return {name: local_frame(spark, rows[name], TABLE_SCHEMAS[name]) for name in rows}
+    listed = local_frame(spark, conditionals, "child string, parent_bins array<int>, list array<double>")
+    return {
+        "marginals": local_frame(spark, marginals, TABLE_SCHEMAS["marginals"]),
+        "conditionals": listed.select("child", "parent_bins", F.posexplode("list").alias("child_bin", "probability")),
+    }
 
 
 def _attribute(spark: SparkSession, entry: dict[str, Any], bins: DataFrame | None) -> Attribute:
