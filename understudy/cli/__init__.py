@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from understudy.cli import analysis, processing, synthesis
+from understudy.cli.options import add_jobs
 from understudy.session import build_session
 from understudy.sources.data_model import BUNDLED_CONFIG, Config
 from understudy.sources.warehouse import Output, Warehouse
@@ -22,12 +23,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--warehouse", required=True, help="the folder that holds stages, exports, reports and the log")
     parser.add_argument("--config", type=Path, default=BUNDLED_CONFIG, help="the folder that holds the data models")
     parser.add_argument("--show", type=int, default=100, metavar="ROWS", help="how many rows of a result to print")
-    subcommands = parser.add_subparsers(required=True, metavar="job")
-    for command in COMMANDS:
-        subparser = subcommands.add_parser(command.name, help=command.run.__doc__, description=command.run.__doc__)
-        subparser.set_defaults(run=command.run)
-        for option in command.options:
-            subparser.add_argument(option.flag, **option.settings)
+    add_jobs(parser, COMMANDS)
     return parser
 
 

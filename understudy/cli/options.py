@@ -1,14 +1,15 @@
 """Declaring subcommands, and the options that several of them share."""
 
-from argparse import Namespace
-from collections.abc import Callable
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Iterable
 from typing import Any, NamedTuple
 
 from understudy.plans.runs import Remarks
 from understudy.sources.csv_files import CsvFormat
-from understudy.sources.warehouse import STAGES, Warehouse
+from understudy.sources.warehouse import STAGES
 
-Job = Callable[[Warehouse, Namespace], object]
+# A job gets what it works on, such as a warehouse, and its arguments.
+Job = Callable[[Any, Namespace], object]
 
 
 class Option(NamedTuple):
@@ -33,6 +34,16 @@ class Commands(list[Command]):
         return register
 
 
+def add_jobs(parser: ArgumentParser, commands: Iterable[Command], *shared: Option) -> None:
+    """Give the parser a subcommand per job, which takes the ``shared`` options before its own."""
+    subcommands = parser.add_subparsers(required=True, metavar="job")
+    for name, run, options in commands:
+        subparser = subcommands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        subparser.set_defaults(run=run)
+        for flag, settings in (*shared, *options):
+            subparser.add_argument(flag, **settings)
+
+
 def option(flag: str, text: str | None = None, **settings: Any) -> Option:
     return Option(flag, {"help": text, **settings})
 
