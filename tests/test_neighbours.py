@@ -1,5 +1,7 @@
 """The nearest-neighbour join against comparing all pairs."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -142,3 +144,20 @@ def test_visits_grow_in_proportion_with_three_columns_of_many_labels(spark, monk
         found = nearest_neighbours(rows.where(rows.id < n), rows.where(rows.id >= n), Space(["x"], labels, labels))
         assert found.count() == n
     assert visits[1] < 4.5 * visits[0] and visits[1] < 8 * n
+
+
+def nearest_with_peak_bytes(cell, queries):
+    tracemalloc.start()
+    try:
+        found = cell.nearest(queries, np.full(len(queries), np.inf), 1, shrink=1.0)
+        return found, tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_queries_that_all_want_one_leaf_take_little_memory():
+    targets = np.column_stack([np.arange(380) * boxes.APART, np.ones(380)])
+    found, peak = nearest_with_peak_bytes(boxes.Cell(targets, 1), np.zeros((50_000, 2)))
+    assert found.query.tolist() == list(range(50_000))
+    assert set(found.target) == {0} and set(found.squared) == {2.0}
+    assert peak < 32 << 20
