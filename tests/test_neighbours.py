@@ -161,3 +161,12 @@ def test_queries_that_all_want_one_leaf_take_little_memory():
     assert found.query.tolist() == list(range(50_000))
     assert set(found.target) == {0} and set(found.squared) == {2.0}
     assert peak < 32 << 20
+
+
+def test_queries_that_reach_every_leaf_take_little_memory():
+    random = np.random.default_rng(14)
+    targets, queries = random.normal(size=(25_000, 5)), random.normal(0, 0.001, (6_000, 5))
+    targets /= np.linalg.norm(targets, axis=1, keepdims=True)
+    found, peak = nearest_with_peak_bytes(boxes.Cell(targets, 5), queries)
+    assert found.target.tolist() == [(targets @ query).argmax() for query in queries]
+    assert peak < 32 << 20
