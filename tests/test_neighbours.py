@@ -170,3 +170,10 @@ def test_queries_that_reach_every_leaf_take_little_memory():
     found, peak = nearest_with_peak_bytes(boxes.Cell(targets, 5), queries)
     assert found.target.tolist() == [(targets @ query).argmax() for query in queries]
     assert peak < 32 << 20
+
+
+def test_a_large_table_gets_more_cells_and_not_larger_ones(spark):
+    n_targets, space = 2_000_000 * spark.sparkContext.defaultParallelism, Space(["x"])
+    targets = space.points(spark.range(n_targets).selectExpr("id", "id AS x"))
+    tree = boxes.BoxTree.around(neighbour_join._sample(targets, space, n_targets), 1, neighbour_join.SAMPLES_PER_CELL)
+    assert n_targets / np.count_nonzero(tree.left == 0) < 100_000
