@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tests import datasets
 from understudy import session
-from understudy.operators import anonymisation, codebooks, joins, ordering
+from understudy.operators import anonymisation, codebooks, joins, ordering, pair_counts
 from understudy.operators.evaluation import sorted_columns
 from understudy.operators.neighbours import search
 from understudy.operators.synthesis import bin_draws, distributions, tally
@@ -68,6 +68,7 @@ def as_if_huge(monkeypatch: pytest.MonkeyPatch) -> None:
         distributions: {"WINDOW_ROWS": 0},
         joins: {"BROADCAST_BYTES": -1, "HOT_KEY_ROWS": 50},
         ordering: {"WINDOW_ROWS": 0},
+        pair_counts: {"VALUES_PER_TASK": 5_000, "COMMON_ROWS": 100},
         search: {"MIN_CELL_TARGETS": 100, "SAMPLES_PER_CELL": 4, "SHARD_TARGETS": 80, "MIN_LANE_QUERIES": 60},
         sorted_columns: {"POSITIONS_PER_BLOCK": 37},
         tally: {"ARRAY_COUNTING": 0},
