@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 
 from tests.support import sql_tables
+from understudy.functions import draws
 from understudy.operators.evaluation import baselines, estimators, models
 from understudy.operators.evaluation.comparison import Comparison
 from understudy.queries import profiling_sql, scoring
@@ -117,3 +118,25 @@ def test_baselines_agree_with_brute_force(spark, awkward_tables):
     assert accuracy["neighbours"] == pytest.approx(np.mean(truth == voted))
     assert accuracy["naive_bayes"] == pytest.approx(np.mean(truth == likeliest))
     assert accuracy["linear_svm"] >= max(Counter(truth).values()) / len(truth) - 1 / np.sqrt(len(truth))
+
+
+def test_short_vectors_equal_the_sparse_ones_without_passing_through_json(spark, monkeypatch):
+    rows = spark.range(12).selectExpr("sin(id) AS x", "id % 4 - 1 AS a", "nullif(id % 3, 2) AS b", "-1 AS c")
+
+    def vectors():
+        features, _ = estimators._features([rows.x], [(rows.a, 3), (rows.c, 0), (rows.b, 2)])
+        return "from_json" in str(features), [vector.toArray().tolist() for vector, in rows.select(features).collect()]
+
+    parsed, short = vectors()
+    monkeypatch.setattr(estimators, "DENSE_FEATURES", 0)
+    assert not parsed and vectors() == (True, short)
+
+
+@pytest.mark.parametrize("one_in", [1, 40, 1_000])
+def test_training_sample_has_the_lowest_lots_however_few_rows_are_usable(spark, one_in):
+    rows = spark.range(5_000).selectExpr("id", "sin(id) AS x")
+    experiment = estimators.Experiment.of(Comparison.of(rows, rows), training=models.Training(max_rows=30))
+    usable = experiment.comparison.rows.where(f"id % {one_in} = 0")
+    in_order = rows.where(rows.id % one_in == 0).orderBy(draws.random_bits(0, "training order", rows.id)).take(30)
+    expected = [(kind, turn, row.id) for kind in ("fake", "real") for turn, row in enumerate(in_order, 1)]
+    assert sorted(estimators._first_turns(experiment, usable).select("kind", "_turn", "id").collect()) == expected
