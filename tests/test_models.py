@@ -140,3 +140,23 @@ def test_training_sample_has_the_lowest_lots_however_few_rows_are_usable(spark,
     in_order = rows.where(rows.id % one_in == 0).orderBy(draws.random_bits(0, "training order", rows.id)).take(30)
     expected = [(kind, turn, row.id) for kind in ("fake", "real") for turn, row in enumerate(in_order, 1)]
     assert sorted(estimators._first_turns(experiment, usable).select("kind", "_turn", "id").collect()) == expected
+
+
+def test_linear_models_learn_the_same_from_condensed_rows(examples, monkeypatch):
+    random = np.random.default_rng(5)
+    indicators, constants = np.eye(3)[random.integers(0, 3, 4_000)], np.tile([0.0, 7.0], (4_000, 1))
+    features = np.column_stack([random.normal(size=(4_000, 2)) * [1, 1e6], indicators, constants])
+    labels = features @ [40, 2e-5, 9, 0, -30, 0, 0] + random.normal(700, 9, 4_000)
+    rows = examples(features[3:], labels[3:]).repartition(2).union(examples(features[:3], labels[:3]))
+    rows = rows.withColumn("features", array_to_vector("features"))
+    assert models.condensed(rows).selectExpr("count(*)", "sum(weight)").first() == (2 * 17 + 3, 4_000)
+
+    def predictions():
+        trained, scored = models.train_regressors(models.TrainingSet(rows, 4_000, labels.std(), 7, None), 0), rows
+        for name, predict in trained.items():
+            scored = predict(scored, name)
+        return np.array(scored.orderBy("label").select(*trained).collect())
+
+    from_all_rows = predictions()
+    monkeypatch.setattr(models, "CONDENSED_ROWS", 0)
+    assert predictions() == pytest.approx(from_all_rows, rel=1e-6)
