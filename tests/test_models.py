@@ -125,7 +125,7 @@ def test_short_vectors_equal_the_sparse_ones_without_passing_through_json(spark,
 
     def vectors():
         features, _ = estimators._features([rows.x], [(rows.a, 3), (rows.c, 0), (rows.b, 2)])
-        return "from_json" in str(features), [vector.toArray().tolist() for vector, in rows.select(features).collect()]
+        return "to_json" in str(features), [vector.toArray().tolist() for vector, in rows.select(features).collect()]
 
     parsed, short = vectors()
     monkeypatch.setattr(estimators, "DENSE_FEATURES", 0)
