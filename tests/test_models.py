@@ -51,6 +51,17 @@ def test_classifiers_reach_their_floor_and_do_not_depend_on_partitioning(spark,
         assert row[f"{row.tested_on}_score"] >= guessing - 0.03 - 2 / row.n_test**0.5
 
 
+def test_classifier_features_are_equal_to_the_last_bit_for_any_partitioning(spark):
+    rows = spark.range(500).selectExpr("id", "IF(id % 7 = 0, NULL, exp(5 * sin(id))) AS x", "string(id % 2) AS label")
+
+    def features(partitions):
+        pair = Comparison.of(rows.repartition(partitions), rows.where("label = '0'").repartition(partitions))
+        training = estimators._classification(estimators.Experiment.of(pair), "label").training
+        return sorted((kind, turn, *vector) for kind, vector, _, turn in training.collect())
+
+    assert features(1) == features(32)
+
+
 @pytest.mark.parametrize(("absolute", "squared"), [(1.0, 0.0), (0.0, 0.3), (0.5, 0.5)])
 def test_linear_regressions_minimise_the_stated_loss(examples, absolute, squared):
     random = np.random.default_rng(3)
