@@ -1,6 +1,7 @@
 import hashlib
 import random
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 from itertools import groupby
 from os.path import commonprefix
 
@@ -27,6 +28,26 @@ def by_counting_windows(rows, width):
         yield doc_id, tuple((run[0], run[-1] + 1) for run in runs), bytes(b for b, g in zip(text, gone) if not g)
 
 
+def by_listing_passages(rows, width):
+    """For each row, the spans of the passages that another document has too, from a list of every passage."""
+
+    def passages(text):
+        words = list(re.finditer(rb"\S+", (text or "").encode()))
+        for at in range(len(words) - width + 1):
+            yield tuple(word[0] for word in words[at : at + width]), words[at].start(), words[at + width - 1].end()
+
+    holders = defaultdict(set)
+    for doc_id, text in rows:
+        for passage, _, _ in passages(text):
+            holders[passage].add((doc_id, text))
+    for _, text in rows:
+        spans = []
+        for passage, start, end in passages(text):
+            if len(holders[passage]) > 1:
+                spans.append((spans.pop()[0] if spans and start < spans[-1][1] else start, end))
+        yield tuple(spans)
+
+
 def awkward_rows():
     chance = random.Random(1)
     passage, almost, original = prose(chance, 12), prose(chance, 20)[:39], prose(chance, 150)
@@ -67,11 +88,40 @@ def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(corpus(spark, [])).collect() == []
 
 
+@pytest.mark.parametrize("width", [1, 12])
+def test_shared_spans_equal_a_list_of_all_passages(spark, tiny_shards, width):
+    rows = [row for row in awkward_rows() if len(row[1] or "") < 10_000]
+    accented = prose(random.Random(2), 30).replace("w", "é")
+    rows += [(901, accented), (901, " x\r\n" + accented.replace(" ", " \t")), (None, " \n ")]
+    rows += [(902, "ho " * 300), (903, "ho " * 12), (904, "ho " * 11), (905, "to and fro " * 90)]
+    found = remove_repeats(corpus(spark, rows), 40, shared_words=width)
+    expected = zip((doc_id for doc_id, _ in rows), by_listing_passages(rows, width))
+    assert bag(found, "doc_id", "shared_spans") == Counter(expected)
+    assert bag(found, "doc_id", "removed_spans", "kept_bytes") == Counter(by_counting_windows(rows, 40))
+
+
+def test_shared_passages_need_a_length_but_no_rows(spark):
+    assert remove_repeats(corpus(spark, []), shared_words=51).collect() == []
+    with pytest.raises(ValueError, match="shared_words"):
+        remove_repeats(corpus(spark, []), shared_words=0)
+
+
+def test_query_reports_shared_passages_of_over_fifty_words_that_are_too_short_to_go(spark, tmp_path):
+    chance = random.Random(3)
+    over, exactly, own = prose(chance, 51), prose(chance, 50), prose(chance, 51)
+    texts = [f"a {over} b", f"c {over}", f"d {exactly} e", f"f {exactly} g", f"{own} h {own}", prose(chance, 200)]
+    corpus(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.repeated_passages(spark, str(tmp_path))
+    expected = Counter((at, 0, len(over) if at < 2 else 0) for at in range(len(texts)))
+    assert bag(found, "doc_id", "n_removed", "n_shared") == expected
+
+
 def test_query_digests_what_is_removed_and_kept(spark, tables):
     rows = queries.documents(spark, tables).select("doc_id", "text").collect()
     expected = Counter(
-        (doc_id, len(kept) + gone, gone, len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, spans, kept in by_counting_windows(rows, 400)
+        (doc_id, len(kept) + gone, gone, len(spans), hashlib.sha256(kept).hexdigest(), n_shared)
+        for (doc_id, spans, kept), shared in zip(by_counting_windows(rows, 400), by_listing_passages(rows, 51))
         for gone in [sum(end - start for start, end in spans)]
+        for n_shared in [sum(end - start for start, end in shared)]
     )
     assert bag(queries.repeated_passages(spark, tables), "*") == expected

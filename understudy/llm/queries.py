@@ -83,14 +83,21 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: what goes with the strings of 400 bytes that occur twice, and a digest of what stays."""
-    n_removed = F.aggregate("removed_spans", F.lit(0).cast("bigint"), lambda total, span: total + span.end - span.start)
-    return remove_repeats(documents(spark, folder), min_bytes=400).select(
+    """Per document: what goes with the strings of 400 bytes that occur twice, and a digest of what stays.
+
+    ``n_shared`` counts the bytes in passages of over 50 words that another document has too, whether they go or not.
+    """
+
+    def bytes_in(spans: str) -> Column:
+        return F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, span: total + span.end - span.start)
+
+    return remove_repeats(documents(spark, folder), min_bytes=400, shared_words=51).select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
-        n_removed.alias("n_removed"),
+        bytes_in("removed_spans").alias("n_removed"),
         F.size("removed_spans").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        bytes_in("shared_spans").alias("n_shared"),
     )
 
 

@@ -12,16 +12,20 @@ a whole corpus, so windows are dealt into shards in such a way that equal window
    prefix of ``min_bytes`` or more.
 
 Anchors only decide where bytes are compared, so a collision among them cannot change the result.
+
+A passage of many short words may fill no window. To report those that documents share, steps 1 to 3
+are taken again with windows of words, and each shard gives its equal windows the same number.
 """
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from understudy.llm.arrays import bounds_of, starts_run
+from understudy.llm.arrays import bounds_of, starts_run, unroll
 from understudy.llm.batches import (
     Columns,
     group_count,
@@ -33,7 +37,7 @@ from understudy.llm.batches import (
     text_function,
 )
 from understudy.llm.documents import attach, document_key, keyed_texts, text_bytes
-from understudy.llm.hashing import GOLDEN
+from understudy.llm.hashing import GOLDEN, Words, split_words
 from understudy.llm.induced_sorting import permuted_common_prefixes, suffix_array
 from understudy.llm.staging import Store, keep, staging
 
@@ -41,10 +45,26 @@ SHARD_BYTES = 1 << 20
 SEGMENT_WINDOWS = 4096
 
 SPANS = "array<struct<start: bigint, end: bigint>>"
+SEVERAL_OWNERS = 0
+
+
+class _Method(NamedTuple):
+    """The steps in which windows of bytes and windows of words differ.
+
+    A segment's *tally* tells where it occurs: for bytes how often, for words the hash of its only owner.
+    """
+
+    places: Callable[[DataFrame, int, int], DataFrame]
+    merge_tallies: Callable[[str], Column]
+    search: Callable[[pa.Table, int], Columns]
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 400, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    min_bytes: int = 400,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    shared_words: int | None = None,
 ) -> DataFrame:
     """Remove every byte that lies in a string of ``min_bytes`` bytes which also starts somewhere else.
 
@@ -55,23 +75,40 @@ def remove_repeats(
     text into another. Every row gives one row, whatever its id. A null text is empty, a text of any
     length is read whole, and an empty table gives an empty one. Columns named like the added ones
     are replaced, and all others pass through.
+
+    With ``shared_words``, it also adds ``shared_spans``: the byte offsets of the passages of that many
+    words or more which another document has too, joined where they overlap. They do not change what is
+    removed. Words lie between ASCII white space, whose kind and amount do not matter; case does. Rows
+    that are equal in id and text are one document here.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
+    if shared_words is not None and shared_words < 1:
+        raise ValueError("shared_words must be positive")
     texts = keyed_texts(docs, id_column, text_column).withColumnRenamed("doc", "owner")
-    anchor_bytes = max(1, min_bytes // 4)
-    with staging(docs.sparkSession) as store:
-        places = store(_segment_places(texts, min_bytes, anchor_bytes))
-        recurring = store(places.groupBy("anchor").agg(F.sum("sightings").alias("n")).where("n > 1"))
-        wanted = places.join(recurring.hint("shuffle_hash"), "anchor", "left_semi")
-        segments = _cut_segments(texts.withColumn("copies", F.lit(1)), wanted)
-        removed = keep(_repeated_spans(segments, min_bytes, anchor_bytes, store))
+    facts = _find_spans(texts.withColumn("tally", F.lit(1)), min_bytes, _Method(_segment_places, F.sum, _repeated_runs))
+    if shared_words:
+        by_words = _Method(_word_segment_places, _only_owner, _shared_runs)
+        shared = _find_spans(texts.withColumn("tally", F.xxhash64("owner")), shared_words, by_words)
+        facts = facts.join(shared.withColumnRenamed("spans", "shared"), "owner", "full")
 
     def outputs(found: Column) -> dict[str, Column]:
         spans = F.coalesce(found.spans, F.array().cast(SPANS))
-        return {"removed_spans": spans, "kept_bytes": text_function(_without, "binary")(text_bytes(text_column), spans)}
+        kept = text_function(_without, "binary")(text_bytes(text_column), spans)
+        report = {"shared_spans": F.coalesce(found.shared, F.array().cast(SPANS))} if shared_words else {}
+        return {"removed_spans": spans, "kept_bytes": kept, **report}
 
-    return attach(docs, document_key(id_column, text_column), removed, outputs)
+    return attach(docs, document_key(id_column, text_column), facts, outputs)
+
+
+def _find_spans(texts: DataFrame, window: int, method: _Method) -> DataFrame:
+    """Rows (owner, spans) for those of the texts (owner, text, tally) in which the method finds any."""
+    anchor_length = max(1, window // 4)
+    with staging(texts.sparkSession) as store:
+        places = store(method.places(texts, window, anchor_length))
+        recurring = store(places.groupBy("anchor").agg(F.sum("sightings").alias("n")).where("n > 1"))
+        wanted = places.join(recurring.hint("shuffle_hash"), "anchor", "left_semi")
+        return keep(_repeated_spans(_cut_segments(texts, wanted), window, anchor_length, method, store))
 
 
 def _segment_places(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
@@ -80,27 +117,56 @@ def _segment_places(texts: DataFrame, window: int, anchor_bytes: int) -> DataFra
     def place_segments(batch: pa.RecordBatch) -> Iterator[Columns]:
         strings = batch["text"].to_pylist()
         data, bounds = b"".join(strings), bounds_of(np.array([len(string) for string in strings]))
-        if len(data) < window:
-            return
-        hashes = _slide(np.frombuffer(data, np.uint8).astype(np.uint64), anchor_bytes, _chain) * GOLDEN
-        # With the position in its low half, the smallest key tells where the leftmost smallest hash is.
-        keys = hashes & np.uint64(0xFFFFFFFF << 32) | np.arange(len(hashes), dtype=np.uint64)
-        chosen = _slide(keys, window - anchor_bytes + 1, lambda left, right, _: np.minimum(left, right))
-        starts = np.union1d(np.flatnonzero(starts_run(chosen)), bounds[bounds < len(chosen)])
-        row = np.searchsorted(bounds, starts, "right") - 1
-        ends = np.minimum(np.append(starts[1:], len(chosen)) + window - 1, bounds[row + 1])
-        whole = ends - starts >= window
-        anchors = hashes[chosen[starts[whole]] & np.uint64(0xFFFFFFFF)].view(np.int64)
-        row, starts, ends = row[whole], (starts - bounds[row])[whole], (ends - bounds[row])[whole]
-        # Periodic text sees one anchor again and again; such neighbours make one segment.
-        first = np.flatnonzero(starts_run(row, anchors, starts // SEGMENT_WINDOWS))
-        sightings = np.diff(first, append=len(row))
-        lengths = ends[first + sightings - 1] - starts[first]
-        yield batch["owner"].take(row[first]), anchors[first], starts[first], lengths, sightings
+        if len(data) >= window:
+            row, *places = _segments(np.frombuffer(data, np.uint8).astype(np.uint64), bounds, window, anchor_bytes)
+            yield batch["owner"].take(row), *places
+
+    return _map_places(texts, place_segments)
+
+
+def _word_segment_places(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:
+    """The same for windows of words. A segment counts as one sighting, since its own text is no partner."""
+
+    def place_word_segments(batch: pa.RecordBatch) -> Iterator[Columns]:
+        words = split_words(batch["text"].to_pylist())
+        if len(words.starts) >= window:
+            row, anchors, first, n_words, _ = _segments(words.hashes(), words.bounds, window, anchor_words)
+            starts, ends = _byte_spans(words, row, first, n_words)
+            yield batch["owner"].take(row), anchors, starts, ends - starts, np.ones_like(row)
+
+    return _map_places(texts, place_word_segments)
 
+
+def _map_places(texts: DataFrame, work: Callable[[pa.RecordBatch], Iterator[Columns]]) -> DataFrame:
     owner = texts.schema["owner"].dataType.simpleString()
     schema = f"owner {owner}, anchor bigint, start int, length int, sightings int"
-    return map_batches(texts.select("owner", "text"), place_segments, schema)
+    return map_batches(texts.select("owner", "text"), work, schema)
+
+
+def _segments(symbols: np.ndarray, bounds: np.ndarray, window: int, anchor_length: int) -> tuple[np.ndarray, ...]:
+    """Text, anchor, start, length and sightings of each segment, for texts of bytes or of hashed words."""
+    hashes = _slide(symbols, anchor_length, _chain) * GOLDEN
+    # With the position in its low half, the smallest key tells where the leftmost smallest hash is.
+    keys = hashes & np.uint64(0xFFFFFFFF << 32) | np.arange(len(hashes), dtype=np.uint64)
+    chosen = _slide(keys, window - anchor_length + 1, lambda left, right, _: np.minimum(left, right))
+    starts = np.union1d(np.flatnonzero(starts_run(chosen)), bounds[bounds < len(chosen)])
+    row = np.searchsorted(bounds, starts, "right") - 1
+    ends = np.minimum(np.append(starts[1:], len(chosen)) + window - 1, bounds[row + 1])
+    whole = ends - starts >= window
+    anchors = hashes[chosen[starts[whole]] & np.uint64(0xFFFFFFFF)].view(np.int64)
+    row, starts, ends = row[whole], (starts - bounds[row])[whole], (ends - bounds[row])[whole]
+    # Periodic text sees one anchor again and again; such neighbours make one segment.
+    first = np.flatnonzero(starts_run(row, anchors, starts // SEGMENT_WINDOWS))
+    sightings = np.diff(first, append=len(row))
+    lengths = ends[first + sightings - 1] - starts[first]
+    return row[first], anchors[first], starts[first], lengths, sightings
+
+
+def _byte_spans(words: Words, row: np.ndarray, first: np.ndarray, n_words: np.ndarray | int) -> tuple[np.ndarray, ...]:
+    """Where in its text each run of words starts and ends. ``first`` counts from that text's first word."""
+    first, origin = words.bounds[row] + first, words.text_starts[row]
+    last = first + n_words - 1
+    return words.starts[first] - origin, words.starts[last] + words.lengths[last] - origin
 
 
 def _slide(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray, int], np.ndarray]) -> np.ndarray:
@@ -120,7 +186,7 @@ def _chain(left: np.ndarray, right: np.ndarray, covered: int) -> np.ndarray:
 
 
 def _cut_segments(texts: DataFrame, places: DataFrame) -> DataFrame:
-    """The bytes at the given places of texts (owner, text, copies), each with a digest that names them."""
+    """The bytes at the given places of texts (owner, text, tally), each with a digest that names them."""
     in_order = F.sort_array(F.collect_set(F.struct("start", "length", "anchor")))
     cuts = texts.join(places.groupBy("owner").agg(in_order.alias("at")).hint("shuffle_hash"), "owner")
 
@@ -129,29 +195,30 @@ def _cut_segments(texts: DataFrame, places: DataFrame) -> DataFrame:
         start, length, anchor = batch["at"].flatten().flatten()
         bounds = zip(row.to_pylist(), start.to_pylist(), length.to_pylist())
         pieces = [strings[index][at : at + size] for index, at, size in bounds]
-        yield batch["owner"].take(row), batch["copies"].take(row), start, length, anchor, pieces
+        yield batch["owner"].take(row), batch["tally"].take(row), start, length, anchor, pieces
 
     owner = texts.schema["owner"].dataType.simpleString()
-    schema = f"owner {owner}, copies bigint, start int, length int, anchor bigint, text binary"
+    schema = f"owner {owner}, tally bigint, start int, length int, anchor bigint, text binary"
     return map_batches(cuts, cut_out, schema).withColumn("digest", F.unhex(F.substring(F.sha2("text", 256), 1, 32)))
 
 
-def _repeated_spans(segments: DataFrame, window: int, anchor_bytes: int, store: Store) -> DataFrame:
+def _repeated_spans(segments: DataFrame, window: int, anchor_length: int, method: _Method, store: Store) -> DataFrame:
     """Rows (owner, spans): the runs of each owner's bytes that the repeated windows of its segments cover."""
     segments = store(segments)
     loads = segments.select("anchor", "digest", "length").distinct().groupBy("anchor").agg(F.sum("length").alias("n"))
-    loads = store(loads.withColumn("crowded", (F.col("n") > SHARD_BYTES) & F.lit(anchor_bytes < window)))
+    loads = store(loads.withColumn("crowded", (F.col("n") > SHARD_BYTES) & F.lit(anchor_length < window)))
     n_bytes = dict(loads.groupBy("crowded").sum("n").collect())
-    distinct = segments.groupBy("anchor", "digest", "text").agg(F.sum("copies").alias("copies"))
+    distinct = segments.groupBy("anchor", "digest", "text").agg(method.merge_tallies("tally").alias("tally"))
     distinct = distinct.withColumnRenamed("digest", "owner")
     if True in n_bytes:
         distinct = store(distinct.join(loads.where("crowded").drop("n"), "anchor", "left"))
-        crowded, longer = distinct.where("crowded"), window - (window - anchor_bytes) // 4
-        finer = _cut_segments(crowded.select("owner", "text", "copies"), _segment_places(crowded, window, longer))
-        found = _repeated_spans(finer, window, longer, store).select("owner", F.inline("spans"))
-        found = found.union(_search_shards(distinct.where("crowded IS NULL"), n_bytes.get(False), window))
+        crowded, longer = distinct.where("crowded"), window - (window - anchor_length) // 4
+        finer = _cut_segments(crowded.select("owner", "text", "tally"), method.places(crowded, window, longer))
+        found = _repeated_spans(finer, window, longer, method, store).select("owner", F.inline("spans"))
+        rest = distinct.where("crowded IS NULL")
+        found = found.union(_search_shards(rest, n_bytes.get(False), window, method.search))
     else:
-        found = _search_shards(distinct, n_bytes.get(False), window)
+        found = _search_shards(distinct, n_bytes.get(False), window, method.search)
     found = store(found.toDF("digest", "run_start", "run_end"))
     span = F.struct(*((F.col("start") + F.col(f"run_{edge}")).alias(edge) for edge in ("start", "end")))
     by_owner = segments.select("owner", "start", "digest").join(found, "digest").groupBy("owner")
@@ -159,33 +226,65 @@ def _repeated_spans(segments: DataFrame, window: int, anchor_bytes: int, store:
     return listed.withColumn("spans", F.arrow_udf(_merge_spans, SPANS)("spans"))
 
 
-def _search_shards(segments: DataFrame, n_bytes: int | None, window: int) -> DataFrame:
+def _only_owner(tally: str) -> Column:
+    return F.when(F.min(tally) == F.max(tally), F.min(tally)).otherwise(SEVERAL_OWNERS)
+
+
+def _search_shards(
+    segments: DataFrame, n_bytes: int | None, window: int, search: Callable[[pa.Table, int], Columns]
+) -> DataFrame:
     """Rows (owner, start, end) for the runs of repeated windows in distinct segments."""
 
     def search_shard(shard: pa.Table) -> Iterator[Columns]:
-        strings, (copies,) = shard["text"].to_pylist(), numbers(shard, "copies")
-        data, lengths = b"".join(strings), np.array([len(string) for string in strings])
-        order = suffix_array(data)
-        like_previous = (permuted_common_prefixes(data, order) >= window).take(order)
-        # A position counts as often as its segment occurs, unless a window there would leave the segment.
-        stretches = np.column_stack([lengths - window + 1, np.full(len(lengths), window - 1)]).ravel()
-        counts = np.repeat(np.column_stack([np.minimum(copies, 2), 0 * copies]).ravel().astype(np.int8), stretches)
-        tied = np.flatnonzero(like_previous | np.roll(like_previous, -1))
-        group, positions = np.cumsum(~like_previous[tied]), order[tied]
-        repeated = counts > 1
-        repeated[positions] = (np.bincount(group, counts[positions])[group] > 1) & (counts[positions] > 0)
-
-        bounds = bounds_of(lengths)
-        cuts = np.union1d(np.flatnonzero(starts_run(repeated)), bounds)
-        runs = np.flatnonzero(repeated[cuts[:-1]])
-        row = np.searchsorted(bounds, cuts[runs], "right") - 1
-        yield shard["owner"].take(row), cuts[runs] - bounds[row], cuts[runs + 1] + window - 1 - bounds[row]
+        yield search(shard, window)
 
     shard = hash_group(group_count(n_bytes, SHARD_BYTES), "anchor").alias("shard")
-    dealt = segments.select(shard, "owner", "text", "copies")
+    dealt = segments.select(shard, "owner", "text", "tally")
     return map_groups(dealt, "shard", search_shard, "owner binary, start bigint, end bigint")
 
 
+def _repeated_runs(shard: pa.Table, window: int) -> Columns:
+    """The runs of a shard's windows of bytes that occur more than once."""
+    strings, (copies,) = shard["text"].to_pylist(), numbers(shard, "tally")
+    data, lengths = b"".join(strings), np.array([len(string) for string in strings])
+    order = suffix_array(data)
+    like_previous = (permuted_common_prefixes(data, order) >= window).take(order)
+    # A position counts as often as its segment occurs, unless a window there would leave the segment.
+    stretches = np.column_stack([lengths - window + 1, np.full(len(lengths), window - 1)]).ravel()
+    counts = np.repeat(np.column_stack([np.minimum(copies, 2), 0 * copies]).ravel().astype(np.int8), stretches)
+    tied = np.flatnonzero(like_previous | np.roll(like_previous, -1))
+    group, positions = np.cumsum(~like_previous[tied]), order[tied]
+    repeated = counts > 1
+    repeated[positions] = (np.bincount(group, counts[positions])[group] > 1) & (counts[positions] > 0)
+
+    bounds = bounds_of(lengths)
+    cuts = np.union1d(np.flatnonzero(starts_run(repeated)), bounds)
+    runs = np.flatnonzero(repeated[cuts[:-1]])
+    row = np.searchsorted(bounds, cuts[runs], "right") - 1
+    return shard["owner"].take(row), cuts[runs] - bounds[row], cuts[runs + 1] + window - 1 - bounds[row]
+
+
+def _shared_runs(shard: pa.Table, window: int) -> Columns:
+    """The runs of a shard's windows of words that have more than one owner."""
+    words, (owners,) = split_words(shard["text"].to_pylist()), numbers(shard, "tally")
+    passages = _slide(_numbered(words.data.split()), window, lambda left, right, _: _numbered(left << 32 | right))
+    row, place = unroll(np.diff(words.bounds) - window + 1)
+    passages, owners = passages[words.bounds[row] + place], owners[row]
+    some_owner = np.zeros(len(words.starts), np.int64)
+    some_owner[passages] = owners
+    shared = np.bincount(passages, (owners != some_owner[passages]) | (owners == SEVERAL_OWNERS))[passages] > 0
+
+    # Neighbouring windows overlap and make one run, unless they are single words.
+    cuts = np.flatnonzero(starts_run(row, shared) | (window == 1))
+    first, n_windows = cuts[shared[cuts]], np.diff(cuts, append=len(row))[shared[cuts]]
+    return shard["owner"].take(row[first]), *_byte_spans(words, row[first], place[first], n_windows + window - 1)
+
+
+def _numbered(values: np.ndarray | list[bytes]) -> np.ndarray:
+    """Numbers from 0 that are equal just where the values are."""
+    return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
 def _merge_spans(spans: pa.Array) -> pa.Array:
     """Join the spans of each sorted list where they touch or overlap."""
     row = spans.value_parent_indices().to_numpy().astype(np.int64)
